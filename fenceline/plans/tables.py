@@ -1,0 +1,64 @@
+"""Load logs into the processed and curated zones, and apply re-uploaded files to both."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fenceline.operators.events import EVENT_TYPES, unify
+from fenceline.operators.normalize import to_log
+from fenceline.operators.versions import latest_versions
+from fenceline.reports.standard import traffic_totals
+from fenceline.runtime.concurrency import run_together
+from fenceline.runtime.scratch import Scratch
+from fenceline.schemas import FIREWALL, BySource, LogSource
+from fenceline.storage.catalog import register_curated
+from fenceline.storage.dated import DatedTable, Dates
+from fenceline.storage.lake import Lake
+from fenceline.storage.processed import gather_files
+
+
+def write_processed(lake: Lake, logs: BySource) -> None:
+    """Make each log the whole content of its processed table."""
+    run_together(lake.spark, (partial(lake.processed(source).overwrite, gather_files(logs[source])) for source in logs))
+
+
+def write_curated(lake: Lake, logs: BySource) -> None:
+    """Make each log the whole content of its curated table, partitioned by the date of its own time."""
+    run_together(lake.spark, (partial(lake.curated(source).overwrite, log) for source, log in logs.items()))
+
+
+def write_events(lake: Lake, logs: BySource) -> DatedTable:
+    """Store all logs as one curated table of events."""
+    table = lake.dated_table("curated/events", EVENT_TYPES)
+    table.overwrite(unify(logs))
+    return table
+
+
+def reprocess_files(lake: Lake, source: LogSource, reuploads: DataFrame) -> None:
+    """Put the latest version of each re-uploaded file into the processed table, in place of its rows."""
+    lake.processed(source).replace_files(gather_files(to_log(latest_versions(reuploads), source)))
+
+
+def refresh_curated(lake: Lake, source: LogSource, reuploads: DataFrame) -> Dates:
+    """Do the same in the curated table. Only the files' old and new dates are rewritten, and returned."""
+    table = lake.curated(source)
+    table.finish_pending()
+    with Scratch(lake.spark) as scratch:
+        replacements = scratch.store(to_log(latest_versions(reuploads), source))
+        files_by_date = table.read().select("event_date", "file_key").distinct()
+        obsolete = files_by_date.join(replacements.select("file_key").distinct(), "file_key", "left_semi")
+        return table.replace(scratch.store(obsolete), replacements)
+
+
+def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+    """The firewall's daily totals and block rate in a range of dates, from those partitions alone."""
+    return (
+        lake.spark.table(register_curated(lake, FIREWALL))
+        .where(F.col("event_date").between(first_day.isoformat(), last_day.isoformat()))
+        .groupBy("event_date")
+        .agg(*traffic_totals())
+        .drop("dropped")
+        .withColumn("block_rate", F.col("blocked") / F.col("total_events"))
+    )

@@ -1,0 +1,108 @@
+"""Report results as CSV files with a header and every value quoted, as the dashboard imports them."""
+
+import csv
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fenceline.functions.csv_text import BYTE_ORDER_MARK
+from fenceline.operators.frames import union_all
+from fenceline.reports.standard import REPORTS, ByReport, Report
+from fenceline.runtime.concurrency import run_together
+from fenceline.runtime.files import HadoopPath, literal_pattern
+from fenceline.runtime.scratch import Scratch
+from fenceline.schemas import ddl
+from fenceline.storage.processed import CSV_OPTIONS
+
+MAX_SINGLE_FILE_ROWS = 2_000_000
+
+
+def export_reports(spark: SparkSession, reports: ByReport, folder: str) -> None:
+    """Write each report to `<folder>/<name>.csv`, in place of an earlier export."""
+    run_together(spark, (partial(export_csv, rows, folder, f"{report.name}.csv") for report, rows in reports.items()))
+
+
+def export_csv(rows: DataFrame, folder: str, name: str, max_single_file_rows: int = MAX_SINGLE_FILE_ROWS) -> None:
+    """Write `rows`, in their order, as the file `name`.
+
+    A result too large for one task becomes a folder of that name instead, with consecutively
+    numbered parts, and stays a folder from then on.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    target = HadoopPath(spark, path)
+    options = {**CSV_OPTIONS, "quoteAll": "true"}
+    numbered = rows.withColumn("line", F.monotonically_increasing_id()).persist()
+    try:
+        if target.is_folder() or numbered.count() > max_single_file_rows:
+            numbered.drop("line").write.options(**options).csv(path, mode="overwrite")
+            return
+        with Scratch(spark, parent=folder) as scratch:
+            draft = f"{scratch.path}/{name}"
+            numbered.coalesce(1).sortWithinPartitions("line").drop("line").write.options(**options).csv(draft)
+            (part,) = HadoopPath(spark, draft).children(".csv")
+            HadoopPath(spark, part.path).move_to(target)
+    finally:
+        numbered.unpersist()
+
+
+def load_reports(spark: SparkSession, folder: str) -> ByReport:
+    """The standard reports among a folder's CSV files, recognized by header alone and typed.
+
+    Other files are ignored. Of several results of the same report, the newest is taken.
+    """
+    by_header = {tuple(report.column_types): report for report in REPORTS}
+    oldest_first = sorted(HadoopPath(spark, folder).children(".csv"), key=lambda entry: entry.modified_ms)
+    paths = {by_header.get(_header(spark, entry.path)): entry.path for entry in oldest_first}
+    # Files from other tools may end their lines with CRLF, so the separator is detected.
+    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    return {
+        report: spark.read.schema(ddl(report.column_types)).options(**options).csv(literal_pattern(paths[report]))
+        for report in REPORTS
+        if report in paths
+    }
+
+
+def exported_cells(loaded: ByReport) -> DataFrame:
+    """Loaded reports in long form: a row per line and `metric`, with the line's `position` from 1."""
+    lines = union_all(
+        rows.selectExpr(*_long_form(report), "_metadata.file_name AS part", "monotonically_increasing_id() AS line")
+        for report, rows in loaded.items()
+    )
+    lines_before = F.sum("count").over(Window.partitionBy("report").orderBy("part")) - F.col("count")
+    parts = lines.groupBy("report", "part").count().select("report", "part", lines_before.alias("lines_before"))
+    return (
+        lines.withColumn("line", F.row_number().over(Window.partitionBy("report", "part").orderBy("line")))
+        .join(parts, ["report", "part"])
+        .selectExpr("report", "lines_before + line AS position", "key1", "key2", "explode(cells) AS (metric, value)")
+        .select("report", "position", "metric", "key1", "key2", "value")
+    )
+
+
+def summarize_reports(reports: ByReport) -> DataFrame:
+    """Control totals of each report's measures, for checking a load against the computed result."""
+    return union_all(_summary(report, rows) for report, rows in reports.items())
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    entry = HadoopPath(spark, path)
+    if entry.is_folder():
+        parts = entry.children(".csv")
+        return _header(spark, parts[0].path) if parts else ()
+    return tuple(next(csv.reader([entry.first_line().removeprefix(BYTE_ORDER_MARK)])))
+
+
+def _long_form(report: Report) -> list[str]:
+    key1, key2, *_ = *(f"`{key}`" for key in report.key_types), "NULL"
+    cells = ", ".join(f"'{measure}', {measure}" for measure in report.measures)
+    return [f"'{report.name}' AS report", f"string({key1}) AS key1", f"string({key2}) AS key2", f"map({cells}) AS cells"]
+
+
+def _summary(report: Report, rows: DataFrame) -> DataFrame:
+    any_null_key = " OR ".join(f"`{key}` IS NULL" for key in report.key_types)
+    measures = (
+        f"""struct('{report.name}' AS report, '{measure}' AS metric, count(*) AS row_count,
+                   count_if({any_null_key}) AS null_keys, try_sum({measure}) AS total, max({measure}) AS largest)"""
+        for measure in report.measures
+    )
+    return rows.agg(F.array(*map(F.expr, measures)).alias("measures")).select(F.inline("measures"))

@@ -1,0 +1,39 @@
+"""A Parquet table with a declared schema."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from fenceline.operators.frames import empty_frame
+from fenceline.runtime.files import HadoopPath
+from fenceline.schemas import ddl
+
+
+class ParquetTable:
+    """A folder of Parquet files. Before its first write it reads as empty."""
+
+    def __init__(self, spark: SparkSession, path: str, column_types: Mapping[str, str]):
+        self.spark = spark
+        self.path = path
+        self.column_types = column_types
+
+    def exists(self) -> bool:
+        return HadoopPath(self.spark, self.path).exists()
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            return empty_frame(self.spark, self.column_types)
+        return self._scan(self.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).parquet(self.path, mode="append")
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.column_types)).parquet(path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.column_types).write
