@@ -1,23 +1,25 @@
 """Strict number parsing and arithmetic that yields null or 0 rather than failing a job."""
 
 from functools import reduce
+from math import inf
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fenceline.schemas import LogSource
 
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-
 
 def parse_number(text: Column, sql_type: str) -> Column:
-    """Read `text` as an int, bigint or finite double. Anything else, even padding, gives null."""
-    if sql_type == "double":
-        number = F.when(text.rlike(_DECIMAL), text).try_cast(sql_type)
-        return F.when(F.abs(number) < float("inf"), number)
-    # An integer cast is strict but for trimming, and looking at both ends is cheaper than a pattern.
-    unpadded = F.substring(text, 1, 1).between("+", "9") & F.substring(text, -1, 1).between("0", "9")
-    return F.when(unpadded, text).try_cast(sql_type)
+    """Read `text` as an int, bigint or finite decimal double. Anything else, even padding, gives null."""
+    # A cast would also take padding, words such as NaN and type suffixes. Looking at the two ends
+    # rules those out at a fraction of the cost of a pattern; ':' is the character after '9'.
+    bare = text.between("+", ":") & F.substring(text, -1, 1).isin(*digits, ".")
+    if sql_type != "double":
+        return F.when(bare, text).try_cast(sql_type)
+    hexadecimal = text.contains("x") | text.contains("X")
+    number = F.when(bare & ~hexadecimal, text).try_cast(sql_type)
+    return F.nullif(F.nullif(number, F.lit(inf)), F.lit(-inf))
 
 
 def record_bytes(source: LogSource) -> Column:

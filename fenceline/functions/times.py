@@ -9,11 +9,9 @@ DAY = 86400
 
 # The accepted spellings: year first with white space or a T, and day first with slashes.
 _YEAR = r"(?!0000)\d{4}"
-_CLOCK = r"\d\d?:\d\d?:\d\d?"
-_YEAR_FIRST = rf"\A({_YEAR}-\d\d?-\d\d?)(?:[Tt]|\s+)({_CLOCK})\z"
-_DAY_FIRST = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\s+({_CLOCK})\z"
-# Most values already have a form that a cast reads, and skip the rewriting.
-_CASTABLE = rf"\A{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+_YEAR_FIRST = rf"({_YEAR})-(\d\d?)-(\d\d?)(?:[Tt]|\s+)"
+_DAY_FIRST = rf"(\d\d?)/(\d\d?)/({_YEAR})\s+"
+_TIME = rf"\A(?:{_YEAR_FIRST}|{_DAY_FIRST})(\d\d?:\d\d?:\d\d?)\z"
 _DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -21,12 +19,13 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def parse_time(text: Column) -> Column:
     """The `timestamp_ntz` that `text` spells, or null if it is no real date and time."""
-    castable = (
-        F.when(text.rlike(_CASTABLE), text)
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4"))
-        .when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1 $2"))
-    )
-    return castable.try_cast("timestamp_ntz")
+    return F.coalesce(_usual_time(text), _respelled_time(text))
+
+
+def normalize_timestamp(text: Column) -> Column:
+    """A valid time as YYYY-MM-DDThh:mm:ss; any other text unchanged."""
+    respelled = F.coalesce(iso_time(_respelled_time(text)), text)
+    return F.when(_usual_time(text).isNotNull(), _with_t(text)).otherwise(respelled)
 
 
 def parse_date(text: Column) -> Column:
@@ -42,19 +41,6 @@ def iso_time(time: Column) -> Column:
     return _with_t(time.cast("string"))
 
 
-def normalize_timestamp(text: Column, time: Column) -> Column:
-    """`text` in ISO form if `time`, its `parse_time`, is valid; otherwise `text` unchanged."""
-    # In a valid time, these landmarks leave no room for a short field, so formatting is not needed.
-    padded = (
-        (F.octet_length(text) == len("YYYY-MM-DD hh:mm:ss"))
-        & (F.substring(text, 8, 1) == "-")
-        & (F.substring(text, 10, 1) >= "0")
-        & F.substring(text, 11, 1).isin(" ", "T")
-        & (F.substring(text, 12, 1) >= "0")
-    )
-    return F.when(time.isNull(), text).when(padded, _with_t(text)).otherwise(iso_time(time))
-
-
 def day_text(timestamp: Column | str) -> Column:
     """The day of a normalized timestamp. Invalid text is cut as it stands, so it is still counted."""
     return F.substring(timestamp, 1, len("YYYY-MM-DD"))
@@ -95,5 +81,18 @@ def date_of(second: Column) -> Column:
     return F.date_from_unix_date(slot_of(second, DAY).cast("int"))
 
 
+def _usual_time(text: Column) -> Column:
+    """Read the zero-padded, year-first form that most values have, at half the cost of a pattern."""
+    padded = (F.octet_length(text) == len("YYYY-MM-DD hh:mm:ss")) & (F.substring(text, 5, 1) == "-") & (text >= "0001")
+    # With a fraction appended, the cast no longer accepts a zone, a fraction or missing seconds.
+    return F.when(padded, F.concat(text, F.lit(".0"))).try_cast("timestamp_ntz")
+
+
+def _respelled_time(text: Column) -> Column:
+    # Of each pair of groups, the one from the spelling that did not match is empty.
+    year_first = F.regexp_replace(text, _TIME, "$1$6-$2$5-$3$4 $7")
+    return F.when(text.rlike(_TIME), year_first).try_cast("timestamp_ntz")
+
+
 def _with_t(text: Column) -> Column:
     return F.replace(text, F.lit(" "), F.lit("T"))

@@ -17,7 +17,7 @@ from fenceline.runtime.scratch import Scratch
 HUB_LINKS = 1_000_000
 _MERGE_RADIUS = 4
 _HOPS_PER_JOB = 4
-_RANK_PASSES_PER_JOB = 6
+_RANK_PASSES_PER_JOB = 14
 
 
 class _Links:

@@ -38,8 +38,8 @@ def normalize(records: DataFrame, source: LogSource, processed_at: str | None =
 
     Fields stay text. A timestamp that cannot be read is kept as it came, with a null `event_time`.
     """
-    timed = validate(records, source.fields).withColumn("event_time", _event_time())
-    return timed.withColumns({**_normalized(source), "_processed_at": F.lit(processed_at or utc_now())})
+    stamp = F.lit(processed_at or utc_now())
+    return validate(records, source.fields).withColumns({**_normalized(source), "_processed_at": stamp})
 
 
 def to_log(records: DataFrame, source: LogSource, processed_at: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def to_log(records: DataFrame, source: LogSource, processed_at: str | None = Non
 
 def with_event_time(processed: DataFrame) -> DataFrame:
     """Add `event_time` and `event_date` to rows that hold their timestamp only as text."""
-    return processed.withColumn("event_time", _event_time()).withColumn("event_date", F.to_date("event_time"))
+    return processed.withColumns(_time_columns())
 
 
 @cache
@@ -59,16 +59,17 @@ def _validated(fields: tuple[str, ...]) -> dict[str, Column]:
 
 
 @cache
-def _event_time() -> Column:
-    return parse_time(F.col("timestamp"))
+def _time_columns() -> dict[str, Column]:
+    time = parse_time(F.col("timestamp"))
+    return {"event_time": time, "event_date": time.cast("date")}
 
 
 @cache
 def _normalized(source: LogSource) -> dict[str, Column]:
     return {
-        "timestamp": normalize_timestamp(F.col("timestamp"), F.col("event_time")),
+        "timestamp": normalize_timestamp(F.col("timestamp")),
         source.outcome_field: normalize_outcome(F.col(source.outcome_field)),
-        "event_date": F.to_date("event_time"),
+        **_time_columns(),
         "_source": F.lit(source.name),
         "_has_issues": F.col("_issue_count") > 0,
     }

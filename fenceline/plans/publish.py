@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from fenceline.plans.ingest import rebuild
 from fenceline.reports.measures import headline_figures
 from fenceline.reports.standard import REPORTED_FIELDS, REPORTS, ByReport
-from fenceline.schemas import SOURCES, BySource
+from fenceline.schemas import BySource
 from fenceline.sources.uploads import UploadStore
-from fenceline.storage.catalog import register_tables, registered_log
+from fenceline.storage.catalog import register_tables
 from fenceline.storage.exports import export_reports, load_reports
 from fenceline.storage.lake import Lake
 
@@ -24,10 +24,9 @@ def publish_processed(lake: Lake) -> ByReport:
 
     CSV cannot be read by column, so each table is parsed once and the reported fields are cached.
     """
-    register_tables(lake)
     logs = {
-        source: registered_log(lake, source).select(*REPORTED_FIELDS[source]).persist(StorageLevel.DISK_ONLY)
-        for source in SOURCES
+        source: log.select(*REPORTED_FIELDS[source]).persist(StorageLevel.DISK_ONLY)
+        for source, log in register_tables(lake).items()
     }
     try:
         return publish_reports(lake, logs)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
 from fenceline.plans import contents, ingest, landing, publish, tables
-from fenceline.schemas import AUDIT_TYPES, FIREWALL, SOURCES, VPC_FLOW, VPN, LogSource
+from fenceline.schemas import AUDIT_TYPES, FIREWALL, VPC_FLOW, VPN, LogSource
 from fenceline.sources.tables import read_log, read_logs, read_table, read_uploads
 from fenceline.sources.uploads import UploadTable
 from fenceline.storage import catalog, exports
@@ -60,7 +60,7 @@ def rebuild_processed_zone(spark: SparkSession, data_dir: str, root: str | None
     """Recreate the processed zone from the raw files and count what it holds."""
     lake = Lake(spark, root)
     ingest.rebuild(lake, read_uploads(spark, data_dir))
-    return contents.by_day_and_outcome(unify({source: lake.processed(source).read() for source in SOURCES}))
+    return contents.by_day_and_outcome(unify(lake.processed_logs()))
 
 
 def stage_landing_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -82,8 +82,7 @@ def register_log_tables(spark: SparkSession, data_dir: str, root: str | None = N
     """Store the logs as processed CSV, expose them as SQL tables and describe those tables."""
     lake = Lake(spark, root)
     tables.write_processed(lake, read_logs(spark, data_dir))
-    catalog.register_tables(lake)
-    return catalog.describe_tables(lake)
+    return catalog.describe_tables(catalog.register_tables(lake))
 
 
 def reprocess_reuploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -99,7 +98,7 @@ def write_curated_tables(spark: SparkSession, data_dir: str, root: str | None =
     """Store the logs as Parquet partitioned by date, and summarize each partition."""
     lake = Lake(spark, root)
     tables.write_curated(lake, read_logs(spark, data_dir))
-    return contents.by_date(unify({source: lake.curated(source).read() for source in SOURCES}))
+    return contents.by_date(unify(lake.curated_logs()))
 
 
 def refresh_curated_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

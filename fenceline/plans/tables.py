@@ -55,7 +55,7 @@ def refresh_curated(lake: Lake, source: LogSource, reuploads: DataFrame) -> Date
 def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
     """The firewall's daily totals and block rate in a range of dates, from those partitions alone."""
     return (
-        lake.spark.table(register_curated(lake, FIREWALL))
+        register_curated(lake, FIREWALL)
         .where(F.col("event_date").between(first_day.isoformat(), last_day.isoformat()))
         .groupBy("event_date")
         .agg(*traffic_totals())

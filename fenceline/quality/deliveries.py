@@ -30,15 +30,21 @@ def file_manifest(events: DataFrame) -> DataFrame:
 def duplicate_records(records: BySource) -> DataFrame:
     """Every record that repeats an earlier delivery, with that delivery and the number of `copies`.
 
-    Records are copies if all their fields are equal once normalized. The first of a group is
-    found by aggregation, so even a record repeated billions of times is never sorted by one task.
+    Records are copies if all their fields are equal once normalized. A first pass over three
+    telling fields rules out nearly all others. The first of a group is then found by aggregation,
+    so even a record repeated billions of times is never sorted by one task.
     """
     contents = union_all(
-        normalize(rows, source).select(F.col("_source").alias("source"), *ORIGIN_TYPES, F.array(*source.fields).alias("fields"))
+        normalize(rows, source).select(
+            F.col("_source").alias("source"),
+            *ORIGIN_TYPES,
+            F.xxhash64("event_time", "src_ip", source.byte_fields[-1]).alias("outline"),
+            F.array(*source.fields).alias("fields"),
+        )
         for source, rows in records.items()
     )
     group = ("source", "fields")
-    candidates = materialize(in_large_groups(contents, group, min_size=2))
+    candidates = materialize(in_large_groups(contents, ["outline"], min_size=2))
     delivery = F.struct("uploaded_at", "file_key", "row_num")
     originals = candidates.groupBy(*group).agg(F.min(delivery).alias("original"), F.count("*").alias("copies"))
     return (

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.addresses import is_ipv4
-from fenceline.functions.numbers import parse_number
+from fenceline.functions.numbers import parse_number, total
+from fenceline.functions.object_keys import expected_fields
 from fenceline.functions.outcomes import KNOWN_OUTCOMES, normalize_outcome
 from fenceline.functions.times import normalize_timestamp, parse_time
 from fenceline.operators.frames import union_all
@@ -41,14 +42,14 @@ _DEFECTS = ("missing", "malformed", "out_of_range")
 
 def timestamp_spellings(records: BySource) -> DataFrame:
     """Each distinct timestamp text, whether it is valid, its normal form and how often it occurs."""
-    text, time = F.col("raw_text"), F.col("time")
+    text = F.col("raw_text")
     return (
         union_all(rows.selectExpr("timestamp AS raw_text") for rows in records.values())
         .where("raw_text != ''")
         .groupBy("raw_text")
         .agg(F.count("*").alias("records"))
-        .withColumn("time", parse_time(text))
-        .select(text, time.isNotNull().alias("valid"), normalize_timestamp(text, time).alias("normalized"), "records")
+        .withColumns({"valid": parse_time(text).isNotNull(), "normalized": normalize_timestamp(text)})
+        .select("raw_text", "valid", "normalized", "records")
     )
 
 
@@ -67,23 +68,35 @@ def outcome_spellings(records: BySource) -> DataFrame:
 
 
 def field_profile(records: BySource) -> DataFrame:
-    """Per field: how many values are missing, malformed or out of range, and the longest length.
-
-    Each source is one aggregation without a key, so every task hands on a single row.
-    """
-    profiles = []
+    """Per field: how many values are missing, malformed or out of range, and the longest length."""
+    tallies = []
     for source, rows in records.items():
-        checks, summary = _profile_columns(source)
-        profiles.append(validate(rows, source.fields).select(*checks).agg(summary).select(F.inline("fields")))
-    return union_all(profiles)
+        checked = validate(rows, source.fields).select(*_checks(source))
+        cells = ", ".join(f"{place}, defect_{place}, length_{place}" for place in range(len(source.fields)))
+        tally = (
+            checked.selectExpr(f"stack({len(source.fields)}, {cells}) AS (place, defect, length)")
+            .groupBy("place", "defect")
+            .agg(F.count("*").alias("values"), F.max("length").alias("length"))
+        )
+        every_field = rows.sparkSession.range(0, len(source.fields), numPartitions=1).selectExpr("int(id) AS place")
+        tallies.append(union_all([tally, every_field]).withColumn("source", F.lit(source.name)))
+    return (
+        union_all(tallies)
+        .groupBy("source", F.get(expected_fields(F.col("source")), "place").alias("field"))
+        .agg(
+            total("values").alias("records"),
+            *(total(F.when(F.col("defect") == code, F.col("values"))).alias(name) for code, name in enumerate(_DEFECTS)),
+            F.max("length").alias("max_length"),
+        )
+    )
 
 
 def vocabulary_violations(logs: BySource) -> DataFrame:
     """Values outside `VOCABULARY`, with the number of records and files that hold each."""
-    violations = union_all(log.select("file_key", _unlisted_values(source)) for source, log in logs.items())
+    violations = union_all(log.select("_source", "file_key", _unlisted_values(source)) for source, log in logs.items())
     return (
         violations.where("value IS NOT NULL")
-        .groupBy("source", "field", "value")
+        .groupBy(F.col("_source").alias("source"), "field", "value")
         .agg(F.count("*").alias("records"), F.count_distinct("file_key").alias("files"))
     )
 
@@ -91,21 +104,17 @@ def vocabulary_violations(logs: BySource) -> DataFrame:
 @cache
 def _unlisted_values(source: LogSource) -> Column:
     entries = (
-        _about(source, field, F.when(~F.col(field).isin(*listed), F.col(field)).alias("value"))
+        F.struct(F.lit(field).alias("field"), F.when(~F.col(field).isin(*listed), F.col(field)).alias("value"))
         for field, listed in VOCABULARY[source].items()
     )
     return F.inline(F.array(*entries))
 
 
 @cache
-def _profile_columns(source: LogSource) -> tuple[list[Column], Column]:
-    checks, summaries = [], []
-    for field in source.fields:
-        checks += [_defect(source, field).alias(field), F.length(field).alias(f"{field}_length")]
-        counts = (F.count_if(F.col(field) == code).alias(defect) for code, defect in enumerate(_DEFECTS))
-        longest = F.max(f"{field}_length").alias("max_length")
-        summaries.append(_about(source, field, F.count("*").alias("records"), *counts, longest))
-    return checks, F.array(*summaries).alias("fields")
+def _checks(source: LogSource) -> tuple[Column, ...]:
+    defects = (_defect(source, field).alias(f"defect_{place}") for place, field in enumerate(source.fields))
+    lengths = (F.length(field).alias(f"length_{place}") for place, field in enumerate(source.fields))
+    return (*defects, *lengths)
 
 
 def _defect(source: LogSource, field: str) -> Column:
@@ -122,7 +131,3 @@ def _defect(source: LogSource, field: str) -> Column:
         in_range = F.floor(number / (MAX_PORT + 1)) == 0 if field.endswith("_port") else number >= 0
         return defect.when(in_range, None).when(number.isNull(), malformed).otherwise(out_of_range)
     return defect
-
-
-def _about(source: LogSource, field: str, *facts: Column) -> Column:
-    return F.struct(F.lit(source.name).alias("source"), F.lit(field).alias("field"), *facts)

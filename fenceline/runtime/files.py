@@ -1,10 +1,19 @@
-"""Small metadata operations on any file system that the session can reach."""
+"""Writers and small metadata operations for any file system that the session can reach."""
 
 import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# On a local or mounted disk, Hadoop puts a hidden checksum file beside every file, which doubles the
+# cost of writing small ones. These options turn that off and have no effect on other file systems.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def writer_for(rows: DataFrame, **options: str) -> DataFrameWriter:
+    """`rows.write` with the given options and those that all of the library's writes share."""
+    return rows.write.options(**_NO_CHECKSUM_FILES, **options)
 
 
 def literal_pattern(path: str) -> str:

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.runtime.files import HadoopPath
+from fenceline.runtime.files import HadoopPath, writer_for
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +42,7 @@ class Scratch:
         broadcasts them only if they are below the session's threshold.
         """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        writer_for(rows).parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -1,6 +1,6 @@
 """Arrival notices: JSON messages that announce uploads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOTICE_TYPES = {"notice_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
@@ -10,6 +10,15 @@ _ENTRIES = "Records"
 _KEY = "$.s3.object.key"
 
 
+def stream_notice_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of notices from a folder in which each one arrives as a file of its own."""
+    return spark.readStream.text(folder, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS notice_id",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
+        "value AS body",
+    )
+
+
 def named_keys(notices: DataFrame) -> DataFrame:
     """One row per notice and `object_key` it names. Keys are taken literally, without decoding."""
     keys = _with_keys(notices).select("notice_id", "received_at", F.explode_outer("keys").alias("object_key"))

@@ -1,60 +1,70 @@
 """The stored logs as external SQL tables, such as `firewall_logs`. Registering moves no data."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.operators.frames import union_all
 from fenceline.operators.normalize import with_event_time
+from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.session import fit_listing_to_cluster
-from fenceline.schemas import AUDIT_TYPES, SOURCES, LogSource, ddl
+from fenceline.schemas import AUDIT_TYPES, SOURCES, BySource, LogSource, ddl
 from fenceline.storage.lake import Lake
 from fenceline.storage.processed import SCAN_OPTIONS
 
 
-def register_tables(lake: Lake) -> None:
-    """Create the lake's database and a table over each processed folder, where absent."""
+def register_tables(lake: Lake) -> BySource:
+    """Create a table over each processed folder where absent, and return the logs read through them.
+
+    Existing tables are refreshed, so they show files that other sessions have added. The library's
+    own writes refresh them in their session.
+    """
     fit_listing_to_cluster(lake.spark)
+    _create_database(lake)
     options = ", ".join(f"{name} {_quoted(value)}" for name, value in SCAN_OPTIONS.items())
-    for table in map(lake.processed, SOURCES):
-        _register(lake, table.sql_name, table.path, table.source.processed_types, f"csv OPTIONS ({options})")
+
+    def registered_log(source: LogSource) -> DataFrame:
+        table = lake.processed(source)
+        _register(lake, table.sql_name, table.path, source.processed_types, f"csv OPTIONS ({options})")
+        return with_event_time(lake.spark.table(table.sql_name))
+
+    logs = run_together(lake.spark, (partial(registered_log, source) for source in SOURCES))
+    return dict(zip(SOURCES, logs, strict=True))
 
 
-def register_curated(lake: Lake, source: LogSource) -> str:
-    """Create a table over a curated log where absent, make all its dates known, and return its name."""
+def register_curated(lake: Lake, source: LogSource) -> DataFrame:
+    """Create a partitioned table over a curated log where absent, make its dates known, and read it."""
     name, table = f"{lake.database}.{source.log_table}_by_date", lake.curated(source)
+    _create_database(lake)
     _register(lake, name, table.path, table.column_types, "parquet PARTITIONED BY (event_date)")
     lake.spark.catalog.recoverPartitions(name)
-    return name
+    return lake.spark.table(name)
 
 
-def registered_log(lake: Lake, source: LogSource) -> DataFrame:
-    """A source's log read through its SQL table, including files that other sessions have added."""
-    name = lake.processed(source).sql_name
-    fit_listing_to_cluster(lake.spark)
-    lake.spark.catalog.refreshTable(name)
-    return with_event_time(lake.spark.table(name))
+def describe_tables(tables: BySource) -> DataFrame:
+    """The log columns of registered tables as the catalog has them, with row and non-null counts."""
+    return union_all(_describe(table, source) for source, table in tables.items())
 
 
-def describe_tables(lake: Lake) -> DataFrame:
-    """Each registered table's log columns as the catalog has them, with row and non-null counts."""
-    return union_all(_describe(registered_log(lake, source), source) for source in SOURCES)
+def _create_database(lake: Lake) -> None:
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database} LOCATION {_quoted(lake.path('catalog'))}")
 
 
 def _register(lake: Lake, name: str, path: str, column_types: Mapping[str, str], storage: str) -> None:
     spark, comment = lake.spark, f"Log files in {path}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != comment:
-            raise ValueError(f"{name} exists but does not belong to {lake.root}; choose another database.")
-        return
-    HadoopPath(spark, path).make_folder()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database} LOCATION {_quoted(lake.path('catalog'))}")
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(column_types)})
-            USING {storage} LOCATION {_quoted(path)} COMMENT {_quoted(comment)}"""
-    )
+    if not spark.catalog.tableExists(name):
+        HadoopPath(spark, path).make_folder()
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(column_types)})
+                USING {storage} LOCATION {_quoted(path)} COMMENT {_quoted(comment)}"""
+        )
+    elif spark.catalog.getTable(name).description == comment:
+        spark.catalog.refreshTable(name)
+    else:
+        raise ValueError(f"{name} exists but does not belong to {lake.root}; choose another database.")
 
 
 def _quoted(text: str) -> str:

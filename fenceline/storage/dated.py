@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.joins import without
-from fenceline.runtime.files import HadoopPath
+from fenceline.runtime.files import HadoopPath, writer_for
 from fenceline.storage.tables import ParquetTable
 
 # Dates as YYYY-MM-DD; None stands for rows without a date. The calendar bounds their number.
@@ -52,7 +52,7 @@ class DatedTable(ParquetTable):
         dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
         staged = f"{self.path}.staged-{uuid4().hex}"
         kept = without(self.read_dates(dates), obsolete)
-        kept.unionByName(rows.select(*self.column_types)).hint("rebalance", "event_date").write.parquet(staged)
+        writer_for(kept.unionByName(rows.select(*self.column_types)).hint("rebalance", "event_date")).parquet(staged)
         self._journal().write_line(json.dumps({"change_id": change_id, "staged": staged, "dates": dates}))
         self.finish_pending()
         own_copy = HadoopPath(self.spark, staged)
@@ -72,16 +72,16 @@ class DatedTable(ParquetTable):
         return change["change_id"]
 
     def _swap_in(self, staged: DataFrame, dates: Dates) -> None:
-        writer = staged.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
+        writer = writer_for(staged, partitionOverwriteMode="dynamic").partitionBy("event_date")
         writer.parquet(self.path, mode="overwrite")
         # A dynamic overwrite skips the dates for which there are no rows.
         nothing = empty_frame(self.spark, self.column_types).drop("event_date")
         for date in set(dates).difference(dates_in(staged)):
-            nothing.write.parquet(f"{self.path}/event_date={date or _UNDATED_FOLDER}", mode="overwrite")
+            writer_for(nothing).parquet(f"{self.path}/event_date={date or _UNDATED_FOLDER}", mode="overwrite")
 
     def _journal(self) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.path}/_journal.json")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
-        return rows.select(*self.column_types).hint("rebalance", "event_date").write.partitionBy("event_date")
+        return writer_for(rows.select(*self.column_types).hint("rebalance", "event_date")).partitionBy("event_date")

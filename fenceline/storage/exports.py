@@ -10,7 +10,7 @@ from fenceline.functions.csv_text import BYTE_ORDER_MARK
 from fenceline.operators.frames import union_all
 from fenceline.reports.standard import REPORTS, ByReport, Report
 from fenceline.runtime.concurrency import run_together
-from fenceline.runtime.files import HadoopPath, literal_pattern
+from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.scratch import Scratch
 from fenceline.schemas import ddl
 from fenceline.storage.processed import CSV_OPTIONS
@@ -35,11 +35,11 @@ def export_csv(rows: DataFrame, folder: str, name: str, max_single_file_rows: in
     numbered = rows.withColumn("line", F.monotonically_increasing_id()).persist()
     try:
         if target.is_folder() or numbered.count() > max_single_file_rows:
-            numbered.drop("line").write.options(**options).csv(path, mode="overwrite")
+            writer_for(numbered.drop("line"), **options).csv(path, mode="overwrite")
             return
         with Scratch(spark, parent=folder) as scratch:
             draft = f"{scratch.path}/{name}"
-            numbered.coalesce(1).sortWithinPartitions("line").drop("line").write.options(**options).csv(draft)
+            writer_for(numbered.coalesce(1).sortWithinPartitions("line").drop("line"), **options).csv(draft)
             (part,) = HadoopPath(spark, draft).children(".csv")
             HadoopPath(spark, part.path).move_to(target)
     finally:

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import Scratch
-from fenceline.schemas import LogSource
+from fenceline.schemas import SOURCES, BySource, LogSource
 from fenceline.sources.folders import UploadFolder
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.manifest import Manifest
@@ -62,6 +62,12 @@ class Lake:
     def curated(self, source: LogSource) -> DatedTable:
         return self.dated_table(f"curated/{source.name}", source.log_types)
 
+    def processed_logs(self) -> BySource:
+        return {source: self.processed(source).read() for source in SOURCES}
+
+    def curated_logs(self) -> BySource:
+        return {source: self.curated(source).read() for source in SOURCES}
+
     def table(self, name: str, column_types: Mapping[str, str]) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name), column_types)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.normalize import with_event_time
-from fenceline.runtime.files import HadoopPath
+from fenceline.runtime.files import HadoopPath, writer_for
 from fenceline.runtime.session import fit_listing_to_cluster
 from fenceline.schemas import LogSource, ddl
 
@@ -71,6 +71,6 @@ class ProcessedTable:
         return stored.select(*self.source.processed_types, "file_id")
 
     def _write(self, rows: DataFrame, **options: str) -> None:
-        rows.write.partitionBy("file_id").options(**{**CSV_OPTIONS, **options}).csv(self.path, mode="overwrite")
+        writer_for(rows, **CSV_OPTIONS | options).partitionBy("file_id").csv(self.path, mode="overwrite")
         if self.spark.catalog.tableExists(self.sql_name):
             self.spark.catalog.refreshTable(self.sql_name)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fenceline.operators.frames import empty_frame
-from fenceline.runtime.files import HadoopPath
+from fenceline.runtime.files import HadoopPath, writer_for
 from fenceline.schemas import ddl
 
 
@@ -36,4 +36,4 @@ class ParquetTable:
         return self.spark.read.schema(ddl(self.column_types)).parquet(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.column_types).write
+        return writer_for(rows.select(*self.column_types))

@@ -32,7 +32,7 @@ def stream_curated_logs(spark: SparkSession, data_dir: str, root: str | None = N
     """Stream the three feeds into the curated tables, and count their records and issues."""
     lake = Lake(spark, root)
     await_all(*(ingest.curate_log(lake, source, stream_log(spark, data_dir, source)) for source in SOURCES))
-    return by_date_and_outcome(unify({source: lake.curated(source).read() for source in SOURCES}))
+    return by_date_and_outcome(unify(lake.curated_logs()))
 
 
 def stream_traffic_by_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ BAD_TIMES = [
     "2025-03-01",
     "٢٠٢٥-03-01 10:00:00",
 ]
-ODD_TEXTS = [None, "", " ", "NULL", "-", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", "#straße", "😀", "￮", '"']
+ODD_TEXTS = [None, "", " ", "NULL", "-", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", "#straße", "😀", "\uffee", '"']
 ODD_NUMBERS = ["-1", "+7", "007", " 5", "5 ", "1.0", "1e3", ".5", "1e999", "NaN", "65536", "2147483648", "9" * 20, "５"]
 HOSTS = [f"10.0.0.{n}" for n in range(1, 13)] + ["172.16.0.1", "172.31.9.9", "192.168.1.1"]
 OUTSIDERS = ["192.0.2.1", "192.0.2.2", "172.32.0.1", "10.0.0.01", "10.0.0.256", "2001:db8::1"]
@@ -175,7 +175,7 @@ def _uploads(rng):
 
 def _csv_text(rng, source):
     if rng.random() < 0.1:
-        return rng.choice(["", "\n", "﻿"])
+        return rng.choice(["", "\n", "\ufeff"])
     header = list(source.fields)
     if rng.random() < 0.5:
         header = rng.sample(header, len(header) - 1) + rng.sample(["src_ip", "a,b", "", "Action"], 2)
@@ -186,7 +186,7 @@ def _csv_text(rng, source):
     text = io.StringIO()
     end = rng.choice(["\n", "\r\n"])
     csv.writer(text, lineterminator=end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(lines)
-    return rng.choice(["", "", "﻿", end]) + text.getvalue().removesuffix(rng.choice(["", end]))
+    return rng.choice(["", "", "\ufeff", end]) + text.getvalue().removesuffix(rng.choice(["", end]))
 
 
 def _notices(rng, keys):

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -65,6 +67,11 @@ def upload(upload_id, object_key, content, hour=0):
     return {"upload_id": upload_id, "object_key": object_key, "uploaded_at": uploaded_at, "content": content}
 
 
+def notice_body(*keys):
+    """The JSON of a notice that announces those keys."""
+    return json.dumps({"Records": [{"s3": {"object": {"key": key}}} for key in keys]})
+
+
 def arrow_table(column_types, rows):
     schema = pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in column_types.items()})
     named = [row if isinstance(row, dict) else dict(zip(column_types, row, strict=True)) for row in rows]
@@ -89,7 +96,8 @@ def add_part(data_dir, table, rows):
     """Deliver one more Parquet file to a table's folder."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLE_TYPES[table], rows), folder / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(TABLE_TYPES[table], rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def write_tables(data_dir, **rows_by_table):
@@ -108,10 +116,31 @@ def sorted_rows(result, *columns):
     return sorted(rows_of(result, *columns), key=_sort_key)
 
 
+def local(uri):
+    """The path of a `file:` URI."""
+    return Path(str(uri).removeprefix("file:"))
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the shared session for the length of a block."""
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", **settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(earlier.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def files_below(folder):
     """The data files below a folder, each with its modification time."""
-    found = Path(str(folder).removeprefix("file:")).rglob("part-*")
-    return {path: path.stat().st_mtime_ns for path in found}
+    return {path: path.stat().st_mtime_ns for path in local(folder).rglob("part-*")}
 
 
 def run_sql(data_dir, sql):
