@@ -2,7 +2,6 @@
 
 from functools import reduce
 from math import inf
-from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ def parse_number(text: Column, sql_type: str) -> Column:
     """Read `text` as an int, bigint or finite decimal double. Anything else, even padding, gives null."""
     # A cast would also take padding, words such as NaN and type suffixes. Looking at the two ends
     # rules those out at a fraction of the cost of a pattern; ':' is the character after '9'.
-    bare = text.between("+", ":") & F.substring(text, -1, 1).isin(*digits, ".")
+    bare = text.between("+", ":") & F.lit("0123456789.").contains(F.substring(text, -1, 1))
     if sql_type != "double":
         return F.when(bare, text).try_cast(sql_type)
     hexadecimal = text.contains("x") | text.contains("X")

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.operators.joins import join_summary
 from fenceline.operators.timeline import timed
 from fenceline.runtime.scratch import Scratch, materialize
 
@@ -44,10 +43,11 @@ def rank_unusual_days(vpn: DataFrame) -> DataFrame:
                 *surprises,
             )
         )
-    # Scores have two decimals, so this window sees a few thousand rows however many days there are.
+    # A score is a sum of logarithms with two decimals, so there are at most some 20,000 different
+    # ones however many days there are. That bounds this window and the broadcast.
     days_ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = days.groupBy("score").count().select("score", (days_ahead + 1).alias("rank"))
-    return join_summary(days, ranks, ["score"]).select("rank", *days.columns).orderBy("rank", *_USER_DAY)
+    return days.join(F.broadcast(ranks), "score").select("rank", *days.columns).orderBy("rank", *_USER_DAY)
 
 
 def _activity(vpn: DataFrame) -> DataFrame:

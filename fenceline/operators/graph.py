@@ -1,37 +1,44 @@
 """Graph algorithms over a table of links (`src`, `dst`).
 
 A pass sends each node's value along its links and aggregates what arrives, which takes one
-shuffle; the aggregation is partial first, so a node with many in-links is no hot spot. Several
-passes run as one job, whose result is stored in the shared folder: losing an executor costs at
+shuffle. Partial aggregation absorbs nodes with many in-links, and those with many out-links are
+salted. Every node also links to itself, which carries its own value into the next pass. Several
+passes run as one job, whose result is stored in the shared folder, so losing an executor costs at
 most those passes. No algorithm has an iteration limit; each runs until its answer is proven.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.operators.joins import hot_keys, salted_join
 from fenceline.runtime.scratch import Scratch
 
-HUB_LINKS = 1_000_000
-_MERGE_RADIUS = 4
-_HOPS_PER_JOB = 4
+_MERGE_RADIUS = 6
+_HOPS_PER_JOB = 6
 _RANK_PASSES_PER_JOB = 14
+_BEFORE_ALL_TIME = -(2**63)
 
 
 class _Links:
-    """Stored links, ready to be joined to the state of their `src` node again and again."""
+    """Stored links, ready to be joined to the values of their `src` nodes again and again."""
 
     def __init__(self, links: DataFrame, scratch: Scratch):
         self.rows = scratch.store(links)
-        self.max_out_links = self.rows.groupBy("src").count().agg(F.max("count")).first()[0] or 0
+        self._hubs = hot_keys(self.rows.groupBy("src").count(), ["src"])
 
-    def leaving(self, nodes: DataFrame, usable: str = "true", how: str = "inner") -> DataFrame:
-        if self.max_out_links > HUB_LINKS:
-            # Lets adaptive execution split the hub's partition; see `joins.join_summary`.
-            nodes = nodes.hint("rebalance")
-        return self.rows.join(nodes, F.expr(f"src = node AND {usable}"), how)
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """Each link beside the row of its source `node`."""
+        return salted_join(self.rows, nodes.withColumnRenamed("node", "src"), ["src"], self._hubs, self.rows.columns)
+
+    def propagate(self, nodes: DataFrame, values: Sequence[str], passes: int, usable: str = "true") -> DataFrame:
+        """Replace the nodes' columns `passes` times by the SQL aggregates `values` over their in-links."""
+        node, aggregates = F.expr("dst AS node"), [F.expr(value) for value in values]
+        for _ in range(passes):
+            nodes = self.leaving(nodes).where(usable).groupBy(node).agg(*aggregates)
+        return nodes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,80 +49,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     so the number of levels is logarithmic (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    scratch = Scratch(links.sparkSession)
+    scratch, merges = Scratch(links.sparkSession), []
     level = _Links(_undirected(links), scratch)
-    merges = [scratch.store(_nearby_leaders(level, seed=0))]
-    while (level := _Links(_between_leaders(level.rows, merges[-1]), scratch)).max_out_links:
-        merges.append(scratch.store(_nearby_leaders(level, seed=len(merges))))
+    while not (merges and level.rows.isEmpty()):
+        alone = level.rows.where("src = dst").toDF("node", "leader")
+        best_nearby = f"min_by(leader, xxhash64({len(merges)}, leader)) AS leader"
+        merges.append(scratch.store(level.propagate(alone, [best_nearby], _MERGE_RADIUS)))
+        level = _Links(_undirected(_between_leaders(level, merges[-1])), scratch)
     return reduce(_follow_merge, reversed(merges)).withColumnRenamed("leader", "component")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    """Links in both directions, and from each node to itself so that it keeps its own value."""
-    ends = ("src", "dst")
-    pairs = F.array(*(F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src in ends for dst in ends))
-    return links.select(F.inline(pairs)).distinct()
-
+    return links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)").distinct()
 
-def _nearby_leaders(links: _Links, seed: int) -> DataFrame:
-    node = F.col("dst").alias("node")
-    best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
-    leaders = links.rows.withColumnRenamed("src", "leader").groupBy(node).agg(best)
-    return _repeat(lambda nodes: links.leaving(nodes).groupBy(node).agg(best), leaders, _MERGE_RADIUS - 1)
 
-
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = (
-        links.where("src < dst")
-        .join(leaders.toDF("src", "src_leader"), "src")
-        .join(leaders.toDF("dst", "dst_leader"), "dst")
-        .where("src_leader != dst_leader")
-    )
-    return _undirected(merged.selectExpr("src_leader AS src", "dst_leader AS dst"))
+def _between_leaders(links: _Links, leaders: DataFrame) -> DataFrame:
+    from_leaders = links.leaving(leaders).where("src < dst").selectExpr("leader AS src", "dst AS node").distinct()
+    return from_leaders.join(leaders, "node").selectExpr("src", "leader AS dst").where("src != dst")
 
 
 def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("leader", "next_leader"), "leader", "left")
+    hot = hot_keys(earlier.groupBy("leader").count(), ["leader"])
+    joined = salted_join(earlier, later.toDF("leader", "next_leader"), ["leader"], hot, ["node"], "left")
     return joined.select("node", F.coalesce("next_leader", "leader").alias("leader"))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """Each `node`'s `in_links`, `out_links` and PageRank `score`, scaled to average 1.
 
-    `links` must be distinct. A node without out-links spreads its score over all nodes, just as a
+    A repeated link counts once. A node without out-links spreads its score over all nodes, as a
     random jump does, so the scores are proportional to the solution of `y = 1 + damping * inflow(y)`
-    and no pass needs a global sum. If a pass changes no `y` by more than e, each is within e * y of
-    that solution. This proves every score to be within the relative `tolerance`.
+    and no pass needs a global sum. Starting from 1, every `y` only rises, and once a pass raises
+    none by more than e, each lacks at most e times its final value. This proves every score to be
+    within the relative `tolerance`.
     """
     scratch = Scratch(links.sparkSession)
-    links = scratch.store(links)
-    nodes = scratch.store(
-        links.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (node, in_links, out_links)")
-        .groupBy("node")
-        .agg(F.sum("in_links").alias("in_links"), F.sum("out_links").alias("out_links"))
-    )
-    shares = nodes.where("out_links > 0").select(F.col("node").alias("src"), (damping / F.col("out_links")).alias("share"))
-    # A node's link to itself has no share: it carries the node's earlier values to the next pass.
-    own = nodes.selectExpr("node AS src", "node AS dst", "double(NULL) AS share")
-    weighted = _Links(links.join(shares, "src").unionByName(own), scratch)
-
-    scores = nodes.selectExpr("node", "1D AS score")
-    while True:
-        scores = scratch.store(_rank_passes(weighted, scores))
-        (spread,) = scores.selectExpr("greatest(max(score - previous), 0) - least(min(score - previous), 0)").first()
-        if spread <= tolerance / (1 + tolerance):
-            break
-    mean = scores.agg(F.avg("score")).scalar()
-    return nodes.join(scores.select("node", (F.col("score") / mean).alias("score")), "node")
-
-
-def _rank_passes(links: _Links, scores: DataFrame) -> DataFrame:
-    node = F.col("dst").alias("node")
+    graph = _Links(links.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)").distinct(), scratch)
     values = (
-        F.expr("1 + coalesce(sum(score * share), 0) AS score"),
-        F.expr("max(score) FILTER (WHERE share IS NULL) AS previous"),
+        "count_if(src != dst) AS in_links",
+        "max(out_links) FILTER (WHERE src = dst) AS out_links",
+        "max(score) FILTER (WHERE src = dst) AS previous",
+        f"1 + {damping}D * sum(if(src = dst, 0, score / out_links)) AS score",
     )
-    return _repeat(lambda nodes: links.leaving(nodes).groupBy(node).agg(*values), scores, _RANK_PASSES_PER_JOB)
+    nodes = graph.rows.groupBy("src").count().selectExpr("src AS node", "count - 1 AS out_links", "1D AS score")
+    while True:
+        nodes = scratch.store(graph.propagate(nodes, values, _RANK_PASSES_PER_JOB))
+        if nodes.where(F.expr("score - previous") > tolerance / (1 + tolerance)).isEmpty():
+            mean = nodes.agg(F.avg("score")).scalar()
+            return nodes.select("node", "in_links", "out_links", (F.col("score") / mean).alias("score"))
 
 
 def earliest_arrivals(steps: DataFrame, origins: DataFrame) -> DataFrame:
@@ -125,35 +106,20 @@ def earliest_arrivals(steps: DataFrame, origins: DataFrame) -> DataFrame:
     later, never earlier. Origins get no row, and of equally early steps the smallest `src` wins.
     """
     scratch = Scratch(steps.sparkSession)
-    origins = origins.selectExpr("node", f"{-(2**63)} AS reached", "true AS improved")
-    # As in `page_rank`, a link without a time leads from each node to itself.
-    timed_and_own = steps.selectExpr("stack(3, src, dst, second, src, src, NULL, dst, dst, NULL) AS (src, dst, second)")
-    links = _Links(timed_and_own.distinct(), scratch)
-
-    arrivals = scratch.store(_hops(links, origins))
-    while not arrivals.where("improved").isEmpty():
-        arrivals = scratch.store(_hops(links, arrivals))
-    return (
-        links.leaving(arrivals, "second >= reached")
-        .selectExpr("dst AS node", "second AS reached", "src")
-        .join(arrivals, ["node", "reached"], "left_semi")
-        .groupBy("node")
-        .agg(F.min("reached").alias("reached"), F.min("src").alias("via"))
-    )
-
-
-def _hops(links: _Links, arrivals: DataFrame) -> DataFrame:
-    node = F.col("dst").alias("node")
+    # A node's link to itself is the one without a time.
+    links = steps.selectExpr("stack(3, src, dst, second, src, src, NULL, dst, dst, NULL) AS (src, dst, second)")
+    graph = _Links(links.distinct(), scratch)
     known = "min(reached) FILTER (WHERE second IS NULL)"
-    values: tuple[Column, ...] = (
-        F.expr(f"least(min(second), {known}) AS reached"),
-        F.expr(f"coalesce(min(second) < {known}, {known} IS NULL) AS improved"),
-    )
-    usable = "(second IS NULL OR (improved AND second >= reached))"
-    return _repeat(lambda nodes: links.leaving(nodes, usable).groupBy(node).agg(*values), arrivals, _HOPS_PER_JOB)
-
+    values = (f"least(min(second), {known}) AS reached", f"nvl(min(second) < {known}, {known} IS NULL) AS improved")
+    usable = "second IS NULL OR (improved AND second >= reached)"
 
-def _repeat(one_pass: Callable[[DataFrame], DataFrame], nodes: DataFrame, times: int) -> DataFrame:
-    for _ in range(times):
-        nodes = one_pass(nodes)
-    return nodes
+    nodes = origins.selectExpr("node", f"{_BEFORE_ALL_TIME} AS reached", "true AS improved")
+    while not nodes.where("improved").isEmpty():
+        nodes = scratch.store(graph.propagate(nodes, values, _HOPS_PER_JOB, usable))
+    return (
+        graph.leaving(nodes)
+        .where("second >= reached")
+        .groupBy(F.expr("dst AS node"))
+        .agg(F.min("second").alias("reached"), F.min_by("src", F.struct("second", "src")).alias("via"))
+        .join(origins, "node", "left_anti")
+    )

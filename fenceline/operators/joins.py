@@ -1,55 +1,116 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution alone is not enough for these. It judges skew by compressed size, which hides a
+flood of identical records, and stateful streams run without it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import total
-from fenceline.runtime.scratch import materialize
+from fenceline.operators.frames import union_all
+from fenceline.runtime.scratch import Scratch, materialize
 
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 64
-_SALTS = 64
+_SALTS_OF_LISTED = 64
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to an aggregate that has one row per key.
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = ("row_num",),
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Join `rows` to a summary that has one row per key, with the `count` of the key's rows.
 
-    Adaptive execution splits a hot partition only when both sides come straight from a shuffle,
-    and an aggregate that is already partitioned by the keys does not. Rebalancing the aggregate
-    restores that; it is broadcast instead if its measured size allows.
+    The summary is stored first. If its size is then below the session's broadcast threshold,
+    `rows` are not shuffled at all; otherwise its counts tell which keys to salt.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
+    summary = (scratch or Scratch(rows.sparkSession)).store(summary)
+    return salted_join(rows, summary, keys, hot_keys(summary, keys), spread_by, how)
 
-def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The `rows` that equal no row of `unwanted` in all of its columns. Null equals null."""
-    key = F.struct(*unwanted.columns)
-    return rows.join(unwanted.select(key.alias("unwanted")), key == F.col("unwanted"), "left_anti")
 
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Fingerprints of the keys with the largest `count`. Any other key is small or has under 0.1%."""
+    largest = sizes.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [fingerprint for (fingerprint,) in largest.select(_fingerprint(keys)).collect()]
 
-def in_large_groups(rows: DataFrame, keys: Sequence[str], min_size: int) -> DataFrame:
-    """A cheap first pass that keeps all rows whose `keys` occur at least `min_size` times.
 
-    Only 8-byte fingerprints are counted. A collision lets a few more rows through, so the caller
-    still groups by the keys themselves.
-    """
-    marked = rows.withColumn("fingerprint", F.xxhash64(*keys))
-    frequent = marked.groupBy("fingerprint").count().where(F.col("count") >= min_size).drop("count")
-    return marked.join(materialize(frequent), "fingerprint", "left_semi").drop("fingerprint")
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A join that deals the `rows` of `hot_keys` out to all partitions by the `spread_by` columns."""
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot))})")
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _join_on_salt(rows, lookup, keys, F.when(is_hot, salts).otherwise(1), spread_by, how)
 
 
 def only_listed(rows: DataFrame, listed: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The `rows` whose value is in `listed`, a table of one text column of the same name.
+    """The records whose value is in `listed`, a table of one text column of the same name.
 
-    This is for stateful streams, which run without adaptive execution. The list is measured and
-    broadcast if it is small enough. Otherwise each value's rows are salted over many partitions.
+    The list is measured and broadcast if it is small enough. Otherwise every value is salted,
+    which needs no look at `rows` and so also works on a stream.
     """
     (key,) = listed.columns
     listed = materialize(listed)
     if listed.agg(total(F.octet_length(key) + _BYTES_PER_ENTRY)).first()[0] <= max_broadcast_bytes:
         return rows.join(F.broadcast(listed), key, "left_semi")
-    every_salt = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
-    return salted.join(every_salt.hint("merge"), [key, "salt"], "left_semi").drop("salt")
+    return _join_on_salt(rows, listed.hint("merge"), [key], F.lit(_SALTS_OF_LISTED), ["row_num"], "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The `rows` that equal no row of `unwanted` in all of its columns. Null equals null."""
+    key = F.struct(*unwanted.columns)
+    return rows.join(unwanted.select(key.alias("unwanted")), key == F.col("unwanted"), "left_anti")
+
+
+def in_large_groups(records: DataFrame, keys: Sequence[str], min_size: int) -> DataFrame:
+    """A cheap first pass that keeps all records whose `keys` occur at least `min_size` times.
+
+    Only 8-byte fingerprints are counted. A collision lets a few more records through, so the
+    caller still groups by the keys themselves.
+    """
+    marked = records.select("*", _fingerprint(keys))
+    frequent = marked.groupBy("fingerprint").count().where(f"count >= {min_size}")
+    return join_summary(marked, frequent, ["fingerprint"], "left_semi").drop("fingerprint")
+
+
+def with_shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The same kind of first pass for a join: the records of each side whose `keys` the other has too."""
+    sides = [records.select("*", _fingerprint(keys)) for records in (left, right)]
+    shared = materialize(
+        union_all(side.selectExpr("fingerprint", f"{number} AS side") for number, side in enumerate(sides))
+        .groupBy("fingerprint")
+        .agg(F.expr("min(side) < max(side) AS shared"), F.count("*").alias("count"))
+        .where("shared")
+    )
+    hot = hot_keys(shared, ["fingerprint"])
+    kept = (salted_join(side, shared, ["fingerprint"], hot, ["row_num"], "left_semi") for side in sides)
+    return [side.drop("fingerprint") for side in kept]
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("fingerprint")
+
+
+def _join_on_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

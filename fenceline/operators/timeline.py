@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.times import DAY, iso_second, slot_of, whole_second
 from fenceline.operators.frames import having, union_all
+from fenceline.operators.joins import join_summary
+from fenceline.runtime.scratch import Scratch
 
 
 def timed(log: DataFrame, *required: str) -> DataFrame:
@@ -93,8 +95,9 @@ def preceded_by(
     within: int,
     at_least: int = 0,
     latest_by: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """The `probes` that have `events` of the same keys from `at_least` to `within` seconds earlier.
+    """The records in `probes` with `events` of the same keys from `at_least` to `within` seconds earlier.
 
     Adds `matches`, the number of such events, and `latest`, a struct of the `second` and the
     `latest_by` columns of the last one. Those columns also break ties, the greatest winning.
@@ -107,7 +110,7 @@ def preceded_by(
     event_seconds = _per_second(events, keys, latest_by).withColumn(
         "day", F.explode(F.sequence(slot_of(second, DAY), slot_of(second + within, DAY)))
     )
-    probe_seconds = probes.select(*keys, "second").distinct().withColumn("day", slot_of(second, DAY))
+    probe_seconds = probes.groupBy(*keys, "second").count().withColumn("day", slot_of(second, DAY))
 
     one_day = Window.partitionBy(*keys, "day").orderBy("second")
     early_enough = one_day.rangeBetween(Window.unboundedPreceding, -at_least)
@@ -119,7 +122,7 @@ def preceded_by(
         .where("events IS NULL AND matches > 0")
         .drop("events", "day")
     )
-    return probes.join(matched_seconds, [*keys, "second"])
+    return join_summary(probes, matched_seconds, [*keys, "second"], scratch=scratch).drop("count")
 
 
 def _per_second(events: DataFrame, keys: Sequence[str], latest_by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choose the current version of files that were uploaded more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.operators.joins import join_summary
@@ -11,14 +11,26 @@ def upload_order() -> Column:
     return F.struct("uploaded_at", "upload_id")
 
 
-def latest_uploads(uploads: DataFrame, *measures: Column) -> DataFrame:
-    """The latest row of each `object_key`, beside any `measures` over all of the key's rows."""
-    others = [name for name in uploads.columns if name != "object_key"]
-    latest = uploads.groupBy("object_key").agg(F.max_by(F.struct(*others), upload_order()).alias("latest"), *measures)
+def latest_per_key(rows: DataFrame, order: Column, *measures: Column) -> DataFrame:
+    """The last row of each `object_key` by `order`, beside any `measures` over all of the key's rows."""
+    others = [name for name in rows.columns if name != "object_key"]
+    latest = rows.groupBy("object_key").agg(F.max_by(F.struct(*others), order).alias("latest"), *measures)
     return latest.select("*", "latest.*").drop("latest")
 
 
-def latest_versions(rows: DataFrame, version: str = "uploaded_at") -> DataFrame:
-    """All rows of each `file_key` that carry its greatest `version`."""
-    newest = rows.groupBy("file_key").agg(F.max(version).alias(version))
-    return join_summary(rows, newest, ["file_key", version], "left_semi")
+def latest_uploads(uploads: DataFrame, *measures: Column) -> DataFrame:
+    """`latest_per_key` in the order of upload."""
+    return latest_per_key(uploads, upload_order(), *measures)
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
+    """The records of each `file_key` that carry its greatest `uploaded_at`."""
+    version = ("file_key", "uploaded_at")
+    newest = of_latest_version(records.groupBy(*version).count())
+    return join_summary(records, newest, version, "left_semi")
+
+
+def of_latest_version(totals: DataFrame) -> DataFrame:
+    """The same for totals, of which a file has few enough to share a window."""
+    newest = F.max("uploaded_at").over(Window.partitionBy("file_key"))
+    return totals.withColumn("newest", newest).where("uploaded_at = newest").drop("newest")

@@ -6,9 +6,9 @@ enters the manifest last.
 """
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from fenceline.sources.notices import NOTICE_TYPES, named_keys, unreadable_notic
 from fenceline.sources.uploads import UploadStore, parse_records, raw_files
 from fenceline.storage.lake import Lake
 from fenceline.storage.manifest import MANIFEST_TYPES
-from fenceline.storage.processed import ProcessedTable, file_id
+from fenceline.storage.processed import file_id
 
 logger = logging.getLogger(__name__)
 
@@ -91,36 +91,51 @@ def ingest_files(
     scratch table from which each source's output and the statistics are then computed side by
     side. The list of files stays a DataFrame throughout, and no record is shuffled.
     """
-    processed_at, run_id = utc_now(), uuid4().hex
+    processed_at, run_id = utc_now(), time.time_ns()
     wanted = F.col("source").isin([source.name for source in sources])
-    fields = list(dict.fromkeys(field for source in sources for field in source.fields))
     with Scratch(lake.spark) as scratch:
         files = scratch.store(files.where(wanted | F.isnull("source")))
-        parsed = scratch.store(parse_records(store.read(files.where(wanted)), fields), "source")
-        records = {source: parsed.where(F.col("source") == source.name) for source in sources}
+        records = _parse_once(store.read(files.where(wanted)), sources, scratch)
         logs = {source: to_log(records[source], source, processed_at) for source in sources}
-        if from_scratch and lake.manifest.exists():
-            # Cleared first, so that after an interrupted rebuild `catch_up` redoes every file.
-            lake.manifest.overwrite(empty_frame(lake.spark, MANIFEST_TYPES))
         entries, *_ = run_together(
             lake.spark,
             [
                 lambda: scratch.store(_manifest_entries(files, records, logs)),
+                partial(_replace_zone if from_scratch else _replace_files, lake, files, logs),
                 partial(_report, files),
-                *(partial(_write_output, lake.processed(source), logs[source], files, from_scratch) for source in sources),
             ],
         )
         lake.manifest.append(entries.withColumns({"processed_at": F.lit(processed_at), "run_id": F.lit(run_id)}))
     return lake.manifest.read().where(F.col("run_id") == run_id)
 
 
-def _write_output(table: ProcessedTable, log: DataFrame, files: DataFrame, from_scratch: bool) -> None:
-    if from_scratch:
-        table.overwrite(log)
-    else:
-        table.replace_files(log)
-    own_files = files.where(F.col("source") == table.source.name).selectExpr("object_key AS file_key")
-    table.empty_files(own_files.join(log.where("row_num = 1"), "file_key", "left_anti"))
+def _parse_once(pieces: DataFrame, sources: Sequence[LogSource], scratch: Scratch) -> BySource:
+    fields = list(dict.fromkeys(field for source in sources for field in source.fields))
+    parsed = scratch.store(parse_records(pieces, fields), "source")
+    return {source: parsed.where(F.col("source") == source.name) for source in sources}
+
+
+def _replace_files(lake: Lake, files: DataFrame, logs: BySource) -> None:
+    writes = [partial(lake.processed(source).replace_files, log) for source, log in logs.items()]
+    run_together(lake.spark, _writes_of_empty_files(lake, files, logs) + writes)
+
+
+def _replace_zone(lake: Lake, files: DataFrame, logs: BySource) -> None:
+    if lake.manifest.exists():
+        # Emptied first, so that after an interrupted rebuild `catch_up` redoes every file.
+        lake.manifest.overwrite(empty_frame(lake.spark, MANIFEST_TYPES))
+    run_together(lake.spark, (partial(lake.processed(source).overwrite, log) for source, log in logs.items()))
+    run_together(lake.spark, _writes_of_empty_files(lake, files, logs))
+
+
+def _writes_of_empty_files(lake: Lake, files: DataFrame, logs: BySource) -> list[Callable[[], None]]:
+    """A file without records is absent from its log, but must replace its earlier output too."""
+    writes = []
+    for source, log in logs.items():
+        keys = files.where(F.col("source") == source.name).selectExpr("object_key AS file_key")
+        without_records = keys.join(log.where("row_num = 1"), "file_key", "left_anti")
+        writes.append(partial(lake.processed(source).empty_files, without_records))
+    return writes
 
 
 def _manifest_entries(files: DataFrame, records: BySource, logs: BySource) -> DataFrame:

@@ -46,9 +46,9 @@ def duplicate_records(records: BySource) -> DataFrame:
     group = ("source", "fields")
     candidates = materialize(in_large_groups(contents, ["outline"], min_size=2))
     delivery = F.struct("uploaded_at", "file_key", "row_num")
-    originals = candidates.groupBy(*group).agg(F.min(delivery).alias("original"), F.count("*").alias("copies"))
+    originals = candidates.groupBy(*group).agg(F.min(delivery).alias("original"), F.count("*").alias("count"))
     return (
-        join_summary(candidates, originals, group)
+        join_summary(candidates, originals.where("count > 1"), group)
         .where(delivery > F.col("original"))
         .selectExpr(
             "source",
@@ -56,7 +56,7 @@ def duplicate_records(records: BySource) -> DataFrame:
             "row_num",
             "original.file_key AS first_file_key",
             "original.row_num AS first_row_num",
-            "copies",
+            "count AS copies",
         )
     )
 

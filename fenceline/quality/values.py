@@ -1,5 +1,7 @@
 """Audits of the values that validation lets through."""
 
+from collections.abc import Iterable
+from enum import Enum
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,6 @@ from fenceline.functions.object_keys import expected_fields
 from fenceline.functions.outcomes import KNOWN_OUTCOMES, normalize_outcome
 from fenceline.functions.times import normalize_timestamp, parse_time
 from fenceline.operators.frames import union_all
-from fenceline.operators.normalize import validate
 from fenceline.schemas import FIREWALL, MAIN_GATEWAYS, PROTOCOL_NAMES, SEVERITIES, VPC_FLOW, VPN, BySource, LogSource
 
 MAX_PORT = 65535
@@ -37,7 +38,11 @@ VOCABULARY = {
     },
 }
 
-_DEFECTS = ("missing", "malformed", "out_of_range")
+
+class _Defect(Enum):
+    MISSING = 1
+    MALFORMED = 2
+    OUT_OF_RANGE = 3
 
 
 def timestamp_spellings(records: BySource) -> DataFrame:
@@ -69,25 +74,11 @@ def outcome_spellings(records: BySource) -> DataFrame:
 
 def field_profile(records: BySource) -> DataFrame:
     """Per field: how many values are missing, malformed or out of range, and the longest length."""
-    tallies = []
-    for source, rows in records.items():
-        checked = validate(rows, source.fields).select(*_checks(source))
-        cells = ", ".join(f"{place}, defect_{place}, length_{place}" for place in range(len(source.fields)))
-        tally = (
-            checked.selectExpr(f"stack({len(source.fields)}, {cells}) AS (place, defect, length)")
-            .groupBy("place", "defect")
-            .agg(F.count("*").alias("values"), F.max("length").alias("length"))
-        )
-        every_field = rows.sparkSession.range(0, len(source.fields), numPartitions=1).selectExpr("int(id) AS place")
-        tallies.append(union_all([tally, every_field]).withColumn("source", F.lit(source.name)))
+    defects = (total(F.when(F.col("defect") == defect, F.col("values"))).alias(defect.name.lower()) for defect in _Defect)
     return (
-        union_all(tallies)
+        union_all(_tally(rows, source) for source, rows in records.items())
         .groupBy("source", F.get(expected_fields(F.col("source")), "place").alias("field"))
-        .agg(
-            total("values").alias("records"),
-            *(total(F.when(F.col("defect") == code, F.col("values"))).alias(name) for code, name in enumerate(_DEFECTS)),
-            F.max("length").alias("max_length"),
-        )
+        .agg(total("values").alias("records"), *defects, F.max("length").alias("max_length"))
     )
 
 
@@ -110,24 +101,35 @@ def _unlisted_values(source: LogSource) -> Column:
     return F.inline(F.array(*entries))
 
 
+def _tally(rows: DataFrame, source: LogSource) -> DataFrame:
+    """Values per `place` in the field list and `defect`, with a row for each field even if there are none."""
+    tally = (
+        rows.select(F.posexplode(F.array(*source.fields)).alias("place", "text"))
+        .groupBy("place", _defect(source).alias("defect"))
+        .agg(F.count("*").alias("values"), F.nullif(F.max(F.length("text")), F.lit(0)).alias("length"))
+    )
+    every_field = rows.sparkSession.range(0, len(source.fields), numPartitions=1).selectExpr("int(id) AS place")
+    return union_all([tally, every_field]).withColumn("source", F.lit(source.name))
+
+
 @cache
-def _checks(source: LogSource) -> tuple[Column, ...]:
-    defects = (_defect(source, field).alias(f"defect_{place}") for place, field in enumerate(source.fields))
-    lengths = (F.length(field).alias(f"length_{place}") for place, field in enumerate(source.fields))
-    return (*defects, *lengths)
-
-
-def _defect(source: LogSource, field: str) -> Column:
-    """The place in `_DEFECTS` of what is wrong with a value; null if nothing is."""
-    missing, malformed, out_of_range = range(len(_DEFECTS))
-    text = F.col(field)
-    defect = F.when(text.isNull(), missing)
-    if field == "timestamp":
-        return defect.when(parse_time(text).isNull(), malformed)
-    if field.endswith("_ip"):
-        return defect.when(~is_ipv4(text), malformed)
-    if field in source.numeric_types:
-        number = parse_number(text, source.numeric_types[field])
-        in_range = F.floor(number / (MAX_PORT + 1)) == 0 if field.endswith("_port") else number >= 0
-        return defect.when(in_range, None).when(number.isNull(), malformed).otherwise(out_of_range)
+def _defect(source: LogSource) -> Column:
+    """What is wrong with the `text` at a `place` of the source's field list; null if nothing is."""
+    text = F.col("text")
+
+    def in_fields(names: Iterable[str]) -> Column:
+        return F.col("place").isin([source.fields.index(name) for name in names])
+
+    addresses = (field for field in source.fields if field.endswith("_ip"))
+    defect = (
+        F.when(text.isNull() | (text == ""), _Defect.MISSING)
+        .when(in_fields(["timestamp"]), F.when(parse_time(text).isNull(), _Defect.MALFORMED))
+        .when(in_fields(addresses), F.when(~is_ipv4(text), _Defect.MALFORMED))
+    )
+    for sql_type in dict.fromkeys(source.numeric_types.values()):
+        number = parse_number(text, sql_type)
+        # Ports are the only fields of type int.
+        in_range = number.between(0, MAX_PORT) if sql_type == "int" else number >= 0
+        unfit = F.when(in_range, None).when(number.isNull(), _Defect.MALFORMED).otherwise(_Defect.OUT_OF_RANGE)
+        defect = defect.when(in_fields(name for name, kind in source.field_types.items() if kind == sql_type), unfit)
     return defect

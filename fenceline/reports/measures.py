@@ -100,10 +100,14 @@ def selected_deviations(failed_auth: DataFrame, selections: DataFrame) -> DataFr
     return selected_audiences(selections).join(deviations, "audience").drop("audience")
 
 
-def overview_kpis(daily: DataFrame, failures_by_user: DataFrame) -> DataFrame:
-    """The headline cards as one row. `failures_by_user` is the failed-login report without its limit."""
+def overview_kpis(traffic: DataFrame, failures_by_user: DataFrame) -> DataFrame:
+    """The headline cards as one row.
+
+    `traffic` is the daily summary or any other grouping of `traffic_totals`, and `failures_by_user`
+    the failed-login report without its limit.
+    """
     leaders = top_n(failures_by_user, "failed_attempts", "user", standard.TOP)
-    parts = [daily, failures_by_user, leaders.select(F.col("failed_attempts").alias("leader_attempts"))]
+    parts = [traffic, failures_by_user, leaders.select(F.col("failed_attempts").alias("leader_attempts"))]
     return union_all(parts).agg(
         *_block_totals(),
         *_sums("total_bytes"),

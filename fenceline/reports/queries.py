@@ -147,4 +147,4 @@ def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overview(firewall: DataFrame, vpn: DataFrame) -> DataFrame:
-    return measures.overview_kpis(standard.daily_summary(firewall), standard.vpn_failed_auth(vpn, n=None))
+    return measures.overview_kpis(firewall.agg(*standard.traffic_totals()), standard.vpn_failed_auth(vpn, n=None))

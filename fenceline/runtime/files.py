@@ -48,6 +48,10 @@ class HadoopPath:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.path)
 
+    def has_files(self) -> bool:
+        """Whether the path is a file or has one anywhere below it."""
+        return self.exists() and self.file_system.listFiles(self.path, True).hasNext()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 

@@ -58,9 +58,3 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.store` for rows that a lazily returned result still needs."""
     return Scratch(rows.sparkSession).store(rows)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into a reliable checkpoint: quicker than a table, but of unknown size."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

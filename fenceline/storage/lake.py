@@ -6,6 +6,8 @@
     manifest/                what each run ingested, with counts and first issues
     curated/<source>/        Parquet logs partitioned by event date
     reports/                 the exported standard reports
+    summaries/, models/      daily sketches, and the held-out quality of each model
+    rejected/                notices that name no file
     live/, checkpoints/      the tables that streams keep current, and their progress
 """
 
@@ -24,6 +26,9 @@ from fenceline.storage.processed import ProcessedTable
 from fenceline.storage.tables import ParquetTable
 
 DEFAULT_DATABASE = "fenceline"
+# The zones in which a job may replace what an earlier one wrote.
+OUTPUT_ZONES = ("processed", "manifest", "curated", "reports", "summaries", "models", "live")
+MARKER = "_FENCELINE"
 
 
 class Lake:
@@ -39,6 +44,8 @@ class Lake:
         self.spark = spark
         self.root = HadoopPath(spark, root or Scratch(spark).path).uri().rstrip("/")
         self.database = database or (DEFAULT_DATABASE if root else f"{DEFAULT_DATABASE}_{uuid4().hex}")
+        if root:
+            self._claim()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -73,3 +80,13 @@ class Lake:
 
     def dated_table(self, name: str, column_types: Mapping[str, str]) -> DatedTable:
         return DatedTable(self.spark, self.path(name), column_types)
+
+    def _claim(self) -> None:
+        """Mark the root as a lake on first use, unless jobs would then replace someone else's files."""
+        marker = HadoopPath(self.spark, self.path(MARKER))
+        if marker.exists():
+            return
+        taken = [zone for zone in OUTPUT_ZONES if HadoopPath(self.spark, self.path(zone)).has_files()]
+        if taken:
+            raise FileExistsError(f"{self.root} is not a lake yet but already has files in: {', '.join(taken)}")
+        marker.write_line("This folder is a Fenceline lake.")

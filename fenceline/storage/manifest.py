@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.operators.versions import latest_uploads, upload_order
+from fenceline.operators.versions import latest_per_key, upload_order
 from fenceline.storage.tables import ParquetTable
 
 MANIFEST_TYPES = {
@@ -20,7 +20,7 @@ MANIFEST_TYPES = {
     "refused": "bigint",
     "first_issues": "array<string>",
     "processed_at": "string",
-    "run_id": "string",
+    "run_id": "bigint",
 }
 
 
@@ -28,17 +28,19 @@ class Manifest(ParquetTable):
     """One entry per file and run, appended only after the file's output is complete.
 
     `status` is 'processed', or 'skipped' for a file of unknown source, which has no counts.
+    `run_id` is the start of the run in nanoseconds since 1970.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, MANIFEST_TYPES)
 
     def current(self) -> DataFrame:
-        """The entry of each key's latest upload, which is what the processed zone holds."""
-        return latest_uploads(self.read())
+        """The last entry of each key, which describes what the processed zone holds."""
+        return latest_per_key(self.read(), F.col("run_id"))
 
     def with_state(self, files: DataFrame) -> DataFrame:
         """Add each listed file's `state`: 'new', 'replaced' by this upload, or 'kept' as it is."""
-        ingested = self.read().groupBy("object_key").agg(F.max(upload_order()).alias("ingested"))
-        state = F.when(F.isnull("ingested"), "new").when(upload_order() > F.col("ingested"), "replaced").otherwise("kept")
+        ingested = self.read().groupBy("object_key").agg(F.max_by(upload_order(), "run_id").alias("ingested"))
+        is_later = upload_order() > F.col("ingested")
+        state = F.when(F.isnull("ingested"), "new").when(is_later, "replaced").otherwise("kept")
         return files.join(ingested, "object_key", "left").withColumn("state", state).drop("ingested")

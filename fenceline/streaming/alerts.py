@@ -58,6 +58,7 @@ def alert_on_hostile_contact(
     table = hostile_contact_table(lake)
     keys = ("hostile_ip", "peer_ip", "direction")
     both_ways = timed(firewall.where("action = 'ALLOW'")).selectExpr(
+        "row_num",
         "event_date",
         "event_time",
         "stack(2, src_ip, dst_ip, 'from_hostile', dst_ip, src_ip, 'to_hostile') AS (hostile_ip, peer_ip, direction)",
@@ -93,12 +94,13 @@ def alert_on_bypass(
                 seen = scratch.store(batch.select(*CONNECTION).distinct())
                 earlier = history.read_dates(dates).join(seen, list(CONNECTION), "left_semi")
                 nearby = batch.unionByName(scratch.store(earlier))
-            hits = preceded_by(nearby.where("action = 'ALLOW'"), nearby.where("action = 'DENY'"), CONNECTION, within=within)
+            sides = nearby.where("action = 'ALLOW'"), nearby.where("action = 'DENY'")
+            hits = preceded_by(*sides, CONNECTION, within=within, scratch=scratch)
             # Subtracting also drops repeats, so history that a replayed batch adds twice does no harm.
             found = hits.withColumn("flow_time", iso_second(second)).select(*alerts.column_types)
             alerts.append(found.subtract(alerts.read_dates(dates)))
         history.append(batch)
 
-    denied, accepted = connections(firewall, "DENY"), connections(flows, "ALLOW")
+    denied, accepted = timed(connections(firewall, "DENY")), timed(connections(flows, "ALLOW"))
     feed = denied.select(*_HISTORY_TYPES).union(accepted.select(*_HISTORY_TYPES))
     return for_each_batch(feed.writeStream, lake, "bypass_alerts", every, correlate)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import day_text, iso_time, parse_date
 from fenceline.operators.ranking import top_n
-from fenceline.operators.versions import latest_versions
+from fenceline.operators.versions import of_latest_version
 from fenceline.reports import standard
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
@@ -56,10 +56,10 @@ def keep_daily_summary(lake: Lake, firewall: DataFrame, reuploads: DataFrame, ev
 
     def publish(contributions: DataFrame, _batch_id: int) -> None:
         sums = (F.try_sum(measure).alias(measure) for measure in standard.DAILY_SUMMARY.measures)
-        table.overwrite(latest_versions(contributions, "version").groupBy("day").agg(*sums))
+        table.overwrite(of_latest_version(contributions).groupBy("day").agg(*sums))
 
     first_delivery = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
     versions = firewall.withColumn("uploaded_at", first_delivery).unionByName(reuploads)
-    by_version = versions.groupBy("file_key", F.col("uploaded_at").alias("version"), day_text("timestamp").alias("day"))
+    by_version = versions.groupBy("file_key", "uploaded_at", day_text("timestamp").alias("day"))
     writer = by_version.agg(*standard.traffic_totals()).writeStream.outputMode("complete")
     return for_each_batch(writer, lake, "daily_summary", every, publish)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.outcomes import PASSED, REFUSED
 from fenceline.functions.times import iso_time
-from fenceline.operators.frames import having
+from fenceline.operators.frames import having, union_all
 from fenceline.operators.timeline import timed
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN
 
@@ -25,24 +25,34 @@ def hostile_addresses(verdicts: DataFrame) -> DataFrame:
 def source_profiles(events: DataFrame) -> DataFrame:
     """One row per source address: its activity in each log, its reach and when it was seen.
 
-    Distinct values are shuffled by address and value, so a hot address is spread over all tasks.
+    Events are first grouped by address and value, which spreads a hot address over all tasks and
+    turns distinct counts into plain ones. No event has both a user and a port, so one grouping
+    serves these two and all the totals.
     """
+    events = having(events, "src_ip")
     source, outcome = F.col("source"), F.col("outcome")
+    by_user_or_port = events.groupBy("src_ip", "user", "dst_port").agg(
+        *(F.count_if(source == log.name).alias(name) for name, log in _EVENT_COUNTS.items()),
+        *(
+            F.count_if((source == log.name) & (outcome == refusal)).alias(name)
+            for name, (log, refusal) in _REFUSAL_COUNTS.items()
+        ),
+        F.try_sum("total_bytes").alias("total_bytes"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    destinations = having(events, "dst_ip").select("src_ip", "dst_ip").distinct()
     return (
-        having(events, "src_ip")
+        union_all([by_user_or_port, destinations])
         .groupBy("src_ip")
         .agg(
-            *(F.count_if(source == log.name).alias(name) for name, log in _EVENT_COUNTS.items()),
-            *(
-                F.count_if((source == log.name) & (outcome == refusal)).alias(name)
-                for name, (log, refusal) in _REFUSAL_COUNTS.items()
-            ),
-            F.count_distinct("user").alias("users"),
-            F.count_distinct("dst_ip").alias("destinations"),
-            F.count_distinct("dst_port").alias("ports"),
+            *(F.sum(name).alias(name) for name in (*_EVENT_COUNTS, *_REFUSAL_COUNTS)),
+            F.count("user").alias("users"),
+            F.count("dst_ip").alias("destinations"),
+            F.count("dst_port").alias("ports"),
             F.try_sum("total_bytes").alias("total_bytes"),
-            iso_time(F.min("event_time")).alias("first_seen"),
-            iso_time(F.max("event_time")).alias("last_seen"),
+            iso_time(F.min("first_seen")).alias("first_seen"),
+            iso_time(F.max("last_seen")).alias("last_seen"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.addresses import ipv4_number, ipv4_text, is_internal
 from fenceline.functions.times import iso_second
 from fenceline.operators.graph import connected_components, earliest_arrivals, page_rank
-from fenceline.operators.joins import join_summary
+from fenceline.operators.joins import join_summary, only_listed
 from fenceline.operators.timeline import timed
 from fenceline.runtime.scratch import materialize
 from fenceline.threats.addresses import hostile_addresses
@@ -14,23 +14,29 @@ from fenceline.threats.addresses import hostile_addresses
 
 def host_groups(flows: DataFrame) -> DataFrame:
     """Each linked host's group of mutually connected hosts, named by its smallest address as text."""
-    links = materialize(_internal_links(flows).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
-    peers = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("peers"))
-    hosts = connected_components(links).withColumn("ip", ipv4_text(F.col("node")))
-    groups = hosts.groupBy("component").agg(F.min("ip").alias("group_ip"), F.count("*").alias("group_size"))
-    return join_summary(hosts.join(peers, "node"), groups, ["component"]).select("ip", "group_ip", "group_size", "peers")
+    undirected = _internal_links(flows).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    links = materialize(undirected.distinct())
+    peers = links.selectExpr("stack(2, src, dst) AS node").groupBy("node").agg(F.count("*").alias("peers"))
+    hosts = materialize(connected_components(links).join(peers, "node")).withColumn("ip", ipv4_text(F.col("node")))
+    groups = hosts.groupBy("component").agg(F.min("ip").alias("group_ip"), F.count("*").alias("count"))
+    grouped = join_summary(hosts, groups, ["component"], spread_by=["node"])
+    return grouped.selectExpr("ip", "group_ip", "count AS group_size", "peers")
 
 
 def host_rank(flows: DataFrame) -> DataFrame:
     """Each linked host's PageRank: high if many hosts, or important ones, connect to it."""
-    ranked = page_rank(_internal_links(flows).distinct())
+    ranked = page_rank(_internal_links(flows))
     return ranked.select(ipv4_text(F.col("node")).alias("ip"), "in_links", "out_links", "score")
 
 
 def hostile_reach(flows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """When, and from where, each internal host could first have been reached from a hostile address."""
-    steps = timed(_accepted_inward(flows), "src_ip").selectExpr("src_ip AS src", "dst_ip AS dst", "second")
-    return earliest_arrivals(steps, hostile_addresses(verdicts).toDF("node")).select(
+    hostile = hostile_addresses(verdicts)
+    inward, from_inside = _accepted_inward(flows), is_internal(F.col("src_ip"))
+    # Steps lead only to internal hosts, so no chain passes through any other harmless address.
+    entering = only_listed(inward, hostile.toDF("src_ip")).where(~from_inside)
+    steps = timed(inward.where(from_inside).unionByName(entering)).selectExpr("src_ip AS src", "dst_ip AS dst", "second")
+    return earliest_arrivals(steps, hostile.toDF("node")).select(
         F.col("node").alias("ip"), iso_second(F.col("reached")).alias("reached_at"), F.col("via").alias("via_ip")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fenceline.functions.addresses import is_internal, is_ipv4
 from fenceline.functions.times import HOUR, MINUTE, iso_hour, iso_second, slot_of
 from fenceline.operators.frames import having
-from fenceline.operators.joins import in_large_groups
+from fenceline.operators.joins import in_large_groups, with_shared_keys
 from fenceline.operators.timeline import preceded_by, slot_spans, span_bounds, span_times, timed, with_neighbors
 
 CONNECTION = ("src_ip", "dst_ip", "dst_port")
@@ -94,19 +94,18 @@ def denial_spikes(firewall: DataFrame, min_denied: int = 5, factor: int = 4) ->
 
 
 def connections(log: DataFrame, action: str) -> DataFrame:
-    """The timed firewall or flow records with that action which name a complete `CONNECTION`."""
-    return timed(log.where(F.col("action") == action), *CONNECTION)
+    """The firewall or flow records with that action which name a complete `CONNECTION`."""
+    return having(log.where(F.col("action") == action), *CONNECTION)
 
 
 def bypassing_flows(flows: DataFrame, firewall: DataFrame, within: int = BYPASS_WINDOW) -> DataFrame:
-    """Accepted flows whose connection the firewall had denied at most `within` seconds before."""
-    return preceded_by(
-        connections(flows, "ALLOW"),
-        connections(firewall, "DENY"),
-        CONNECTION,
-        within=within,
-        latest_by=("file_key", "row_num", "policy_name"),
-    ).select(
+    """Accepted flows whose connection the firewall had denied at most `within` seconds before.
+
+    Few connections are ever both accepted and denied, so only those are put in time order.
+    """
+    accepted, denied = with_shared_keys(connections(flows, "ALLOW"), connections(firewall, "DENY"), CONNECTION)
+    denial = ("file_key", "row_num", "policy_name")
+    return preceded_by(timed(accepted), timed(denied), CONNECTION, within=within, latest_by=denial).select(
         "file_key",
         "row_num",
         *CONNECTION,

@@ -53,7 +53,7 @@ def test_hidden_empty_deep_and_badly_encoded_files_are_all_ingested(lake):
     entries = ingest.ingest_raw_zone(lake, lake.uploads, sources=[VPN])
     expected = [("raw/a/b/c/vpn/d.csv", 1), ("raw/vpn/_é %20+[1].csv", 1), ("raw/vpn_empty.csv", 0)]
     assert sorted_rows(entries, "object_key", "record_count") == expected
-    assert sorted_rows(lake.processed(VPN).read(), "user") == [("ada",), ("zo�",)]
+    assert sorted_rows(lake.processed(VPN).read(), "user") == [("ada",), ("zo\ufffd",)]
     assert rows_of(header_drift(lake.uploads), "object_key") == [("raw/a/b/c/vpn/d.csv",)]
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from fenceline.operators import graph
+from fenceline.operators import graph, joins
 from fenceline.threats.queries import internal_host_rank
 from tests.support import frame, rows_of, select_from, sorted_rows
 
@@ -30,7 +30,8 @@ def solve_page_rank(links):
     return sorted((node, in_links[n], out_links[n], pytest.approx(scores[n], rel=0.01)) for node, n in nodes.items())
 
 
-def test_components_equal_those_found_by_merging_sets(spark):
+def test_components_equal_those_found_by_merging_sets(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
     links, groups = tangled_links(), {}
     for src, dst in links:
         merged = groups.get(src, frozenset([src])) | groups.get(dst, frozenset([dst]))
@@ -56,9 +57,9 @@ def test_no_flows_rank_no_hosts(spark, empty_dir):
     assert internal_host_rank(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("hub_links", [graph.HUB_LINKS, 1])
-def test_chains_follow_time_and_have_no_length_limit(spark, monkeypatch, hub_links):
-    monkeypatch.setattr(graph, "HUB_LINKS", hub_links)
+@pytest.mark.parametrize("min_hot_rows", [joins.MIN_HOT_ROWS, 3])
+def test_chains_follow_time_and_have_no_length_limit(spark, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", min_hot_rows)
     slow_way = [(node, node + 1, node // 2) for node in range(13)]
     late_shortcut, too_early, only_after_slow_way, back_to_origin = (0, 13, 50), (5, 20, 1), (13, 21, 7), (3, 0, 9)
     steps = [*slow_way, late_shortcut, too_early, only_after_slow_way, back_to_origin, (9, 22, 30), (4, 22, 30)]

@@ -113,7 +113,7 @@ def test_notices_ingest_only_what_they_name_and_repeating_them_changes_nothing(l
 
 
 def test_staging_copies_files_unchanged_and_never_outside_the_raw_folder(lake, tmp_path):
-    content = "﻿" + vpn_file("zoë")
+    content = "\ufeff" + vpn_file("zoë")
     keys = ["landing/vpn_1.csv", "landing/vpn_x/../../../../escaped.csv", "landing/vpn-1.csv"]
     report = landing.stage_and_ingest(lake, store_of(lake, *(upload(n, key, content) for n, key in enumerate(keys))))
 

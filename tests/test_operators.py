@@ -17,11 +17,13 @@ def random_events(seed, count=600):
 
 
 def events_frame(spark, events):
-    return frame(spark, events, key="string", second="bigint").repartition(5)
+    numbered = [(*event, row_num) for row_num, event in enumerate(events)]
+    return frame(spark, numbered, key="string", second="bigint", row_num="bigint").repartition(5)
 
 
 @pytest.mark.parametrize(("at_least", "within"), [(0, 900), (1, 3600), (900, 200_000)])
-def test_preceded_by_equals_a_range_join(spark, at_least, within):
+def test_preceded_by_equals_a_range_join(spark, monkeypatch, at_least, within):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
     probes, events = random_events(1), random_events(2)
     expected = [
         (key, second, len(earlier), max(earlier))
@@ -72,9 +74,10 @@ def test_a_list_filters_alike_whether_broadcast_or_salted(spark, max_broadcast_b
     events = random_events(6)
     listed = frame(spark, [("a",), ("d",), (None,)], key="string")
     kept = joins.only_listed(events_frame(spark, events), listed, max_broadcast_bytes)
-    assert sorted_rows(kept) == sorted(event for event in events if event[0] in "ad")
+    assert sorted_rows(kept, "key", "second") == sorted(event for event in events if event[0] in "ad")
 
 
 def test_without_treats_null_as_a_value(spark):
     rows = events_frame(spark, [("a", 1), ("a", None), (None, None), (None, 1)])
-    assert sorted_rows(joins.without(rows, events_frame(spark, [("a", None), (None, None)]))) == [("a", 1), (None, 1)]
+    unwanted = events_frame(spark, [("a", None), (None, None)]).drop("row_num")
+    assert sorted_rows(joins.without(rows, unwanted), "key", "second") == [("a", 1), (None, 1)]

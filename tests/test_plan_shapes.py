@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fenceline.operators.joins import join_summary
 from fenceline.registry import QUERIES
@@ -17,7 +18,7 @@ JIT_LIMIT = 8000
 
 def final_plan(result):
     result.collect()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def largest_method(result):
@@ -58,12 +59,11 @@ def test_the_widest_generated_code_can_be_compiled(spark, awkward_dir):
             assert largest_method(log.sortWithinPartitions("file_id")) < JIT_LIMIT
 
 
-def test_a_hot_key_is_split_when_a_summary_is_too_large_to_broadcast(spark):
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, tiny_limits):
-        rows = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 0) AS key", "md5(string(id)) AS text")
-        assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+def test_a_hot_key_is_spread_when_its_summary_is_too_large_to_broadcast(spark):
+    plain_shuffles = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, plain_shuffles):
+        rows = spark.range(90_000).selectExpr("id AS row_num", "if(id % 3 = 0, id, -1) AS key")
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 90_000
+    assert max(task_sizes) < 2 * 90_000 / 8

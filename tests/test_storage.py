@@ -96,6 +96,13 @@ def test_a_database_of_another_lake_is_not_reused(lake, tmp_path):
         register_tables(Lake(lake.spark, str(tmp_path / "other"), lake.database))
 
 
+def test_a_root_with_someone_elses_output_is_refused(spark, tmp_path):
+    (tmp_path / "processed" / "vpn").mkdir(parents=True)
+    (tmp_path / "processed" / "vpn" / "theirs.csv").touch()
+    with pytest.raises(FileExistsError, match="processed"):
+        Lake(spark, str(tmp_path))
+
+
 def test_a_root_may_hold_spaces_quotes_and_percent_signs(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "ada's 100% lake"), "odd_root")
     tables.write_processed(lake, {VPN: log_frame(spark, VPN, {})})
@@ -124,7 +131,7 @@ def test_a_large_export_is_written_in_parts_and_keeps_its_order(spark, tmp_path)
 def test_results_are_recognized_by_header_and_the_newest_wins(spark, tmp_path):
     (tmp_path / "z-old.csv").write_text("dst_port,rejected_count\n1,1\n")
     os.utime(tmp_path / "z-old.csv", (0, 0))
-    (tmp_path / "copy [2].csv").write_bytes('﻿"dst_port","rejected_count"\r\n"22","7"\r\n,3\r\n'.encode())
+    (tmp_path / "copy [2].csv").write_bytes('\ufeff"dst_port","rejected_count"\r\n"22","7"\r\n,3\r\n'.encode())
     (tmp_path / "x.csv.metadata").write_text("src_ip,total_bytes\n")
     (tmp_path / "unknown.csv").write_text("rejected_count,dst_port\n1,1\n")
     (tmp_path / "empty.csv").touch()
