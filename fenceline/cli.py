@@ -49,7 +49,14 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="fenceline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    jobs = {"stage": _stage, "ingest": _ingest, "watch": _watch, "curate": _curate, "dashboard": _dashboard, "sql": _sql}
+    jobs = {
+        "stage": _stage,
+        "ingest": _ingest,
+        "watch": _watch,
+        "curate": _curate,
+        "dashboard": _dashboard,
+        "sql": _sql,
+    }
     for name, job in jobs.items():
         command = commands.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
         command.add_argument("root", help="the lake's folder or bucket")
@@ -87,7 +94,8 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _watch(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Ingest raw files as arrival notices announce them."""
-    await_all(ingest_announced(lake, lake.uploads, stream_notice_files(lake.spark, args.notices), args.every))
+    notices = stream_notice_files(lake.spark, args.notices)
+    await_all(ingest_announced(lake, lambda: lake.uploads, notices, args.every))
     return _manifest_totals(lake)
 
 

@@ -43,7 +43,7 @@ def rank_unusual_days(vpn: DataFrame) -> DataFrame:
                 *surprises,
             )
         )
-    # A score is a sum of logarithms with two decimals, so there are at most some 20,000 different
+    # A score is a sum of logarithms with two decimals, so there are at most some 40,000 different
     # ones however many days there are. That bounds this window and the broadcast.
     days_ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = days.groupBy("score").count().select("score", (days_ahead + 1).alias("rank"))
@@ -73,7 +73,8 @@ def _with_surprises(activity: DataFrame) -> DataFrame:
         .groupBy(*_USER_DAY)
         .agg(*(F.expr(f"min(days_seen) FILTER (WHERE habit = '{habit}') AS {habit}") for habit in HABITS))
     )
-    totals = activity.groupBy(*_USER_DAY).agg(*(F.try_sum(name).alias(name) for name in ("successes", *AMOUNTS.values())))
+    sums = (F.try_sum(name).alias(name) for name in ("successes", *AMOUNTS.values()))
+    totals = activity.groupBy(*_USER_DAY).agg(*sums)
     return totals.join(rarest, _USER_DAY).withColumns(
         {
             **{f"{habit}_surprise": _rarity(habit) for habit in HABITS},

@@ -29,7 +29,8 @@ def cluster_addresses(firewall: DataFrame, k: int = 5) -> DataFrame:
         )
     )
     moments = addresses.selectExpr(*(f"struct(avg({value}), stddev_pop({value}))" for value in COORDINATES)).first()
-    varying = [(F.expr(value) - mean) / spread for value, (mean, spread) in zip(COORDINATES, moments, strict=True) if spread]
+    scales = zip(COORDINATES, moments, strict=True)
+    varying = [(F.expr(value) - mean) / spread for value, (mean, spread) in scales if spread]
     if not varying:
         return addresses.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.array(*varying))

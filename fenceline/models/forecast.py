@@ -51,7 +51,7 @@ def _hourly_grid(firewall: DataFrame, first_hour: int) -> DataFrame:
         .count()
         .where(F.col("offset") <= latest)
         .groupBy("device_id")
-        .agg(F.min("offset").alias("since"), F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts"))
+        .agg(F.min("offset").alias("since"), F.expr("map_from_entries(collect_list((offset, count))) AS counts"))
         .where("since < 0")
         .withColumn("offset", F.expr(f"explode(sequence({earliest}L, {latest}L))"))
         .select(
@@ -70,7 +70,10 @@ def _seasonal_rates(history: DataFrame) -> DataFrame:
     seasons = (
         history.repartition("device_id")
         .withColumns(
-            {"usual": F.percentile("actual", USUAL_QUANTILE).over(same_hour), "baseline": F.avg("actual").over(same_hour)}
+            {
+                "usual": F.percentile("actual", USUAL_QUANTILE).over(same_hour),
+                "baseline": F.avg("actual").over(same_hour),
+            }
         )
         .groupBy("device_id", *_SEASON, "baseline")
         .agg(F.expr("sum(least(actual, usual + 3 * sqrt(usual + 1))) AS events"), F.count("*").alias("days"))
@@ -80,4 +83,5 @@ def _seasonal_rates(history: DataFrame) -> DataFrame:
     expected = F.col("device_events") * F.col("fleet_share")
     forecast = expected / F.col("days") * (F.col("events") + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
     # The rhythm has 48 rows, however large the fleet.
-    return seasons.join(F.broadcast(rhythm), _SEASON).select("device_id", *_SEASON, "baseline", forecast.alias("forecast"))
+    rated = seasons.join(F.broadcast(rhythm), _SEASON)
+    return rated.select("device_id", *_SEASON, "baseline", forecast.alias("forecast"))

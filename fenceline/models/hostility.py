@@ -47,7 +47,9 @@ def score_addresses(firewall: DataFrame, verdicts: DataFrame, test_from: date) -
     score = _learned_score(addresses.where("role = 'train'")) if learnable else _share("denied")
     scored = addresses.withColumn("score", score)
 
-    held_out = scored.where("role = 'test'").selectExpr("double(label) AS label", "score", "denied / events AS denial_share")
+    held_out = scored.where("role = 'test'").selectExpr(
+        "double(label) AS label", "score", "denied / events AS denial_share"
+    )
     metrics = {
         f"{column}_auc": BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(held_out)
         if smaller_class("test")

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,7 +23,16 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def computed_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+    """Set or keep the column `name` such that later filters use it instead of computing it again.
+
+    The optimizer pushes a filter below a projection by repeating the projected expression in it.
+    It does not push one below a generator, so the value is passed through a one-element array.
+    """
+    return rows.withColumn(name, F.explode(F.array(name if value is None else value)))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores. Larger ones are not shuffled."""
+    """Spread a scan of fewer files than the cluster has cores. Larger ones are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan

@@ -34,7 +34,7 @@ def join_summary(
     The summary is stored first. If its size is then below the session's broadcast threshold,
     `rows` are not shuffled at all; otherwise its counts tell which keys to salt.
     """
-    summary = (scratch or Scratch(rows.sparkSession)).store(summary)
+    summary = materialize(summary, scratch)
     return salted_join(rows, summary, keys, hot_keys(summary, keys), spread_by, how)
 
 
@@ -90,15 +90,17 @@ def in_large_groups(records: DataFrame, keys: Sequence[str], min_size: int) -> D
     return join_summary(marked, frequent, ["fingerprint"], "left_semi").drop("fingerprint")
 
 
-def with_shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+def with_shared_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], scratch: Scratch | None = None
+) -> list[DataFrame]:
     """The same kind of first pass for a join: the records of each side whose `keys` the other has too."""
     sides = [records.select("*", _fingerprint(keys)) for records in (left, right)]
-    shared = materialize(
+    occurrences = (
         union_all(side.selectExpr("fingerprint", f"{number} AS side") for number, side in enumerate(sides))
         .groupBy("fingerprint")
         .agg(F.expr("min(side) < max(side) AS shared"), F.count("*").alias("count"))
-        .where("shared")
     )
+    shared = materialize(occurrences.where("shared"), scratch)
     hot = hot_keys(shared, ["fingerprint"])
     kept = (salted_join(side, shared, ["fingerprint"], hot, ["row_num"], "left_semi") for side in sides)
     return [side.drop("fingerprint") for side in kept]

@@ -38,6 +38,6 @@ def selected_audiences(selections: DataFrame) -> DataFrame:
     A null list selects everyone. Null and repeated entries of a list are ignored.
     """
     names = F.array_distinct(F.array_compact("user_names"))
-    named = selections.select("filter_id", F.isnull("user_names").alias("everyone"), F.explode_outer(names).alias("name"))
+    named = selections.withColumn("everyone", F.isnull("user_names")).withColumn("name", F.explode_outer(names))
     everyone, name = F.col("everyone"), F.col("name")
     return named.select("filter_id", F.when(everyone | name.isNotNull(), audience(everyone, name)).alias("audience"))

@@ -11,17 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.times import DAY, iso_second, slot_of, whole_second
-from fenceline.operators.frames import having, union_all
+from fenceline.operators.frames import computed_once, having, union_all
 from fenceline.operators.joins import join_summary
 from fenceline.runtime.scratch import Scratch
 
 
 def timed(log: DataFrame, *required: str) -> DataFrame:
     """The records with a valid time and all `required` columns; `second` is that time since 1970."""
-    # Passing the time through a generator keeps the filter on it from being pushed below the
-    # projection, where each timestamp would be parsed a second time.
-    parsed = log.withColumn("event_time", F.explode(F.array("event_time")))
-    return having(parsed, "event_time", *required).withColumns(
+    return having(computed_once(log, "event_time"), "event_time", *required).withColumns(
         {"event_date": F.to_date("event_time"), "second": whole_second(F.col("event_time"))}
     )
 

@@ -10,6 +10,12 @@ from fenceline.schemas import FIREWALL
 from fenceline.storage.dated import Dates, is_on
 
 
+def ingested_files(entries: DataFrame) -> DataFrame:
+    """The upload and the counts of each processed file among manifest entries."""
+    counts = ("record_count", "flagged_records", "issues_count", "refused")
+    return entries.where("status = 'processed'").select("object_key", "source", "upload_id", *counts)
+
+
 def by_day_and_outcome(events: DataFrame) -> DataFrame:
     """Records and contributing files per source, day text and outcome."""
     return events.groupBy("source", day_text("timestamp").alias("day"), "outcome").agg(

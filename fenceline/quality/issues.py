@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.object_keys import expected_fields
-from fenceline.operators.frames import union_all
+from fenceline.operators.frames import computed_once, union_all
 from fenceline.schemas import BySource, LogSource
 
 SAMPLE_SIZE = 10
@@ -17,10 +17,11 @@ _FILE = ("source", "file_key")
 
 def flagged_records(records: BySource) -> DataFrame:
     """`source`, `file_key` and `row_num` of incomplete records; `missing` has a bit for each field."""
-    return union_all(
+    checked = union_all(
         rows.select(F.lit(source.name).alias("source"), "file_key", "row_num", _missing_bits(source))
         for source, rows in records.items()
-    ).where("missing != 0")
+    )
+    return computed_once(checked, "missing").where("missing != 0")
 
 
 def list_issues(flagged: DataFrame) -> DataFrame:

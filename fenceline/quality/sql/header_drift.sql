@@ -11,7 +11,8 @@ compared AS (
     WHERE header <> fields
 )
 SELECT object_key, source,
-       coalesce(array_to_string([field FOR field IN fields IF NOT list_contains(header, field)], ','), '') AS absent_fields,
+       coalesce(array_to_string([field FOR field IN fields IF NOT list_contains(header, field)], ','), '')
+           AS absent_fields,
        coalesce(array_to_string([name FOR name, place IN header IF NOT list_contains(places, place)], ','), '')
            AS extra_columns,
        places <> list_sort(places) AS reordered

@@ -1,4 +1,5 @@
 -- uses: field_values
-SELECT source, file_key, row_num, field, field_position, format('row {}: missing field ''{}''', row_num, field) AS message
+SELECT source, file_key, row_num, field, field_position,
+       format('row {}: missing field ''{}''', row_num, field) AS message
 FROM field_values
 WHERE value IS NULL

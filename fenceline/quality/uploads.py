@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.csv_text import header_of
 from fenceline.functions.object_keys import RAW, expected_fields, is_raw_file, route
-from fenceline.operators.frames import having, union_all
+from fenceline.operators.frames import computed_once, having, union_all
 from fenceline.operators.versions import latest_uploads
 from fenceline.sources.notices import named_keys
 from fenceline.sources.uploads import UploadStore, csv_rows, raw_files
@@ -26,11 +26,12 @@ def routing_table(uploads: DataFrame) -> DataFrame:
 def header_drift(store: UploadStore) -> DataFrame:
     """The raw files whose header is not their source's field list, and how it differs."""
     header, expected = F.col("header"), F.col("expected")
-    extra = F.filter(header, lambda name, place: ~F.array_contains(expected, name) | (F.array_position(header, name) <= place))
+    extra = F.filter(
+        header, lambda name, place: ~F.array_contains(expected, name) | (F.array_position(header, name) <= place)
+    )
     return (
-        _routed_pieces(store)
-        .where("rows_before = 0")
-        .withColumns({"source": route(F.col("object_key")), "header": header_of(F.col("content"))})
+        computed_once(_routed_pieces(store).where("rows_before = 0"), "header", header_of(F.col("content")))
+        .withColumn("source", route(F.col("object_key")))
         .withColumn("expected", expected_fields(F.col("source")))
         .where(header != expected)
         .select(
@@ -56,7 +57,9 @@ def reconcile_notices(store: UploadStore, notices: DataFrame) -> DataFrame:
     """Raw files that were never announced or changed since, and announced ones that do not exist."""
     uploaded, noticed = F.col("last_upload"), F.col("last_notice")
     problem = (
-        F.when(noticed.isNull(), "no_notice").when(uploaded.isNull(), "no_file").when(noticed < uploaded, "stale_notice")
+        F.when(noticed.isNull(), "no_notice")
+        .when(uploaded.isNull(), "no_file")
+        .when(noticed < uploaded, "stale_notice")
     )
     return (
         union_all([store.listing(RAW), named_keys(notices)])

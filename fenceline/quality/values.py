@@ -74,7 +74,7 @@ def outcome_spellings(records: BySource) -> DataFrame:
 
 def field_profile(records: BySource) -> DataFrame:
     """Per field: how many values are missing, malformed or out of range, and the longest length."""
-    defects = (total(F.when(F.col("defect") == defect, F.col("values"))).alias(defect.name.lower()) for defect in _Defect)
+    defects = (total(F.when(F.col("defect") == kind, F.col("values"))).alias(kind.name.lower()) for kind in _Defect)
     return (
         union_all(_tally(rows, source) for source, rows in records.items())
         .groupBy("source", F.get(expected_fields(F.col("source")), "place").alias("field"))

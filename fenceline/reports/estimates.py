@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import total
 from fenceline.functions.outcomes import REFUSED
-from fenceline.operators.frames import having
+from fenceline.operators.frames import computed_once, having
 from fenceline.operators.selections import select_dates
 from fenceline.operators.timeline import timed
 
@@ -57,7 +57,8 @@ def active_users(daily_sketches: DataFrame, selections: DataFrame) -> DataFrame:
 def flow_size_quantiles(flows: DataFrame) -> DataFrame:
     """Typical and extreme sizes of the accepted flows to each port."""
     return (
-        flows.where("action = 'ALLOW' AND bytes >= 0")
+        computed_once(flows, "bytes")
+        .where("action = 'ALLOW' AND bytes >= 0")
         .groupBy("dst_port")
         .agg(
             F.count("*").alias("flows"),
@@ -84,10 +85,8 @@ def heavy_blocked_ips(events: DataFrame, share: float = HEAVY_SHARE) -> DataFram
         F.sum("records").alias("refused_total"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {TRACKED_ADDRESSES}) AS frequent"),
     )
-    return (
-        merged.select(F.inline("frequent").alias("src_ip", "refused"), "refused_total")
-        .where(F.col("refused") >= share * F.col("refused_total"))
-    )
+    frequent = merged.select(F.inline("frequent").alias("src_ip", "refused"), "refused_total")
+    return frequent.where(F.col("refused") >= share * F.col("refused_total"))
 
 
 def _distinct_sketch(values: Column | str) -> Column:

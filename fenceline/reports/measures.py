@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import ratio, total
 from fenceline.functions.times import HOUR, parse_date
-from fenceline.operators.frames import union_all
+from fenceline.operators.frames import computed_once, union_all
 from fenceline.operators.ranking import top_n
 from fenceline.operators.selections import audience, select_dates, selected_audiences
 from fenceline.reports import standard
@@ -36,12 +36,12 @@ _HEADLINE_LEADERS = ("top_blocked_ip", "top_talker", "top_denied_country", "top_
 
 def slice_days(daily: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The daily summary between two dates, both included. Any bound excludes malformed days."""
-    day = parse_date(F.col("day"))
+    dated = computed_once(daily, "date", parse_date(F.col("day")))
     if first_day is not None:
-        daily = daily.where(day >= first_day.isoformat())
+        dated = dated.where(F.col("date") >= first_day.isoformat())
     if last_day is not None:
-        daily = daily.where(day <= last_day.isoformat())
-    return daily
+        dated = dated.where(F.col("date") <= last_day.isoformat())
+    return dated.drop("date")
 
 
 def block_rate(daily: DataFrame, selections: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports and measures over the tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.reports import estimates, measures, standard, trends, vpn_usage
@@ -53,6 +55,13 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.daily_summary(read_log(spark, data_dir, FIREWALL))
 
 
+def daily_summary_slice(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 1), last_day: date = date(2025, 3, 7)
+) -> DataFrame:
+    """The rows of the daily summary that a dashboard's date range selects."""
+    return measures.slice_days(daily_summary(spark, data_dir), first_day, last_day)
+
+
 def block_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of blocked firewall events in each saved date selection."""
     return measures.block_rate(daily_summary(spark, data_dir), _selections(spark, data_dir))

@@ -7,6 +7,7 @@ from fenceline.functions.times import DAY, HOUR, date_of, iso_second, iso_time,
 from fenceline.operators.frames import having
 from fenceline.operators.timeline import timed, with_neighbors
 from fenceline.reports.measures import failed_auth_deviation, gigabytes, hours
+from fenceline.runtime.scratch import materialize
 
 MAX_SESSION_SEC = 8 * HOUR
 
@@ -34,7 +35,7 @@ def user_scorecard(vpn: DataFrame) -> DataFrame:
         gigabytes("bytes").alias("data_gb"),
         iso_time(F.max("last_success")).alias("last_success"),
     )
-    return failed_auth_deviation(by_user).select(
+    return failed_auth_deviation(materialize(by_user)).select(
         "user",
         "failed_attempts",
         "successes",

@@ -55,6 +55,6 @@ class Scratch:
         self._folder.file_system.cancelDeleteOnExit(self._folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """`Scratch.store` for rows that a lazily returned result still needs."""
-    return Scratch(rows.sparkSession).store(rows)
+def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """`Scratch.store`, by default in a folder that lasts as long as a lazily returned result may need it."""
+    return (scratch or Scratch(rows.sparkSession)).store(rows)

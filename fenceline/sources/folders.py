@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fenceline.functions.object_keys import is_plain_path
 from fenceline.runtime.files import HadoopPath
+from fenceline.runtime.scratch import materialize
 from fenceline.sources import folder_tasks
 
 PIECE_BYTES = 16 * 2**20
@@ -33,7 +34,7 @@ class UploadFolder:
         self._piece_bytes = piece_bytes
 
     def listing(self, zone: str) -> DataFrame:
-        entries = self._spark.range(1).select(F.lit(zone.rstrip("/")).alias("object_key"), F.lit(True).alias("is_folder"))
+        entries = self._spark.sql("SELECT :folder AS object_key, true AS is_folder", {"folder": zone.rstrip("/")})
         # The top two levels are opened one at a time, so that their subtrees are listed in parallel.
         for recursive in (False, False, True):
             entries = self._per_key(entries, folder_tasks.ENTRY, folder_tasks.expand_folders, recursive)
@@ -54,11 +55,11 @@ class UploadFolder:
         return folder.put(copies.withColumn("original_root", F.lit(self._uri)))
 
     def put(self, files: DataFrame) -> DataFrame:
-        """Create files when evaluated, and list them.
+        """Create files, and return their listing.
 
         `files` holds `object_key` and either `content` or an `original_root` and `original_key`.
         """
-        return _as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files))
+        return materialize(_as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files)))
 
     def _per_key(self, rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object) -> DataFrame:
         spread = rows.repartition(self._spark.sparkContext.defaultParallelism, "object_key")

@@ -25,7 +25,8 @@ parts AS (
 ),
 closed_parts AS (
     SELECT *,
-           sum(len(string_split(piece, '"')) - 1) OVER (PARTITION BY object_key, row_num ORDER BY place) % 2 = 0 AS closed
+           sum(len(string_split(piece, '"')) - 1) OVER (PARTITION BY object_key, row_num ORDER BY place) % 2 = 0
+               AS closed
     FROM parts
 ),
 cells AS (

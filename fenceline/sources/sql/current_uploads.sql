@@ -2,7 +2,8 @@
 SELECT *,
        count(*) OVER (PARTITION BY object_key) AS uploads,
        object_key LIKE 'raw/%.csv' AS is_raw,
-       CASE WHEN NOT is_raw THEN nullif(regexp_extract(object_key, '(?s)^landing/(firewall|vpn|vpc-flow)_.*\.csv$', 1), '')
+       CASE WHEN NOT is_raw
+            THEN nullif(regexp_extract(object_key, '(?s)^landing/(firewall|vpn|vpc-flow)_.*\.csv$', 1), '')
             ELSE [name FOR name IN ['firewall', 'vpn', 'vpc-flow']
                   IF regexp_matches(object_key, '/' || name || '/|^raw/' || name)][1] END AS source
 FROM log_uploads

@@ -10,7 +10,7 @@ split AS (
            to_json(cleaned) AS by_name,
            -- DuckDB maps letters one to one, whereas Unicode's upper case of ß is SS.
            upper(replace(coalesce(action, status), 'ß', 'SS')) AS word,
-           regexp_extract("timestamp", '^(\d{4})-(\d{1,2})-(\d{1,2})(?:[Tt]|[[:space:]]+)[\d:]+$', ['y', 'm', 'd']) AS ymd,
+           regexp_extract("timestamp", '^(\d{4})-(\d\d?)-(\d\d?)(?:[Tt]|[[:space:]]+)[\d:]+$', ['y', 'm', 'd']) AS ymd,
            regexp_extract("timestamp", '^(\d{1,2})/(\d{1,2})/(\d{4})[[:space:]]+[\d:]+$', ['d', 'm', 'y']) AS dmy,
            regexp_extract("timestamp", '[Tt[:space:]]([01]?\d|2[0-3]):([0-5]?\d):([0-5]?\d)$', ['h', 'm', 's']) AS hms
     FROM cleaned

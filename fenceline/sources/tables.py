@@ -19,7 +19,12 @@ TABLE_TYPES = {
     "log_uploads": {"upload_id": "bigint", "object_key": "string", "uploaded_at": "timestamp_ntz", "content": "string"},
     "arrival_notices": NOTICE_TYPES,
     "ip_verdicts": {"ip": "string", "hostile": "boolean", "reviewed_at": "timestamp_ntz"},
-    "dashboard_filters": {"filter_id": "bigint", "first_day": "date", "last_day": "date", "user_names": "array<string>"},
+    "dashboard_filters": {
+        "filter_id": "bigint",
+        "first_day": "date",
+        "last_day": "date",
+        "user_names": "array<string>",
+    },
 }
 
 MAX_BATCH_BYTES = 64 * 2**30

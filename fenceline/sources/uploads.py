@@ -29,7 +29,7 @@ class UploadStore(Protocol):
         """
 
     def copy_to(self, folder: UploadFolder, files: DataFrame) -> DataFrame:
-        """Copy the listed files to their `copy_key` in `folder` when evaluated, and list the copies."""
+        """Copy the listed files to their `copy_key` in `folder`, and list the copies."""
 
 
 class UploadTable:

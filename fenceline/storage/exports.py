@@ -95,7 +95,8 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
 def _long_form(report: Report) -> list[str]:
     key1, key2, *_ = *(f"`{key}`" for key in report.key_types), "NULL"
     cells = ", ".join(f"'{measure}', {measure}" for measure in report.measures)
-    return [f"'{report.name}' AS report", f"string({key1}) AS key1", f"string({key2}) AS key2", f"map({cells}) AS cells"]
+    keys = f"string({key1}) AS key1", f"string({key2}) AS key2"
+    return [f"'{report.name}' AS report", *keys, f"map({cells}) AS cells"]
 
 
 def _summary(report: Report, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import date_of, iso_second, iso_time
-from fenceline.operators.joins import only_listed
+from fenceline.operators.joins import join_summary, only_listed, with_shared_keys
 from fenceline.operators.timeline import preceded_by, timed
 from fenceline.runtime.scratch import Scratch
 from fenceline.storage.dated import DatedTable, dates_in
@@ -91,16 +91,19 @@ def alert_on_bypass(
         with Scratch(lake.spark) as scratch:
             nearby = batch
             if history.exists():
-                seen = scratch.store(batch.select(*CONNECTION).distinct())
-                earlier = history.read_dates(dates).join(seen, list(CONNECTION), "left_semi")
+                seen = batch.groupBy(*CONNECTION).count()
+                earlier = join_summary(history.read_dates(dates), seen, CONNECTION, "left_semi", scratch=scratch)
                 nearby = batch.unionByName(scratch.store(earlier))
-            sides = nearby.where("action = 'ALLOW'"), nearby.where("action = 'DENY'")
-            hits = preceded_by(*sides, CONNECTION, within=within, scratch=scratch)
             # Subtracting also drops repeats, so history that a replayed batch adds twice does no harm.
-            found = hits.withColumn("flow_time", iso_second(second)).select(*alerts.column_types)
-            alerts.append(found.subtract(alerts.read_dates(dates)))
+            alerts.append(_bypasses(nearby, within, scratch).subtract(alerts.read_dates(dates)))
         history.append(batch)
 
     denied, accepted = timed(connections(firewall, "DENY")), timed(connections(flows, "ALLOW"))
     feed = denied.select(*_HISTORY_TYPES).union(accepted.select(*_HISTORY_TYPES))
     return for_each_batch(feed.writeStream, lake, "bypass_alerts", every, correlate)
+
+
+def _bypasses(records: DataFrame, within: int, scratch: Scratch) -> DataFrame:
+    sides = with_shared_keys(records.where("action = 'ALLOW'"), records.where("action = 'DENY'"), CONNECTION, scratch)
+    flows = preceded_by(*sides, CONNECTION, within=within, scratch=scratch)
+    return flows.select(*_FLOW_TYPES, iso_second(F.col("second")).alias("flow_time"), "event_date")

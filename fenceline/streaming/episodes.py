@@ -25,7 +25,9 @@ _EPISODE_TYPES = {
 }
 
 
-def keep_episodes(lake: Lake, firewall: DataFrame, every: str | None = None, max_gap: int = 5 * MINUTE) -> StreamingQuery:
+def keep_episodes(
+    lake: Lake, firewall: DataFrame, every: str | None = None, max_gap: int = 5 * MINUTE
+) -> StreamingQuery:
     """Keep the episode table current. A late record may extend an episode or join two."""
     table = _episode_table(lake)
 

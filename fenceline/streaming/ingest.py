@@ -1,5 +1,7 @@
 """Continuous ingestion of uploads, notices and record feeds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +27,15 @@ def ingest_uploads(lake: Lake, uploads: DataFrame, every: str | None = None) ->
     return for_each_batch(arrivals.writeStream, lake, "ingest_uploads", every, ingest_batch)
 
 
-def ingest_announced(lake: Lake, store: UploadStore, notices: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Ingest files from `store` as a stream of arrival notices announces them."""
-    return for_each_batch(
-        notices.writeStream, lake, "ingest_announced", every, lambda batch, _: act_on_notices(lake, store, batch)
-    )
+def ingest_announced(
+    lake: Lake, open_store: Callable[[], UploadStore], notices: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Ingest files as a stream of arrival notices announces them. Each batch opens the store afresh."""
+
+    def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
+        act_on_notices(lake, open_store(), batch)
+
+    return for_each_batch(notices.writeStream, lake, "ingest_announced", every, ingest_batch)
 
 
 def curate_log(lake: Lake, source: LogSource, log: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fenceline.operators.events import unify
 from fenceline.operators.normalize import to_log
 from fenceline.operators.ranking import ascending, largest_first
-from fenceline.plans.contents import by_date_and_outcome
+from fenceline.plans.contents import by_date_and_outcome, ingested_files
 from fenceline.schemas import FIREWALL, SOURCES, VPC_FLOW, VPN
-from fenceline.sources.tables import read_table, stream_log, stream_table
+from fenceline.sources.tables import read_table, read_uploads, stream_log, stream_table
 from fenceline.storage.lake import Lake
 from fenceline.streaming import alerts, episodes, ingest, reports
 from fenceline.streaming.runner import await_all
@@ -21,11 +21,14 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str, root: str | None = Non
     """Ingest uploads as they arrive, and report what the processed zone holds of each file."""
     lake = Lake(spark, root)
     await_all(ingest.ingest_uploads(lake, stream_table(spark, data_dir, "log_uploads")))
-    return (
-        lake.manifest.current()
-        .where("status = 'processed'")
-        .select("object_key", "source", "upload_id", "record_count", "flagged_records", "issues_count", "refused")
-    )
+    return ingested_files(lake.manifest.current())
+
+
+def ingest_on_notice(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest files as a stream of arrival notices announces them, and report each one's counts."""
+    lake, notices = Lake(spark, root), stream_table(spark, data_dir, "arrival_notices")
+    await_all(ingest.ingest_announced(lake, lambda: read_uploads(spark, data_dir), notices))
+    return ingested_files(lake.manifest.current())
 
 
 def stream_curated_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -34,7 +34,9 @@ def keep_hourly_traffic(lake: Lake, firewall: DataFrame, every: str | None = Non
     return for_each_batch(writer, lake, "traffic_by_hour", every, lambda rows, _: table.upsert(rows, "hour", "action"))
 
 
-def keep_leaderboard(lake: Lake, firewall: DataFrame, every: str | None = None, n: int = standard.TOP) -> StreamingQuery:
+def keep_leaderboard(
+    lake: Lake, firewall: DataFrame, every: str | None = None, n: int = standard.TOP
+) -> StreamingQuery:
     """Publish the `n` most blocked addresses after each batch. Every address keeps its full count."""
     table = leaderboard_table(lake)
     counts = (
@@ -46,7 +48,9 @@ def keep_leaderboard(lake: Lake, firewall: DataFrame, every: str | None = None,
     return for_each_batch(writer, lake, "top_blocked_ips", every, lambda leaders, _: table.overwrite(leaders))
 
 
-def keep_daily_summary(lake: Lake, firewall: DataFrame, reuploads: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_daily_summary(
+    lake: Lake, firewall: DataFrame, reuploads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Publish the daily summary after each batch, counting only the latest version of each file.
 
     The state is what each version of a file contributes to each day, so a replaced version drops

@@ -38,8 +38,9 @@ def for_each_batch(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails or the wait is interrupted, all are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

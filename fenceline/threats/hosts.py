@@ -35,7 +35,8 @@ def hostile_reach(flows: DataFrame, verdicts: DataFrame) -> DataFrame:
     inward, from_inside = _accepted_inward(flows), is_internal(F.col("src_ip"))
     # Steps lead only to internal hosts, so no chain passes through any other harmless address.
     entering = only_listed(inward, hostile.toDF("src_ip")).where(~from_inside)
-    steps = timed(inward.where(from_inside).unionByName(entering)).selectExpr("src_ip AS src", "dst_ip AS dst", "second")
+    usable = timed(inward.where(from_inside).unionByName(entering))
+    steps = usable.selectExpr("src_ip AS src", "dst_ip AS dst", "second")
     return earliest_arrivals(steps, hostile.toDF("node")).select(
         F.col("node").alias("ip"), iso_second(F.col("reached")).alias("reached_at"), F.col("via").alias("via_ip")
     )

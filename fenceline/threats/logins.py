@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.times import HOUR, MINUTE, iso_hour, iso_second, slot_of
 from fenceline.operators.timeline import label_runs, preceded_by, slot_spans, span_bounds, span_times, timed
+from fenceline.runtime.scratch import materialize
 
 
 def brute_force_bursts(vpn: DataFrame, max_gap: int = 5 * MINUTE, min_failures: int = 5) -> DataFrame:
     """Runs of at least `min_failures` failed logins on one account, each within `max_gap` of the last."""
     failures = timed(vpn.where("status = 'FAIL'"), "user")
-    by_address = slot_spans(failures, ("user", "src_ip"), max_gap, F.count("*").alias("failures"))
+    by_address = materialize(slot_spans(failures, ("user", "src_ip"), max_gap, F.count("*").alias("failures")))
     all_failures = F.sum("failures")
     slots = by_address.groupBy("user", "slot").agg(*span_bounds(), all_failures.alias("failures"))
     burst_slots = (

@@ -51,7 +51,9 @@ def port_scans(events: DataFrame, min_spread: int = 10) -> DataFrame:
     )
 
 
-def beaconing(firewall: DataFrame, min_contacts: int = 10, jitter_percent: int = 10, regular_percent: int = 80) -> DataFrame:
+def beaconing(
+    firewall: DataFrame, min_contacts: int = 10, jitter_percent: int = 10, regular_percent: int = 80
+) -> DataFrame:
     """Connections of which `regular_percent` of the gaps lie within `jitter_percent` of the median gap.
 
     The median comes from a histogram. A connection's gaps add up to its lifetime, so even a year
@@ -62,7 +64,11 @@ def beaconing(firewall: DataFrame, min_contacts: int = 10, jitter_percent: int =
         with_neighbors(timed(candidates), CONNECTION)
         .where("before IS NOT NULL")
         .groupBy(*CONNECTION, F.expr("second - before.second AS gap"))
-        .agg(F.count("*").alias("gaps"), F.min("before.second").alias("first_second"), F.max("second").alias("last_second"))
+        .agg(
+            F.count("*").alias("gaps"),
+            F.min("before.second").alias("first_second"),
+            F.max("second").alias("last_second"),
+        )
     )
     connection = Window.partitionBy(*CONNECTION)
     gap, median, gaps = F.col("gap"), F.col("median_gap_sec"), F.sum("gaps")

@@ -142,16 +142,18 @@ def test_damaged_addresses_are_judged_as_in_python(spark):
 
 def test_csv_text_is_split_as_pythons_reader_does(spark):
     rng = random.Random(0)
-    texts = ['a,b"c,d\n5" disk,e\n', "x," + '"' + 'long "" ' * 50000 + '"']
+    texts = ['a,b"c,d\n5" disk,e\n']
     for _ in range(500):
         text = io.StringIO()
-        rows = [["".join(rng.choices('a ,"\r\n\\é', k=rng.randrange(5))) for _ in range(rng.randrange(4))] for _ in "123"]
+        values = ["".join(rng.choices('a ,"\r\n\\é', k=rng.randrange(5))) for _ in range(9)]
+        rows = [rng.sample(values, rng.randrange(4)) for _ in range(3)]
         csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(rows)
         texts.append(text.getvalue())
-    expected = {text: [row for row in csv.reader(io.StringIO(text, newline="")) if row] for text in texts[:1] + texts[2:]}
-    expected[texts[1]] = [["x", 'long " ' * 50000]]
-    expected["\ufeff\"a\",b\n"] = [["a", "b"]]
-    assert apply(spark, lambda text: F.transform(csv_text.split_records(text), csv_text.split_values), expected) == expected
+    expected = {text: list(filter(None, csv.reader(io.StringIO(text, newline="")))) for text in texts}
+    expected['x,"' + 'long "" ' * 50000 + '"'] = [["x", 'long " ' * 50000]]
+    expected['\ufeff"a",b\n'] = [["a", "b"]]
+    found = apply(spark, lambda text: F.transform(csv_text.split_records(text), csv_text.split_values), expected)
+    assert found == expected
 
 
 def test_keys_are_routed_to_the_first_source_that_fits(spark):

@@ -50,7 +50,8 @@ def test_page_rank_solves_the_linear_system(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_hosts_are_ranked_by_their_accepted_internal_links(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert sorted_rows(internal_host_rank(spark, data_dir)) == solve_page_rank(select_from(data_dir, "internal_links", "FROM t"))
+    links = select_from(data_dir, "internal_links", "FROM t")
+    assert sorted_rows(internal_host_rank(spark, data_dir)) == solve_page_rank(links)
 
 
 def test_no_flows_rank_no_hosts(spark, empty_dir):

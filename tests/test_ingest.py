@@ -31,10 +31,12 @@ def stored_users(lake):
 def test_output_is_standard_csv_in_schema_order_with_counts_and_first_issues(lake):
     awkward_name = ' "o,b"\r\nrien\\ '
     shuffled = csv_file(VPN, {"user": awkward_name}, {}, header=["status", "note", "user", "timestamp"])
-    entries = ingest.ingest_raw_zone(lake, store_of(lake, upload(1, "raw/vpn_a.csv", shuffled), upload(2, "raw/x.csv", "")))
+    store = store_of(lake, upload(1, "raw/vpn_a.csv", shuffled), upload(2, "raw/x.csv", ""))
+    entries = ingest.ingest_raw_zone(lake, store)
     entry, skipped = entries.orderBy("upload_id").collect()
 
-    assert (entry.processed_key, entry.record_count, entry.issues_count, entry.refused) == ("processed/vpn_a.csv", 2, 16, 2)
+    assert entry.processed_key == "processed/vpn_a.csv"
+    assert (entry.record_count, entry.issues_count, entry.refused) == (2, 16, 2)
     assert len(entry.first_issues) == 10
     assert entry.first_issues[7:9] == ["row 1: missing field 'failure_reason'", "row 2: missing field 'device_id'"]
     assert (skipped.status, skipped.record_count) == ("skipped", None)
@@ -60,7 +62,8 @@ def test_catching_up_rewrites_only_changed_files_and_empties_emptied_ones(lake):
     before = files_below(lake.path("processed"))
 
     everything = store_of(lake, *first, upload(4, B, vpn_file("ben")), upload(0, C, "", hour=1))
-    assert sorted_rows(ingest.catch_up(lake, everything), "object_key", "state") == [(A, "kept"), (B, "replaced"), (C, "replaced")]
+    states = sorted_rows(ingest.catch_up(lake, everything), "object_key", "state")
+    assert states == [(A, "kept"), (B, "replaced"), (C, "replaced")]
     assert stored_users(lake) == [(A, "ada"), (B, "ben")]
     after = files_below(lake.path("processed"))
     assert (len(after), len(after.items() & before.items())) == (3, 1)

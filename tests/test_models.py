@@ -35,7 +35,7 @@ def test_every_address_gets_its_role_label_and_a_score(spark, data_dir):
     expected = select_from(
         data_dir,
         "firewall_log",
-        """SELECT src_ip, CASE WHEN early IS NOT NULL THEN 'train' WHEN ever IS NOT NULL THEN 'test' ELSE 'unlabeled' END,
+        """SELECT src_ip, if(early IS NOT NULL, 'train', if(ever IS NOT NULL, 'test', 'unlabeled')),
                   coalesce(early, ever)
            FROM (SELECT src_ip, max(hostile) FILTER (reviewed_at < '2025-03-09') AS early, max(hostile) AS ever
                  FROM t LEFT JOIN ip_verdicts ON ip = src_ip WHERE src_ip IS NOT NULL GROUP BY ALL)""",
@@ -48,14 +48,16 @@ def test_every_address_gets_its_role_label_and_a_score(spark, data_dir):
 def test_the_classifier_beats_the_denial_share_and_reports_it(spark, large_sample_dir, tmp_path):
     held_out = queries.hostile_ip_classifier(spark, large_sample_dir, str(tmp_path)).where("role = 'test'").toPandas()
     reported = json.loads((tmp_path / "models" / "hostile_ip_classifier.json").read_text())
-    assert reported["score_auc"] == pytest.approx(area_under_curve(held_out.score.values, held_out.label.values), abs=0.002)
+    exact = area_under_curve(held_out.score.values, held_out.label.values)
+    assert reported["score_auc"] == pytest.approx(exact, abs=0.002)
     assert reported["score_auc"] > reported["denial_share_auc"] > 0.5
 
 
 def test_later_verdicts_do_not_change_the_scores(spark, sample_dir):
     firewall, verdicts = read_log(spark, sample_dir, FIREWALL), read_table(spark, sample_dir, "ip_verdicts")
     flipped = verdicts.withColumn("hostile", F.expr("hostile = (date(reviewed_at) < '2025-03-09')"))
-    scores = [rows_of(score_addresses(firewall, given, TEST_FROM).rows, "src_ip", "score") for given in (verdicts, flipped)]
+    results = (score_addresses(firewall, given, TEST_FROM) for given in (verdicts, flipped))
+    scores = [rows_of(result.rows, "src_ip", "score") for result in results]
     assert_same_rows(*scores)
 
 
@@ -96,7 +98,8 @@ def test_forecast_rows_hold_the_exact_actual_and_baseline(spark, data_dir):
         data_dir,
         "firewall_log",
         """SELECT device_id, strftime(start, '%Y-%m-%dT%H'), count() FILTER (date_trunc('hour', event_time) = start),
-                  count() FILTER (hour(event_time) = hour(start) AND DATE '2025-03-10' - event_date BETWEEN 1 AND 21) / 21
+                  count() FILTER (hour(event_time) = hour(start)
+                                  AND DATE '2025-03-10' - event_date BETWEEN 1 AND 21) / 21
            FROM t, range(TIMESTAMP '2025-03-10', TIMESTAMP '2025-03-17', INTERVAL 1 HOUR) AS hours (start)
            WHERE device_id IS NOT NULL GROUP BY device_id, start HAVING min(event_date) < '2025-03-10'""",
     )
@@ -128,7 +131,8 @@ def test_a_stolen_account_outranks_roaming_and_new_users(spark):
     roaming = [login("traveler", day, src_ip=f"198.51.100.{day}") for day in range(20)]
     stolen = login("worker3", 12, hour=2, src_ip="203.0.113.9", auth_method="MFA")
     bulk_download = login("worker5", 4, src_ip="192.0.2.5", bytes_transferred=str(10**10))
-    vpn = log_frame(spark, VPN, *usual, *roaming, login("newcomer", 19, hour=3), stolen, bulk_download, status="success")
+    newcomer = login("newcomer", 19, hour=3)
+    vpn = log_frame(spark, VPN, *usual, *roaming, newcomer, stolen, bulk_download, status="success")
 
     days = rank_unusual_days(vpn).collect()
     assert len(days) == 9 * 20 + 1

@@ -10,7 +10,8 @@ from tests.support import frame, log_frame, records, rows_of, sorted_rows, table
 
 
 def test_only_null_and_empty_fields_are_issues(spark):
-    log = log_frame(spark, FIREWALL, {}, {"src_ip": "", "dst_ip": None}, {"src_ip": " ", "dst_port": "abc", "timestamp": "?"})
+    missing, unreadable = {"src_ip": "", "dst_ip": None}, {"src_ip": " ", "dst_port": "abc", "timestamp": "?"}
+    log = log_frame(spark, FIREWALL, {}, missing, unreadable)
     assert rows_of(log, "src_ip", "dst_port", "timestamp", "_issue_count", "_has_issues") == [
         ("192.0.2.1", 443, "2025-03-04T12:00:00", 0, False),
         (None, 443, "2025-03-04T12:00:00", 2, True),

@@ -59,7 +59,8 @@ def test_runs_of_slots_equal_runs_of_records(spark):
 
 def test_a_long_span_bridges_the_spans_inside_it(spark):
     spans = [("a", 0, 100), ("a", 10, 11), ("a", 105, 106), ("a", 112, 113)]
-    labelled = timeline.label_runs(frame(spark, spans, key="string", first_second="bigint", last_second="bigint"), ["key"], 5)
+    given = frame(spark, spans, key="string", first_second="bigint", last_second="bigint")
+    labelled = timeline.label_runs(given, ["key"], 5)
     assert sorted_rows(labelled, "run_start") == [(0,), (0,), (0,), (112,)]
 
 

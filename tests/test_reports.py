@@ -17,7 +17,8 @@ def test_a_drop_counts_as_blocked(spark):
 
 
 def test_a_record_needs_both_byte_counts(spark):
-    log = log_frame(spark, FIREWALL, {"bytes_sent": "100", "bytes_received": ""}, {"bytes_sent": "1", "bytes_received": "2"})
+    half, whole = {"bytes_sent": "100", "bytes_received": ""}, {"bytes_sent": "1", "bytes_received": "2"}
+    log = log_frame(spark, FIREWALL, half, whole)
     assert rows_of(standard.top_talkers(log)) == [("192.0.2.1", 3)]
 
 
@@ -77,14 +78,16 @@ def test_a_slice_includes_both_ends(daily):
 
 def test_a_leaders_previous_rank_may_lie_beyond_the_cut(spark):
     denials = [(0, "a"), (0, "a"), (0, "b"), (0, "c"), (1, "c"), (3, "c")]
-    log = log_frame(spark, FIREWALL, *({"timestamp": at(day * DAY), "src_ip": ip} for day, ip in denials), action="DENY")
+    changes = ({"timestamp": at(day * DAY), "src_ip": ip} for day, ip in denials)
+    log = log_frame(spark, FIREWALL, *changes, action="DENY")
     leaders = trends.daily_top_blocked_ips(log, n=1).orderBy("event_date")
     assert rows_of(leaders, "src_ip", "previous_rank", "share") == [("a", None, 0.5), ("c", 3, 1.0), ("c", None, 1.0)]
 
 
 def test_sessions_are_paired_across_days(spark):
     events = [("END", 0), ("START", 10), ("START", 20), ("END", 20), ("END", 20), ("START", 30), ("END", 3 * DAY)]
-    log = log_frame(spark, VPN, *({"event_type": f"SESSION_{kind}", "timestamp": at(second)} for kind, second in events))
+    changes = ({"event_type": f"SESSION_{kind}", "timestamp": at(second)} for kind, second in events)
+    log = log_frame(spark, VPN, *changes)
     assert sorted_rows(vpn_usage.paired_sessions(log), "start_time", "end_time", "state") == [
         (at(10), None, "no_end"),
         (at(20), at(20), "closed"),
@@ -98,4 +101,5 @@ def test_a_session_that_ends_as_another_begins_does_not_overlap_it(spark):
     sessions = [(midnight - 100, 50), (midnight + 100, 200), (midnight, 1)]
     ends = ({"timestamp": at(end), "session_duration_sec": str(seconds)} for end, seconds in sessions)
     peaks = vpn_usage.peak_concurrency(log_frame(spark, VPN, *ends, event_type="SESSION_END", status="success"))
-    assert sorted_rows(peaks, "peak_time", "sessions", "peak_sessions") == [(at(midnight - 1), 3, 2), (at(midnight), 1, 1)]
+    expected = [(at(midnight - 1), 3, 2), (at(midnight), 1, 1)]
+    assert sorted_rows(peaks, "peak_time", "sessions", "peak_sessions") == expected

@@ -24,7 +24,8 @@ def on_days(file_key, *days):
 @pytest.fixture
 def curated(lake):
     """File a covers March 4 and 5 and has an undated record; file b covers March 5 and 6."""
-    tables.write_curated(lake, {FIREWALL: log_frame(lake.spark, FIREWALL, *on_days("a", 0, 1, None), *on_days("b", 1, 2))})
+    log = log_frame(lake.spark, FIREWALL, *on_days("a", 0, 1, None), *on_days("b", 1, 2))
+    tables.write_curated(lake, {FIREWALL: log})
     return lake.curated(FIREWALL)
 
 
@@ -136,4 +137,5 @@ def test_results_are_recognized_by_header_and_the_newest_wins(spark, tmp_path):
     (tmp_path / "unknown.csv").write_text("rejected_count,dst_port\n1,1\n")
     (tmp_path / "empty.csv").touch()
     loaded = exports.load_reports(spark, str(tmp_path))
-    assert {report: rows_of(rows) for report, rows in loaded.items()} == {standard.VPC_REJECTED_PORTS: [(22, 7), (None, 3)]}
+    assert list(loaded) == [standard.VPC_REJECTED_PORTS]
+    assert rows_of(loaded[standard.VPC_REJECTED_PORTS]) == [(22, 7), (None, 3)]

@@ -49,7 +49,7 @@ def test_a_beacon_may_miss_a_fifth_of_its_beats(spark):
     steady = times(0, 100, 210, 300, 400, 400, 500, 600, 700, 800, 1000, 1200, dst_port="1")
     erratic = times(0, 100, 211, 311, 411, 511, 611, 711, 811, 1011, 1211, dst_port="2")
     found = network.beaconing(log_frame(spark, FIREWALL, *steady, *erratic))
-    assert rows_of(found, "dst_port", "contacts", "median_gap_sec", "mean_gap_sec", "regular_gaps") == [(1, 11, 100, 120.0, 8)]
+    assert rows_of(found.drop("src_ip", "dst_ip")) == [(1, 11, 100, 120.0, 8, at(0), at(1200))]
 
 
 def test_a_spike_must_exceed_four_times_the_baseline(spark):
