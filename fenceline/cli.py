@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
-from fenceline.plans import contents, ingest, landing, publish, tables
+from fenceline.plans import ingest, landing, publish, zones
 from fenceline.registry import QUERIES
+from fenceline.reports.measures import headline_figures
 from fenceline.runtime.session import build_session
+from fenceline.schemas import SOURCES
 from fenceline.sources.notices import stream_notice_files
 from fenceline.storage.catalog import register_tables
 from fenceline.storage.lake import Lake
@@ -54,6 +56,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         "ingest": _ingest,
         "watch": _watch,
         "curate": _curate,
+        "publish": _publish,
         "dashboard": _dashboard,
         "sql": _sql,
     }
@@ -100,9 +103,15 @@ def _watch(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _curate(lake: Lake, _args: argparse.Namespace) -> DataFrame:
-    """Convert the processed zone to Parquet tables partitioned by date."""
-    tables.write_curated(lake, lake.processed_logs())
-    return contents.by_date(unify(lake.curated_logs()))
+    """Bring the Parquet tables, which are partitioned by date, up to date with the processed zone."""
+    for source in SOURCES:
+        zones.curate_ingested(lake, source)
+    return unify(lake.curated_logs()).groupBy("source").agg(F.count("*").alias("records"))
+
+
+def _publish(lake: Lake, _args: argparse.Namespace) -> DataFrame:
+    """Export the nine reports from the curated tables and show the headline figures."""
+    return headline_figures(publish.publish_reports(lake, lake.curated_logs()))
 
 
 def _dashboard(lake: Lake, _args: argparse.Namespace) -> DataFrame:

@@ -52,13 +52,13 @@ def hour_text(timestamp: Column | str) -> Column:
 
 
 def to_second(time: Column) -> Column:
-    """Whole seconds since 1970; a fraction is cut off."""
-    return F.floor((time - F.expr(_EPOCH)).cast("decimal(18, 6)")).cast("bigint")
+    """Seconds since 1970 of a time without a fraction, as all log times are."""
+    return (time - F.expr(_EPOCH)).cast("bigint")
 
 
-def whole_second(time: Column) -> Column:
-    """A cheaper `to_second` for times without a fraction, as all log times are."""
-    return (time - F.expr(_EPOCH)).cast("bigint")
+def floor_to_second(time: Column) -> Column:
+    """A slower `to_second` for any time: the second in which it falls."""
+    return F.floor((time - F.expr(_EPOCH)).cast("decimal(18, 6)")).cast("bigint")
 
 
 def iso_second(second: Column) -> Column:
@@ -82,7 +82,7 @@ def date_of(second: Column) -> Column:
 
 
 def _usual_time(text: Column) -> Column:
-    """Read the zero-padded, year-first form that most values have, at half the cost of a pattern."""
+    """Read the zero-padded, year-first form that most values have, without the cost of a pattern."""
     padded = (F.octet_length(text) == len("YYYY-MM-DD hh:mm:ss")) & (F.substring(text, 5, 1) == "-") & (text >= "0001")
     # With a fraction appended, the cast no longer accepts a zone, a fraction or missing seconds.
     return F.when(padded, F.concat(text, F.lit(".0"))).try_cast("timestamp_ntz")

@@ -33,11 +33,11 @@ BEHAVIORS = {
 def score_addresses(firewall: DataFrame, verdicts: DataFrame, test_from: date) -> Evaluated:
     """Give every source address its `role`, `label` and a `score` from 0 to 1.
 
-    A logistic regression learns from the verdicts made before `test_from`; addresses first judged
+    A logistic regression learns from the verdicts made before `test_from`; addresses first labeled
     later are held out to measure it. With too few verdicts, the score is the share of denials.
     """
-    labelled = _behavior(firewall).join(_labels(verdicts, test_from), "src_ip", "left")
-    addresses = materialize(labelled.fillna({"role": "unlabeled"}))
+    labeled = _behavior(firewall).join(_labels(verdicts, test_from), "src_ip", "left")
+    addresses = materialize(labeled.fillna({"role": "unlabeled"}))
     sizes = {(role, label): count for role, label, count in addresses.groupBy("role", "label").count().collect()}
 
     def smaller_class(role: str) -> int:

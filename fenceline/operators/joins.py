@@ -1,6 +1,6 @@
 """Joins in which one key may hold a large share of the rows.
 
-Adaptive execution alone is not enough for these. It judges skew by compressed size, which hides a
+Adaptive execution alone is not enough for these. It detects skew by compressed size, which hides a
 flood of identical records, and stateful streams run without it.
 """
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.times import DAY, iso_second, slot_of, whole_second
+from fenceline.functions.times import DAY, iso_second, slot_of, to_second
 from fenceline.operators.frames import computed_once, having, union_all
 from fenceline.operators.joins import join_summary
 from fenceline.runtime.scratch import Scratch
@@ -19,7 +19,7 @@ from fenceline.runtime.scratch import Scratch
 def timed(log: DataFrame, *required: str) -> DataFrame:
     """The records with a valid time and all `required` columns; `second` is that time since 1970."""
     return having(computed_once(log, "event_time"), "event_time", *required).withColumns(
-        {"event_date": F.to_date("event_time"), "second": whole_second(F.col("event_time"))}
+        {"event_date": F.to_date("event_time"), "second": to_second(F.col("event_time"))}
     )
 
 
@@ -48,9 +48,8 @@ def label_runs(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame
     in_order = Window.partitionBy(*keys).orderBy("first_second")
     reached = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_second") - reached <= max_gap
-    return spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("first_second"))).withColumn(
-        "run_start", F.max("run_start").over(in_order)
-    )
+    starts = spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("first_second")))
+    return starts.withColumn("run_start", F.max("run_start").over(in_order))
 
 
 def gaps_between(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,6 +72,7 @@ def with_neighbors(events: DataFrame, keys: Sequence[str], *tie_breakers: str) -
         .distinct()
         .withColumn("day", day)
         .withColumns({"before": F.lag(event).over(one_day), "after": F.lead(event).over(one_day)})
+        # Events that still lack a neighbor move to the null day, where they find each other.
         .withColumn("day", F.when(F.isnotnull("before") & F.isnotnull("after"), day))
         .withColumns(
             {

@@ -89,7 +89,7 @@ def ingest_files(
 
     Files of unknown source are entered as skipped. The text is read and parsed once, into a
     scratch table from which each source's output and the statistics are then computed side by
-    side. The list of files stays a DataFrame throughout, and no record is shuffled.
+    side. The list of files stays a DataFrame throughout, and parsed records are not shuffled.
     """
     processed_at, run_id = utc_now(), time.time_ns()
     wanted = F.col("source").isin([source.name for source in sources])

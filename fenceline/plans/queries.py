@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
-from fenceline.plans import contents, ingest, landing, publish, tables
+from fenceline.plans import contents, ingest, landing, publish, zones
 from fenceline.schemas import AUDIT_TYPES, FIREWALL, VPC_FLOW, VPN, LogSource
 from fenceline.sources.tables import read_log, read_logs, read_table, read_uploads
 from fenceline.sources.uploads import UploadTable
@@ -81,7 +81,7 @@ def export_reports(spark: SparkSession, data_dir: str, root: str | None = None)
 def register_log_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs as processed CSV, expose them as SQL tables and describe those tables."""
     lake = Lake(spark, root)
-    tables.write_processed(lake, read_logs(spark, data_dir))
+    zones.write_processed(lake, read_logs(spark, data_dir))
     return catalog.describe_tables(catalog.register_tables(lake))
 
 
@@ -89,23 +89,23 @@ def reprocess_reuploads(spark: SparkSession, data_dir: str, root: str | None = N
     """Store the firewall log, replace its re-uploaded files and compare each file before and after."""
     lake, log = Lake(spark, root), read_log(spark, data_dir, FIREWALL)
     reuploads = read_table(spark, data_dir, "firewall_reuploads")
-    tables.write_processed(lake, {FIREWALL: log})
-    tables.reprocess_files(lake, FIREWALL, reuploads)
+    zones.write_processed(lake, {FIREWALL: log})
+    zones.reprocess_files(lake, FIREWALL, reuploads)
     return contents.changes_by_file(log, reuploads, lake.processed(FIREWALL).read())
 
 
 def write_curated_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs as Parquet partitioned by date, and summarize each partition."""
     lake = Lake(spark, root)
-    tables.write_curated(lake, read_logs(spark, data_dir))
+    zones.write_curated(lake, read_logs(spark, data_dir))
     return contents.by_date(unify(lake.curated_logs()))
 
 
 def refresh_curated_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Curate the firewall log, merge its re-uploaded files and compare each date before and after."""
     lake, log = Lake(spark, root), read_log(spark, data_dir, FIREWALL)
-    tables.write_curated(lake, {FIREWALL: log})
-    rewritten = tables.refresh_curated(lake, FIREWALL, read_table(spark, data_dir, "firewall_reuploads"))
+    zones.write_curated(lake, {FIREWALL: log})
+    rewritten = zones.refresh_curated(lake, FIREWALL, read_table(spark, data_dir, "firewall_reuploads"))
     return contents.changes_by_date(log, lake.curated(FIREWALL).read(), rewritten)
 
 
@@ -118,13 +118,13 @@ def curated_date_slice(
 ) -> DataFrame:
     """Curate the firewall log and summarize a range of dates without reading the others."""
     lake = Lake(spark, root)
-    tables.write_curated(lake, read_logs(spark, data_dir, [FIREWALL]))
-    return tables.summarize_dates(lake, first_day, last_day)
+    zones.write_curated(lake, read_logs(spark, data_dir, [FIREWALL]))
+    return zones.summarize_dates(lake, first_day, last_day)
 
 
 def unified_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the three logs as one searchable table of events, and return it."""
-    events = tables.write_events(Lake(spark, root), read_logs(spark, data_dir)).read()
+    events = zones.write_events(Lake(spark, root), read_logs(spark, data_dir)).read()
     return events.select(
         "source",
         "file_key",

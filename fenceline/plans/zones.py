@@ -43,13 +43,23 @@ def reprocess_files(lake: Lake, source: LogSource, reuploads: DataFrame) -> None
 
 def refresh_curated(lake: Lake, source: LogSource, reuploads: DataFrame) -> Dates:
     """Do the same in the curated table. Only the files' old and new dates are rewritten, and returned."""
-    table = lake.curated(source)
-    table.finish_pending()
     with Scratch(lake.spark) as scratch:
         replacements = scratch.store(to_log(latest_versions(reuploads), source))
-        files_by_date = table.read().select("event_date", "file_key").distinct()
-        obsolete = files_by_date.join(replacements.select("file_key").distinct(), "file_key", "left_semi")
-        return table.replace(scratch.store(obsolete), replacements)
+        return _replace_files(lake.curated(source), replacements.select("file_key").distinct(), replacements)
+
+
+def curate_ingested(lake: Lake, source: LogSource) -> None:
+    """Bring a curated table up to date with the files that were ingested since it last was."""
+    processed, curated = lake.processed(source), lake.curated(source)
+    entries = lake.manifest.read().where(F.col("source") == source.name)
+    (last_run,) = entries.agg(F.max("run_id")).first()
+    curated_run = curated.finish_pending()
+    if curated_run is None or entries.where(F.col("run_id") == curated_run).isEmpty():
+        # Either nothing was curated yet, or a rebuild has since dropped files without a trace.
+        curated.overwrite(processed.read(), change_id=last_run)
+    elif last_run > curated_run:
+        files = entries.where(F.col("run_id") > curated_run).selectExpr("object_key AS file_key")
+        _replace_files(curated, files, processed.read_files(files), change_id=last_run)
 
 
 def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
@@ -62,3 +72,10 @@ def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
         .drop("dropped")
         .withColumn("block_rate", F.col("blocked") / F.col("total_events"))
     )
+
+
+def _replace_files(table: DatedTable, files: DataFrame, log: DataFrame, change_id: int | None = None) -> Dates:
+    table.finish_pending()
+    files_by_date = table.read().select("event_date", "file_key").distinct()
+    with Scratch(table.spark) as scratch:
+        return table.replace(scratch.store(files_by_date.join(files, "file_key", "left_semi")), log, change_id)

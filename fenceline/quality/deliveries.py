@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.times import HOUR, iso_second, iso_time, to_second
+from fenceline.functions.times import HOUR, iso_second, iso_time, floor_to_second
 from fenceline.operators.frames import union_all
 from fenceline.operators.joins import in_large_groups, join_summary
 from fenceline.operators.normalize import normalize
@@ -69,7 +69,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
             *keys,
             "file_key",
             (F.datediff("uploaded_at", "event_date") > DAYS_UNTIL_DUE).alias("late"),
-            (to_second(F.col("uploaded_at")) - F.col("second")).alias("delay"),
+            (floor_to_second(F.col("uploaded_at")) - F.col("second")).alias("delay"),
         )
     )
     totals = delays.groupBy(*keys).agg(

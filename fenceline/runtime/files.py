@@ -34,7 +34,7 @@ class HadoopPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self.path: JavaObject = self._hadoop.Path(path)
         self.file_system: JavaObject = self.path.getFileSystem(self._settings)
 

@@ -1,6 +1,7 @@
-"""Session set-up. The library runs on any session, whatever its time zone or ANSI mode."""
+"""Session set-up. The library runs on any classic session, whatever its time zone or ANSI mode."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fit_listing_to_cluster(spark: SparkSession) -> None:
-    """List folders in two tasks per core, unless the session already says how many to use.
+@contextmanager
+def listing_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders in two tasks per core, unless the session says how many to use.
 
     Spark's default is one task per folder, which for a table with a folder per delivered file
     takes ten times longer than the listing itself.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

@@ -34,6 +34,9 @@ class UploadFolder:
         self._piece_bytes = piece_bytes
 
     def listing(self, zone: str) -> DataFrame:
+        if not HadoopPath(self._spark, f"{self._uri}/{zone}").exists():
+            # Taking a wrong root for an empty one would let a rebuild discard everything.
+            raise FileNotFoundError(f"{self._uri} has no folder {zone}")
         entries = self._spark.sql("SELECT :folder AS object_key, true AS is_folder", {"folder": zone.rstrip("/")})
         # The top two levels are opened one at a time, so that their subtrees are listed in parallel.
         for recursive in (False, False, True):

@@ -10,10 +10,13 @@ from fenceline.operators.frames import union_all
 from fenceline.operators.normalize import with_event_time
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.files import HadoopPath
-from fenceline.runtime.session import fit_listing_to_cluster
+from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import AUDIT_TYPES, SOURCES, BySource, LogSource, ddl
 from fenceline.storage.lake import Lake
-from fenceline.storage.processed import SCAN_OPTIONS
+from fenceline.storage.processed import CSV_OPTIONS
+
+# The per-file folders are read as plain folders, so the catalog need not track millions of partitions.
+_PROCESSED_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
 
 
 def register_tables(lake: Lake) -> BySource:
@@ -22,16 +25,16 @@ def register_tables(lake: Lake) -> BySource:
     Existing tables are refreshed, so they show files that other sessions have added. The library's
     own writes refresh them in their session.
     """
-    fit_listing_to_cluster(lake.spark)
     _create_database(lake)
-    options = ", ".join(f"{name} {_quoted(value)}" for name, value in SCAN_OPTIONS.items())
+    options = ", ".join(f"{name} {_quoted(value)}" for name, value in _PROCESSED_OPTIONS.items())
 
     def registered_log(source: LogSource) -> DataFrame:
         table = lake.processed(source)
         _register(lake, table.sql_name, table.path, source.processed_types, f"csv OPTIONS ({options})")
         return with_event_time(lake.spark.table(table.sql_name))
 
-    logs = run_together(lake.spark, (partial(registered_log, source) for source in SOURCES))
+    with listing_fitted_to_cluster(lake.spark):
+        logs = run_together(lake.spark, (partial(registered_log, source) for source in SOURCES))
     return dict(zip(SOURCES, logs, strict=True))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.joins import without
 from fenceline.runtime.files import HadoopPath, writer_for
-from fenceline.storage.tables import ParquetTable
+from fenceline.storage.parquet import ParquetTable
 
 # Dates as YYYY-MM-DD; None stands for rows without a date. The calendar bounds their number.
 Dates = Collection[str | None]
@@ -32,11 +32,17 @@ class DatedTable(ParquetTable):
     """`event_date` must be the last of the table's columns. Rows without a date are kept."""
 
     def read_dates(self, dates: Dates) -> DataFrame:
+        """The rows of some dates, without opening the files of the others."""
         return self.read().where(is_on(dates))
 
+    def overwrite(self, rows: DataFrame, change_id: int | None = None) -> None:
+        """Make `rows` the whole table, and remember a `change_id` as `replace` does."""
+        super().overwrite(rows)
+        if change_id is not None:
+            self._note(change_id=change_id)
+
     def upsert(self, rows: DataFrame, *keys: str) -> None:
         """Add `rows`, in place of stored rows with the same date and `keys`."""
-        self.finish_pending()
         if self.exists():
             self.replace(rows.select("event_date", *keys), rows)
         else:
@@ -49,11 +55,14 @@ class DatedTable(ParquetTable):
         and noted in a journal. If the job then dies while swapping partitions, `finish_pending`
         completes the change from that copy, so rows that merely share a date are never lost.
         """
+        self.finish_pending()
         dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
+        if not dates:
+            return dates
         staged = f"{self.path}.staged-{uuid4().hex}"
         kept = without(self.read_dates(dates), obsolete)
         writer_for(kept.unionByName(rows.select(*self.column_types)).hint("rebalance", "event_date")).parquet(staged)
-        self._journal().write_line(json.dumps({"change_id": change_id, "staged": staged, "dates": dates}))
+        self._note(change_id=change_id, staged=staged, dates=dates)
         self.finish_pending()
         own_copy = HadoopPath(self.spark, staged)
         own_copy.file_system.delete(own_copy.path, True)
@@ -68,7 +77,7 @@ class DatedTable(ParquetTable):
         change = json.loads(journal.first_line()) if journal.exists() else {"change_id": None}
         if "staged" in change:
             self._swap_in(self._scan(change["staged"]), change["dates"])
-            journal.write_line(json.dumps({"change_id": change["change_id"]}))
+            self._note(change_id=change["change_id"])
         return change["change_id"]
 
     def _swap_in(self, staged: DataFrame, dates: Dates) -> None:
@@ -82,6 +91,9 @@ class DatedTable(ParquetTable):
     def _journal(self) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.path}/_journal.json")
 
+    def _note(self, **change: object) -> None:
+        self._journal().write_line(json.dumps(change))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
         return writer_for(rows.select(*self.column_types).hint("rebalance", "event_date")).partitionBy("event_date")

@@ -22,8 +22,8 @@ from fenceline.schemas import SOURCES, BySource, LogSource
 from fenceline.sources.folders import UploadFolder
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.manifest import Manifest
+from fenceline.storage.parquet import ParquetTable
 from fenceline.storage.processed import ProcessedTable
-from fenceline.storage.tables import ParquetTable
 
 DEFAULT_DATABASE = "fenceline"
 # The zones in which a job may replace what an earlier one wrote.
@@ -48,6 +48,7 @@ class Lake:
             self._claim()
 
     def path(self, name: str) -> str:
+        """The full path of something below the root."""
         return f"{self.root}/{name}"
 
     @property
@@ -57,28 +58,36 @@ class Lake:
 
     @property
     def manifest(self) -> Manifest:
+        """The record of ingested files."""
         return Manifest(self.spark, self.path("manifest"))
 
     @property
     def reports_folder(self) -> str:
+        """Where the standard reports are exported."""
         return self.path("reports")
 
     def processed(self, source: LogSource) -> ProcessedTable:
+        """A source's log as CSV, kept by delivered file."""
         return ProcessedTable(self.spark, self.path(f"processed/{source.name}"), source, self.database)
 
     def curated(self, source: LogSource) -> DatedTable:
+        """A source's log as Parquet, kept by date."""
         return self.dated_table(f"curated/{source.name}", source.log_types)
 
     def processed_logs(self) -> BySource:
+        """Every log, read from the processed zone."""
         return {source: self.processed(source).read() for source in SOURCES}
 
     def curated_logs(self) -> BySource:
+        """Every log, read from the curated zone."""
         return {source: self.curated(source).read() for source in SOURCES}
 
     def table(self, name: str, column_types: Mapping[str, str]) -> ParquetTable:
+        """Any other table below the root."""
         return ParquetTable(self.spark, self.path(name), column_types)
 
     def dated_table(self, name: str, column_types: Mapping[str, str]) -> DatedTable:
+        """Any other table below the root that is partitioned by date."""
         return DatedTable(self.spark, self.path(name), column_types)
 
     def _claim(self) -> None:

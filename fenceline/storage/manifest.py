@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.versions import latest_per_key, upload_order
-from fenceline.storage.tables import ParquetTable
+from fenceline.storage.parquet import ParquetTable
 
 MANIFEST_TYPES = {
     "object_key": "string",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fenceline.operators.frames import empty_frame
 from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import ddl
 
 
@@ -18,9 +19,11 @@ class ParquetTable:
         self.column_types = column_types
 
     def exists(self) -> bool:
+        """Whether the table was ever written."""
         return HadoopPath(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
+        """The rows of the files that the table has now."""
         if not self.exists():
             return empty_frame(self.spark, self.column_types)
         return self._scan(self.path)
@@ -30,10 +33,12 @@ class ParquetTable:
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
         self._writer(rows).parquet(self.path, mode="append")
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.column_types)).parquet(path)
+        with listing_fitted_to_cluster(self.spark):
+            return self.spark.read.schema(ddl(self.column_types)).parquet(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return writer_for(rows.select(*self.column_types))

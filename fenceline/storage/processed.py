@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.normalize import with_event_time
 from fenceline.runtime.files import HadoopPath, writer_for
-from fenceline.runtime.session import fit_listing_to_cluster
+from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import LogSource, ddl
 
 # Standard CSV, in which any text survives. Spark's defaults trim values and escape with a backslash.
@@ -21,8 +21,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Readers treat the per-file folders as plain folders, so no catalog has to track millions of partitions.
-SCAN_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
 
 
 def file_id(file_key: Column | str) -> Column:
@@ -46,11 +44,12 @@ class ProcessedTable:
 
     def read(self) -> DataFrame:
         """The stored log."""
-        if not HadoopPath(self.spark, self.path).exists():
-            return empty_frame(self.spark, self.source.log_types)
-        fit_listing_to_cluster(self.spark)
-        reader = self.spark.read.schema(ddl(self.source.processed_types)).options(**SCAN_OPTIONS)
-        return with_event_time(reader.csv(self.path))
+        return self._scan().drop("file_id")
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The rows of each `file_key`. If the list is small enough to broadcast, only their folders are read."""
+        folders = files.select(file_id("file_key").alias("file_id"))
+        return self._scan().join(folders, "file_id", "left_semi").drop("file_id")
 
     def overwrite(self, log: DataFrame) -> None:
         """Make `log` the whole table. The folder remains even if there are no rows."""
@@ -66,6 +65,13 @@ class ProcessedTable:
         header_rows = files.select(file_id("file_key").alias("file_id")).selectExpr("file_id", *header)
         self._write(header_rows, partitionOverwriteMode="dynamic", header="false")
 
+    def _scan(self) -> DataFrame:
+        stored_types = {**self.source.processed_types, "file_id": "string"}
+        if not HadoopPath(self.spark, self.path).exists():
+            return with_event_time(empty_frame(self.spark, stored_types))
+        with listing_fitted_to_cluster(self.spark):
+            return with_event_time(self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(self.path))
+
     def _as_text(self, log: DataFrame) -> DataFrame:
         stored = log.withColumns({"uploaded_at": F.col("uploaded_at").cast("string"), "file_id": file_id("file_key")})
         return stored.select(*self.source.processed_types, "file_id")
@@ -73,4 +79,5 @@ class ProcessedTable:
     def _write(self, rows: DataFrame, **options: str) -> None:
         writer_for(rows, **CSV_OPTIONS | options).partitionBy("file_id").csv(self.path, mode="overwrite")
         if self.spark.catalog.tableExists(self.sql_name):
-            self.spark.catalog.refreshTable(self.sql_name)
+            with listing_fitted_to_cluster(self.spark):
+                self.spark.catalog.refreshTable(self.sql_name)

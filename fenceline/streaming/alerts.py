@@ -19,16 +19,19 @@ _HISTORY_TYPES = {**_FLOW_TYPES, "action": "string", "second": "bigint", "event_
 
 
 def failed_auth_table(lake: Lake) -> DatedTable:
+    """The output of `alert_on_failed_auth`."""
     columns = {"user": "string", "window_start": "string", "failures": "bigint", "last_failure": "string"}
     return lake.dated_table("live/failed_auth_alerts", {**columns, "event_date": "date"})
 
 
 def hostile_contact_table(lake: Lake) -> DatedTable:
+    """The output of `alert_on_hostile_contact`."""
     columns = {"hostile_ip": "string", "peer_ip": "string", "direction": "string", "hits": "bigint"}
     return lake.dated_table("live/hostile_ip_alerts", {**columns, "first_time": "string", "event_date": "date"})
 
 
 def bypass_table(lake: Lake) -> DatedTable:
+    """The output of `alert_on_bypass`."""
     return lake.dated_table("live/bypass_alerts", {**_FLOW_TYPES, "flow_time": "string", "event_date": "date"})
 
 

@@ -10,19 +10,22 @@ from fenceline.operators.versions import of_latest_version
 from fenceline.reports import standard
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
-from fenceline.storage.tables import ParquetTable
+from fenceline.storage.parquet import ParquetTable
 from fenceline.streaming.runner import for_each_batch
 
 
 def hourly_traffic_table(lake: Lake) -> DatedTable:
+    """The output of `keep_hourly_traffic`."""
     return lake.dated_table("live/traffic_by_hour", {**standard.TRAFFIC_BY_HOUR.column_types, "event_date": "date"})
 
 
 def leaderboard_table(lake: Lake) -> ParquetTable:
+    """The output of `keep_leaderboard`."""
     return lake.table("live/top_blocked_ips", {**standard.TOP_BLOCKED_IPS.column_types, "last_blocked": "string"})
 
 
 def daily_summary_table(lake: Lake) -> ParquetTable:
+    """The output of `keep_daily_summary`."""
     return lake.table("live/daily_summary", standard.DAILY_SUMMARY.column_types)
 
 

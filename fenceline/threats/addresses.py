@@ -69,10 +69,10 @@ def traffic_by_verdict(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count_if(passed).alias("passed"),
         F.try_sum(F.when(passed, F.col("total_bytes"))).alias("passed_bytes"),
     )
-    judged = verdicts.groupBy(F.col("ip").alias("src_ip")).agg(F.bool_or("hostile").alias("hostile"))
+    labeled = verdicts.groupBy(F.col("ip").alias("src_ip")).agg(F.bool_or("hostile").alias("hostile"))
     verdict = F.when(F.col("hostile"), "hostile").when(~F.col("hostile"), "benign").otherwise("unreviewed")
     return (
-        by_address.join(judged, "src_ip", "left")
+        by_address.join(labeled, "src_ip", "left")
         .groupBy("source", "event_date", verdict.alias("verdict"))
         .agg(
             F.sum("events").alias("events"),

@@ -13,7 +13,7 @@ def source_ip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hostile_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused and passed traffic of hostile, benign and unjudged addresses, per log and date."""
+    """Refused and passed traffic of hostile, benign and unlabeled addresses, per log and date."""
     return addresses.traffic_by_verdict(read_events(spark, data_dir), read_table(spark, data_dir, "ip_verdicts"))
 
 

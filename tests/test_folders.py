@@ -57,6 +57,11 @@ def test_hidden_empty_deep_and_badly_encoded_files_are_all_ingested(lake):
     assert rows_of(header_drift(lake.uploads), "object_key") == [("raw/a/b/c/vpn/d.csv",)]
 
 
+def test_a_root_without_a_raw_folder_is_not_rebuilt_as_empty(lake):
+    with pytest.raises(FileNotFoundError):
+        ingest.rebuild(lake, lake.uploads)
+
+
 def test_a_large_file_keeps_its_row_numbers_across_pieces(lake):
     users = [f'user\n"{n}"' for n in range(1, 301)]
     put(lake, "raw/vpn/large.csv", csv_file(VPN, *({"user": user} for user in users)))
@@ -74,6 +79,7 @@ def test_commands_lead_from_landed_files_to_the_dashboard(lake):
     assert lake.manifest.read().count() == 2
     assert rows_of(command(lake, "sql", "SELECT sum(bytes_sent) FROM firewall_logs")) == [(40,)]
     assert rows_of(command(lake, "curate"), "source", "records") == [("firewall", 4)]
+    assert rows_of(command(lake, "publish"), "total_events", "blocked") == [(4, 1)]
     assert rows_of(command(lake, "dashboard"), "block_rate", "top_blocked_ip") == [(0.25, "192.0.2.1")]
 
 

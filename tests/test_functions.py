@@ -60,7 +60,7 @@ def python_time(text):
         return None
 
 
-def test_damaged_timestamps_are_judged_as_in_python(spark):
+def test_damaged_timestamps_are_read_as_in_python(spark):
     originals = [
         "2024-02-29 23:59:59",
         "0001-01-01T00:00:00",
@@ -85,7 +85,7 @@ def test_seconds_convert_back_to_the_same_time_and_date(spark):
     texts = ["0001-01-01T00:00:01", "1969-12-31T23:59:59", "2025-03-09T02:30:00", "9999-12-31T23:59:59"]
 
     def there_and_back(text):
-        second = times.whole_second(times.parse_time(text))
+        second = times.to_second(times.parse_time(text))
         return F.array(times.iso_second(second), times.date_of(second).cast("string"))
 
     assert apply(spark, there_and_back, texts) == {text: [text, text[:10]] for text in texts}
@@ -100,7 +100,7 @@ def python_number(text, sql_type):
 
 
 @pytest.mark.parametrize("sql_type", ["int", "bigint", "double"])
-def test_damaged_numbers_are_judged_as_in_python(spark, sql_type):
+def test_damaged_numbers_are_read_as_in_python(spark, sql_type):
     originals = ["0443", "-2147483648", "9223372036854775807", "1.5e308", "0x1p3", "-Infinity", "NaN", "7d", ""]
     expected = {text: python_number(text, sql_type) for text in mutations(originals, "0189 \n\x7f+-./eEf,５", 8000)}
     assert apply(spark, lambda text: parse_number(text, sql_type), expected) == expected
@@ -130,14 +130,14 @@ def python_address(text):
     return True, any(address in network for network in networks), text
 
 
-def test_damaged_addresses_are_judged_as_in_python(spark):
-    def judge(text):
+def test_damaged_addresses_are_read_as_in_python(spark):
+    def classify(text):
         rebuilt = F.when(addresses.is_ipv4(text), addresses.ipv4_text(addresses.ipv4_number(text)))
         return F.struct(addresses.is_ipv4(text), addresses.is_internal(text), rebuilt)
 
     texts = mutations(["10.0.255.1", "172.16.0.250", "172.31.9.199", "192.168.1.1"], "0123569. \n", 5000)
     expected = {text: python_address(text) for text in texts}
-    assert apply(spark, judge, expected) == expected
+    assert apply(spark, classify, expected) == expected
 
 
 def test_csv_text_is_split_as_pythons_reader_does(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from fenceline.plans import ingest, landing, publish
+from fenceline.plans import ingest, landing, publish, zones
 from fenceline.schemas import FIREWALL, SOURCES, VPN
 from fenceline.sources.notices import NOTICE_TYPES
 from fenceline.sources.uploads import UploadTable
@@ -100,6 +100,25 @@ def test_a_rebuild_drops_files_that_are_gone_and_replaces_the_reports(lake):
     assert [path.is_file() for path in local(lake.reports_folder).iterdir()] == [True] * 9
 
 
+def test_curation_follows_reuploads_and_rebuilds_without_reading_kept_files(lake):
+    def curated_users():
+        zones.curate_ingested(lake, VPN)
+        return sorted_rows(lake.curated(VPN).read(), "user")
+
+    first = [upload(1, A, vpn_file("ada")), upload(2, B, vpn_file("bo")), upload(3, C, vpn_file("cy"))]
+    ingest.ingest_raw_zone(lake, store_of(lake, *first), sources=[VPN])
+    assert curated_users() == [("ada",), ("bo",), ("cy",)]
+
+    for output in files_below(lake.path("processed")):
+        output.with_name("damaged.csv.gz").write_text("made-up damage: reading this file would fail")
+    later = store_of(lake, upload(4, B, vpn_file("ben")), upload(5, C, ""))
+    ingest.ingest_raw_zone(lake, later, sources=[VPN])
+    assert curated_users() == [("ada",), ("ben",)]
+
+    ingest.rebuild(lake, later)
+    assert curated_users() == [("ben",)]
+
+
 def test_notices_ingest_only_what_they_name_and_repeating_them_changes_nothing(lake):
     store = store_of(lake, upload(1, A, vpn_file("ada")), upload(2, B, vpn_file("bo")))
     bodies = [notice_body(A, C, "raw/dns/x.csv"), notice_body(A), notice_body(B)[:-2], json.dumps({"Event": "ping"})]

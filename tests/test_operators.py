@@ -53,15 +53,15 @@ def test_runs_of_slots_equal_runs_of_records(spark):
             expected[-1] = (*expected[-1][:2], second)
         else:
             expected.append((key, second, second))
-    labelled = timeline.label_runs(timeline.slot_spans(events_frame(spark, events), ["key"], 1800), ["key"], 1800)
-    assert sorted_rows(labelled.groupBy("key", "run_start").agg(F.max("last_second"))) == expected
+    labeled = timeline.label_runs(timeline.slot_spans(events_frame(spark, events), ["key"], 1800), ["key"], 1800)
+    assert sorted_rows(labeled.groupBy("key", "run_start").agg(F.max("last_second"))) == expected
 
 
 def test_a_long_span_bridges_the_spans_inside_it(spark):
     spans = [("a", 0, 100), ("a", 10, 11), ("a", 105, 106), ("a", 112, 113)]
     given = frame(spark, spans, key="string", first_second="bigint", last_second="bigint")
-    labelled = timeline.label_runs(given, ["key"], 5)
-    assert sorted_rows(labelled, "run_start") == [(0,), (0,), (0,), (112,)]
+    labeled = timeline.label_runs(given, ["key"], 5)
+    assert sorted_rows(labeled, "run_start") == [(0,), (0,), (0,), (112,)]
 
 
 def test_exact_median_is_the_lower_median(spark):

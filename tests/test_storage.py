@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from fenceline.plans import tables
+from fenceline.plans import zones
 from fenceline.reports import standard
 from fenceline.schemas import FIREWALL, VPN
 from fenceline.storage import exports
@@ -25,7 +25,7 @@ def on_days(file_key, *days):
 def curated(lake):
     """File a covers March 4 and 5 and has an undated record; file b covers March 5 and 6."""
     log = log_frame(lake.spark, FIREWALL, *on_days("a", 0, 1, None), *on_days("b", 1, 2))
-    tables.write_curated(lake, {FIREWALL: log})
+    zones.write_curated(lake, {FIREWALL: log})
     return lake.curated(FIREWALL)
 
 
@@ -40,9 +40,9 @@ def stored_days(table):
 
 def test_a_refresh_rewrites_only_the_touched_dates_and_can_be_repeated(lake, curated, moved_file):
     untouched = files_below(f"{curated.path}/event_date=2025-03-06")
-    assert set(tables.refresh_curated(lake, FIREWALL, moved_file)) == {"2025-03-04", "2025-03-05", "2025-03-07", None}
+    assert set(zones.refresh_curated(lake, FIREWALL, moved_file)) == {"2025-03-04", "2025-03-05", "2025-03-07", None}
     assert stored_days(curated) == [("a", 7), ("b", 5), ("b", 6)]
-    assert tables.refresh_curated(lake, FIREWALL, moved_file) == ["2025-03-07"]
+    assert zones.refresh_curated(lake, FIREWALL, moved_file) == ["2025-03-07"]
     assert stored_days(curated) == [("a", 7), ("b", 5), ("b", 6)]
     assert files_below(f"{curated.path}/event_date=2025-03-06") == untouched
     assert [path.name for path in local(curated.path).parent.iterdir()] == ["firewall"]
@@ -56,26 +56,26 @@ def test_a_refresh_that_dies_halfway_loses_no_other_files_rows(lake, curated, mo
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(DatedTable, "_swap_in", lose_a_date_and_die)
-        tables.refresh_curated(lake, FIREWALL, moved_file)
+        zones.refresh_curated(lake, FIREWALL, moved_file)
     assert ("b", 5) not in stored_days(curated)
 
-    tables.refresh_curated(lake, FIREWALL, moved_file)
+    zones.refresh_curated(lake, FIREWALL, moved_file)
     assert stored_days(curated) == [("a", 7), ("b", 5), ("b", 6)]
 
 
 def test_a_date_range_does_not_open_other_dates(lake, curated):
     for path in files_below(f"{curated.path}/event_date=2025-03-04"):
         path.write_text("made-up damage: reading this file would fail")
-    summary = tables.summarize_dates(lake, date(2025, 3, 5), date(2025, 3, 6))
+    summary = zones.summarize_dates(lake, date(2025, 3, 5), date(2025, 3, 6))
     assert sorted_rows(summary, "event_date", "total_events") == [(date(2025, 3, 5), 2), (date(2025, 3, 6), 1)]
 
 
 def test_curating_again_replaces_the_registered_table(lake, curated):
     march = date(2025, 3, 1), date(2025, 3, 31)
-    assert tables.summarize_dates(lake, *march).count() == 3
-    tables.write_curated(lake, {FIREWALL: log_frame(lake.spark, FIREWALL, *on_days("c", 9))})
+    assert zones.summarize_dates(lake, *march).count() == 3
+    zones.write_curated(lake, {FIREWALL: log_frame(lake.spark, FIREWALL, *on_days("c", 9))})
     assert stored_days(curated) == [("c", 13)]
-    assert rows_of(tables.summarize_dates(lake, *march), "event_date") == [(date(2025, 3, 13),)]
+    assert rows_of(zones.summarize_dates(lake, *march), "event_date") == [(date(2025, 3, 13),)]
 
 
 def test_registered_tables_show_files_that_are_added_later(lake):
@@ -106,7 +106,7 @@ def test_a_root_with_someone_elses_output_is_refused(spark, tmp_path):
 
 def test_a_root_may_hold_spaces_quotes_and_percent_signs(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "ada's 100% lake"), "odd_root")
-    tables.write_processed(lake, {VPN: log_frame(spark, VPN, {})})
+    zones.write_processed(lake, {VPN: log_frame(spark, VPN, {})})
     assert register_tables(lake)[VPN].count() == 1
 
 
