@@ -41,12 +41,6 @@ def route_landed(key: Column) -> Column:
     return F.when(key.endswith(CSV_SUFFIX), F.coalesce(*fits))
 
 
-def expected_fields(source_name: Column) -> Column:
-    """The fields that a file of the named source should have, in order."""
-    lists = (F.when(source_name == source.name, F.split(F.lit(",".join(source.fields)), ",")) for source in SOURCES)
-    return F.coalesce(*lists)
-
-
 def staged_key(landed_key: Column, source: Column) -> Column:
     """Where a landed file belongs in the raw zone."""
     return F.concat(F.lit(RAW), source, F.lit("/"), _below(landed_key, LANDING))

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.object_keys import RAW, processed_key, route
-from fenceline.functions.outcomes import REFUSED
-from fenceline.operators.events import unify
+from fenceline.functions.outcomes import REFUSED, normalize_outcome
+from fenceline.functions.per_source import per_source
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.normalize import to_log, utc_now
-from fenceline.quality.issues import first_issues, flagged_records
+from fenceline.quality.issues import first_issues, missing_bits
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.scratch import Scratch, materialize
 from fenceline.schemas import SOURCES, BySource, LogSource
 from fenceline.sources.notices import NOTICE_TYPES, named_keys, unreadable_notices
-from fenceline.sources.uploads import UploadStore, parse_records, raw_files
+from fenceline.sources.uploads import FIELD_SLOTS, UploadStore, parse_records, raw_files, records_of
 from fenceline.storage.lake import Lake
 from fenceline.storage.manifest import MANIFEST_TYPES
 from fenceline.storage.processed import file_id
@@ -95,12 +95,12 @@ def ingest_files(
     wanted = F.col("source").isin([source.name for source in sources])
     with Scratch(lake.spark) as scratch:
         files = scratch.store(files.where(wanted | F.isnull("source")))
-        records = _parse_once(store.read(files.where(wanted)), sources, scratch)
-        logs = {source: to_log(records[source], source, processed_at) for source in sources}
+        parsed = scratch.store(_with_statistics(parse_records(store.read(files.where(wanted)))), "source")
+        logs = {source: to_log(records_of(parsed, source), source, processed_at) for source in sources}
         entries, *_ = run_together(
             lake.spark,
             [
-                lambda: scratch.store(_manifest_entries(files, records, logs)),
+                lambda: scratch.store(_manifest_entries(files, parsed)),
                 partial(_replace_zone if from_scratch else _replace_files, lake, files, logs),
                 partial(_report, files),
             ],
@@ -109,10 +109,12 @@ def ingest_files(
     return lake.manifest.read().where(F.col("run_id") == run_id)
 
 
-def _parse_once(pieces: DataFrame, sources: Sequence[LogSource], scratch: Scratch) -> BySource:
-    fields = list(dict.fromkeys(field for source in sources for field in source.fields))
-    parsed = scratch.store(parse_records(pieces, fields), "source")
-    return {source: parsed.where(F.col("source") == source.name) for source in sources}
+def _with_statistics(parsed: DataFrame) -> DataFrame:
+    """Add the two narrow columns from which the manifest is computed."""
+    own_fields = per_source({source: F.lit(2 ** len(source.fields) - 1) for source in SOURCES})
+    word = per_source({source: F.col(FIELD_SLOTS[source.fields.index(source.outcome_field)]) for source in SOURCES})
+    missing, refused = missing_bits(FIELD_SLOTS).bitwiseAND(own_fields), normalize_outcome(word).isin(*REFUSED)
+    return parsed.withColumns({"missing": missing, "refused": refused})
 
 
 def _replace_files(lake: Lake, files: DataFrame, logs: BySource) -> None:
@@ -138,16 +140,16 @@ def _writes_of_empty_files(lake: Lake, files: DataFrame, logs: BySource) -> list
     return writes
 
 
-def _manifest_entries(files: DataFrame, records: BySource, logs: BySource) -> DataFrame:
-    key = F.col("file_key").alias("object_key")
-    counts = unify(logs).groupBy(key).agg(
+def _manifest_entries(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    key, flagged = F.col("file_key").alias("object_key"), F.col("missing") != 0
+    counts = parsed.groupBy(key).agg(
         F.count("*").alias("record_count"),
-        F.count_if("has_issues").alias("flagged_records"),
-        F.sum("issue_count").alias("issues_count"),
-        F.count_if(F.col("outcome").isin(*REFUSED)).alias("refused"),
+        F.count_if(flagged).alias("flagged_records"),
+        F.sum(F.bit_count("missing")).alias("issues_count"),
+        F.count_if("refused").alias("refused"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("issue_no", "message")))
-    samples = first_issues(flagged_records(records)).groupBy(key).agg(in_order["message"].alias("first_issues"))
+    samples = first_issues(parsed.where(flagged)).groupBy(key).agg(in_order["message"].alias("first_issues"))
     details = {
         "processed_key": processed_key(F.col("object_key")),
         "file_id": file_id("object_key"),

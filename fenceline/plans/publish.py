@@ -4,12 +4,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from fenceline.plans.ingest import rebuild
+from fenceline.reports.exports import export_reports, load_reports
 from fenceline.reports.measures import headline_figures
 from fenceline.reports.standard import REPORTED_FIELDS, REPORTS, ByReport
 from fenceline.schemas import BySource
 from fenceline.sources.uploads import UploadStore
 from fenceline.storage.catalog import register_tables
-from fenceline.storage.exports import export_reports, load_reports
 from fenceline.storage.lake import Lake
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
 from fenceline.plans import contents, ingest, landing, publish, zones
+from fenceline.reports import exports
 from fenceline.schemas import AUDIT_TYPES, FIREWALL, VPC_FLOW, VPN, LogSource
-from fenceline.sources.tables import read_log, read_logs, read_table, read_uploads
+from fenceline.sources.tables import read_log, read_logs, read_records, read_table, read_uploads
 from fenceline.sources.uploads import UploadTable
-from fenceline.storage import catalog, exports
+from fenceline.storage import catalog
 from fenceline.storage.lake import Lake
 
 
@@ -81,17 +82,17 @@ def export_reports(spark: SparkSession, data_dir: str, root: str | None = None)
 def register_log_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs as processed CSV, expose them as SQL tables and describe those tables."""
     lake = Lake(spark, root)
-    zones.write_processed(lake, read_logs(spark, data_dir))
+    zones.write_processed(lake, read_records(spark, data_dir))
     return catalog.describe_tables(catalog.register_tables(lake))
 
 
 def reprocess_reuploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the firewall log, replace its re-uploaded files and compare each file before and after."""
-    lake, log = Lake(spark, root), read_log(spark, data_dir, FIREWALL)
-    reuploads = read_table(spark, data_dir, "firewall_reuploads")
-    zones.write_processed(lake, {FIREWALL: log})
+    lake = Lake(spark, root)
+    records, reuploads = read_table(spark, data_dir, "firewall_raw"), read_table(spark, data_dir, "firewall_reuploads")
+    zones.write_processed(lake, {FIREWALL: records})
     zones.reprocess_files(lake, FIREWALL, reuploads)
-    return contents.changes_by_file(log, reuploads, lake.processed(FIREWALL).read())
+    return contents.changes_by_file(records, reuploads, lake.processed(FIREWALL).read())
 
 
 def write_curated_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

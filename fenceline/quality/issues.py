@@ -5,20 +5,27 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.object_keys import expected_fields
+from fenceline.functions.per_source import expected_fields
 from fenceline.operators.frames import computed_once, union_all
-from fenceline.schemas import BySource, LogSource
+from fenceline.schemas import BySource
 
 SAMPLE_SIZE = 10
 MESSAGE = "row %d: missing field '%s'"
 
 _FILE = ("source", "file_key")
+_FLAGGED = (*_FILE, "row_num", "missing")
+
+
+@cache
+def missing_bits(fields: tuple[str, ...]) -> Column:
+    """An integer whose nth bit says whether a record lacks the nth of `fields`."""
+    return sum(F.when(F.col(field) != "", 0).otherwise(1 << bit) for bit, field in enumerate(fields))
 
 
 def flagged_records(records: BySource) -> DataFrame:
-    """`source`, `file_key` and `row_num` of incomplete records; `missing` has a bit for each field."""
+    """`source`, `file_key` and `row_num` of incomplete records, with their `missing_bits` as `missing`."""
     checked = union_all(
-        rows.select(F.lit(source.name).alias("source"), "file_key", "row_num", _missing_bits(source))
+        rows.select(F.lit(source.name), "file_key", "row_num", missing_bits(source.fields)).toDF(*_FLAGGED)
         for source, rows in records.items()
     )
     return computed_once(checked, "missing").where("missing != 0")
@@ -27,7 +34,7 @@ def flagged_records(records: BySource) -> DataFrame:
 def list_issues(flagged: DataFrame) -> DataFrame:
     """One row per missing `field` of `flagged_records`, with its `field_position` and a `message`."""
     return (
-        flagged.select("*", F.posexplode(expected_fields(F.col("source"))).alias("bit", "field"))
+        flagged.select("*", F.posexplode(expected_fields()).alias("bit", "field"))
         .where("getbit(missing, bit) = 1")
         .withColumns({"field_position": F.col("bit") + 1, "message": F.format_string(MESSAGE, "row_num", "field")})
         .drop("missing", "bit")
@@ -53,9 +60,3 @@ def issue_sample(flagged: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     totals = flagged.groupBy(*_FILE).agg(F.sum(F.bit_count("missing")).alias("issues_count"))
     sample = first_issues(flagged, n).join(totals, list(_FILE))
     return sample.select(*_FILE, "issue_no", "row_num", "field", "message", "issues_count")
-
-
-@cache
-def _missing_bits(source: LogSource) -> Column:
-    bits = (F.when(F.col(field) != "", 0).otherwise(1 << bit) for bit, field in enumerate(source.fields))
-    return sum(bits).alias("missing")

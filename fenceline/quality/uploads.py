@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.csv_text import header_of
-from fenceline.functions.object_keys import RAW, expected_fields, is_raw_file, route
+from fenceline.functions.object_keys import RAW, is_raw_file, route
+from fenceline.functions.per_source import expected_fields
 from fenceline.operators.frames import computed_once, having, union_all
 from fenceline.operators.versions import latest_uploads
 from fenceline.sources.notices import named_keys
@@ -32,7 +33,7 @@ def header_drift(store: UploadStore) -> DataFrame:
     return (
         computed_once(_routed_pieces(store).where("rows_before = 0"), "header", header_of(F.col("content")))
         .withColumn("source", route(F.col("object_key")))
-        .withColumn("expected", expected_fields(F.col("source")))
+        .withColumn("expected", expected_fields())
         .where(header != expected)
         .select(
             "object_key",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.addresses import is_ipv4
 from fenceline.functions.numbers import parse_number, total
-from fenceline.functions.object_keys import expected_fields
 from fenceline.functions.outcomes import KNOWN_OUTCOMES, normalize_outcome
+from fenceline.functions.per_source import expected_fields
 from fenceline.functions.times import normalize_timestamp, parse_time
 from fenceline.operators.frames import union_all
 from fenceline.schemas import FIREWALL, MAIN_GATEWAYS, PROTOCOL_NAMES, SEVERITIES, VPC_FLOW, VPN, BySource, LogSource
@@ -77,7 +77,7 @@ def field_profile(records: BySource) -> DataFrame:
     defects = (total(F.when(F.col("defect") == kind, F.col("values"))).alias(kind.name.lower()) for kind in _Defect)
     return (
         union_all(_tally(rows, source) for source, rows in records.items())
-        .groupBy("source", F.get(expected_fields(F.col("source")), "place").alias("field"))
+        .groupBy("source", F.get(expected_fields(), "place").alias("field"))
         .agg(total("values").alias("records"), *defects, F.max("length").alias("max_length"))
     )
 

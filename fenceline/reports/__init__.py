@@ -1 +1 @@
-"""The numbers behind the dashboard: standard reports, measures, trends and estimates."""
+"""The numbers behind the dashboard: standard reports, measures, trends, estimates and exports."""

@@ -13,7 +13,9 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
-ENTRY = pa.schema({"object_key": pa.string(), "is_folder": pa.bool_(), "modified_ns": pa.int64()})
+ENTRY = pa.schema(
+    {"object_key": pa.string(), "is_folder": pa.bool_(), "modified_ns": pa.int64(), "size_bytes": pa.int64()}
+)
 PIECE = pa.schema(
     {"object_key": pa.string(), "uploaded_at": pa.timestamp("us"), "content": pa.string(), "rows_before": pa.int64()}
 )
@@ -101,7 +103,12 @@ def _original(file: dict[str, str]) -> BinaryIO:
 
 def _entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
     entries = [
-        {"object_key": entry.path, "is_folder": entry.type == fs.FileType.Directory, "modified_ns": entry.mtime_ns}
+        {
+            "object_key": entry.path,
+            "is_folder": entry.type == fs.FileType.Directory,
+            "modified_ns": entry.mtime_ns,
+            "size_bytes": entry.size,
+        }
         for entry in found
         if entry.type != fs.FileType.NotFound
     ]

@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fenceline.functions.numbers import total
 from fenceline.functions.object_keys import is_plain_path
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import materialize
 from fenceline.sources import folder_tasks
 
 PIECE_BYTES = 16 * 2**20
+_PIECES_PER_TASK = 32
 
 # Tasks get the code with their closure, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(folder_tasks)
 
 
 class UploadFolder:
-    """An `uploads.UploadStore` over files. A file's modification time identifies its upload."""
+    """An `uploads.UploadStore` over files.
+
+    A file's modification time identifies its upload. Listings also hold `size_bytes`, by which
+    `read` sizes its tasks.
+    """
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
         self._spark = spark
@@ -48,10 +54,16 @@ class UploadFolder:
         return _as_listing(self._per_key(safe_keys, folder_tasks.ENTRY, folder_tasks.find_files))
 
     def read(self, files: DataFrame) -> DataFrame:
-        keys = files.select("object_key", "uploaded_at")
-        pieces = self._per_key(keys, folder_tasks.PIECE, folder_tasks.read_files, self._piece_bytes)
-        # One task cuts up a huge file, but its pieces are parsed all over the cluster.
-        return pieces.hint("rebalance", "object_key", "rows_before")
+        task_bytes = _PIECES_PER_TASK * self._piece_bytes
+        is_huge = F.col("size_bytes") > task_bytes
+        sizes = files.agg(total(F.when(~is_huge, F.col("size_bytes"))), F.count_if(is_huge))
+        ordinary_bytes, huge_files = sizes.first()
+        pieces = self._pieces(files.where(~is_huge), ordinary_bytes // task_bytes)
+        if huge_files:
+            # One task cuts up a huge file, but its pieces are parsed all over the cluster.
+            huge = self._pieces(files.where(is_huge), huge_files)
+            pieces = pieces.union(huge.hint("rebalance", "object_key", "rows_before"))
+        return pieces
 
     def copy_to(self, folder: "UploadFolder", files: DataFrame) -> DataFrame:
         copies = files.selectExpr("copy_key AS object_key", "object_key AS original_key")
@@ -64,8 +76,14 @@ class UploadFolder:
         """
         return materialize(_as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files)))
 
-    def _per_key(self, rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object) -> DataFrame:
-        spread = rows.repartition(self._spark.sparkContext.defaultParallelism, "object_key")
+    def _pieces(self, files: DataFrame, tasks: int) -> DataFrame:
+        keys = files.select("object_key", "uploaded_at")
+        return self._per_key(keys, folder_tasks.PIECE, folder_tasks.read_files, self._piece_bytes, tasks=tasks)
+
+    def _per_key(
+        self, rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object, tasks: int = 0
+    ) -> DataFrame:
+        spread = rows.repartition(max(tasks, self._spark.sparkContext.defaultParallelism), "object_key")
         result_type = from_arrow_schema(schema, prefer_timestamp_ntz=True)
         return spread.mapInArrow(partial(task, self._uri, *arguments), result_type)
 
@@ -75,4 +93,5 @@ def _as_listing(entries: DataFrame) -> DataFrame:
         "object_key",
         "modified_ns AS upload_id",
         "timestampadd(MICROSECOND, modified_ns div 1000, TIMESTAMP_NTZ '1970-01-01') AS uploaded_at",
+        "size_bytes",
     )

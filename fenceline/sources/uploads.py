@@ -1,6 +1,5 @@
 """Uploaded CSV files: which are current, which source each belongs to, and the records in them."""
 
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,10 +7,14 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.csv_text import header_of, last_position, split_records, split_values
 from fenceline.functions.object_keys import is_raw_file, route
+from fenceline.functions.per_source import expected_fields
 from fenceline.operators.frames import use_all_cores
 from fenceline.operators.versions import latest_uploads
+from fenceline.schemas import ORIGIN_TYPES, SOURCES, LogSource
 from fenceline.sources.folders import UploadFolder
 
+FIELD_SLOTS = tuple(f"field_{place}" for place in range(max(len(source.fields) for source in SOURCES)))
+
 
 class UploadStore(Protocol):
     """Where uploads are kept. Deciding what to read needs only the listing, never the content."""
@@ -60,30 +63,34 @@ def raw_files(listing: DataFrame) -> DataFrame:
     return listing.where(is_raw_file(key)).withColumn("source", route(key))
 
 
-def csv_rows(pieces: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def csv_rows(pieces: DataFrame) -> DataFrame:
     """One row per data record of raw files, with its file's `source` and `header`.
 
     `values` are the record's own, `row_num` counts from 1, and `positions` says where in the
-    header each of `fields` stands.
+    header each of the source's fields stands.
     """
-    content, header = F.col("content"), F.col("header")
-    records = F.col("records")
+    content, header, records = F.col("content"), F.col("header"), F.col("records")
     return (
-        pieces.withColumns(
-            {"source": route(F.col("object_key")), "header": header_of(content), "records": split_records(content)}
-        )
-        .withColumn("positions", F.transform(F.lit(list(fields)), lambda field: last_position(header, field)))
+        pieces.withColumn("source", route(F.col("object_key")))
+        .withColumns({"header": header_of(content), "records": split_records(content)})
+        .withColumn("positions", F.transform(expected_fields(), lambda field: last_position(header, field)))
         .select("*", F.posexplode(F.slice(records, 2, F.size(records))).alias("place", "record"))
         .withColumns({"row_num": F.expr("rows_before + place + 1"), "values": split_values(F.col("record"))})
         .select("source", "object_key", "uploaded_at", "row_num", "header", "positions", "values")
     )
 
 
-def parse_records(pieces: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The records of raw files, beside their `source`, with `fields` bound by header name.
+def parse_records(pieces: DataFrame) -> DataFrame:
+    """The records of raw files of any `source`, its nth field in the nth of `FIELD_SLOTS`.
 
-    Of a doubled column the last counts. Absent columns and the tail of a short record are null;
-    unknown columns and surplus values are left out.
+    Fields are bound by header name, and of a doubled column the last counts. Absent columns and
+    the tail of a short record are null; unknown columns and surplus values are left out.
     """
-    bound = (f"get(values, positions[{place}]) AS `{field}`" for place, field in enumerate(fields))
-    return csv_rows(pieces, fields).selectExpr("source", "object_key AS file_key", "row_num", "uploaded_at", *bound)
+    slots = (f"get(values, get(positions, {place})) AS {slot}" for place, slot in enumerate(FIELD_SLOTS))
+    return csv_rows(pieces).selectExpr("source", "object_key AS file_key", "row_num", "uploaded_at", *slots)
+
+
+def records_of(parsed: DataFrame, source: LogSource) -> DataFrame:
+    """One source's share of `parse_records`, with the fields under their own names."""
+    fields = (f"{slot} AS `{field}`" for slot, field in zip(FIELD_SLOTS, source.fields, strict=False))
+    return parsed.where(F.col("source") == source.name).selectExpr(*ORIGIN_TYPES, *fields)

@@ -12,10 +12,12 @@ from fenceline.runtime.files import HadoopPath, writer_for
 from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import LogSource, ddl
 
-# Standard CSV, in which any text survives. Spark's defaults trim values and escape with a backslash.
+# Standard CSV, in which any text survives. Spark's defaults trim values, escape with a backslash
+# and drop a NUL character next to a quote.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -28,9 +30,9 @@ def file_id(file_key: Column | str) -> Column:
     return F.substring(F.sha2(file_key, 256), 1, 32)
 
 
-def gather_files(log: DataFrame) -> DataFrame:
+def gather_files(records: DataFrame) -> DataFrame:
     """Bring scattered rows of each file together before a write, splitting only very large files."""
-    return log.hint("rebalance", "file_key")
+    return records.hint("rebalance", "file_key")
 
 
 class ProcessedTable:

@@ -1,14 +1,14 @@
 """Curated tables, SQL tables and exported reports."""
 
 import os
+import random
 from datetime import date
 
 import pytest
 
 from fenceline.plans import zones
-from fenceline.reports import standard
+from fenceline.reports import exports, standard
 from fenceline.schemas import FIREWALL, VPN
-from fenceline.storage import exports
 from fenceline.storage.catalog import register_tables
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
@@ -78,6 +78,19 @@ def test_curating_again_replaces_the_registered_table(lake, curated):
     assert rows_of(zones.summarize_dates(lake, *march), "event_date") == [(date(2025, 3, 13),)]
 
 
+def test_any_text_survives_the_processed_zone_and_an_export(lake, tmp_path):
+    # Made-up text from the characters that CSV writers treat specially.
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('a ,"\'\\#\r\n\t\0\ufeff\u2028', k=rng.randint(1, 5))) for _ in range(5000)]
+    lake.processed(VPN).overwrite(log_frame(lake.spark, VPN, *({"timestamp": text, "user": text} for text in texts)))
+    stored = lake.processed(VPN).read().orderBy("row_num")
+    assert rows_of(stored, "timestamp", "user") == [(text, text) for text in texts]
+
+    exports.export_csv(stored.selectExpr("user", "row_num AS failed_attempts"), str(tmp_path), "out.csv")
+    loaded = exports.load_reports(lake.spark, str(tmp_path))[standard.VPN_FAILED_AUTH]
+    assert rows_of(loaded, "user") == [(text,) for text in texts]
+
+
 def test_registered_tables_show_files_that_are_added_later(lake):
     def count():
         return lake.spark.sql(f"SELECT count(*) FROM {lake.database}.vpn_logs").first()[0]
@@ -106,7 +119,7 @@ def test_a_root_with_someone_elses_output_is_refused(spark, tmp_path):
 
 def test_a_root_may_hold_spaces_quotes_and_percent_signs(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "ada's 100% lake"), "odd_root")
-    zones.write_processed(lake, {VPN: log_frame(spark, VPN, {})})
+    zones.write_processed(lake, {VPN: table_frame(spark, "vpn_raw", records(VPN, {}))})
     assert register_tables(lake)[VPN].count() == 1
 
 
