@@ -17,7 +17,6 @@ HABITS = {
 AMOUNTS = {"volume": "total_bytes", "failures": "failures"}
 
 _USER_DAY = ["user", "event_date"]
-_SIGNALS = (*HABITS, *AMOUNTS)
 
 
 def rank_unusual_days(vpn: DataFrame) -> DataFrame:
@@ -29,20 +28,7 @@ def rank_unusual_days(vpn: DataFrame) -> DataFrame:
     the surprises and `main_signal` names the largest. Equal scores share a rank.
     """
     with Scratch(vpn.sparkSession) as scratch:
-        activity = scratch.store(_activity(vpn))
-        surprises = [F.col(f"{signal}_surprise") for signal in _SIGNALS]
-        strongest = F.greatest(*surprises)
-        named = (F.when(surprise == strongest, signal) for surprise, signal in zip(surprises, _SIGNALS, strict=True))
-        days = materialize(
-            _with_surprises(activity).select(
-                *_USER_DAY,
-                F.round(sum(surprises), 2).alias("score"),
-                F.when(strongest > 0, F.coalesce(*named)).alias("main_signal"),
-                "successes",
-                *AMOUNTS.values(),
-                *surprises,
-            )
-        )
+        days = materialize(_scored(_with_surprises(scratch.store(_activity(vpn)))))
     # A score is a sum of logarithms with two decimals, so there are at most some 40,000 different
     # ones however many days there are. That bounds this window and the broadcast.
     days_ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
@@ -51,6 +37,7 @@ def rank_unusual_days(vpn: DataFrame) -> DataFrame:
 
 
 def _activity(vpn: DataFrame) -> DataFrame:
+    """Totals per user, date and combination of traits. Failures have no traits: anyone can cause them."""
     traits = (F.expr(f"if(status = 'SUCCESS', {value}, NULL) AS {habit}") for habit, value in HABITS.items())
     return (
         timed(vpn.where("status IN ('SUCCESS', 'FAIL')"), "user")
@@ -64,7 +51,7 @@ def _activity(vpn: DataFrame) -> DataFrame:
 
 
 def _with_surprises(activity: DataFrame) -> DataFrame:
-    """Every window here holds at most one row per calendar date."""
+    """One row per user and date with each signal's surprise. No window holds more than a row per date."""
     rarest = (
         activity.unpivot(_USER_DAY, list(HABITS), "habit", "value")
         .where("value != ''")
@@ -83,6 +70,20 @@ def _with_surprises(activity: DataFrame) -> DataFrame:
     )
 
 
+def _scored(days: DataFrame) -> DataFrame:
+    surprises = {signal: F.col(f"{signal}_surprise") for signal in (*HABITS, *AMOUNTS)}
+    strongest = F.greatest(*surprises.values())
+    main_signal = F.coalesce(*(F.when(surprise == strongest, signal) for signal, surprise in surprises.items()))
+    return days.select(
+        *_USER_DAY,
+        F.round(sum(surprises.values()), 2).alias("score"),
+        F.when(strongest > 0, main_signal).alias("main_signal"),
+        "successes",
+        *AMOUNTS.values(),
+        *surprises.values(),
+    )
+
+
 def _rarity(days_seen: str) -> Column:
     """From the share of the user's days whose rarest value was seen on at most as many days."""
     return F.log(1 / F.cume_dist().over(Window.partitionBy("user").orderBy(F.asc_nulls_last(days_seen))))

@@ -30,7 +30,7 @@ def forecast_week(firewall: DataFrame, start: date) -> Evaluated:
     the daily rhythm of the whole fleet.
     """
     first_hour = (start - date(1970, 1, 1)).days * 24
-    hours = materialize(_hourly_grid(firewall, first_hour))
+    hours = _hourly_grid(firewall, first_hour)
     rows = materialize(
         hours.where("offset >= 0")
         .join(_seasonal_rates(hours.where("offset < 0")), ["device_id", *_SEASON])
@@ -45,20 +45,16 @@ def _hourly_grid(firewall: DataFrame, first_hour: int) -> DataFrame:
     earliest, latest = -24 * HISTORY_DAYS, 24 * FORECAST_DAYS - 1
     # Older records only show that the device exists, so they share one slot.
     offset = F.greatest(slot_of(F.col("second"), HOUR) - first_hour, F.lit(earliest - 1))
+    counts = materialize(timed(firewall, "device_id").groupBy("device_id", offset.alias("offset")).count())
+    devices = counts.where("offset < 0").select("device_id").distinct()
     return (
-        timed(firewall, "device_id")
-        .groupBy("device_id", offset.alias("offset"))
-        .count()
-        .where(F.col("offset") <= latest)
-        .groupBy("device_id")
-        .agg(F.min("offset").alias("since"), F.expr("map_from_entries(collect_list((offset, count))) AS counts"))
-        .where("since < 0")
-        .withColumn("offset", F.expr(f"explode(sequence({earliest}L, {latest}L))"))
+        devices.withColumn("offset", F.explode(F.sequence(F.lit(earliest), F.lit(latest)).cast("array<bigint>")))
+        .join(counts, ["device_id", "offset"], "left")
         .select(
             "device_id",
             "offset",
-            F.expr("coalesce(try_element_at(counts, offset), 0) AS actual"),
-            F.expr("pmod(offset, 24) AS hour_of_day"),
+            F.coalesce("count", F.lit(0)).alias("actual"),
+            F.pmod("offset", 24).alias("hour_of_day"),
             (F.weekday(date_of((F.col("offset") + first_hour) * HOUR)) >= 5).alias("weekend"),
         )
     )

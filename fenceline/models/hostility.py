@@ -1,5 +1,6 @@
 """Score source addresses by how much their firewall behavior resembles that of known hostile ones."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -38,23 +39,15 @@ def score_addresses(firewall: DataFrame, verdicts: DataFrame, test_from: date) -
     """
     labeled = _behavior(firewall).join(_labels(verdicts, test_from), "src_ip", "left")
     addresses = materialize(labeled.fillna({"role": "unlabeled"}))
-    sizes = {(role, label): count for role, label, count in addresses.groupBy("role", "label").count().collect()}
+    class_sizes = addresses.groupBy("role").agg(F.expr("least(count_if(label), count_if(NOT label))"))
+    smaller_class = Counter(dict(class_sizes.collect()))
 
-    def smaller_class(role: str) -> int:
-        return min(sizes.get((role, label), 0) for label in (True, False))
-
-    learnable = smaller_class("train") >= MIN_LABELS_PER_CLASS
+    learnable = smaller_class["train"] >= MIN_LABELS_PER_CLASS
     score = _learned_score(addresses.where("role = 'train'")) if learnable else _share("denied")
-    scored = addresses.withColumn("score", score)
-
-    held_out = scored.where("role = 'test'").selectExpr(
-        "double(label) AS label", "score", "denied / events AS denial_share"
-    )
+    scored = addresses.withColumns({"score": score, "denial_share": F.expr("denied / events")})
     metrics = {
-        f"{column}_auc": BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(held_out)
-        if smaller_class("test")
-        else None
-        for column in ("score", "denial_share")
+        f"{ranking}_auc": _area_under_curve(scored.where("role = 'test'"), ranking) if smaller_class["test"] else None
+        for ranking in ("score", "denial_share")
     }
     return Evaluated(scored.select("src_ip", "role", "label", "score"), metrics)
 
@@ -103,3 +96,8 @@ def _learned_score(training: DataFrame) -> Column:
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
+def _area_under_curve(held_out: DataFrame, ranking: str) -> float:
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=ranking)
+    return evaluator.evaluate(held_out.select(ranking, F.col("label").cast("double")))

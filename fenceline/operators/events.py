@@ -1,12 +1,11 @@
 """The three logs as one table of **events**, with common columns and vocabulary."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import record_bytes
 from fenceline.functions.outcomes import translate_words
+from fenceline.functions.reuse import built_once
 from fenceline.operators.frames import union_all
 from fenceline.schemas import ORIGIN_TYPES, PROTOCOL_NAMES, TIME_TYPES, VPC_FLOW, BySource, LogSource
 
@@ -33,7 +32,7 @@ def unify(logs: BySource) -> DataFrame:
     return union_all(log.select(*_event_columns(source)) for source, log in logs.items())
 
 
-@cache
+@built_once
 def _event_columns(source: LogSource) -> tuple[Column, ...]:
     columns = {name: F.col(name) for name in EVENT_TYPES if name in source.log_types}
     columns.update(

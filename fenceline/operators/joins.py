@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from fenceline.functions.numbers import total
 from fenceline.operators.frames import union_all
 from fenceline.runtime.scratch import Scratch, materialize
+from fenceline.runtime.session import SHUFFLE_PARTITIONS
 
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 64
 _SALTS_OF_LISTED = 64
+_SALTS_PER_PARTITION = 8
 
 
 def join_summary(
@@ -56,7 +58,7 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot))})")
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return _join_on_salt(rows, lookup, keys, F.when(is_hot, salts).otherwise(1), spread_by, how)
 
 

@@ -6,13 +6,13 @@ only on the source, so they are built once and reused.
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import parse_number
 from fenceline.functions.outcomes import normalize_outcome
+from fenceline.functions.reuse import built_once
 from fenceline.functions.times import normalize_timestamp, parse_time
 from fenceline.schemas import LogSource
 
@@ -52,19 +52,19 @@ def with_event_time(processed: DataFrame) -> DataFrame:
     return processed.withColumns(_time_columns())
 
 
-@cache
+@built_once
 def _validated(fields: tuple[str, ...]) -> dict[str, Column]:
     values = {field: F.when(F.col(field) != "", F.col(field)) for field in fields}
     return {**values, "_issue_count": sum(F.isnull(value).cast("int") for value in values.values())}
 
 
-@cache
+@built_once
 def _time_columns() -> dict[str, Column]:
     time = parse_time(F.col("timestamp"))
     return {"event_time": time, "event_date": time.cast("date")}
 
 
-@cache
+@built_once
 def _normalized(source: LogSource) -> dict[str, Column]:
     return {
         "timestamp": normalize_timestamp(F.col("timestamp")),
@@ -75,7 +75,7 @@ def _normalized(source: LogSource) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _typed(source: LogSource) -> tuple[Column, ...]:
     numeric = source.numeric_types
     return tuple(

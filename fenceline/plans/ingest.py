@@ -13,20 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.object_keys import RAW, processed_key, route
-from fenceline.functions.outcomes import REFUSED, normalize_outcome
-from fenceline.functions.per_source import per_source
-from fenceline.operators.frames import empty_frame
+from fenceline.functions.object_keys import RAW, route
+from fenceline.operators.frames import empty_frame, use_all_cores
 from fenceline.operators.normalize import to_log, utc_now
-from fenceline.quality.issues import first_issues, missing_bits
+from fenceline.plans.statistics import manifest_entries, with_statistics
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.scratch import Scratch, materialize
 from fenceline.schemas import SOURCES, BySource, LogSource
 from fenceline.sources.notices import NOTICE_TYPES, named_keys, unreadable_notices
-from fenceline.sources.uploads import FIELD_SLOTS, UploadStore, parse_records, raw_files, records_of
+from fenceline.sources.uploads import UploadStore, parse_records, raw_files, records_of
 from fenceline.storage.lake import Lake
 from fenceline.storage.manifest import MANIFEST_TYPES
-from fenceline.storage.processed import file_id
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +76,9 @@ def act_on_notices(lake: Lake, store: UploadStore, notices: DataFrame) -> None:
 
 def ingest_changed(lake: Lake, store: UploadStore, files: DataFrame) -> DataFrame:
     """`ingest_files` for those of `files` that are later than what the lake already holds."""
-    return ingest_files(lake, store, lake.manifest.with_state(files).where("state != 'kept'"))
+    with Scratch(lake.spark) as scratch:
+        changed = lake.manifest.changed(scratch.store(files)) if lake.manifest.exists() else files
+        return ingest_files(lake, store, changed)
 
 
 def ingest_files(
@@ -95,28 +94,21 @@ def ingest_files(
     wanted = F.col("source").isin([source.name for source in sources])
     with Scratch(lake.spark) as scratch:
         files = scratch.store(files.where(wanted | F.isnull("source")))
-        parsed = scratch.store(_with_statistics(parse_records(store.read(files.where(wanted)))), "source")
-        logs = {source: to_log(records_of(parsed, source), source, processed_at) for source in sources}
-        entries, *_ = run_together(
-            lake.spark,
-            [
-                lambda: scratch.store(_manifest_entries(files, parsed)),
-                partial(_replace_zone if from_scratch else _replace_files, lake, files, logs),
-                partial(_report, files),
-            ],
-        )
+        file_counts = _count_and_report(files)
+        if not file_counts and not from_scratch:
+            return empty_frame(lake.spark, MANIFEST_TYPES)
+        parsed = scratch.store(with_statistics(parse_records(store.read(files.where(wanted)))), "source")
+        logs = {
+            source: to_log(records_of(parsed, source), source, processed_at)
+            for source in sources
+            if from_scratch or source.name in file_counts
+        }
+        write_logs = partial(_replace_zone if from_scratch else _replace_files, lake, files, logs)
+        entries, _ = run_together(lake.spark, [lambda: scratch.store(manifest_entries(files, parsed)), write_logs])
         lake.manifest.append(entries.withColumns({"processed_at": F.lit(processed_at), "run_id": F.lit(run_id)}))
     return lake.manifest.read().where(F.col("run_id") == run_id)
 
 
-def _with_statistics(parsed: DataFrame) -> DataFrame:
-    """Add the two narrow columns from which the manifest is computed."""
-    own_fields = per_source({source: F.lit(2 ** len(source.fields) - 1) for source in SOURCES})
-    word = per_source({source: F.col(FIELD_SLOTS[source.fields.index(source.outcome_field)]) for source in SOURCES})
-    missing, refused = missing_bits(FIELD_SLOTS).bitwiseAND(own_fields), normalize_outcome(word).isin(*REFUSED)
-    return parsed.withColumns({"missing": missing, "refused": refused})
-
-
 def _replace_files(lake: Lake, files: DataFrame, logs: BySource) -> None:
     writes = [partial(lake.processed(source).replace_files, log) for source, log in logs.items()]
     run_together(lake.spark, _writes_of_empty_files(lake, files, logs) + writes)
@@ -135,41 +127,19 @@ def _writes_of_empty_files(lake: Lake, files: DataFrame, logs: BySource) -> list
     writes = []
     for source, log in logs.items():
         keys = files.where(F.col("source") == source.name).selectExpr("object_key AS file_key")
-        without_records = keys.join(log.where("row_num = 1"), "file_key", "left_anti")
+        without_records = use_all_cores(keys).join(log.where("row_num = 1"), "file_key", "left_anti")
         writes.append(partial(lake.processed(source).empty_files, without_records))
     return writes
 
 
-def _manifest_entries(files: DataFrame, parsed: DataFrame) -> DataFrame:
-    key, flagged = F.col("file_key").alias("object_key"), F.col("missing") != 0
-    counts = parsed.groupBy(key).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(flagged).alias("flagged_records"),
-        F.sum(F.bit_count("missing")).alias("issues_count"),
-        F.count_if("refused").alias("refused"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("issue_no", "message")))
-    samples = first_issues(parsed.where(flagged)).groupBy(key).agg(in_order["message"].alias("first_issues"))
-    details = {
-        "processed_key": processed_key(F.col("object_key")),
-        "file_id": file_id("object_key"),
-        "first_issues": F.coalesce("first_issues", F.array()),
-        **{name: F.coalesce(name, F.lit(0)) for name in counts.columns[1:]},
-    }
-    routed = F.isnotnull("source")
-    return (
-        files.join(counts, "object_key", "left")
-        .join(samples, "object_key", "left")
-        .withColumns({name: F.when(routed, detail) for name, detail in details.items()})
-        .withColumn("status", F.when(routed, "processed").otherwise("skipped"))
-    )
-
-
-def _report(files: DataFrame) -> None:
-    routed, skipped = files.selectExpr("count(source)", "count_if(source IS NULL)").first()
-    logger.info("Ingesting %d files.", routed)
-    if skipped:
-        logger.warning("Skipping %d files of unknown source; the manifest lists them.", skipped)
+def _count_and_report(files: DataFrame) -> dict[str | None, int]:
+    counts = dict(files.groupBy("source").count().collect())
+    for source, count in counts.items():
+        if source is None:
+            logger.warning("Skipping %d files of unknown source; the manifest lists them.", count)
+        else:
+            logger.info("Ingesting %d %s files.", count, source)
+    return counts
 
 
 def _set_aside(lake: Lake, notices: DataFrame) -> None:

@@ -1,11 +1,10 @@
 """The validation log. An issue is one missing (null or empty) field in one record."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.per_source import expected_fields
+from fenceline.functions.reuse import built_once
 from fenceline.operators.frames import computed_once, union_all
 from fenceline.schemas import BySource
 
@@ -16,7 +15,7 @@ _FILE = ("source", "file_key")
 _FLAGGED = (*_FILE, "row_num", "missing")
 
 
-@cache
+@built_once
 def missing_bits(fields: tuple[str, ...]) -> Column:
     """An integer whose nth bit says whether a record lacks the nth of `fields`."""
     return sum(F.when(F.col(field) != "", 0).otherwise(1 << bit) for bit, field in enumerate(fields))

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from enum import Enum
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from fenceline.functions.addresses import is_ipv4
 from fenceline.functions.numbers import parse_number, total
 from fenceline.functions.outcomes import KNOWN_OUTCOMES, normalize_outcome
 from fenceline.functions.per_source import expected_fields
+from fenceline.functions.reuse import built_once
 from fenceline.functions.times import normalize_timestamp, parse_time
 from fenceline.operators.frames import union_all
 from fenceline.schemas import FIREWALL, MAIN_GATEWAYS, PROTOCOL_NAMES, SEVERITIES, VPC_FLOW, VPN, BySource, LogSource
@@ -92,7 +92,7 @@ def vocabulary_violations(logs: BySource) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _unlisted_values(source: LogSource) -> Column:
     entries = (
         F.struct(F.lit(field).alias("field"), F.when(~F.col(field).isin(*listed), F.col(field)).alias("value"))
@@ -112,7 +112,7 @@ def _tally(rows: DataFrame, source: LogSource) -> DataFrame:
     return union_all([tally, every_field]).withColumn("source", F.lit(source.name))
 
 
-@cache
+@built_once
 def _defect(source: LogSource) -> Column:
     """What is wrong with the `text` at a `place` of the source's field list; null if nothing is."""
     text = F.col("text")

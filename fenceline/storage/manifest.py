@@ -40,7 +40,14 @@ class Manifest(ParquetTable):
 
     def with_state(self, files: DataFrame) -> DataFrame:
         """Add each listed file's `state`: 'new', 'replaced' by this upload, or 'kept' as it is."""
-        ingested = self.read().groupBy("object_key").agg(F.max_by(upload_order(), "run_id").alias("ingested"))
-        is_later = upload_order() > F.col("ingested")
-        state = F.when(F.isnull("ingested"), "new").when(is_later, "replaced").otherwise("kept")
-        return files.join(ingested, "object_key", "left").withColumn("state", state).drop("ingested")
+        return _with_state(files, self.read())
+
+    def changed(self, files: DataFrame) -> DataFrame:
+        """The listed files that are not 'kept'. For a few stored files, the manifest is not shuffled."""
+        return _with_state(files, self.read().join(files, "object_key", "left_semi")).where("state != 'kept'")
+
+
+def _with_state(files: DataFrame, entries: DataFrame) -> DataFrame:
+    ingested = entries.groupBy("object_key").agg(F.max_by(upload_order(), "run_id").alias("ingested"))
+    state = F.when(F.isnull("ingested"), "new").when(upload_order() > F.col("ingested"), "replaced").otherwise("kept")
+    return files.join(ingested, "object_key", "left").withColumn("state", state).drop("ingested")

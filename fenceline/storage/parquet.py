@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fenceline.operators.frames import empty_frame
 from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.scratch import Scratch
 from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import ddl
 
@@ -42,3 +43,14 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return writer_for(rows.select(*self.column_types))
+
+
+class SingleFileTable(ParquetTable):
+    """A table of a few rows in one file, so that neither a reader nor a crash sees half an overwrite."""
+
+    def overwrite(self, rows: DataFrame) -> None:
+        with Scratch(self.spark, parent=self.path) as scratch:
+            draft = f"{scratch.path}/draft"
+            self._writer(rows.coalesce(1)).parquet(draft)
+            (part,) = HadoopPath(self.spark, draft).children(".parquet")
+            HadoopPath(self.spark, part.path).move_to(HadoopPath(self.spark, f"{self.path}/rows.parquet"))

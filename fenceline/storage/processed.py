@@ -72,7 +72,9 @@ class ProcessedTable:
         if not HadoopPath(self.spark, self.path).exists():
             return with_event_time(empty_frame(self.spark, stored_types))
         with listing_fitted_to_cluster(self.spark):
-            return with_event_time(self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(self.path))
+            stored = self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(self.path)
+        # CSV reads empty text as null, which is right for every column but the key.
+        return with_event_time(stored.fillna({"file_key": ""}))
 
     def _as_text(self, log: DataFrame) -> DataFrame:
         stored = log.withColumns({"uploaded_at": F.col("uploaded_at").cast("string"), "file_id": file_id("file_key")})

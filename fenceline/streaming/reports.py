@@ -10,18 +10,22 @@ from fenceline.operators.versions import of_latest_version
 from fenceline.reports import standard
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
-from fenceline.storage.parquet import ParquetTable
+from fenceline.storage.parquet import ParquetTable, SingleFileTable
 from fenceline.streaming.runner import for_each_batch
 
+# The hourly totals grow with the calendar and not with the traffic.
+_HOURLY_STATE_STORES = 4
+
 
 def hourly_traffic_table(lake: Lake) -> DatedTable:
     """The output of `keep_hourly_traffic`."""
     return lake.dated_table("live/traffic_by_hour", {**standard.TRAFFIC_BY_HOUR.column_types, "event_date": "date"})
 
 
-def leaderboard_table(lake: Lake) -> ParquetTable:
+def leaderboard_table(lake: Lake) -> SingleFileTable:
     """The output of `keep_leaderboard`."""
-    return lake.table("live/top_blocked_ips", {**standard.TOP_BLOCKED_IPS.column_types, "last_blocked": "string"})
+    columns = {**standard.TOP_BLOCKED_IPS.column_types, "last_blocked": "string"}
+    return SingleFileTable(lake.spark, lake.path("live/top_blocked_ips"), columns)
 
 
 def daily_summary_table(lake: Lake) -> ParquetTable:
@@ -31,24 +35,36 @@ def daily_summary_table(lake: Lake) -> ParquetTable:
 
 def keep_hourly_traffic(lake: Lake, firewall: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the new total of each hour and action that a batch adds to."""
-    table = hourly_traffic_table(lake)
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        hourly_traffic_table(lake).upsert(changed, "hour", "action")
+
     totals = standard.hourly_counts(firewall, "action").withColumn("event_date", parse_date(day_text("hour")))
     writer = totals.writeStream.outputMode("update")
-    return for_each_batch(writer, lake, "traffic_by_hour", every, lambda rows, _: table.upsert(rows, "hour", "action"))
+    return for_each_batch(writer, lake, "traffic_by_hour", every, upsert, _HOURLY_STATE_STORES)
 
 
 def keep_leaderboard(
     lake: Lake, firewall: DataFrame, every: str | None = None, n: int = standard.TOP
 ) -> StreamingQuery:
-    """Publish the `n` most blocked addresses after each batch. Every address keeps its full count."""
+    """Publish the `n` most blocked addresses after each batch.
+
+    The state holds every address's full count. Counts only grow, so the new leaders are among the
+    old ones and the addresses that the batch changed, and no other count needs to be read.
+    """
     table = leaderboard_table(lake)
+
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        newest = (F.max(measure).alias(measure) for measure in ("blocked_count", "last_blocked"))
+        candidates = top_n(changed, "blocked_count", "src_ip", n).unionByName(table.read())
+        table.overwrite(top_n(candidates.groupBy("src_ip").agg(*newest), "blocked_count", "src_ip", n))
+
     counts = (
         firewall.where("action = 'DENY'")
         .groupBy("src_ip")
         .agg(F.count("*").alias("blocked_count"), iso_time(F.max("event_time")).alias("last_blocked"))
     )
-    writer = top_n(counts, "blocked_count", "src_ip", n).writeStream.outputMode("complete")
-    return for_each_batch(writer, lake, "top_blocked_ips", every, lambda leaders, _: table.overwrite(leaders))
+    return for_each_batch(counts.writeStream.outputMode("update"), lake, "top_blocked_ips", every, publish)
 
 
 def keep_daily_summary(

@@ -4,14 +4,19 @@ Every job takes `every`: an interval such as '1 minute' to keep running, or None
 has arrived and stop. Either way it resumes from its checkpoint in the lake.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fenceline.runtime.scratch import Scratch
+from fenceline.runtime.session import SHUFFLE_PARTITIONS, is_local
 from fenceline.storage.lake import Lake
 
+_STARTING = threading.Lock()
+
 
 def resumable(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> DataStreamWriter:
     """Give a stream its trigger and its checkpoint."""
@@ -20,7 +25,12 @@ def resumable(writer: DataStreamWriter, lake: Lake, name: str, every: str | None
 
 
 def for_each_batch(
-    writer: DataStreamWriter, lake: Lake, name: str, every: str | None, handle: Callable[[DataFrame, int], None]
+    writer: DataStreamWriter,
+    lake: Lake,
+    name: str,
+    every: str | None,
+    handle: Callable[[DataFrame, int], None],
+    max_state_stores: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that passes each batch and its number to `handle`, which must tolerate a replay.
 
@@ -32,7 +42,8 @@ def for_each_batch(
         with Scratch(lake.spark) as scratch:
             handle(scratch.store(batch), batch_id)
 
-    return resumable(writer, lake, name, every).foreachBatch(handle_stored).start()
+    with _state_stores_limited(lake.spark, max_state_stores):
+        return resumable(writer, lake, name, every).foreachBatch(handle_stored).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -44,3 +55,20 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_stores_limited(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A stream commits one state store per shuffle partition in every batch, and keeps that number.
+
+    So a small state should have few, and on a single machine more than the cores never pay.
+    """
+    if limit is None and is_local(spark):
+        limit = spark.sparkContext.defaultParallelism
+    with _STARTING:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, configured if limit is None else str(min(limit, int(configured))))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -80,7 +80,7 @@ def awkward_tables(seed):
         "firewall_raw": _records(rng, FIREWALL) + _beacons(rng),
         "vpn_raw": _records(rng, VPN),
         "vpc_flow_raw": _records(rng, VPC_FLOW),
-        "firewall_reuploads": reuploads,
+        "firewall_reuploads": [*reuploads, {**reuploads[0], "file_key": "", "row_num": -1}],
         "log_uploads": uploads,
         "arrival_notices": _notices(rng, [row["object_key"] for row in uploads] + ["raw/vpn/gone.csv"]),
         "ip_verdicts": [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fenceline.reports import estimates, queries
-from tests.support import rows_of, select_from
+from tests.support import rows_of, select_from, table_frame
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -43,6 +43,17 @@ def test_active_users(spark, data_dir):
     assert found == {filter_id: (days, events, about(users)) for filter_id, days, events, users in exact}
 
 
+def test_merged_sketches_count_a_returning_user_once_at_full_precision(spark):
+    logins = spark.range(0, 900_000, numPartitions=8).selectExpr(
+        "'SUCCESS' AS status",
+        "string(id % 500000) AS user",
+        "timestampadd(DAY, id div 30000, TIMESTAMP_NTZ '2025-03-01') AS event_time",
+    )
+    everything = table_frame(spark, "dashboard_filters", [(1, None, None, None)])
+    found = estimates.active_users(estimates.daily_user_sketches(logins), everything)
+    assert rows_of(found) == [(1, 30, 900_000, pytest.approx(500_000, rel=0.02))]
+
+
 def assert_quantiles(row, sizes):
     assert (row["flows"], row["max_bytes"]) == (len(sizes), sizes[-1])
     for name, quantile in estimates.FLOW_QUANTILES.items():

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from fenceline.operators.normalize import to_log
 from fenceline.registry import QUERIES
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN
-from fenceline.sources.tables import stream_log
+from fenceline.sources.tables import stream_log, stream_table
 from fenceline.sql_text import statement
-from fenceline.streaming import episodes, ingest, queries
+from fenceline.streaming import episodes, ingest, queries, reports
 from fenceline.streaming.runner import await_all
 from tests.awkward import awkward_tables
 from tests.support import add_part, assert_matches_sql, at, records, rows_of, sorted_rows, write_tables
@@ -51,6 +52,33 @@ def test_a_stream_is_right_after_every_restart_and_replay(deliveries, name):
     deliveries[name].result()
 
 
+def test_a_backlog_is_worked_off_in_batches_with_few_state_stores(spark, lake, tmp_path):
+    for late_hours in ([0, 1], [0], [-48, 0]):
+        add_part(tmp_path, "firewall_raw", records(FIREWALL, *({"timestamp": at(3600 * hour)} for hour in late_hours)))
+    file_by_file = to_log(stream_table(spark, str(tmp_path), "firewall_raw", max_batch_bytes=1), FIREWALL)
+    stream = reports.keep_hourly_traffic(lake, file_by_file)
+    await_all(stream)
+
+    assert [progress.stateOperators[0].numStateStoreInstances for progress in stream.recentProgress] == [4, 4, 4]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    totals = sorted_rows(reports.hourly_traffic_table(lake).read(), "hour", "total")
+    assert totals == [("2025-03-02T12", 1), ("2025-03-04T12", 3), ("2025-03-04T13", 1)]
+
+
+def test_an_address_returns_to_the_leaderboard_with_its_full_count(spark, lake, tmp_path):
+    def leader_after(senders):
+        add_part(tmp_path, "firewall_raw", records(FIREWALL, *({"src_ip": ip} for ip in senders), action="DENY"))
+        await_all(reports.keep_leaderboard(lake, stream_log(spark, str(tmp_path), FIREWALL), n=1))
+        return rows_of(table.read(), "src_ip", "blocked_count")
+
+    table = reports.leaderboard_table(lake)
+    spark.sql("SELECT 'left by a run that died' AS src_ip, 9L AS blocked_count").write.parquet(f"{table.path}/x/draft")
+    assert leader_after("aa") == [("a", 2)]
+    assert leader_after("bbb") == [("b", 3)]
+    assert leader_after("c") == [("b", 3)]
+    assert leader_after("aa") == [("a", 4)]
+
+
 def test_a_late_record_joins_two_episodes_while_the_stream_runs(lake, tmp_path):
     def deliver(*seconds):
         denials = records(FIREWALL, *({"timestamp": at(MIDNIGHT + second)} for second in seconds), action="DENY")
