@@ -13,6 +13,7 @@ SYNONYMS = {
     "AUTH_SUCCESS": "SUCCESS",
     "AUTH_FAIL": "FAIL",
 }
+# All outcomes that are understood, and those that mean stopped or let through.
 KNOWN_OUTCOMES = ("ALLOW", "DENY", "RESET", "SUCCESS", "FAIL", "SESSION_START", "SESSION_END")
 REFUSED = ("DENY", "FAIL")
 PASSED = ("ALLOW", "SUCCESS")
@@ -26,4 +27,5 @@ def translate_words(text: Column, words: Mapping[str, str]) -> Column:
 
 def normalize_outcome(text: Column) -> Column:
     """Upper-case an action or status and fold synonyms. Unknown words and padding are kept."""
-    return translate_words(F.upper(text), SYNONYMS)
+    # A word that the lookup misses is upper-cased a second time, so the usual ones map to themselves.
+    return translate_words(F.upper(text), {word: word for word in (*PASSED, *REFUSED)} | SYNONYMS)

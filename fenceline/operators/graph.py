@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.operators.frames import union_all
 from fenceline.operators.joins import hot_keys, salted_join
 from fenceline.runtime.scratch import Scratch
 
 _MERGE_RADIUS = 6
 _HOPS_PER_JOB = 6
-_RANK_PASSES_PER_JOB = 14
+_RANK_TERMS_PER_JOB = 19
 _BEFORE_ALL_TIME = -(2**63)
 
 
@@ -79,24 +80,35 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
 
     A repeated link counts once. A node without out-links spreads its score over all nodes, as a
     random jump does, so the scores are proportional to the solution of `y = 1 + damping * inflow(y)`
-    and no pass needs a global sum. Starting from 1, every `y` only rises, and once a pass raises
-    none by more than e, each lacks at most e times its final value. This proves every score to be
-    within the relative `tolerance`.
+    and no pass needs a global sum.
+
+    Each pass adds a term of the series for `y`, and each job the same number of terms. If a job
+    raises no score by more than r times its value after the first job, then before that job no
+    score lacked more than the share r of its solution. Such bounds multiply, so the earliest r
+    times the latest proves the final scores to be within the relative `tolerance`.
     """
     scratch = Scratch(links.sparkSession)
     graph = _Links(links.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)").distinct(), scratch)
     values = (
         "count_if(src != dst) AS in_links",
         "max(out_links) FILTER (WHERE src = dst) AS out_links",
-        "max(score) FILTER (WHERE src = dst) AS previous",
         f"1 + {damping}D * sum(if(src = dst, 0, score / out_links)) AS score",
     )
-    nodes = graph.rows.groupBy("src").count().selectExpr("src AS node", "count - 1 AS out_links", "1D AS score")
-    while True:
-        nodes = scratch.store(graph.propagate(nodes, values, _RANK_PASSES_PER_JOB))
-        if nodes.where(F.expr("score - previous") > tolerance / (1 + tolerance)).isEmpty():
-            mean = nodes.agg(F.avg("score")).scalar()
-            return nodes.select("node", "in_links", "out_links", (F.col("score") / mean).alias("score"))
+    one_term = graph.rows.groupBy("src").count().selectExpr("src AS node", "count - 1 AS out_links", "1D AS score")
+    first = nodes = scratch.store(graph.propagate(one_term, values, _RANK_TERMS_PER_JOB - 1))
+    rises = []
+    while not rises or min(rises[0], 1) * rises[-1] > tolerance / (1 + tolerance):
+        before, nodes = nodes, scratch.store(graph.propagate(nodes, values, _RANK_TERMS_PER_JOB))
+        rises.append(_largest_rise(first, before, nodes))
+    mean = nodes.agg(F.avg("score")).scalar()
+    return nodes.withColumn("score", F.col("score") / mean)
+
+
+def _largest_rise(first: DataFrame, before: DataFrame, after: DataFrame) -> float:
+    stages = {"base": first, "before": before, "after": after}
+    scores = union_all(nodes.selectExpr("node", f"score AS {stage}") for stage, nodes in stages.items())
+    rises = scores.groupBy("node").agg(F.expr("(max(after) - max(before)) / max(base) AS rise"))
+    return rises.agg(F.max("rise")).first()[0] or 0.0
 
 
 def earliest_arrivals(steps: DataFrame, origins: DataFrame) -> DataFrame:

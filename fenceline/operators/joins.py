@@ -57,7 +57,8 @@ def salted_join(
     """A join that deals the `rows` of `hot_keys` out to all partitions by the `spread_by` columns."""
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot))})")
+    key_columns, fingerprints = ", ".join(f"`{key}`" for key in keys), ", ".join(map(str, hot))
+    is_hot = F.expr(f"xxhash64({key_columns}) IN ({fingerprints})")
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return _join_on_salt(rows, lookup, keys, F.when(is_hot, salts).otherwise(1), spread_by, how)
 

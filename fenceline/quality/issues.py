@@ -8,6 +8,7 @@ from fenceline.functions.reuse import built_once
 from fenceline.operators.frames import computed_once, union_all
 from fenceline.schemas import BySource
 
+# How many issues an operator is shown per file, and their wording.
 SAMPLE_SIZE = 10
 MESSAGE = "row %d: missing field '%s'"
 

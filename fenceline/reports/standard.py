@@ -15,6 +15,7 @@ from fenceline.functions.times import day_text, hour_text
 from fenceline.operators.ranking import ascending, largest_first, top_n
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN, LogSource
 
+# The length of a ranking.
 TOP = 10
 
 # Columns of the daily summary and the outcome that each counts. Normalization folds DROP into
@@ -107,6 +108,7 @@ class Report:
 
     @property
     def column_types(self) -> dict[str, str]:
+        """All columns, keys first."""
         return {**self.key_types, **dict.fromkeys(self.measures, "bigint")}
 
 

@@ -9,6 +9,7 @@ from fenceline.operators.timeline import timed, with_neighbors
 from fenceline.reports.measures import failed_auth_deviation, gigabytes, hours
 from fenceline.runtime.scratch import materialize
 
+# Gateways end a session after this long, so a greater duration is a faulty record.
 MAX_SESSION_SEC = 8 * HOUR
 
 

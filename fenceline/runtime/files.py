@@ -43,9 +43,11 @@ class HadoopPath:
         return self.file_system.makeQualified(self.path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder."""
         return self.file_system.exists(self.path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder."""
         return self.file_system.isDirectory(self.path)
 
     def has_files(self) -> bool:
@@ -53,6 +55,7 @@ class HadoopPath:
         return self.exists() and self.file_system.listFiles(self.path, True).hasNext()
 
     def make_folder(self) -> None:
+        """Create the folder and its parents where absent."""
         self.file_system.mkdirs(self.path)
 
     def children(self, suffix: str) -> list[Entry]:

@@ -41,10 +41,12 @@ class LogSource:
 
     @property
     def fields(self) -> tuple[str, ...]:
+        """The field names, in file order."""
         return tuple(self.field_types)
 
     @property
     def numeric_types(self) -> dict[str, str]:
+        """The fields that are numbers once typed."""
         return {name: kind for name, kind in self.field_types.items() if kind != "string"}
 
     @property
@@ -59,6 +61,7 @@ class LogSource:
 
     @property
     def record_types(self) -> dict[str, str]:
+        """Columns of delivered records."""
         return {**ORIGIN_TYPES, **dict.fromkeys(self.field_types, "string")}
 
     @property

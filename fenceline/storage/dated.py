@@ -35,6 +35,10 @@ class DatedTable(ParquetTable):
         """The rows of some dates, without opening the files of the others."""
         return self.read().where(is_on(dates))
 
+    def is_streamed(self) -> bool:
+        """Whether Spark's streaming file sink writes the table. Readers then see only the sink's files."""
+        return HadoopPath(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def overwrite(self, rows: DataFrame, change_id: int | None = None) -> None:
         """Make `rows` the whole table, and remember a `change_id` as `replace` does."""
         super().overwrite(rows)
@@ -55,6 +59,7 @@ class DatedTable(ParquetTable):
         and noted in a journal. If the job then dies while swapping partitions, `finish_pending`
         completes the change from that copy, so rows that merely share a date are never lost.
         """
+        self._refuse_if_streamed()
         self.finish_pending()
         dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
         if not dates:
@@ -80,6 +85,10 @@ class DatedTable(ParquetTable):
             self._note(change_id=change["change_id"])
         return change["change_id"]
 
+    def _refuse_if_streamed(self) -> None:
+        if self.is_streamed():
+            raise ValueError(f"{self.path} is written by a stream, so a batch job cannot change it.")
+
     def _swap_in(self, staged: DataFrame, dates: Dates) -> None:
         writer = writer_for(staged, partitionOverwriteMode="dynamic").partitionBy("event_date")
         writer.parquet(self.path, mode="overwrite")
@@ -95,5 +104,6 @@ class DatedTable(ParquetTable):
         self._journal().write_line(json.dumps(change))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._refuse_if_streamed()
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
         return writer_for(rows.select(*self.column_types).hint("rebalance", "event_date")).partitionBy("event_date")

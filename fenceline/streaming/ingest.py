@@ -41,9 +41,11 @@ def ingest_announced(
 def curate_log(lake: Lake, source: LogSource, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each record of a log stream exactly once to the source's curated table.
 
-    Spark's file sink keeps its own list of the table's files, so batch jobs must not write to the
-    same table. Each batch's quality counts appear in the query's progress as `QUALITY_METRICS`.
+    Each batch's quality counts appear in the query's progress as `QUALITY_METRICS`.
     """
+    table = lake.curated(source)
+    if table.exists() and not table.is_streamed():
+        raise ValueError(f"{table.path} was written by a batch job, whose rows a stream would hide.")
     counted = log.observe(
         QUALITY_METRICS,
         F.count("*").alias("records"),
@@ -51,4 +53,4 @@ def curate_log(lake: Lake, source: LogSource, log: DataFrame, every: str | None
         F.sum("_issue_count").alias("issues_count"),
     )
     writer = counted.writeStream.format("parquet").partitionBy("event_date")
-    return resumable(writer, lake, f"curate_{source.name}", every).start(lake.curated(source).path)
+    return resumable(writer, lake, f"curate_{source.name}", every).start(table.path)

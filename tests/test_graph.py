@@ -47,6 +47,11 @@ def test_page_rank_solves_the_linear_system(spark):
     assert sorted_rows(graph.page_rank(frame(spark, links, src="bigint", dst="bigint"))) == solve_page_rank(links)
 
 
+def test_page_rank_waits_for_a_hubs_weight_to_travel_down_a_long_chain(spark):
+    links = [(spoke, 0) for spoke in range(100, 1100)] + list(pairwise(range(50)))
+    assert sorted_rows(graph.page_rank(frame(spark, links, src="bigint", dst="bigint"))) == solve_page_rank(links)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_hosts_are_ranked_by_their_accepted_internal_links(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

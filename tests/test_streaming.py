@@ -14,7 +14,7 @@ from fenceline.sql_text import statement
 from fenceline.streaming import episodes, ingest, queries, reports
 from fenceline.streaming.runner import await_all
 from tests.awkward import awkward_tables
-from tests.support import add_part, assert_matches_sql, at, records, rows_of, sorted_rows, write_tables
+from tests.support import add_part, assert_matches_sql, at, log_frame, records, rows_of, sorted_rows, write_tables
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 MIDNIGHT = 12 * 3600
@@ -111,3 +111,14 @@ def test_curation_reports_quality_counts_in_its_progress(lake, tmp_path):
     await_all(stream)
     counts = stream.recentProgress[0].observedMetrics[ingest.QUALITY_METRICS]
     assert counts.asDict() == {"records": 2, "flagged_records": 1, "issues_count": 2}
+
+
+def test_streams_and_batch_jobs_do_not_share_a_curated_table(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "data", vpn_raw=records(VPN, {}))
+    await_all(ingest.curate_log(lake, VPN, stream_log(spark, data_dir, VPN)))
+    with pytest.raises(ValueError, match="written by a stream"):
+        lake.curated(VPN).overwrite(log_frame(spark, VPN, {}))
+
+    lake.curated(FIREWALL).overwrite(log_frame(spark, FIREWALL, {}))
+    with pytest.raises(ValueError, match="written by a batch job"):
+        ingest.curate_log(lake, FIREWALL, stream_log(spark, data_dir, FIREWALL))
