@@ -1,7 +1,9 @@
 """Session set-up. The library runs on any classic session, whatever its time zone or ANSI mode."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -36,17 +41,31 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def listing_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list folders in two tasks per core, unless the session says how many to use.
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` for which the session has no value of its own.
 
-    Spark's default is one task per folder, which for a table with a folder per delivered file
-    takes ten times longer than the listing itself.
+    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    with _lending:
+        lent = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        with _lending:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
+def listing_fitted_to_cluster(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list folders in two tasks per core, unless the session says how many to use.
+
+    Spark's default is one task per folder, which for a table of many small partitions takes ten
+    times longer than the listing itself.
+    """
+    return unless_set(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
