@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from types import TracebackType
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.session import is_local
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -26,25 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new folder for intermediate results, in the shared folder unless a `parent` is given.
 
-    It is removed at the end of a `with` block, and otherwise when the application exits.
+    It is removed at the end of a `with` block, else with the enclosing `scratch_scope`, else when
+    the application exits.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self.path = f"{parent or shared_folder(spark)}/fenceline-{uuid4().hex}"
+        self.path = f"{parent or _scope.get() or shared_folder(spark)}/fenceline-{uuid4().hex}"
         self._folder = HadoopPath(spark, self.path)
         self._folder.make_folder()
-        self._folder.file_system.deleteOnExit(self._folder.path)
+        if parent or not _scope.get():
+            self._folder.file_system.deleteOnExit(self._folder.path)
 
-    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, as a Parquet table, and return a scan of that table.
 
         This cuts the lineage and gives the planner the true size of the rows, so a join
         broadcasts them only if they are below the session's threshold.
         """
         path = f"{self.path}/{uuid4().hex}"
-        writer_for(rows).parquet(path, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        writer_for(rows).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
     def __enter__(self) -> "Scratch":
         return self
@@ -56,6 +63,20 @@ class Scratch:
         self._folder.file_system.cancelDeleteOnExit(self._folder.path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove, at the end of the block, all intermediate tables and temporary lakes that jobs make within it.
+
+    Results may read those tables, so write or collect them before the block ends.
+    """
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch.path)
+        try:
+            yield scratch
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """`Scratch.store`, by default in a folder that lasts as long as a lazily returned result may need it."""
     return (scratch or Scratch(rows.sparkSession)).store(rows)

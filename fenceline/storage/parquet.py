@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fenceline.operators.frames import empty_frame
-from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.scratch import Scratch
 from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import ddl
@@ -39,7 +39,7 @@ class ParquetTable:
 
     def _scan(self, path: str) -> DataFrame:
         with listing_fitted_to_cluster(self.spark):
-            return self.spark.read.schema(ddl(self.column_types)).parquet(path)
+            return self.spark.read.schema(ddl(self.column_types)).parquet(literal_pattern(path))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return writer_for(rows.select(*self.column_types))

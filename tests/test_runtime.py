@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from fenceline.runtime.concurrency import run_together
-from fenceline.runtime.scratch import Scratch, shared_folder
+from fenceline.runtime.scratch import Scratch, materialize, scratch_scope, shared_folder
+from fenceline.runtime.session import unless_set
 from tests.support import local, session_settings
 
 
@@ -17,6 +18,22 @@ def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark, tm
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
+def test_a_scope_removes_what_jobs_stored_in_it_from_any_thread(spark, tmp_path):
+    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope(spark):
+        stored = [materialize(spark.range(2)), *run_together(spark, [lambda: materialize(spark.range(3))])]
+        assert [rows.count() for rows in stored] == [2, 3]
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_lent_setting_yields_to_the_sessions_own_and_is_withdrawn(spark):
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.pivotMaxValues": "7"}
+    with unless_set(spark, settings):
+        with unless_set(spark, settings):
+            pass
+        assert [spark.conf.get(name) for name in settings] == ["8", "7"]
+    assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
