@@ -1,21 +1,23 @@
 """Report results as CSV files with a header and every value quoted, as the dashboard imports them."""
 
 import csv
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.functions.csv_text import BYTE_ORDER_MARK
 from fenceline.operators.frames import union_all
 from fenceline.reports.standard import REPORTS, ByReport, Report
 from fenceline.runtime.concurrency import run_together
-from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
+from fenceline.runtime.files import Entry, HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.scratch import Scratch
 from fenceline.schemas import ddl
 from fenceline.storage.processed import CSV_OPTIONS
 
-MAX_SINGLE_FILE_ROWS = 2_000_000
+# A file is read by one task, in which this expression counts its lines from 1.
+_LINE_NUMBER = f"monotonically_increasing_id() % {2**33} + 1"
 
 
 def export_reports(spark: SparkSession, reports: ByReport, folder: str) -> None:
@@ -23,27 +25,18 @@ def export_reports(spark: SparkSession, reports: ByReport, folder: str) -> None:
     run_together(spark, (partial(export_csv, rows, folder, f"{report.name}.csv") for report, rows in reports.items()))
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, max_single_file_rows: int = MAX_SINGLE_FILE_ROWS) -> None:
-    """Write `rows`, in their order, as the file `name`.
+def export_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write `rows`, in their order, as the one file `name`, however many there are.
 
-    A result too large for one task becomes a folder of that name instead, with consecutively
-    numbered parts, and stays a folder from then on.
+    Tasks sort and format the parts in parallel. Their bytes are then joined, and the finished file
+    takes the place of the earlier one.
     """
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    target = HadoopPath(spark, path)
-    options = {**CSV_OPTIONS, "quoteAll": "true"}
-    numbered = rows.withColumn("line", F.monotonically_increasing_id()).persist()
-    try:
-        if target.is_folder() or numbered.count() > max_single_file_rows:
-            writer_for(numbered.drop("line"), **options).csv(path, mode="overwrite")
-            return
-        with Scratch(spark, parent=folder) as scratch:
-            draft = f"{scratch.path}/{name}"
-            writer_for(numbered.coalesce(1).sortWithinPartitions("line").drop("line"), **options).csv(draft)
-            (part,) = HadoopPath(spark, draft).children(".csv")
-            HadoopPath(spark, part.path).move_to(target)
-    finally:
-        numbered.unpersist()
+    spark, header = rows.sparkSession, ",".join(f'"{column}"' for column in rows.columns)
+    with Scratch(spark, parent=folder) as scratch:
+        parts, draft = f"{scratch.path}/parts", HadoopPath(spark, f"{scratch.path}/draft")
+        writer_for(rows, **CSV_OPTIONS | {"quoteAll": "true", "header": "false"}).csv(parts)
+        draft.write_joined(f"{header}\n", sorted(HadoopPath(spark, parts).children(".csv"), key=_part_order))
+        draft.move_to(HadoopPath(spark, f"{folder}/{name}"))
 
 
 def load_reports(spark: SparkSession, folder: str) -> ByReport:
@@ -65,18 +58,10 @@ def load_reports(spark: SparkSession, folder: str) -> ByReport:
 
 def exported_cells(loaded: ByReport) -> DataFrame:
     """Loaded reports in long form: a row per line and `metric`, with the line's `position` from 1."""
-    lines = union_all(
-        rows.selectExpr(*_long_form(report), "_metadata.file_name AS part", "monotonically_increasing_id() AS line")
-        for report, rows in loaded.items()
-    )
-    lines_before = F.sum("count").over(Window.partitionBy("report").orderBy("part")) - F.col("count")
-    parts = lines.groupBy("report", "part").count().select("report", "part", lines_before.alias("lines_before"))
-    return (
-        lines.withColumn("line", F.row_number().over(Window.partitionBy("report", "part").orderBy("line")))
-        .join(parts, ["report", "part"])
-        .selectExpr("report", "lines_before + line AS position", "key1", "key2", "explode(cells) AS (metric, value)")
-        .select("report", "position", "metric", "key1", "key2", "value")
-    )
+    position = f"{_LINE_NUMBER} AS position"
+    lines = union_all(rows.selectExpr(*_long_form(report), position) for report, rows in loaded.items())
+    cells = lines.selectExpr("*", "explode(cells) AS (metric, value)")
+    return cells.select("report", "position", "metric", "key1", "key2", "value")
 
 
 def summarize_reports(reports: ByReport) -> DataFrame:
@@ -84,12 +69,13 @@ def summarize_reports(reports: ByReport) -> DataFrame:
     return union_all(_summary(report, rows) for report, rows in reports.items())
 
 
+def _part_order(part: Entry) -> tuple[int, ...]:
+    """The numbers of the task and of its file, which outgrow their leading zeros."""
+    return tuple(map(int, re.search(r"/part-(\d+)-[^/]*c(\d+)\.csv$", part.path).groups()))
+
+
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    entry = HadoopPath(spark, path)
-    if entry.is_folder():
-        parts = entry.children(".csv")
-        return _header(spark, parts[0].path) if parts else ()
-    return tuple(next(csv.reader([entry.first_line().removeprefix(BYTE_ORDER_MARK)])))
+    return tuple(next(csv.reader([HadoopPath(spark, path).first_line().removeprefix(BYTE_ORDER_MARK)])))
 
 
 def _long_form(report: Report) -> list[str]:

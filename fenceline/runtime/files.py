@@ -1,6 +1,8 @@
 """Writers and small metadata operations for any file system that the session can reach."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # On a local or mounted disk, Hadoop puts a hidden checksum file beside every file, which doubles the
 # cost of writing small ones. These options turn that off and have no effect on other file systems.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_COPY_BUFFER_BYTES = 2**20
 
 
 def writer_for(rows: DataFrame, **options: str) -> DataFrameWriter:
@@ -22,7 +25,7 @@ def literal_pattern(path: str) -> str:
 
 
 class Entry(NamedTuple):
-    """A file or folder in a listing."""
+    """A file in a listing."""
 
     path: str
     modified_ms: int
@@ -46,10 +49,6 @@ class HadoopPath:
         """Whether there is a file or folder."""
         return self.file_system.exists(self.path)
 
-    def is_folder(self) -> bool:
-        """Whether there is a folder."""
-        return self.file_system.isDirectory(self.path)
-
     def has_files(self) -> bool:
         """Whether the path is a file or has one anywhere below it."""
         return self.exists() and self.file_system.listFiles(self.path, True).hasNext()
@@ -59,11 +58,11 @@ class HadoopPath:
         self.file_system.mkdirs(self.path)
 
     def children(self, suffix: str) -> list[Entry]:
-        """The visible entries of a small folder whose names end in `suffix`, sorted by name."""
+        """The visible files of a small folder whose names end in `suffix`, sorted by name."""
         entries = []
         for status in self.file_system.listStatus(self.path):
             path = status.getPath().toString()
-            if path.endswith(suffix) and not path.rpartition("/")[2].startswith(("_", ".")):
+            if status.isFile() and path.endswith(suffix) and not path.rpartition("/")[2].startswith(("_", ".")):
                 entries.append(Entry(path, status.getModificationTime()))
         return sorted(entries)
 
@@ -86,6 +85,17 @@ class HadoopPath:
             stream.close()
         draft.move_to(self)
 
+    def write_joined(self, head: str, parts: Iterable[Entry]) -> None:
+        """Make `head` and then the bytes of the files the whole file, through a small buffer."""
+        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        on_disk = self.file_system.getUri().getScheme() == "file"
+        without_checksums = self.file_system.getRawFileSystem() if on_disk else self.file_system
+        with closing(without_checksums.create(self.path, True)) as joined:
+            joined.write(head.encode())
+            for part in parts:
+                with closing(self.file_system.open(self._hadoop.Path(part.path))) as content:
+                    copy(content, joined, _COPY_BUFFER_BYTES)
+
     def move_to(self, target: "HadoopPath") -> None:
         """Give a finished file its final name, taking the place of an earlier version."""
         rename = self._hadoop.Options.Rename
