@@ -1,5 +1,7 @@
 """Sort source addresses into kinds, such as scanners, heavy users and ordinary clients."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,9 +10,12 @@ from pyspark.sql import functions as F
 from fenceline.operators.frames import having
 from fenceline.runtime.scratch import Scratch, materialize
 
+logger = logging.getLogger(__name__)
+
 # An address's point: how much it sends, how much of that is denied, and how widely it probes.
 COORDINATES = ("ln(events)", "denied / events", "ln(1 + ports)")
 _ATTEMPTS = 5
+_MAX_ITERATIONS = 100
 
 
 def cluster_addresses(firewall: DataFrame, k: int = 5) -> DataFrame:
@@ -42,8 +47,13 @@ def cluster_addresses(firewall: DataFrame, k: int = 5) -> DataFrame:
 
 def _fit(points: DataFrame, k: int) -> KMeansModel:
     """Fit k-means, starting over in the rare case that a center ends up without points."""
+    estimator = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=1e-3)
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed).fit(points)
+        model = estimator.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
+    else:
+        logger.warning("A cluster is still empty after %d attempts.", _ATTEMPTS)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("The clusters had not settled after %d iterations.", _MAX_ITERATIONS)
     return model

@@ -16,7 +16,7 @@ class Evaluated(NamedTuple):
     """`metrics` maps a name to its value, or to None if the held-out data cannot give one."""
 
     rows: DataFrame
-    metrics: dict[str, float | None]
+    metrics: dict[str, float | str | None]
 
 
 def report_quality(lake: Lake, model: str, result: Evaluated) -> None:

@@ -2,17 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fenceline.functions.numbers import ratio
-from fenceline.functions.times import HOUR, date_of, iso_hour, slot_of
+from fenceline.functions.numbers import ratio, total
+from fenceline.functions.times import HOUR, iso_hour, slot_of
 from fenceline.models.evaluation import Evaluated
 from fenceline.operators.timeline import timed
 from fenceline.runtime.scratch import materialize
 
-HISTORY_DAYS = 21
+BASELINE_DAYS = 21
 FORECAST_DAYS = 7
+# A day that is this many days old weighs half. No day weighs nothing.
+HALF_WEIGHT_DAYS = 21
 # A device's own pattern outweighs the fleet's once it rests on more than this many events.
 PRIOR_EVENTS = 50
 # Counts are clipped at three Poisson deviations above this quantile of their hour of the day.
@@ -24,60 +26,79 @@ _SEASON = ["weekend", "hour_of_day"]
 def forecast_week(firewall: DataFrame, start: date) -> Evaluated:
     """The `forecast` for each hour from `start`, beside the `actual` count and a plain `baseline`.
 
-    Every device with an earlier record is forecast, from the three weeks before `start` alone.
-    The baseline is the device's mean at that hour of the day. The model improves on it by
-    telling weekends from working days, by clipping one-off bursts, and by lending quiet devices
-    the daily rhythm of the whole fleet.
+    Every device with an earlier record is forecast from its whole history, in which recent days weigh
+    more. The baseline is the device's mean at that hour of the day over three weeks. The model improves
+    on it by telling weekends from working days, by clipping one-off bursts, and by lending quiet
+    devices the daily rhythm of the whole fleet. Hours without events are never spelled out.
     """
     first_hour = (start - date(1970, 1, 1)).days * 24
-    hours = _hourly_grid(firewall, first_hour)
+    offset = (slot_of(F.col("second"), HOUR) - first_hour).alias("offset")
+    counts = materialize(timed(firewall, "device_id").groupBy("device_id", offset).agg(F.count("*").alias("actual")))
+    history = counts.where("offset < 0").withColumns(_calendar(start))
+    hours = F.expr(f"explode(sequence(0L, {24 * FORECAST_DAYS - 1}L)) AS offset")
     rows = materialize(
-        hours.where("offset >= 0")
-        .join(_seasonal_rates(hours.where("offset < 0")), ["device_id", *_SEASON])
+        history.select("device_id")
+        .distinct()
+        .select("device_id", hours)
+        .withColumns(_calendar(start))
+        .join(_seasonal_rates(history), ["device_id", *_SEASON])
+        .join(counts, ["device_id", "offset"], "left")
+        .fillna({"actual": 0})
         .select("device_id", iso_hour(F.col("offset") + first_hour).alias("hour"), "actual", "baseline", "forecast")
     )
     errors = rows.selectExpr(*(f"avg(pow({name} - actual, 2)) AS {name}_mse" for name in ("forecast", "baseline")))
     return Evaluated(rows, errors.first().asDict())
 
 
-def _hourly_grid(firewall: DataFrame, first_hour: int) -> DataFrame:
-    """Each device's count in every hour of the history and the week, by `offset` from `first_hour`."""
-    earliest, latest = -24 * HISTORY_DAYS, 24 * FORECAST_DAYS - 1
-    # Older records only show that the device exists, so they share one slot.
-    offset = F.greatest(slot_of(F.col("second"), HOUR) - first_hour, F.lit(earliest - 1))
-    counts = materialize(timed(firewall, "device_id").groupBy("device_id", offset.alias("offset")).count())
-    devices = counts.where("offset < 0").select("device_id").distinct()
+def _calendar(start: date) -> dict[str, Column]:
+    """The season of an hour's `offset` from `start`, its `age` in days and the `weight` of that age."""
+    day = F.floor(F.col("offset") / 24)
+    return {
+        "hour_of_day": F.pmod("offset", 24),
+        "weekend": F.pmod(day + start.weekday(), 7) >= 5,
+        "age": -day,
+        "weight": 1 / (1 + F.pow(day / HALF_WEIGHT_DAYS, 2)),
+    }
+
+
+def _observed_days(history: DataFrame) -> DataFrame:
+    """For each device and season, the weight of the `days` since its first on which any device logged."""
+    # This window has no partitions, but it sees only one row per calendar date.
+    since = Window.orderBy("age")
+    dates = history.select("age", "weekend", "weight").distinct()
+    weekends, all_days = (F.sum(F.col("weight") * share).over(since) for share in (F.col("weekend").cast("int"), 1))
+    dates = dates.select("age", weekends.alias("weekends"), (all_days - weekends).alias("workdays"))
     return (
-        devices.withColumn("offset", F.explode(F.sequence(F.lit(earliest), F.lit(latest)).cast("array<bigint>")))
-        .join(counts, ["device_id", "offset"], "left")
-        .select(
-            "device_id",
-            "offset",
-            F.coalesce("count", F.lit(0)).alias("actual"),
-            F.pmod("offset", 24).alias("hour_of_day"),
-            (F.weekday(date_of((F.col("offset") + first_hour) * HOUR)) >= 5).alias("weekend"),
-        )
+        history.groupBy("device_id")
+        .agg(F.max("age").alias("age"))
+        .join(F.broadcast(dates), "age")
+        .selectExpr("device_id", "stack(2, true, weekends, false, workdays) AS (weekend, days)")
+        .selectExpr("*", "explode(sequence(0L, 23L)) AS hour_of_day")
     )
 
 
 def _seasonal_rates(history: DataFrame) -> DataFrame:
     """Each device's `baseline` and `forecast` per season, the latter a gamma-Poisson posterior mean."""
     same_hour = Window.partitionBy("device_id", "hour_of_day")
-    seasons = (
-        history.repartition("device_id")
-        .withColumns(
-            {
-                "usual": F.percentile("actual", USUAL_QUANTILE).over(same_hour),
-                "baseline": F.avg("actual").over(same_hour),
-            }
+    events = (
+        history.withColumn("usual", F.percentile("actual", USUAL_QUANTILE).over(same_hour))
+        .groupBy("device_id", *_SEASON)
+        .agg(
+            F.expr("sum(weight * least(actual, usual + 3 * sqrt(usual + 1))) AS events"),
+            total(F.when(F.col("age") <= BASELINE_DAYS, F.col("actual"))).alias("recent"),
         )
-        .groupBy("device_id", *_SEASON, "baseline")
-        .agg(F.expr("sum(least(actual, usual + 3 * sqrt(usual + 1))) AS events"), F.count("*").alias("days"))
+    )
+    seasons = materialize(
+        _observed_days(history)
+        .join(events, ["device_id", *_SEASON], "left")
+        .fillna(0, ["events", "recent"])
         .withColumn("device_events", F.sum("events").over(Window.partitionBy("device_id")))
+        .withColumn("baseline", F.sum("recent").over(same_hour) / BASELINE_DAYS)
+        .withColumn("on_any_day", F.sum("events").over(same_hour) / F.sum("days").over(same_hour))
     )
     rhythm = seasons.groupBy(*_SEASON).agg(ratio(F.sum("events"), F.sum("device_events")).alias("fleet_share"))
     expected = F.col("device_events") * F.col("fleet_share")
-    forecast = expected / F.col("days") * (F.col("events") + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
+    seasonal = F.try_divide(expected, "days") * (F.col("events") + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)
     # The rhythm has 48 rows, however large the fleet.
     rated = seasons.join(F.broadcast(rhythm), _SEASON)
-    return rated.select("device_id", *_SEASON, "baseline", forecast.alias("forecast"))
+    return rated.select("device_id", *_SEASON, "baseline", F.coalesce(seasonal, "on_any_day").alias("forecast"))

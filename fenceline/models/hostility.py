@@ -15,7 +15,6 @@ from fenceline.operators.frames import having
 from fenceline.runtime.scratch import materialize
 from fenceline.schemas import FIREWALL
 
-MIN_LABELS_PER_CLASS = 5
 REGULARIZATION = 0.05
 
 # Kinds of event. The share of each among an address's events is a feature.
@@ -35,21 +34,24 @@ def score_addresses(firewall: DataFrame, verdicts: DataFrame, test_from: date) -
     """Give every source address its `role`, `label` and a `score` from 0 to 1.
 
     A logistic regression learns from the verdicts made before `test_from`; addresses first labeled
-    later are held out to measure it. With too few verdicts, the score is the share of denials.
+    later are held out to measure it. Only if the early verdicts lack one of the two labels is there
+    nothing to learn, and the score is then the share of denials. The metrics name the `method`.
     """
     labeled = _behavior(firewall).join(_labels(verdicts, test_from), "src_ip", "left")
     addresses = materialize(labeled.fillna({"role": "unlabeled"}))
     class_sizes = addresses.groupBy("role").agg(F.expr("least(count_if(label), count_if(NOT label))"))
     smaller_class = Counter(dict(class_sizes.collect()))
 
-    learnable = smaller_class["train"] >= MIN_LABELS_PER_CLASS
+    learnable = smaller_class["train"] > 0
     score = _learned_score(addresses.where("role = 'train'")) if learnable else _share("denied")
     scored = addresses.withColumns({"score": score, "denial_share": F.expr("denied / events")})
     metrics = {
         f"{ranking}_auc": _area_under_curve(scored.where("role = 'test'"), ranking) if smaller_class["test"] else None
         for ranking in ("score", "denial_share")
     }
-    return Evaluated(scored.select("src_ip", "role", "label", "score"), metrics)
+    method = "logistic_regression" if learnable else "denial_share"
+    details = {"method": method, "smaller_training_class": smaller_class["train"]}
+    return Evaluated(scored.select("src_ip", "role", "label", "score"), metrics | details)
 
 
 def _behavior(firewall: DataFrame) -> DataFrame:

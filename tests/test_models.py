@@ -65,7 +65,17 @@ def test_without_verdicts_denials_decide(spark):
     firewall = log_frame(spark, FIREWALL, {"src_ip": "a", "action": "deny"}, {"src_ip": "b"})
     result = score_addresses(firewall, table_frame(spark, "ip_verdicts", []), TEST_FROM)
     assert dict(rows_of(result.rows, "src_ip", "score")) == {"a": 0.75, "b": 0.25}
-    assert set(result.metrics.values()) == {None}
+    assert result.metrics == {"score_auc": None, "denial_share_auc": None, "method": "denial_share", "smaller_training_class": 0}
+
+
+def test_two_labels_of_each_kind_train_a_model(spark):
+    probing = ({"src_ip": ip, "dst_port": "22"} for ip in "abx")
+    denied = ({"src_ip": ip, "action": "deny"} for ip in "cdy")
+    verdicts = table_frame(spark, "ip_verdicts", [(ip, ip in "ab", datetime(2025, 3, 1)) for ip in "abcd"])
+    result = score_addresses(log_frame(spark, FIREWALL, *probing, *denied), verdicts, TEST_FROM)
+    scores = dict(rows_of(result.rows, "src_ip", "score"))
+    assert scores["x"] > 0.5 > scores["y"]
+    assert (result.metrics["method"], result.metrics["smaller_training_class"]) == ("logistic_regression", 2)
 
 
 def test_clusters_are_compact_and_all_used(spark, sample_dir):
@@ -119,6 +129,13 @@ def test_the_forecast_beats_the_baseline_using_history_alone(spark, sample_dir):
     assert_same_rows(rows_of(blind.rows.drop("actual")), rows_of(result.rows.drop("actual")))
 
 
+def test_history_older_than_the_baseline_shapes_the_forecast(spark):
+    old = [{"timestamp": at(-day * 86400)} for day in range(40, 63) for _ in range(10)]
+    week = forecast_week(log_frame(spark, FIREWALL, *old), WEEK_START).rows.toPandas()
+    assert len(week) == 168 and not week.baseline.any()
+    assert list(week.forecast) == pytest.approx([10 * hour.endswith("T12") for hour in week.hour])
+
+
 def test_a_stolen_account_outranks_roaming_and_new_users(spark):
     # Made-up accounts: office workers, a traveler with a new address every day, and a newcomer.
     rng, monday = random.Random(0), datetime(2025, 3, 3)
