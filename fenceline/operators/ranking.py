@@ -24,17 +24,24 @@ def top_n(rows: DataFrame, measure: str, key: str, n: int | None) -> DataFrame:
     return ranked if n is None else ranked.limit(n)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def band_of(value: str) -> Column:
+    """The `band` of neighboring integers in which a value lies."""
+    return F.floor(F.col(value) / _BAND_WIDTH).alias("band")
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bands: DataFrame | None = None) -> DataFrame:
     """The lower `median` of an integer column for each group of non-null `keys`.
 
-    No task sorts a whole group. Values are counted in bands of neighboring integers, the band
-    totals locate the band that holds the median, and only that band's values are then ranked.
+    No task sorts a whole group. Values are counted in bands, the band totals locate the band that
+    holds the median, and only that band's values are then ranked. A caller that already has a
+    `count` of the rows by `keys` and `band_of` the value passes it as `bands`.
     """
-    counts = rows.groupBy(*keys, value).count().withColumn("band", F.floor(F.col(value) / _BAND_WIDTH))
+    counts = rows.groupBy(*keys, value).count().select("*", band_of(value))
     group = Window.partitionBy(*keys)
     rows_below = F.sum("size").over(group.orderBy("band")) - F.col("size")
     middle_band = (
-        counts.groupBy(*keys, "band")
+        (counts if bands is None else bands)
+        .groupBy(*keys, "band")
         .agg(F.sum("count").alias("size"))
         .withColumn("place", F.ceil(F.sum("size").over(group) / 2) - rows_below)
         .where("place BETWEEN 1 AND size")

@@ -6,8 +6,9 @@ All selections are answered together by an equi-join, so neither side has to be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.runtime.scratch import materialize
+
 _UNDATED_YEAR = 0
-_LAST_YEAR = 9999
 
 
 def select_dates(by_date: DataFrame, selections: DataFrame) -> DataFrame:
@@ -17,11 +18,16 @@ def select_dates(by_date: DataFrame, selections: DataFrame) -> DataFrame:
     without any bound. Rows of nulls pad the result, so that every `filter_id` occurs.
     """
     first, last, date = F.col("first_day"), F.col("last_day"), F.col("event_date")
-    years = F.sequence(F.greatest(F.year(first), F.lit(_UNDATED_YEAR)), F.least(F.year(last), F.lit(_LAST_YEAR)))
-    same_year = F.col("year") == F.coalesce(F.year(date), F.lit(_UNDATED_YEAR))
+    by_date, year_of_date = materialize(by_date), F.coalesce(F.year(date), F.lit(_UNDATED_YEAR))
+    (present,) = by_date.agg(F.collect_set(year_of_date)).first()
+    years = F.filter(
+        F.lit(present).cast("array<int>"),
+        lambda year: year.between(F.coalesce(F.year(first), year), F.coalesce(F.year(last), year)),
+    )
+    same_year = F.col("year") == year_of_date
     in_bounds = (first.isNull() | (date >= first)) & (last.isNull() | (date <= last))
     return (
-        selections.select("filter_id", first, last, F.explode(years).alias("year"))
+        selections.select("filter_id", first, last, F.explode_outer(years).alias("year"))
         .join(by_date, same_year & in_bounds, "left")
         .drop("first_day", "last_day", "year")
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.times import HOUR, iso_second, iso_time, floor_to_second
+from fenceline.functions.times import HOUR, floor_to_second, iso_second, iso_time
 from fenceline.operators.frames import union_all
 from fenceline.operators.joins import in_large_groups, join_summary
 from fenceline.operators.normalize import normalize
-from fenceline.operators.ranking import exact_median
+from fenceline.operators.ranking import band_of, exact_median
 from fenceline.operators.timeline import gaps_between, slot_spans, timed
 from fenceline.runtime.scratch import materialize
 from fenceline.schemas import ORIGIN_TYPES, BySource
@@ -64,22 +64,23 @@ def duplicate_records(records: BySource) -> DataFrame:
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per source and date: how many records came late or before their own time, and the delays."""
     keys = ["source", "event_date"]
-    delays = materialize(
-        timed(events).select(
-            *keys,
-            "file_key",
-            (F.datediff("uploaded_at", "event_date") > DAYS_UNTIL_DUE).alias("late"),
-            (floor_to_second(F.col("uploaded_at")) - F.col("second")).alias("delay"),
+    delays = timed(events).withColumn("delay", floor_to_second(F.col("uploaded_at")) - F.col("second"))
+    bands = materialize(
+        delays.groupBy(*keys, "file_key", band_of("delay")).agg(
+            F.count("*").alias("count"),
+            F.count_if(F.datediff("uploaded_at", "event_date") > DAYS_UNTIL_DUE).alias("late_records"),
+            F.count_if(F.col("delay") < 0).alias("future_records"),
+            F.max("delay").alias("max_delay_sec"),
         )
     )
-    totals = delays.groupBy(*keys).agg(
-        F.count("*").alias("records"),
-        F.count_if("late").alias("late_records"),
-        F.count_if(F.col("delay") < 0).alias("future_records"),
+    totals = bands.groupBy(*keys).agg(
+        F.sum("count").alias("records"),
+        *(F.sum(name).alias(name) for name in ("late_records", "future_records")),
         F.count_distinct("file_key").alias("files"),
-        F.max("delay").alias("max_delay_sec"),
+        F.max("max_delay_sec").alias("max_delay_sec"),
     )
-    return totals.join(exact_median(delays, keys, "delay"), keys).withColumnRenamed("median", "median_delay_sec")
+    medians = exact_median(delays, keys, "delay", bands)
+    return totals.join(medians.withColumnRenamed("median", "median_delay_sec"), keys)
 
 
 def device_silences(events: DataFrame, longer_than: int = HOUR) -> DataFrame:

@@ -23,15 +23,13 @@ BYTES_PER_GB = 1_000_000_000
 ABOVE_AVERAGE_COLOR = "#FF4D4F"
 BELOW_AVERAGE_COLOR = "#7DD3FC"
 
-# Findings that are the first row of a report.
-LEADERS = {
+# Headline figures that are the first row of a report.
+_LEADERS = {
     "top_blocked_ip": standard.TOP_BLOCKED_IPS,
     "top_talker": standard.TOP_TALKERS,
-    "top_failed_user": standard.VPN_FAILED_AUTH,
-    "top_rejected_port": standard.VPC_REJECTED_PORTS,
     "top_denied_country": standard.DENIED_BY_COUNTRY,
+    "top_rejected_port": standard.VPC_REJECTED_PORTS,
 }
-_HEADLINE_LEADERS = ("top_blocked_ip", "top_talker", "top_denied_country", "top_rejected_port")
 
 
 def slice_days(daily: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
@@ -116,17 +114,10 @@ def overview_kpis(traffic: DataFrame, failures_by_user: DataFrame) -> DataFrame:
     )
 
 
-def key_findings(overview: DataFrame, reports: ByReport) -> DataFrame:
-    """`metric`, `subject` and `value` of three overall totals and of each ranking's leader."""
-    metrics = [F.col(name).cast("double") for name in ("total_events", "block_rate", "failed_logins")]
-    totals = overview.select(*metrics).unpivot([], None, "metric", "value")
-    leaders = (
-        _leader(reports, report).select(
-            F.lit(metric).alias("metric"), F.col("subject").cast("string"), F.col("value").cast("double")
-        )
-        for metric, report in LEADERS.items()
-    )
-    return union_all([*leaders, totals])
+def selected_measures(reports: ByReport, selections: DataFrame) -> DataFrame:
+    """The dashboard's cards under each selection: `block_rate` for its dates and `vpn_usage` for its users."""
+    of_dates = block_rate(reports[standard.DAILY_SUMMARY], selections)
+    return of_dates.join(vpn_usage(reports[standard.VPN_SESSIONS], selections), "filter_id")
 
 
 def headline_figures(reports: ByReport) -> DataFrame:
@@ -135,7 +126,7 @@ def headline_figures(reports: ByReport) -> DataFrame:
         reports[standard.DAILY_SUMMARY].select("total_events", "blocked"),
         reports[standard.VPN_FAILED_AUTH].select("failed_attempts"),
         reports[standard.VPN_SESSIONS],
-        *(_leader(reports, LEADERS[name]).select(F.col("subject").alias(name)) for name in _HEADLINE_LEADERS),
+        *(_leader(reports, report).toDF(name) for name, report in _LEADERS.items()),
     ]
     return union_all(parts).agg(
         *_block_totals(),
@@ -143,7 +134,7 @@ def headline_figures(reports: ByReport) -> DataFrame:
         F.count_distinct("user").alias("active_vpn_users"),
         gigabytes("total_bytes").alias("vpn_data_gb"),
         hours("total_session_sec").alias("vpn_session_hours"),
-        *(F.max(name).alias(name) for name in _HEADLINE_LEADERS),
+        *(F.max(name).alias(name) for name in _LEADERS),
     )
 
 
@@ -180,4 +171,4 @@ def _imbalance() -> Column:
 
 def _leader(reports: ByReport, report: Report) -> DataFrame:
     key, measure = report.column_types
-    return top_n(reports[report], measure, key, 1).toDF("subject", "value")
+    return top_n(reports[report], measure, key, 1).select(key)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fenceline.reports import estimates, measures, standard, trends, vpn_usage
+from fenceline.reports import estimates, findings, measures, standard, trends, vpn_usage
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN
 from fenceline.sources.tables import read_events, read_log, read_logs, read_table
 from fenceline.storage.lake import Lake
@@ -84,14 +84,13 @@ def gateway_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of overall firewall and login totals."""
-    return _overview(read_log(spark, data_dir, FIREWALL), read_log(spark, data_dir, VPN))
+    traffic = read_log(spark, data_dir, FIREWALL).agg(*standard.traffic_totals())
+    return measures.overview_kpis(traffic, standard.vpn_failed_auth(read_log(spark, data_dir, VPN), n=None))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall totals and the leader of each ranking."""
-    logs = read_logs(spark, data_dir)
-    rankings = {report: report.compute(logs[report.source]) for report in measures.LEADERS.values()}
-    return measures.key_findings(_overview(logs[FIREWALL], logs[VPN]), rankings)
+    return findings.key_findings(read_logs(spark, data_dir))
 
 
 def vpn_user_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +152,3 @@ def approx_heavy_blocked_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_filters")
-
-
-def _overview(firewall: DataFrame, vpn: DataFrame) -> DataFrame:
-    return measures.overview_kpis(firewall.agg(*standard.traffic_totals()), standard.vpn_failed_auth(vpn, n=None))

@@ -108,8 +108,9 @@ def _ranks_on_day_before(leaders: DataFrame, counts: DataFrame) -> DataFrame:
         .join(counts, ["event_date", "src_ip"])
         .toDF("event_date", "leader", "leader_count")
     )
+    # There are only a few leaders per date, so the calendar bounds this broadcast.
     return (
-        counts.join(standings, "event_date")
+        counts.join(F.broadcast(standings), "event_date")
         .where("blocked_count > leader_count OR (blocked_count = leader_count AND src_ip <= leader)")
         .groupBy(F.date_add("event_date", 1).alias("event_date"), F.col("leader").alias("src_ip"))
         .agg(F.count("*").alias("previous_rank"))

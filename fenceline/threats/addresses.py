@@ -25,26 +25,34 @@ def hostile_addresses(verdicts: DataFrame) -> DataFrame:
 def source_profiles(events: DataFrame) -> DataFrame:
     """One row per source address: its activity in each log, its reach and when it was seen.
 
-    Distinct values are shuffled by address and value, so a hot address is spread over all tasks.
+    Events are first totalled per contact, which spreads a hot address over all tasks. Only those
+    totals are expanded for the three distinct counts.
     """
     source, outcome = F.col("source"), F.col("outcome")
-    return (
+    contacts = (
         having(events, "src_ip")
-        .groupBy("src_ip")
+        .groupBy("src_ip", "user", "dst_ip", "dst_port")
         .agg(
             *(F.count_if(source == log.name).alias(name) for name, log in _EVENT_COUNTS.items()),
             *(
                 F.count_if((source == log.name) & (outcome == refusal)).alias(name)
                 for name, (log, refusal) in _REFUSAL_COUNTS.items()
             ),
-            F.count_distinct("user").alias("users"),
-            F.count_distinct("dst_ip").alias("destinations"),
-            F.count_distinct("dst_port").alias("ports"),
-            F.try_sum("total_bytes").alias("total_bytes"),
-            iso_time(F.min("event_time")).alias("first_seen"),
-            iso_time(F.max("event_time")).alias("last_seen"),
+            # As a decimal, a contact's sum cannot overflow and then be skipped as null.
+            F.sum(F.col("total_bytes").cast("decimal(20, 0)")).alias("total_bytes"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
     )
+    return contacts.groupBy("src_ip").agg(
+        *(F.sum(name).alias(name) for name in (*_EVENT_COUNTS, *_REFUSAL_COUNTS)),
+        F.count_distinct("user").alias("users"),
+        F.count_distinct("dst_ip").alias("destinations"),
+        F.count_distinct("dst_port").alias("ports"),
+        F.sum("total_bytes").try_cast("bigint").alias("total_bytes"),
+        iso_time(F.min("first_time")).alias("first_seen"),
+        iso_time(F.max("last_time")).alias("last_seen"),
+    )
 
 
 def traffic_by_verdict(events: DataFrame, verdicts: DataFrame) -> DataFrame:
