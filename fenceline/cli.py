@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,18 @@ from pyspark.sql import functions as F
 from fenceline.operators.events import unify
 from fenceline.plans import ingest, landing, publish, zones
 from fenceline.registry import QUERIES
-from fenceline.reports.measures import headline_figures
+from fenceline.reports.exports import load_reports
+from fenceline.reports.measures import headline_figures, selected_measures
 from fenceline.runtime.session import build_session
 from fenceline.schemas import SOURCES
 from fenceline.sources.notices import stream_notice_files
-from fenceline.storage.catalog import register_tables
+from fenceline.storage.catalog import run_sql
 from fenceline.storage.lake import Lake
-from fenceline.streaming.ingest import ingest_announced
+from fenceline.streaming.ingest import ingest_announced, watch_raw_folder
 from fenceline.streaming.runner import await_all
 
+logger = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show its result."""
@@ -58,6 +62,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         "curate": _curate,
         "publish": _publish,
         "dashboard": _dashboard,
+        "measures": _measures,
         "sql": _sql,
     }
     for name, job in jobs.items():
@@ -68,8 +73,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     scope = commands.choices["ingest"].add_mutually_exclusive_group()
     scope.add_argument("--keys", nargs="+", help="ingest exactly these keys, even if they are unchanged")
     scope.add_argument("--rebuild", action="store_true", help="recreate the processed zone from all raw files")
-    commands.choices["watch"].add_argument("notices", help="a folder that receives one JSON file per notice")
+    commands.choices["watch"].add_argument("notices", nargs="?", help="a folder that receives one JSON file per notice")
     commands.choices["watch"].add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    for bound in ("--first-day", "--last-day"):
+        commands.choices["measures"].add_argument(bound, type=date.fromisoformat, help="included; open by default")
+    commands.choices["measures"].add_argument("--users", nargs="*", help="VPN users; everyone by default")
     commands.choices["sql"].add_argument("statement")
 
     query = commands.add_parser("query", parents=[shared], help="Run a named query over a folder of tables.")
@@ -96,9 +104,14 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Ingest raw files as arrival notices announce them."""
-    notices = stream_notice_files(lake.spark, args.notices)
-    await_all(ingest_announced(lake, lambda: lake.uploads, notices, args.every))
+    """Ingest raw files as they appear in raw/, or only as arrival notices announce them."""
+    if args.notices:
+        notices = stream_notice_files(lake.spark, args.notices)
+        await_all(ingest_announced(lake, lambda: lake.uploads, notices, args.every))
+    elif args.every:
+        await_all(watch_raw_folder(lake, args.every))
+    else:
+        ingest.catch_up(lake, lake.uploads)
     return _manifest_totals(lake)
 
 
@@ -110,8 +123,8 @@ def _curate(lake: Lake, _args: argparse.Namespace) -> DataFrame:
 
 
 def _publish(lake: Lake, _args: argparse.Namespace) -> DataFrame:
-    """Export the nine reports from the curated tables and show the headline figures."""
-    return headline_figures(publish.publish_reports(lake, lake.curated_logs()))
+    """Update the curated tables, export the nine reports from them and show the headline figures."""
+    return headline_figures(publish.publish_curated(lake))
 
 
 def _dashboard(lake: Lake, _args: argparse.Namespace) -> DataFrame:
@@ -119,11 +132,22 @@ def _dashboard(lake: Lake, _args: argparse.Namespace) -> DataFrame:
     return publish.refresh_dashboard(lake)
 
 
+def _measures(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Show the block rate and VPN usage for some dates and users, from the exported reports alone."""
+    selection = lake.spark.range(1).select(
+        F.col("id").alias("filter_id"),
+        F.lit(args.first_day).cast("date").alias("first_day"),
+        F.lit(args.last_day).cast("date").alias("last_day"),
+        F.lit(args.users).cast("array<string>").alias("user_names"),
+    )
+    return selected_measures(load_reports(lake.spark, lake.reports_folder), selection).drop("filter_id")
+
+
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over firewall_logs, vpn_logs and vpc_flow_logs."""
-    register_tables(lake)
-    lake.spark.catalog.setCurrentDatabase(lake.database)
-    return lake.spark.sql(args.statement)
+    """Run Spark SQL over firewall_logs, vpn_logs and vpc_flow_logs, or their Parquet forms <table>_by_date."""
+    for source in zones.uncurated_sources(lake):
+        logger.warning("%s_by_date lacks the latest files; the curate command updates it.", source.log_table)
+    return run_sql(lake, args.statement)
 
 
 def _manifest_totals(lake: Lake) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fenceline.schemas import SOURCES
+from fenceline.schemas import SOURCES, LogSource
 
 # The zones of the store, and the suffix of the files that are ingested.
 LANDING = "landing/"
@@ -11,8 +11,8 @@ RAW = "raw/"
 PROCESSED = "processed/"
 CSV_SUFFIX = ".csv"
 
-# An empty, `.` or `..` name, a control character, or a folder that a file's name could clash with.
-_UNSAFE_IN_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)|\p{Cntrl}|\.csv/"
+# An empty, `.` or `..` name, which a path resolves to something else, or a NUL, which ends a path.
+_NOT_A_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 _MAX_NAME_BYTES = 255
 
 
@@ -22,16 +22,28 @@ def is_raw_file(key: Column) -> Column:
 
 
 def is_plain_path(key: Column) -> Column:
-    """Whether the key can be used as a path below a folder. An object store allows any text."""
-    short_names = F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= _MAX_NAME_BYTES)
-    return ~key.rlike(_UNSAFE_IN_PATH) & short_names
+    """Whether the key, used as a path, names itself and stays below the root."""
+    return ~key.rlike(_NOT_A_PATH)
+
+
+def can_be_created(key: Column) -> Column:
+    """Whether any file system can hold a file under the key."""
+    return is_plain_path(key) & F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= _MAX_NAME_BYTES)
+
+
+def folders_of(key: Column) -> Column:
+    """The keys of the folders above a key, as an array."""
+    return F.transform(F.split(key, "/"), lambda _, depth: F.call_function("substring_index", key, F.lit("/"), depth))
+
+
+def fits_source(key: Column, source: LogSource) -> Column:
+    """Whether the source is a folder of the key or begins its raw name."""
+    return key.contains(f"/{source.name}/") | key.startswith(RAW + source.name)
 
 
 def route(key: Column) -> Column:
-    """The source of a raw file: the first that is a folder of the key or begins its raw name."""
-    fits = (
-        F.when(key.contains(f"/{source.name}/") | key.startswith(RAW + source.name), source.name) for source in SOURCES
-    )
+    """The source of a raw file: the first that fits."""
+    fits = (F.when(fits_source(key, source), source.name) for source in SOURCES)
     return F.when(is_raw_file(key), F.coalesce(*fits))
 
 

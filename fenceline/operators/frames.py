@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SMALL_SCAN_BYTES = 128 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -33,6 +35,6 @@ def computed_once(rows: DataFrame, name: str, value: Column | None = None) -> Da
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the cluster has cores. Larger ones are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+    """Spread a scan so small that its own splits would leave cores idle. A larger one is never shuffled."""
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if size <= SMALL_SCAN_BYTES else scan

@@ -17,7 +17,7 @@ from fenceline.runtime.session import SHUFFLE_PARTITIONS
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 64
+BYTES_PER_ENTRY = 64
 _SALTS_OF_LISTED = 64
 _SALTS_PER_PARTITION = 8
 
@@ -69,17 +69,13 @@ def only_listed(rows: DataFrame, listed: DataFrame, max_broadcast_bytes: int = M
     The list is measured and broadcast if it is small enough. Otherwise every value is salted,
     which needs no look at `rows` and so also works on a stream.
     """
-    (key,) = listed.columns
-    listed = materialize(listed)
-    if listed.agg(total(F.octet_length(key) + _BYTES_PER_ENTRY)).first()[0] <= max_broadcast_bytes:
-        return rows.join(F.broadcast(listed), key, "left_semi")
-    return _join_on_salt(rows, listed.hint("merge"), [key], F.lit(_SALTS_OF_LISTED), ["row_num"], "left_semi")
+    return _against_list(rows, materialize(listed), "left_semi", max_broadcast_bytes)
 
 
-def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The `rows` that equal no row of `unwanted` in all of its columns. Null equals null."""
-    key = F.struct(*unwanted.columns)
-    return rows.join(unwanted.select(key.alias("unwanted")), key == F.col("unwanted"), "left_anti")
+def without(rows: DataFrame, unwanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """In the same way, the records that equal no row of a stored table in all its columns. Null equals null."""
+    key = F.struct(*unwanted.columns).alias("unwanted")
+    return _against_list(rows.select("*", key), unwanted.select(key), "left_anti", max_broadcast_bytes).drop("unwanted")
 
 
 def in_large_groups(records: DataFrame, keys: Sequence[str], min_size: int) -> DataFrame:
@@ -109,6 +105,14 @@ def with_shared_keys(
     return [side.drop("fingerprint") for side in kept]
 
 
+def _against_list(rows: DataFrame, listed: DataFrame, how: str, max_broadcast_bytes: int) -> DataFrame:
+    (key,) = listed.columns
+    (size,) = listed.agg(total(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()
+    if size <= max_broadcast_bytes:
+        return rows.join(F.broadcast(listed), key, how)
+    return _join_on_salt(rows, listed.hint("merge"), [key], F.lit(_SALTS_OF_LISTED), ["row_num"], how)
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("fingerprint")
 

@@ -26,11 +26,11 @@ def latest_uploads(uploads: DataFrame, *measures: Column) -> DataFrame:
 def latest_versions(records: DataFrame) -> DataFrame:
     """The records of each `file_key` that carry its greatest `uploaded_at`."""
     version = ("file_key", "uploaded_at")
-    newest = of_latest_version(records.groupBy(*version).count())
+    newest = mark_latest_version(records.groupBy(*version).count()).where("is_latest")
     return join_summary(records, newest, version, "left_semi")
 
 
-def of_latest_version(totals: DataFrame) -> DataFrame:
-    """The same for totals, of which a file has few enough to share a window."""
+def mark_latest_version(totals: DataFrame) -> DataFrame:
+    """Add `is_latest` to totals, of which a file has few enough to share a window."""
     newest = F.max("uploaded_at").over(Window.partitionBy("file_key"))
-    return totals.withColumn("newest", newest).where("uploaded_at = newest").drop("newest")
+    return totals.withColumn("is_latest", F.col("uploaded_at") == newest)

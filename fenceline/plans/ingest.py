@@ -7,27 +7,33 @@ enters the manifest last.
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.object_keys import RAW, route
-from fenceline.operators.frames import empty_frame, use_all_cores
-from fenceline.operators.normalize import to_log, utc_now
-from fenceline.plans.statistics import manifest_entries, with_statistics
+from fenceline.functions.object_keys import PROCESSED, RAW, is_plain_path, is_raw_file, route
+from fenceline.operators.frames import empty_frame
+from fenceline.operators.normalize import utc_now
+from fenceline.plans.lines import processed_lines
+from fenceline.plans.statistics import manifest_entries
+from fenceline.quality.issues import SAMPLE_SIZE
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.scratch import Scratch, materialize
-from fenceline.schemas import SOURCES, BySource, LogSource
+from fenceline.schemas import SOURCES, LogSource
 from fenceline.sources.notices import NOTICE_TYPES, named_keys, unreadable_notices
-from fenceline.sources.uploads import UploadStore, parse_records, raw_files, records_of
+from fenceline.sources.uploads import UploadStore, parse_records, raw_files, read_pieces
 from fenceline.storage.lake import Lake
 from fenceline.storage.manifest import MANIFEST_TYPES
+from fenceline.storage.parquet import ParquetTable
+from fenceline.storage.processed import file_id, write_pieces
 
 logger = logging.getLogger(__name__)
 
 UNREADABLE_NOTICES = "rejected/notices"
+REFUSED_KEYS = "rejected/keys"
+KEY_TYPES = {"object_key": "string"}
 
 
 def ingest_raw_zone(
@@ -69,13 +75,35 @@ def ingest_notified(lake: Lake, store: UploadStore, notices: DataFrame) -> DataF
 
 
 def act_on_notices(lake: Lake, store: UploadStore, notices: DataFrame) -> None:
-    """Ingest the named files that changed, and set notices that name nothing aside for inspection."""
-    files = raw_files(store.lookup(named_keys(notices).select("object_key").distinct()))
-    run_together(lake.spark, [partial(ingest_changed, lake, store, files), partial(_set_aside, lake, notices)])
+    """Ingest the named files that changed, and any that were announced earlier and have arrived since.
+
+    Notices that name nothing are set aside for inspection, and so are absent keys that are not paths.
+    """
+    key, announced = F.col("object_key"), _announced_keys(lake)
+    named = named_keys(notices).where(is_raw_file(key)).select(key).distinct()
+    awaited = announced.read().where("NOT found").join(lake.manifest.read(), "object_key", "left_anti").select(key)
+    with Scratch(lake.spark) as scratch:
+        files = scratch.store(raw_files(store.lookup(named.union(awaited).distinct())))
+        looked_up = named.join(files, "object_key", "left").withColumn("found", F.isnotnull("upload_id"))
+        refused = looked_up.where(~F.col("found") & ~is_plain_path(key))
+        steps = [
+            partial(announced.append, looked_up),
+            partial(ingest_changed, lake, store, files),
+            partial(_set_aside, lake.table(UNREADABLE_NOTICES, NOTICE_TYPES), unreadable_notices(notices)),
+            partial(_set_aside, lake.table(REFUSED_KEYS, KEY_TYPES), refused),
+        ]
+        run_together(lake.spark, steps)
+
+
+def revisit_announced(lake: Lake, store: UploadStore) -> None:
+    """Ingest each file that was ever announced and has arrived or changed after its last notice."""
+    announced = _announced_keys(lake)
+    if announced.exists():
+        ingest_changed(lake, store, raw_files(store.lookup(announced.read().select("object_key").distinct())))
 
 
 def ingest_changed(lake: Lake, store: UploadStore, files: DataFrame) -> DataFrame:
-    """`ingest_files` for those of `files` that are later than what the lake already holds."""
+    """`ingest_files` for those of `files` that are new, or replace what the lake already holds."""
     with Scratch(lake.spark) as scratch:
         changed = lake.manifest.changed(scratch.store(files)) if lake.manifest.exists() else files
         return ingest_files(lake, store, changed)
@@ -86,50 +114,37 @@ def ingest_files(
 ) -> DataFrame:
     """Ingest the listed `raw_files` of `sources` and return their manifest entries.
 
-    Files of unknown source are entered as skipped. The text is read and parsed once, into a
-    scratch table from which each source's output and the statistics are then computed side by
-    side. The list of files stays a DataFrame throughout, and parsed records are not shuffled.
+    Files of unknown source are entered as skipped. One task reads a text, parses it and writes its
+    output; only the counts are shuffled. The list of files stays a DataFrame throughout.
     """
     processed_at, run_id = utc_now(), time.time_ns()
     wanted = F.col("source").isin([source.name for source in sources])
     with Scratch(lake.spark) as scratch:
         files = scratch.store(files.where(wanted | F.isnull("source")))
-        file_counts = _count_and_report(files)
-        if not file_counts and not from_scratch:
+        if from_scratch:
+            _clear_zone(lake, sources)
+        if not _count_and_report(files):
             return empty_frame(lake.spark, MANIFEST_TYPES)
-        parsed = scratch.store(with_statistics(parse_records(store.read(files.where(wanted)))), "source")
-        logs = {
-            source: to_log(records_of(parsed, source), source, processed_at)
-            for source in sources
-            if from_scratch or source.name in file_counts
-        }
-        write_logs = partial(_replace_zone if from_scratch else _replace_files, lake, files, logs)
-        entries, _ = run_together(lake.spark, [lambda: scratch.store(manifest_entries(files, parsed)), write_logs])
-        lake.manifest.append(entries.withColumns({"processed_at": F.lit(processed_at), "run_id": F.lit(run_id)}))
+        pieces = read_pieces(store, files, sources).withColumn("file_id", file_id("object_key"))
+        lines = processed_lines(parse_records(pieces), processed_at)
+        written = scratch.store(write_pieces(lines, lake.path(PROCESSED), SAMPLE_SIZE))
+        run = {"processed_at": F.lit(processed_at), "run_id": F.lit(run_id)}
+        lake.manifest.append(manifest_entries(files, written).withColumns(run))
+    for source in sources:
+        lake.processed(source).refresh()
     return lake.manifest.read().where(F.col("run_id") == run_id)
 
 
-def _replace_files(lake: Lake, files: DataFrame, logs: BySource) -> None:
-    writes = [partial(lake.processed(source).replace_files, log) for source, log in logs.items()]
-    run_together(lake.spark, _writes_of_empty_files(lake, files, logs) + writes)
-
-
-def _replace_zone(lake: Lake, files: DataFrame, logs: BySource) -> None:
+def _clear_zone(lake: Lake, sources: Sequence[LogSource]) -> None:
     if lake.manifest.exists():
         # Emptied first, so that after an interrupted rebuild `catch_up` redoes every file.
         lake.manifest.overwrite(empty_frame(lake.spark, MANIFEST_TYPES))
-    run_together(lake.spark, (partial(lake.processed(source).overwrite, log) for source, log in logs.items()))
-    run_together(lake.spark, _writes_of_empty_files(lake, files, logs))
+    nothing = {source: empty_frame(lake.spark, source.processed_types) for source in sources}
+    run_together(lake.spark, (partial(lake.processed(source).overwrite, log) for source, log in nothing.items()))
 
 
-def _writes_of_empty_files(lake: Lake, files: DataFrame, logs: BySource) -> list[Callable[[], None]]:
-    """A file without records is absent from its log, but must replace its earlier output too."""
-    writes = []
-    for source, log in logs.items():
-        keys = files.where(F.col("source") == source.name).selectExpr("object_key AS file_key")
-        without_records = use_all_cores(keys).join(log.where("row_num = 1"), "file_key", "left_anti")
-        writes.append(partial(lake.processed(source).empty_files, without_records))
-    return writes
+def _announced_keys(lake: Lake) -> ParquetTable:
+    return lake.table("live/announced_keys", {**KEY_TYPES, "found": "boolean"})
 
 
 def _count_and_report(files: DataFrame) -> dict[str | None, int]:
@@ -142,6 +157,5 @@ def _count_and_report(files: DataFrame) -> dict[str | None, int]:
     return counts
 
 
-def _set_aside(lake: Lake, notices: DataFrame) -> None:
-    rejected = lake.table(UNREADABLE_NOTICES, NOTICE_TYPES)
-    rejected.append(unreadable_notices(notices).select(*NOTICE_TYPES).subtract(rejected.read()))
+def _set_aside(rejected: ParquetTable, rows: DataFrame) -> None:
+    rejected.append(rows.select(*rejected.column_types).subtract(rejected.read()))

@@ -1,37 +1,38 @@
 """Sort the mixed landing folder into the raw zone by file name."""
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.functions.object_keys import CSV_SUFFIX, LANDING, RAW, is_plain_path, route, route_landed, staged_key
+from fenceline.functions.object_keys import CSV_SUFFIX, LANDING, RAW, route_landed, staged_key
 from fenceline.operators.frames import having
 from fenceline.plans.ingest import ingest_files
 from fenceline.runtime.scratch import materialize
-from fenceline.sources.uploads import UploadStore, raw_files
+from fenceline.sources.folders import with_storability
+from fenceline.sources.uploads import UploadStore
 from fenceline.storage.lake import Lake
 from fenceline.storage.processed import file_id
 
+logger = logging.getLogger(__name__)
+
 
 def stage_and_ingest(lake: Lake, store: UploadStore) -> DataFrame:
-    """Copy each file named `<source>_*.csv` to that source's raw folder in the lake, and ingest it.
+    """Copy each file named `<source>_*.csv` to that source's raw folder in the lake, and ingest it as that source.
 
-    The landing folder is left as it is. Returns a row for each of its keys, with only nulls
-    beside a key that matches no source.
+    The landing folder is left as it is. Returns a row for each of its keys, with only nulls beside
+    a key that matches no source. A `raw_key` that cannot be a file is stored under its hash.
     """
     key, source = F.col("object_key"), F.col("source")
-    landed = materialize(
-        store.listing(LANDING)
-        .withColumn("source", route_landed(key))
-        .withColumn("raw_key", staged_key(key, source))
-        .withColumn("copy_key", _storable(F.col("raw_key"), source))
-    )
-    staged = store.copy_to(lake.uploads, having(landed, "source"))
-    entries = ingest_files(lake, lake.uploads, raw_files(staged))
-    counts = entries.select(key.alias("copy_key"), "record_count", "issues_count")
-    return landed.join(counts, "copy_key", "left").select(key, source, "raw_key", "record_count", "issues_count")
-
-
-def _storable(raw_key: Column, source: Column) -> Column:
-    """The key itself, or a stand-in if it is unsafe as a path or would be routed to another source."""
-    stand_in = F.concat(F.lit(RAW), source, F.lit("/"), file_id(raw_key), F.lit(CSV_SUFFIX))
-    return F.when(is_plain_path(raw_key) & (route(raw_key) == source), raw_key).otherwise(stand_in)
+    listing = materialize(store.listing(LANDING).withColumn("source", route_landed(key)))
+    matching = having(listing, "source").withColumn("raw_key", staged_key(key, source))
+    stand_in = F.concat(F.lit(RAW), source, F.lit("/"), file_id("raw_key"), F.lit(CSV_SUFFIX))
+    copy_key = F.when(F.col("storable"), F.col("raw_key")).otherwise(stand_in)
+    landed = materialize(with_storability(matching, "raw_key").withColumn("copy_key", copy_key))
+    if renamed := landed.where("NOT storable").count():
+        logger.warning("%d landed files have keys that cannot be paths, and are staged under their hash.", renamed)
+
+    staged = store.copy_to(lake.uploads, landed).join(landed.selectExpr("copy_key AS object_key", "source"), "object_key")
+    counts = ingest_files(lake, lake.uploads, staged).select(key.alias("copy_key"), "record_count", "issues_count")
+    report = landed.join(counts, "copy_key").select(key, "raw_key", "record_count", "issues_count")
+    return listing.select(key, source).join(report, "object_key", "left")

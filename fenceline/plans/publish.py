@@ -4,6 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from fenceline.plans.ingest import rebuild
+from fenceline.plans.zones import curate_ingested, uncurated_sources
 from fenceline.reports.exports import export_reports, load_reports
 from fenceline.reports.measures import headline_figures
 from fenceline.reports.standard import REPORTED_FIELDS, REPORTS, ByReport
@@ -19,6 +20,13 @@ def publish_reports(lake: Lake, logs: BySource) -> ByReport:
     return load_reports(lake.spark, lake.reports_folder)
 
 
+def publish_curated(lake: Lake) -> ByReport:
+    """Publish the reports of the curated tables, after bringing those up to date with what was ingested."""
+    for source in uncurated_sources(lake):
+        curate_ingested(lake, source)
+    return publish_reports(lake, lake.curated_logs())
+
+
 def publish_processed(lake: Lake) -> ByReport:
     """Register the processed tables and publish their reports.
 

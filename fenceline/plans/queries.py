@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
 from fenceline.plans import contents, ingest, landing, publish, zones
-from fenceline.reports import exports
+from fenceline.reports import exports, measures
 from fenceline.schemas import AUDIT_TYPES, FIREWALL, VPC_FLOW, VPN, LogSource
 from fenceline.sources.tables import read_log, read_logs, read_records, read_table, read_uploads
 from fenceline.sources.uploads import UploadTable
@@ -79,6 +79,12 @@ def export_reports(spark: SparkSession, data_dir: str, root: str | None = None)
     return exports.exported_cells(publish.publish_reports(Lake(spark, root), read_logs(spark, data_dir)))
 
 
+def exported_report_measures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the standard reports, then answer every saved selection from the files alone."""
+    loaded = publish.publish_reports(Lake(spark, root), read_logs(spark, data_dir))
+    return measures.selected_measures(loaded, read_table(spark, data_dir, "dashboard_filters"))
+
+
 def register_log_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs as processed CSV, expose them as SQL tables and describe those tables."""
     lake = Lake(spark, root)

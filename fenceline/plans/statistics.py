@@ -1,46 +1,41 @@
 """What ingestion records about each file: its counts and its first issues."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.functions.numbers import total
 from fenceline.functions.object_keys import processed_key
-from fenceline.functions.outcomes import REFUSED, normalize_outcome
-from fenceline.functions.per_source import per_source
-from fenceline.quality.issues import first_issues, missing_bits
-from fenceline.schemas import SOURCES
-from fenceline.sources.uploads import FIELD_SLOTS
+from fenceline.functions.per_source import expected_fields
+from fenceline.operators.frames import union_all
+from fenceline.quality.issues import MESSAGE, SAMPLE_SIZE
 from fenceline.storage.processed import file_id
 
+_LISTED = ("upload_id", "uploaded_at", "size_bytes", "source")
+_COUNTS = ("record_count", "flagged_records", "issues_count", "refused")
 
-def with_statistics(parsed: DataFrame) -> DataFrame:
-    """Add to parsed records the two narrow columns from which `manifest_entries` are computed."""
-    own_fields = per_source({source: F.lit(2 ** len(source.fields) - 1) for source in SOURCES})
-    word = per_source({source: F.col(FIELD_SLOTS[source.fields.index(source.outcome_field)]) for source in SOURCES})
-    missing, refused = missing_bits(FIELD_SLOTS).bitwiseAND(own_fields), normalize_outcome(word).isin(*REFUSED)
-    return parsed.withColumns({"missing": missing, "refused": refused})
 
-
-def manifest_entries(files: DataFrame, parsed: DataFrame) -> DataFrame:
-    """An entry for each listed file. Counts are 0 for an empty file and null for a skipped one."""
-    key, flagged = F.col("file_key").alias("object_key"), F.col("missing") != 0
-    counts = parsed.groupBy(key).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(flagged).alias("flagged_records"),
-        F.sum(F.bit_count("missing")).alias("issues_count"),
-        F.count_if("refused").alias("refused"),
+def manifest_entries(files: DataFrame, written: DataFrame) -> DataFrame:
+    """An entry for each listed file, from its `written` pieces. Counts are null for a skipped file."""
+    first_flagged = F.slice(F.sort_array(F.flatten(F.collect_list("first_flagged"))), 1, SAMPLE_SIZE)
+    by_file = union_all([files, written]).groupBy("object_key")
+    totals = by_file.agg(
+        *(F.max(name).alias(name) for name in _LISTED),
+        *(total(name).alias(name) for name in _COUNTS),
+        first_flagged.alias("first_flagged"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("issue_no", "message")))
-    samples = first_issues(parsed.where(flagged)).groupBy(key).agg(in_order["message"].alias("first_issues"))
     details = {
         "processed_key": processed_key(F.col("object_key")),
         "file_id": file_id("object_key"),
-        "first_issues": F.coalesce("first_issues", F.array()),
-        **{name: F.coalesce(name, F.lit(0)) for name in counts.columns[1:]},
+        "first_issues": F.slice(F.flatten(F.transform("first_flagged", _messages)), 1, SAMPLE_SIZE),
+        **{name: F.col(name) for name in _COUNTS},
     }
     routed = F.isnotnull("source")
-    return (
-        files.join(counts, "object_key", "left")
-        .join(samples, "object_key", "left")
-        .withColumns({name: F.when(routed, detail) for name, detail in details.items()})
-        .withColumn("status", F.when(routed, "processed").otherwise("skipped"))
-    )
+    status = F.when(routed, "processed").otherwise("skipped")
+    return totals.withColumns({"status": status, **{name: F.when(routed, detail) for name, detail in details.items()}})
+
+
+def _messages(record: Column) -> Column:
+    def message(place: Column) -> Column:
+        return F.format_string(MESSAGE, record["row_num"], F.get(expected_fields(), place))
+
+    return F.transform(record["missing"], message)

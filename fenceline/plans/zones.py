@@ -12,7 +12,7 @@ from fenceline.operators.versions import latest_versions
 from fenceline.reports.standard import traffic_totals
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.scratch import Scratch
-from fenceline.schemas import FIREWALL, BySource, LogSource
+from fenceline.schemas import FIREWALL, SOURCES, BySource, LogSource
 from fenceline.storage.catalog import register_curated
 from fenceline.storage.dated import DatedTable, Dates
 from fenceline.storage.lake import Lake
@@ -46,21 +46,30 @@ def refresh_curated(lake: Lake, source: LogSource, reuploads: DataFrame) -> Date
     """Do the same in the curated table. Only the files' old and new dates are rewritten, and returned."""
     with Scratch(lake.spark) as scratch:
         replacements = scratch.store(to_log(latest_versions(reuploads), source))
-        return _replace_files(lake.curated(source), replacements.select("file_key").distinct(), replacements)
+        return lake.curated(source).replace_files(replacements.select("file_key").distinct(), replacements)
 
 
 def curate_ingested(lake: Lake, source: LogSource) -> None:
     """Bring a curated table up to date with the files that were ingested since it last was."""
     processed, curated = lake.processed(source), lake.curated(source)
     entries = lake.manifest.read().where(F.col("source") == source.name)
-    (last_run,) = entries.agg(F.max("run_id")).first()
-    curated_run = curated.finish_pending()
+    last_run, curated_run = _last_runs(lake).get(source.name), curated.finish_pending()
     if curated_run is None or entries.where(F.col("run_id") == curated_run).isEmpty():
         # Either nothing was curated yet, or a rebuild has since dropped files without a trace.
         curated.overwrite(processed.read(), change_id=last_run)
     elif last_run > curated_run:
         files = entries.where(F.col("run_id") > curated_run).selectExpr("object_key AS file_key")
-        _replace_files(curated, files, processed.read_files(files), change_id=last_run)
+        curated.replace_files(files, processed.read_files(files), change_id=last_run)
+
+
+def uncurated_sources(lake: Lake) -> list[LogSource]:
+    """The sources whose curated table lags behind the manifest. A table that a stream writes never does."""
+    last_runs = _last_runs(lake)
+    return [
+        source
+        for source in SOURCES
+        if not lake.curated(source).is_streamed() and lake.curated(source).last_change() != last_runs.get(source.name)
+    ]
 
 
 def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
@@ -75,8 +84,5 @@ def summarize_dates(lake: Lake, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _replace_files(table: DatedTable, files: DataFrame, log: DataFrame, change_id: int | None = None) -> Dates:
-    table.finish_pending()
-    files_by_date = table.read().select("event_date", "file_key").distinct()
-    with Scratch(table.spark) as scratch:
-        return table.replace(scratch.store(files_by_date.join(files, "file_key", "left_semi")), log, change_id)
+def _last_runs(lake: Lake) -> dict[str | None, int]:
+    return dict(lake.manifest.read().groupBy("source").agg(F.max("run_id")).collect())

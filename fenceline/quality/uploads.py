@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from fenceline.functions.csv_text import header_of
 from fenceline.functions.object_keys import RAW, is_raw_file, route
 from fenceline.functions.per_source import expected_fields
-from fenceline.operators.frames import computed_once, having, union_all
+from fenceline.operators.frames import computed_once, union_all
 from fenceline.operators.versions import latest_uploads
 from fenceline.sources.notices import named_keys
-from fenceline.sources.uploads import UploadStore, csv_rows, raw_files
+from fenceline.sources.uploads import UploadStore, csv_rows, raw_files, read_pieces
 
 
 def routing_table(uploads: DataFrame) -> DataFrame:
@@ -32,7 +32,6 @@ def header_drift(store: UploadStore) -> DataFrame:
     )
     return (
         computed_once(_routed_pieces(store).where("rows_before = 0"), "header", header_of(F.col("content")))
-        .withColumn("source", route(F.col("object_key")))
         .withColumn("expected", expected_fields())
         .where(header != expected)
         .select(
@@ -49,6 +48,7 @@ def ragged_records(store: UploadStore) -> DataFrame:
     """The records of raw files that have more or fewer values than their own header."""
     return (
         csv_rows(_routed_pieces(store))
+        .where("row_num > 0")
         .selectExpr("object_key", "source", "row_num", "size(header) AS header_values", "size(values) AS record_values")
         .where("header_values != record_values")
     )
@@ -73,4 +73,4 @@ def reconcile_notices(store: UploadStore, notices: DataFrame) -> DataFrame:
 
 
 def _routed_pieces(store: UploadStore) -> DataFrame:
-    return store.read(having(raw_files(store.listing(RAW)), "source"))
+    return read_pieces(store, raw_files(store.listing(RAW)))

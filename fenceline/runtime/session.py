@@ -16,11 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One ingestion generates more than the default 100 classes, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streams accept any lateness, so their state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each query lists a table's folder anew, and so sees the files that other writers have added.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

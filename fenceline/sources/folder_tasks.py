@@ -1,10 +1,12 @@
 """The file access that tasks perform for `folders.UploadFolder`, one Arrow batch of keys at a time."""
 
 import codecs
+import errno
 import io
 import re
 import shutil
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -17,7 +19,15 @@ ENTRY = pa.schema(
     {"object_key": pa.string(), "is_folder": pa.bool_(), "modified_ns": pa.int64(), "size_bytes": pa.int64()}
 )
 PIECE = pa.schema(
-    {"object_key": pa.string(), "uploaded_at": pa.timestamp("us"), "content": pa.string(), "rows_before": pa.int64()}
+    {
+        "source": pa.string(),
+        "object_key": pa.string(),
+        "uploaded_at": pa.timestamp("us"),
+        "content": pa.string(),
+        "rows_before": pa.int64(),
+        "piece": pa.int32(),
+        "is_last": pa.bool_(),
+    }
 )
 
 # A CSV record as in `functions.csv_text`, but the text may end inside a quoted value.
@@ -49,7 +59,7 @@ def find_files(uri: str, batches: Batches) -> Batches:
     """The entries of those keys that exist."""
     root = open_root(uri)
     for batch in batches:
-        yield _entries(root.get_file_info(batch["object_key"].to_pylist()))
+        yield _entries([_look_up(root, key) for key in batch["object_key"].to_pylist()])
 
 
 def read_files(uri: str, piece_bytes: int, batches: Batches) -> Batches:
@@ -58,8 +68,10 @@ def read_files(uri: str, piece_bytes: int, batches: Batches) -> Batches:
     for batch in batches:
         for file in batch.to_pylist():
             with root.open_input_stream(file["object_key"], compression=None) as stream:
-                for rows_before, text in cut_between_records(stream, piece_bytes):
-                    piece = {**file, "content": text.decode(errors="replace"), "rows_before": rows_before}
+                with_next = pairwise(chain(cut_between_records(stream, piece_bytes), [None]))
+                for number, ((rows_before, text), following) in enumerate(with_next):
+                    place = {"rows_before": rows_before, "piece": number, "is_last": following is None}
+                    piece = {**file, **place, "content": text.decode(errors="replace")}
                     yield pa.RecordBatch.from_pylist([piece], PIECE)
 
 
@@ -95,6 +107,15 @@ def put_files(uri: str, batches: Batches) -> Batches:
         yield _entries(root.get_file_info(batch["object_key"].to_pylist()))
 
 
+def _look_up(root: fs.FileSystem, key: str) -> fs.FileInfo:
+    try:
+        return root.get_file_info(key)
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return fs.FileInfo(key, fs.FileType.NotFound)
+
+
 def _original(file: dict[str, str]) -> BinaryIO:
     if "content" in file:
         return io.BytesIO(file["content"].encode())

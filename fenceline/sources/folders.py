@@ -10,12 +10,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fenceline.functions.numbers import total
-from fenceline.functions.object_keys import is_plain_path
+from fenceline.functions.object_keys import can_be_created, folders_of, is_plain_path
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import materialize
 from fenceline.sources import folder_tasks
@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(folder_tasks)
 class UploadFolder:
     """An `uploads.UploadStore` over files.
 
-    A file's modification time identifies its upload. Listings also hold `size_bytes`, by which
-    `read` sizes its tasks.
+    A file's modification time and its size together identify its upload. A key that is not a plain
+    path names no file here, so nothing outside the root is ever read.
     """
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
@@ -53,7 +53,7 @@ class UploadFolder:
         safe_keys = keys.where(is_plain_path(F.col("object_key")))
         return _as_listing(self._per_key(safe_keys, folder_tasks.ENTRY, folder_tasks.find_files))
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def read(self, files: DataFrame, key_filter: Column) -> DataFrame:
         task_bytes = _PIECES_PER_TASK * self._piece_bytes
         is_huge = F.col("size_bytes") > task_bytes
         sizes = files.agg(total(F.when(~is_huge, F.col("size_bytes"))), F.count_if(is_huge))
@@ -77,7 +77,7 @@ class UploadFolder:
         return materialize(_as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files)))
 
     def _pieces(self, files: DataFrame, tasks: int) -> DataFrame:
-        keys = files.select("object_key", "uploaded_at")
+        keys = files.select("source", "object_key", "uploaded_at")
         return self._per_key(keys, folder_tasks.PIECE, folder_tasks.read_files, self._piece_bytes, tasks=tasks)
 
     def _per_key(
@@ -88,6 +88,14 @@ class UploadFolder:
         return spread.mapInArrow(partial(task, self._uri, *arguments), result_type)
 
 
+def with_storability(files: DataFrame, key: str) -> DataFrame:
+    """Add `storable`: whether a file can be created under the `key`, which no other needs as its folder."""
+    creatable = can_be_created(F.col(key))
+    folders = files.where(creatable).select(F.explode(folders_of(F.col(key))).alias(key)).distinct()
+    marked = files.join(folders.withColumn("is_folder", F.lit(True)), key, "left")
+    return marked.withColumn("storable", creatable & F.isnull("is_folder")).drop("is_folder")
+
+
 def _as_listing(entries: DataFrame) -> DataFrame:
     return entries.where("NOT is_folder").selectExpr(
         "object_key",

@@ -1,18 +1,21 @@
 """Arrival notices: JSON messages that announce uploads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.runtime.files import literal_pattern
+
 NOTICE_TYPES = {"notice_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
 
 # Where a body lists its entries, and where an entry names its object.
 _ENTRIES = "Records"
-_KEY = "$.s3.object.key"
+_ENTRY_TYPE = "s3 struct<object: struct<key: variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def stream_notice_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of notices from a folder in which each one arrives as a file of its own."""
-    return spark.readStream.text(folder, wholetext=True).selectExpr(
+    return spark.readStream.text(literal_pattern(folder), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS notice_id",
         "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
         "value AS body",
@@ -31,11 +34,23 @@ def unreadable_notices(notices: DataFrame) -> DataFrame:
 
 
 def _with_keys(notices: DataFrame) -> DataFrame:
-    # Parsed as a variant, a malformed entry does not take its well-formed neighbors with it. The
-    # parser stops after the first value, so a body is complete only if the marker after it is read.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    complete = F.try_variant_get(parsed, "$[1]", "string") == "end"
-    entries = F.when(complete, F.try_variant_get(parsed, f"$[0].{_ENTRIES}", "array<variant>"))
-    values = F.transform(entries, lambda entry: F.try_variant_get(entry, _KEY, "variant"))
+    # Parsers stop after the first value, so a body is one whole value only if a marker put after it
+    # comes second. The marker is the body's own digest, which no body can contain.
+    marker = F.md5("body")
+    marked = F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), marker, F.lit('"]')), "array<string>", _STRICT_JSON)
+    body = F.when(F.get(marked, 1) == marker, F.col("body"))
+    values = F.coalesce(_key_values(body), _key_values_despite_repeated_names(body))
     texts = F.filter(values, lambda value: F.schema_of_variant(value) == "STRING").cast("array<string>")
     return notices.withColumn("keys", F.array_remove(texts, ""))
+
+
+def _key_values(body: Column) -> Column:
+    """Parsed as a variant, an entry of another shape does not take its neighbors with it."""
+    entries = F.try_variant_get(F.try_parse_json(body), f"$.{_ENTRIES}", "array<variant>")
+    return F.transform(entries, lambda entry: F.try_variant_get(entry, "$.s3.object.key", "variant"))
+
+
+def _key_values_despite_repeated_names(body: Column) -> Column:
+    """An object that repeats a name is valid JSON, but no variant."""
+    entries = F.from_json(body, f"{_ENTRIES} array<string>")[_ENTRIES]
+    return F.transform(entries, lambda entry: F.from_json(entry, _ENTRY_TYPE)["s3"]["object"]["key"])

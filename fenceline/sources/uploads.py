@@ -1,34 +1,44 @@
 """Uploaded CSV files: which are current, which source each belongs to, and the records in them."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.functions.csv_text import header_of, last_position, split_records, split_values
-from fenceline.functions.object_keys import is_raw_file, route
+from fenceline.functions.numbers import total
+from fenceline.functions.object_keys import fits_source, is_raw_file, route
 from fenceline.functions.per_source import expected_fields
 from fenceline.operators.frames import use_all_cores
+from fenceline.operators.joins import BYTES_PER_ENTRY, MAX_BROADCAST_BYTES
 from fenceline.operators.versions import latest_uploads
-from fenceline.schemas import ORIGIN_TYPES, SOURCES, LogSource
+from fenceline.schemas import SOURCES, LogSource
 from fenceline.sources.folders import UploadFolder
 
-FIELD_SLOTS = tuple(f"field_{place}" for place in range(max(len(source.fields) for source in SOURCES)))
+MAX_BROADCAST_IDS = 4_000_000
 
 
 class UploadStore(Protocol):
     """Where uploads are kept. Deciding what to read needs only the listing, never the content."""
 
     def listing(self, zone: str) -> DataFrame:
-        """`object_key`, `upload_id` and `uploaded_at` of the latest upload of each key in `zone`."""
+        """`object_key`, `upload_id`, `uploaded_at` and `size_bytes` of the latest upload of each key in `zone`.
+
+        The size is null where the id alone tells uploads apart.
+        """
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The same for those of the distinct `keys` (a table of `object_key`) that exist."""
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The listed files as pieces of CSV text: `object_key`, `uploaded_at`, `content`, `rows_before`.
+    def read(self, files: DataFrame, key_filter: Column) -> DataFrame:
+        """The listed `raw_files` as pieces of CSV text: `source`, `object_key`, `uploaded_at` and `content`.
 
-        Each piece starts with its file's header; `rows_before` counts the records of earlier pieces.
+        Each piece starts with its file's header. `piece` numbers them from 0, `is_last` marks the end
+        and `rows_before` counts the records of earlier ones. `key_filter` is a condition that all
+        listed keys meet, by which a store may narrow its scan.
         """
 
     def copy_to(self, folder: UploadFolder, files: DataFrame) -> DataFrame:
@@ -36,11 +46,16 @@ class UploadStore(Protocol):
 
 
 class UploadTable:
-    """An `UploadStore` over a table with one row per upload and the whole file in `content`."""
+    """An `UploadStore` over a table with one row per upload and the whole file in `content`.
 
-    def __init__(self, uploads: DataFrame):
+    Contents are picked where they are scanned, by a broadcast list of the wanted uploads or of the
+    others. They are shuffled only if both lists are counted as too long.
+    """
+
+    def __init__(self, uploads: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS):
         self._uploads = uploads
-        self._versions = uploads.select("object_key", "upload_id", "uploaded_at")
+        self._versions = uploads.selectExpr("object_key", "upload_id", "uploaded_at", "bigint(NULL) AS size_bytes")
+        self._max_broadcast_ids = max_broadcast_ids
 
     def listing(self, zone: str) -> DataFrame:
         return latest_uploads(self._versions.where(F.col("object_key").startswith(zone)))
@@ -48,14 +63,26 @@ class UploadTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         return latest_uploads(self._versions).join(keys, "object_key")
 
-    def read(self, files: DataFrame) -> DataFrame:
-        chosen = use_all_cores(self._uploads).join(files.select("upload_id"), "upload_id", "left_semi")
-        return chosen.selectExpr("object_key", "uploaded_at", "content", "0L AS rows_before")
+    def read(self, files: DataFrame, key_filter: Column) -> DataFrame:
+        chosen = self._choose(files, key_filter).withColumn("source", route(F.col("object_key")))
+        place = "0L AS rows_before", "0 AS piece", "true AS is_last"
+        return chosen.selectExpr("source", "object_key", "uploaded_at", "content", *place)
 
     def copy_to(self, folder: UploadFolder, files: DataFrame) -> DataFrame:
-        contents = self.read(files).join(files.select("object_key", "copy_key"), "object_key", "left")
+        names = files.select("upload_id", "copy_key")
+        (size,) = names.agg(total(F.octet_length("copy_key") + BYTES_PER_ENTRY)).first()
+        contents = self._uploads.join(F.broadcast(names) if size <= MAX_BROADCAST_BYTES else names, "upload_id")
         return folder.put(contents.selectExpr("copy_key AS object_key", "content"))
 
+    def _choose(self, files: DataFrame, key_filter: Column) -> DataFrame:
+        scan, wanted = use_all_cores(self._uploads.where(key_filter)), files.select("upload_id")
+        if wanted.count() <= self._max_broadcast_ids:
+            return scan.join(F.broadcast(wanted), "upload_id", "left_semi")
+        others = self._versions.where(key_filter).select("upload_id").join(wanted, "upload_id", "left_anti")
+        if others.count() <= self._max_broadcast_ids:
+            return scan.join(F.broadcast(others), "upload_id", "left_anti")
+        return scan.join(wanted, "upload_id", "left_semi")
+
 
 def raw_files(listing: DataFrame) -> DataFrame:
     """The CSV files of the raw zone in a listing, each with its `source`; null if that is unknown."""
@@ -63,34 +90,36 @@ def raw_files(listing: DataFrame) -> DataFrame:
     return listing.where(is_raw_file(key)).withColumn("source", route(key))
 
 
+def read_pieces(store: UploadStore, files: DataFrame, sources: Sequence[LogSource] = SOURCES) -> DataFrame:
+    """The text of those of the listed `raw_files` that belong to `sources`."""
+    key = F.col("object_key")
+    key_filter = is_raw_file(key) & reduce(or_, (fits_source(key, source) for source in sources))
+    return store.read(files.where(F.col("source").isin([source.name for source in sources])), key_filter)
+
+
 def csv_rows(pieces: DataFrame) -> DataFrame:
-    """One row per data record of raw files, with its file's `source` and `header`.
+    """One row per data record of raw files, with the other columns of its piece and its file's `header`.
 
-    `values` are the record's own, `row_num` counts from 1, and `positions` says where in the
-    header each of the source's fields stands.
+    `values` are the record's own, `row_num` counts from 1, and `positions` says where in the header
+    each of the source's fields stands. `starts_piece` marks a piece's first row. A piece without
+    records gives one row too, with no values and the number 0.
     """
     content, header, records = F.col("content"), F.col("header"), F.col("records")
     return (
-        pieces.withColumn("source", route(F.col("object_key")))
-        .withColumns({"header": header_of(content), "records": split_records(content)})
+        pieces.withColumns({"header": header_of(content), "records": split_records(content)})
         .withColumn("positions", F.transform(expected_fields(), lambda field: last_position(header, field)))
-        .select("*", F.posexplode(F.slice(records, 2, F.size(records))).alias("place", "record"))
-        .withColumns({"row_num": F.expr("rows_before + place + 1"), "values": split_values(F.col("record"))})
-        .select("source", "object_key", "uploaded_at", "row_num", "header", "positions", "values")
+        .select("*", F.posexplode_outer(F.slice(records, 2, F.size(records))).alias("place", "record"))
+        .selectExpr("*", "nvl(rows_before + place + 1, 0) AS row_num", "nvl(place, 0) = 0 AS starts_piece")
+        .withColumn("values", split_values(F.col("record")))
+        .drop("content", "records", "place", "record")
     )
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
-    """The records of raw files of any `source`, its nth field in the nth of `FIELD_SLOTS`.
+    """`csv_rows` with `fields`, the values of the source's fields in their own order, null where missing.
 
     Fields are bound by header name, and of a doubled column the last counts. Absent columns and
-    the tail of a short record are null; unknown columns and surplus values are left out.
+    the tail of a short record are missing; unknown columns and surplus values are left out.
     """
-    slots = (f"get(values, get(positions, {place})) AS {slot}" for place, slot in enumerate(FIELD_SLOTS))
-    return csv_rows(pieces).selectExpr("source", "object_key AS file_key", "row_num", "uploaded_at", *slots)
-
-
-def records_of(parsed: DataFrame, source: LogSource) -> DataFrame:
-    """One source's share of `parse_records`, with the fields under their own names."""
-    fields = (f"{slot} AS `{field}`" for slot, field in zip(FIELD_SLOTS, source.fields, strict=False))
-    return parsed.where(F.col("source") == source.name).selectExpr(*ORIGIN_TYPES, *fields)
+    fields = F.expr("transform(positions, position -> nullif(get(values, position), ''))")
+    return csv_rows(pieces).withColumn("fields", fields).drop("header", "positions", "values")

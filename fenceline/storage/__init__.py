@@ -1,4 +1,4 @@
 """The tables and files that jobs write below a lake's root.
 
-Earlier output is only ever superseded by writing its successor, through Spark's overwrite modes.
+Earlier output is only ever superseded by writing its successor.
 """

@@ -15,22 +15,23 @@ from fenceline.schemas import AUDIT_TYPES, SOURCES, BySource, LogSource, ddl
 from fenceline.storage.lake import Lake
 from fenceline.storage.processed import CSV_OPTIONS
 
+# A table's location is a path, even if it holds characters that mean something in a pattern.
+_LITERAL_PATH = {"__globPaths__": "false"}
 # The per-file folders are read as plain folders, so the catalog need not track millions of partitions.
-_PROCESSED_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
+_PROCESSED_OPTIONS = {**CSV_OPTIONS, **_LITERAL_PATH, "recursiveFileLookup": "true"}
 
 
 def register_tables(lake: Lake) -> BySource:
     """Create a table over each processed folder where absent, and return the logs read through them.
 
-    Existing tables are refreshed, so they show files that other sessions have added. The library's
-    own writes refresh them in their session.
+    A session from `build_session` lists the folders for each query, so files appear whoever adds
+    them. In any other session, the library's own writes refresh the tables, and so does `run_sql`.
     """
     _create_database(lake)
-    options = ", ".join(f"{name} {_quoted(value)}" for name, value in _PROCESSED_OPTIONS.items())
 
     def registered_log(source: LogSource) -> DataFrame:
         table = lake.processed(source)
-        _register(lake, table.sql_name, table.path, source.processed_types, f"csv OPTIONS ({options})")
+        _register(lake, table.sql_name, table.path, source.processed_types, f"csv {_options(_PROCESSED_OPTIONS)}")
         return with_event_time(lake.spark.table(table.sql_name))
 
     with listing_fitted_to_cluster(lake.spark):
@@ -42,11 +43,24 @@ def register_curated(lake: Lake, source: LogSource) -> DataFrame:
     """Create a partitioned table over a curated log where absent, make its dates known, and read it."""
     name, table = f"{lake.database}.{source.log_table}_by_date", lake.curated(source)
     _create_database(lake)
-    _register(lake, name, table.path, table.column_types, "parquet PARTITIONED BY (event_date)")
+    _register(lake, name, table.path, table.column_types, f"parquet {_options(_LITERAL_PATH)} PARTITIONED BY (event_date)")
     lake.spark.catalog.recoverPartitions(name)
     return lake.spark.table(name)
 
 
+def run_sql(lake: Lake, statement: str) -> DataFrame:
+    """Run Spark SQL in the lake's database, over the files that its six tables hold now."""
+    register_tables(lake)
+    run_together(lake.spark, (partial(register_curated, lake, source) for source in SOURCES))
+    catalog = lake.spark.catalog
+    earlier = catalog.currentDatabase()
+    catalog.setCurrentDatabase(lake.database)
+    try:
+        return lake.spark.sql(statement)
+    finally:
+        catalog.setCurrentDatabase(earlier)
+
+
 def describe_tables(tables: BySource) -> DataFrame:
     """The log columns of registered tables as the catalog has them, with row and non-null counts."""
     return union_all(_describe(table, source) for source, table in tables.items())
@@ -70,6 +84,11 @@ def _register(lake: Lake, name: str, path: str, column_types: Mapping[str, str],
         raise ValueError(f"{name} exists but does not belong to {lake.root}; choose another database.")
 
 
+def _options(options: Mapping[str, str]) -> str:
+    listed = ", ".join(f"{_quoted(name)} {_quoted(value)}" for name, value in options.items())
+    return f"OPTIONS ({listed})"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

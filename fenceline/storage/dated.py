@@ -1,10 +1,10 @@
 """A Parquet table partitioned by `event_date`, in which a change rewrites only the dates it touches."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.frames import empty_frame
@@ -29,7 +29,16 @@ def is_on(dates: Dates) -> Column:
 
 
 class DatedTable(ParquetTable):
-    """`event_date` must be the last of the table's columns. Rows without a date are kept."""
+    """`event_date` must be the last of the table's columns. Rows without a date are kept.
+
+    Files are sorted by the `clustered_by` columns, so that filters on those skip most of a date.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, column_types: Mapping[str, str], clustered_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, column_types)
+        self._clustered_by = clustered_by
 
     def read_dates(self, dates: Dates) -> DataFrame:
         """The rows of some dates, without opening the files of the others."""
@@ -45,41 +54,43 @@ class DatedTable(ParquetTable):
         if change_id is not None:
             self._note(change_id=change_id)
 
-    def upsert(self, rows: DataFrame, *keys: str) -> None:
-        """Add `rows`, in place of stored rows with the same date and `keys`."""
-        if self.exists():
-            self.replace(rows.select("event_date", *keys), rows)
-        else:
-            self.overwrite(rows)
-
     def replace(self, obsolete: DataFrame, rows: DataFrame, change_id: int | None = None) -> Dates:
-        """Remove the rows that match `obsolete`, which includes `event_date`, and add `rows`.
+        """Remove the records that match `obsolete`, which includes `event_date`, and add `rows`; return the dates."""
+        self.finish_pending()
+        dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
+        kept = without(self.read_dates(dates), obsolete)
+        self.rewrite(dates, kept.unionByName(rows.select(*self.column_types)), change_id)
+        return dates
 
-        The new content of the touched dates, which are returned, is first saved beside the table
-        and noted in a journal. If the job then dies while swapping partitions, `finish_pending`
-        completes the change from that copy, so rows that merely share a date are never lost.
+    def rewrite(self, dates: Dates, rows: DataFrame, change_id: int | None = None) -> None:
+        """Make `rows`, which may be computed from the table, the whole content of `dates`.
+
+        They are first saved beside the table and noted in a journal. If the job then dies while
+        swapping partitions, `finish_pending` completes the change from that copy, so rows that
+        merely share a date with a change are never lost.
         """
         self._refuse_if_streamed()
-        self.finish_pending()
-        dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
         if not dates:
-            return dates
+            self._note(change_id=change_id)
+            return
         staged = f"{self.path}.staged-{uuid4().hex}"
-        kept = without(self.read_dates(dates), obsolete)
-        writer_for(kept.unionByName(rows.select(*self.column_types)).hint("rebalance", "event_date")).parquet(staged)
+        writer_for(rows.hint("rebalance", "event_date")).parquet(staged)
         self._note(change_id=change_id, staged=staged, dates=dates)
         self.finish_pending()
         own_copy = HadoopPath(self.spark, staged)
         own_copy.file_system.delete(own_copy.path, True)
-        return dates
+
+    def last_change(self) -> int | None:
+        """The `change_id` of the last change, if that is complete. Nothing is written."""
+        change = self._read_journal()
+        return None if "staged" in change else change["change_id"]
 
     def finish_pending(self) -> int | None:
-        """Complete an interrupted `replace`, and return the `change_id` of the last one.
+        """Complete an interrupted `rewrite`, and return the `change_id` of the last one.
 
         A writer calls this before it reads the table to work out its own change.
         """
-        journal = self._journal()
-        change = json.loads(journal.first_line()) if journal.exists() else {"change_id": None}
+        change = self._read_journal()
         if "staged" in change:
             self._swap_in(self._scan(change["staged"]), change["dates"])
             self._note(change_id=change["change_id"])
@@ -100,10 +111,15 @@ class DatedTable(ParquetTable):
     def _journal(self) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.path}/_journal.json")
 
+    def _read_journal(self) -> dict:
+        journal = self._journal()
+        return json.loads(journal.first_line()) if journal.exists() else {"change_id": None}
+
     def _note(self, **change: object) -> None:
         self._journal().write_line(json.dumps(change))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._refuse_if_streamed()
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
-        return writer_for(rows.select(*self.column_types).hint("rebalance", "event_date")).partitionBy("event_date")
+        by_date = rows.select(*self.column_types).hint("rebalance", "event_date")
+        return writer_for(by_date.sortWithinPartitions("event_date", *self._clustered_by)).partitionBy("event_date")

@@ -7,11 +7,11 @@
     curated/<source>/        Parquet logs partitioned by event date
     reports/                 the exported standard reports
     summaries/, models/      daily sketches, and the held-out quality of each model
-    rejected/                notices that name no file
+    rejected/                notices that name no file, and announced keys that are not paths
     live/, checkpoints/      the tables that streams keep current, and their progress
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,7 +20,9 @@ from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import Scratch
 from fenceline.schemas import SOURCES, BySource, LogSource
 from fenceline.sources.folders import UploadFolder
+from fenceline.storage.curated import CuratedTable
 from fenceline.storage.dated import DatedTable
+from fenceline.storage.keyed import KeyedTable
 from fenceline.storage.manifest import Manifest
 from fenceline.storage.parquet import ParquetTable
 from fenceline.storage.processed import ProcessedTable
@@ -70,9 +72,9 @@ class Lake:
         """A source's log as CSV, kept by delivered file."""
         return ProcessedTable(self.spark, self.path(f"processed/{source.name}"), source, self.database)
 
-    def curated(self, source: LogSource) -> DatedTable:
+    def curated(self, source: LogSource) -> CuratedTable:
         """A source's log as Parquet, kept by date."""
-        return self.dated_table(f"curated/{source.name}", source.log_types)
+        return CuratedTable(self.spark, self.path(f"curated/{source.name}"), source.log_types)
 
     def processed_logs(self) -> BySource:
         """Every log, read from the processed zone."""
@@ -86,9 +88,13 @@ class Lake:
         """Any other table below the root."""
         return ParquetTable(self.spark, self.path(name), column_types)
 
-    def dated_table(self, name: str, column_types: Mapping[str, str]) -> DatedTable:
+    def dated_table(self, name: str, column_types: Mapping[str, str], clustered_by: Sequence[str] = ()) -> DatedTable:
         """Any other table below the root that is partitioned by date."""
-        return DatedTable(self.spark, self.path(name), column_types)
+        return DatedTable(self.spark, self.path(name), column_types, clustered_by)
+
+    def keyed_table(self, name: str, column_types: Mapping[str, str], *keys: str) -> KeyedTable:
+        """A table below the root in which a stream keeps one row per `event_date` and `keys`."""
+        return KeyedTable(self.spark, self.path(name), {**column_types, "event_date": "date"}, keys)
 
     def _claim(self) -> None:
         """Mark the root as a lake on first use, unless jobs would then replace someone else's files."""

@@ -10,6 +10,7 @@ MANIFEST_TYPES = {
     "object_key": "string",
     "upload_id": "bigint",
     "uploaded_at": "timestamp_ntz",
+    "size_bytes": "bigint",
     "source": "string",
     "status": "string",
     "processed_key": "string",
@@ -39,7 +40,12 @@ class Manifest(ParquetTable):
         return latest_per_key(self.read(), F.col("run_id"))
 
     def with_state(self, files: DataFrame) -> DataFrame:
-        """Add each listed file's `state`: 'new', 'replaced' by this upload, or 'kept' as it is."""
+        """Add each listed file's `state`: 'new', 'replaced' by this upload, or 'kept' as it is.
+
+        Numbered uploads replace only earlier ones. A real file has no other version, and a restore
+        may set its clock back, so any difference in time or size replaces it. A file stays with the
+        source that it was first ingested as.
+        """
         return _with_state(files, self.read())
 
     def changed(self, files: DataFrame) -> DataFrame:
@@ -48,6 +54,13 @@ class Manifest(ParquetTable):
 
 
 def _with_state(files: DataFrame, entries: DataFrame) -> DataFrame:
-    ingested = entries.groupBy("object_key").agg(F.max_by(upload_order(), "run_id").alias("ingested"))
-    state = F.when(F.isnull("ingested"), "new").when(upload_order() > F.col("ingested"), "replaced").otherwise("kept")
-    return files.join(ingested, "object_key", "left").withColumn("state", state).drop("ingested")
+    last = F.max_by(F.struct(upload_order().alias("upload"), "size_bytes", "source"), "run_id")
+    upload, size, ingested = upload_order(), F.col("size_bytes"), F.col("ingested")
+    differs = (upload != ingested["upload"]) | (size != ingested["size_bytes"])
+    replaces = F.when(size.isNull(), upload > ingested["upload"]).otherwise(differs)
+    state = F.when(ingested.isNull(), "new").when(replaces, "replaced").otherwise("kept")
+    return (
+        files.join(entries.groupBy("object_key").agg(last.alias("ingested")), "object_key", "left")
+        .withColumns({"state": state, "source": F.coalesce(ingested["source"], "source")})
+        .drop("ingested")
+    )

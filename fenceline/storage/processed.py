@@ -3,14 +3,21 @@
 Because a file has its own folder, a re-upload replaces exactly its rows and touches nothing else.
 """
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fenceline.operators.frames import empty_frame
 from fenceline.operators.normalize import with_event_time
-from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.session import listing_fitted_to_cluster
-from fenceline.schemas import LogSource, ddl
+from fenceline.schemas import SOURCES, LogSource, ddl
+from fenceline.storage import processed_tasks
+
+cloudpickle.register_pickle_by_value(processed_tasks)
 
 # Standard CSV, in which any text survives. Spark's defaults trim values, escape with a backslash
 # and drop a NUL character next to a quote.
@@ -35,6 +42,19 @@ def gather_files(records: DataFrame) -> DataFrame:
     return records.hint("rebalance", "file_key")
 
 
+def write_pieces(lines: DataFrame, zone: str, sample_size: int) -> DataFrame:
+    """The counts of each piece among `lines`. Computing them writes the pieces below the folder `zone`.
+
+    Tasks write straight to the final paths, so there is no commit that visits each file. A piece's
+    lines must follow one another, as parsing leaves them.
+    """
+    headers = {source.name: ",".join(source.processed_types) + "\n" for source in SOURCES}
+    piece = "source", "object_key", "file_id", "piece", "is_last", "starts_piece"
+    rows = lines.select(*piece, "row_num", "line", "missing", "refused")
+    task = partial(processed_tasks.write_pieces, zone, headers, sample_size)
+    return rows.mapInArrow(task, from_arrow_schema(processed_tasks.WRITTEN))
+
+
 class ProcessedTable:
     """One source's folder in the processed zone."""
 
@@ -61,18 +81,18 @@ class ProcessedTable:
         """Store each file in `log` in place of its earlier output, whether complete or half-written."""
         self._write(self._as_text(log), partitionOverwriteMode="dynamic")
 
-    def empty_files(self, files: DataFrame) -> None:
-        """Replace the output of each `file_key` with a file that holds only the header."""
-        header = (f"'{name}' AS `name_{place}`" for place, name in enumerate(self.source.processed_types))
-        header_rows = files.select(file_id("file_key").alias("file_id")).selectExpr("file_id", *header)
-        self._write(header_rows, partitionOverwriteMode="dynamic", header="false")
+    def refresh(self) -> None:
+        """Make the session's SQL table, if it has one, see the files that are there now."""
+        if self.spark.catalog.tableExists(self.sql_name):
+            with listing_fitted_to_cluster(self.spark):
+                self.spark.catalog.refreshTable(self.sql_name)
 
     def _scan(self) -> DataFrame:
         stored_types = {**self.source.processed_types, "file_id": "string"}
         if not HadoopPath(self.spark, self.path).exists():
             return with_event_time(empty_frame(self.spark, stored_types))
         with listing_fitted_to_cluster(self.spark):
-            stored = self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(self.path)
+            stored = self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(literal_pattern(self.path))
         # CSV reads empty text as null, which is right for every column but the key.
         return with_event_time(stored.fillna({"file_key": ""}))
 
@@ -82,6 +102,4 @@ class ProcessedTable:
 
     def _write(self, rows: DataFrame, **options: str) -> None:
         writer_for(rows, **CSV_OPTIONS | options).partitionBy("file_id").csv(self.path, mode="overwrite")
-        if self.spark.catalog.tableExists(self.sql_name):
-            with listing_fitted_to_cluster(self.spark):
-                self.spark.catalog.refreshTable(self.sql_name)
+        self.refresh()

@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fenceline.functions.times import date_of, iso_second, iso_time
+from fenceline.functions.times import HOUR, date_of, iso_second, iso_time, slot_of
+from fenceline.operators.frames import union_all
 from fenceline.operators.joins import join_summary, only_listed, with_shared_keys
 from fenceline.operators.timeline import preceded_by, timed
 from fenceline.runtime.scratch import Scratch
-from fenceline.storage.dated import DatedTable, dates_in
+from fenceline.storage.dated import DatedTable
+from fenceline.storage.keyed import KeyedTable
 from fenceline.storage.lake import Lake
 from fenceline.streaming.runner import for_each_batch
 from fenceline.threats.addresses import hostile_addresses
 from fenceline.threats.network import BYPASS_WINDOW, CONNECTION, connections
 
+_CONTACT = ("hostile_ip", "peer_ip", "direction")
 _FLOW_TYPES = {"file_key": "string", "row_num": "bigint", "src_ip": "string", "dst_ip": "string", "dst_port": "int"}
-_HISTORY_TYPES = {**_FLOW_TYPES, "action": "string", "second": "bigint", "event_date": "date"}
+_HISTORY_TYPES = {**_FLOW_TYPES, "action": "string", "second": "bigint", "hour": "bigint", "event_date": "date"}
 
 
-def failed_auth_table(lake: Lake) -> DatedTable:
+def failed_auth_table(lake: Lake) -> KeyedTable:
     """The output of `alert_on_failed_auth`."""
     columns = {"user": "string", "window_start": "string", "failures": "bigint", "last_failure": "string"}
-    return lake.dated_table("live/failed_auth_alerts", {**columns, "event_date": "date"})
+    return lake.keyed_table("live/failed_auth_alerts", columns, "user", "window_start")
 
 
-def hostile_contact_table(lake: Lake) -> DatedTable:
+def hostile_contact_table(lake: Lake) -> KeyedTable:
     """The output of `alert_on_hostile_contact`."""
-    columns = {"hostile_ip": "string", "peer_ip": "string", "direction": "string", "hits": "bigint"}
-    return lake.dated_table("live/hostile_ip_alerts", {**columns, "first_time": "string", "event_date": "date"})
+    columns = {**dict.fromkeys(_CONTACT, "string"), "hits": "bigint", "first_time": "string"}
+    return lake.keyed_table("live/hostile_ip_alerts", columns, *_CONTACT)
 
 
 def bypass_table(lake: Lake) -> DatedTable:
@@ -37,7 +40,6 @@ def bypass_table(lake: Lake) -> DatedTable:
 
 def alert_on_failed_auth(lake: Lake, vpn: DataFrame, every: str | None = None, min_failures: int = 5) -> StreamingQuery:
     """Keep an alert per user and ten-minute window, one starting every five, with `min_failures`."""
-    table = failed_auth_table(lake)
     alerts = (
         timed(vpn.where("status = 'FAIL'"), "user")
         .groupBy("user", F.window("event_time", "10 minutes", "5 minutes"))
@@ -46,9 +48,7 @@ def alert_on_failed_auth(lake: Lake, vpn: DataFrame, every: str | None = None, m
         .withColumns({"window_start": iso_time(F.col("window.start")), "event_date": F.to_date("window.start")})
     )
     writer = alerts.drop("window").writeStream.outputMode("update")
-    return for_each_batch(
-        writer, lake, "failed_auth_alerts", every, lambda rows, _: table.upsert(rows, "user", "window_start")
-    )
+    return for_each_batch(writer, lake, "failed_auth_alerts", every, failed_auth_table(lake).upsert)
 
 
 def alert_on_hostile_contact(
@@ -58,8 +58,6 @@ def alert_on_hostile_contact(
 
     The verdicts are read once, when the stream starts.
     """
-    table = hostile_contact_table(lake)
-    keys = ("hostile_ip", "peer_ip", "direction")
     both_ways = timed(firewall.where("action = 'ALLOW'")).selectExpr(
         "row_num",
         "event_date",
@@ -68,11 +66,11 @@ def alert_on_hostile_contact(
     )
     alerts = (
         only_listed(both_ways, hostile_addresses(verdicts).toDF("hostile_ip"))
-        .groupBy("event_date", *keys)
+        .groupBy("event_date", *_CONTACT)
         .agg(F.count("*").alias("hits"), iso_time(F.min("event_time")).alias("first_time"))
     )
     writer = alerts.writeStream.outputMode("update")
-    return for_each_batch(writer, lake, "hostile_ip_alerts", every, lambda rows, _: table.upsert(rows, *keys))
+    return for_each_batch(writer, lake, "hostile_ip_alerts", every, hostile_contact_table(lake).upsert)
 
 
 def alert_on_bypass(
@@ -82,30 +80,37 @@ def alert_on_bypass(
 
     Either side may arrive any time after the other. A stream-to-stream join would have to keep
     both feeds in its state forever and pair every denial with every flow. Instead they go to a
-    dated table, and a batch rechecks only its own connections on the dates around its records.
+    table sorted by hour and connection, and a batch reads only the hours around its own records.
     """
-    history = lake.dated_table("live/bypass_history", _HISTORY_TYPES)
+    history = lake.dated_table("live/bypass_history", _HISTORY_TYPES, clustered_by=["hour", *CONNECTION])
     alerts = bypass_table(lake)
 
     def correlate(batch: DataFrame, _batch_id: int) -> None:
-        second = F.col("second")
-        reach = F.sequence(date_of(second - within), date_of(second + within))
-        dates = dates_in(batch.select(F.explode(reach).alias("event_date")))
+        hours, dates = _reach(batch, within)
         with Scratch(lake.spark) as scratch:
             nearby = batch
             if history.exists():
                 seen = batch.groupBy(*CONNECTION).count()
-                earlier = join_summary(history.read_dates(dates), seen, CONNECTION, "left_semi", scratch=scratch)
+                in_reach = history.read_dates(dates).where(F.col("hour").isin(hours))
+                earlier = join_summary(in_reach, seen, CONNECTION, "left_semi", scratch=scratch)
                 nearby = batch.unionByName(scratch.store(earlier))
             # Subtracting also drops repeats, so history that a replayed batch adds twice does no harm.
             alerts.append(_bypasses(nearby, within, scratch).subtract(alerts.read_dates(dates)))
         history.append(batch)
 
     denied, accepted = timed(connections(firewall, "DENY")), timed(connections(flows, "ALLOW"))
-    feed = denied.select(*_HISTORY_TYPES).union(accepted.select(*_HISTORY_TYPES))
+    feed = union_all([denied, accepted]).withColumn("hour", slot_of(F.col("second"), HOUR)).select(*_HISTORY_TYPES)
     return for_each_batch(feed.writeStream, lake, "bypass_alerts", every, correlate)
 
 
+def _reach(records: DataFrame, within: int) -> tuple[list[int], list[str]]:
+    """The hours, and their dates, that lie `within` seconds of a record. The calendar bounds their number."""
+    second = F.col("second")
+    around = F.sequence(slot_of(second - within, HOUR), slot_of(second + within, HOUR))
+    dates = F.collect_set(date_of(F.col("hour") * HOUR).cast("string"))
+    return tuple(records.select(F.explode(around).alias("hour")).agg(F.collect_set("hour"), dates).first())
+
+
 def _bypasses(records: DataFrame, within: int, scratch: Scratch) -> DataFrame:
     sides = with_shared_keys(records.where("action = 'ALLOW'"), records.where("action = 'DENY'"), CONNECTION, scratch)
     flows = preceded_by(*sides, CONNECTION, within=within, scratch=scratch)

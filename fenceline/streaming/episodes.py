@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import MINUTE, date_of
 from fenceline.operators.timeline import label_runs, slot_spans, span_bounds, span_times, timed
-from fenceline.runtime.scratch import Scratch
-from fenceline.storage.dated import DatedTable, dates_in
+from fenceline.runtime.scratch import materialize
+from fenceline.storage.dated import dates_in, is_on
+from fenceline.storage.keyed import KeyedTable
 from fenceline.storage.lake import Lake
 from fenceline.streaming.runner import for_each_batch
 
@@ -34,10 +35,10 @@ def keep_episodes(
     def absorb(denials: DataFrame, batch_id: int) -> None:
         counts = F.count("*").alias("denials"), F.count_if(F.col("severity") == "critical").alias("critical")
         spans = slot_spans(denials, ["src_ip"], max_gap, *counts).drop("slot")
-        if batch_id == 0:
-            table.overwrite(_merged(spans, max_gap))
-        elif table.finish_pending() != batch_id:
-            _merge_into(table, spans, max_gap, batch_id)
+        if table.changes.exists():
+            _merge_into(table, materialize(spans), max_gap, batch_id)
+        else:
+            table.upsert(_merged(spans, max_gap), batch_id)
 
     feed = timed(firewall.where("action = 'DENY'"), "src_ip").select("src_ip", "second", "severity")
     return for_each_batch(feed.writeStream, lake, "attack_episodes", every, absorb)
@@ -53,19 +54,26 @@ def read_episodes(lake: Lake, min_denials: int = 10) -> DataFrame:
     )
 
 
-def _episode_table(lake: Lake) -> DatedTable:
+def _episode_table(lake: Lake) -> KeyedTable:
     """All episodes, since a short one may still grow. Each is filed under every date that it covers."""
-    return lake.dated_table("live/attack_episodes", {**_EPISODE_TYPES, "event_date": "date"})
+    return lake.keyed_table("live/attack_episodes", _EPISODE_TYPES, "src_ip", "first_second")
 
 
-def _merge_into(table: DatedTable, spans: DataFrame, max_gap: int, batch_id: int) -> None:
-    with Scratch(table.spark) as scratch:
-        spans = scratch.store(spans)
-        on_nearby_dates = table.read_dates(dates_in(spans.select(_each_date(margin=max_gap))))
-        addresses = spans.select("src_ip").distinct()
-        nearby = scratch.store(on_nearby_dates.join(addresses, "src_ip", "left_semi").drop("event_date").distinct())
-        obsolete = nearby.select("src_ip", "first_second", _each_date())
-        table.replace(obsolete, scratch.store(_merged(spans.unionByName(nearby), max_gap)), change_id=batch_id)
+def _merge_into(table: KeyedTable, spans: DataFrame, max_gap: int, batch_id: int) -> None:
+    """Merge with the episodes as they were before this batch, so that a replay finds the same changes."""
+    on_nearby_dates = is_on(dates_in(spans.select(_each_date(margin=max_gap))))
+    first, last = spans.agg(*span_bounds()).first()
+    if first is None:
+        return
+    # An episode only ever grows at its end, so its later versions pass these bounds too.
+    in_reach = (F.col("last_second") >= first - max_gap) & (F.col("first_second") <= last + max_gap)
+
+    def touched(changes: DataFrame) -> DataFrame:
+        return changes.where(on_nearby_dates & in_reach).join(spans.select("src_ip").distinct(), "src_ip", "left_semi")
+
+    nearby = materialize(table.read(touched, before=batch_id).drop("event_date").distinct())
+    old, new = nearby.select("*", _each_date()), materialize(_merged(spans.unionByName(nearby), max_gap))
+    table.upsert(new.subtract(old), batch_id, withdrawn=old.subtract(new))
 
 
 def _merged(spans: DataFrame, max_gap: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Continuous ingestion of uploads, notices and record feeds."""
+"""Continuous ingestion of uploads, notices, folders and record feeds."""
 
 from collections.abc import Callable
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.object_keys import RAW, is_raw_file
-from fenceline.plans.ingest import act_on_notices, ingest_changed
+from fenceline.plans.ingest import act_on_notices, catch_up, ingest_changed, revisit_announced
 from fenceline.schemas import LogSource
 from fenceline.sources.uploads import UploadStore, UploadTable, raw_files
 from fenceline.storage.lake import Lake
 from fenceline.streaming.runner import for_each_batch, resumable
 
 QUALITY_METRICS = "quality"
+_CORES_PER_FILE = 4
 
 
 def ingest_uploads(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -24,13 +25,18 @@ def ingest_uploads(lake: Lake, uploads: DataFrame, every: str | None = None) ->
         ingest_changed(lake, store, raw_files(store.listing(RAW)))
 
     arrivals = uploads.where(is_raw_file(F.col("object_key")))
-    return for_each_batch(arrivals.writeStream, lake, "ingest_uploads", every, ingest_batch)
+    return for_each_batch(arrivals.writeStream, lake, "ingest_uploads", every, ingest_batch, store_batch=False)
 
 
 def ingest_announced(
     lake: Lake, open_store: Callable[[], UploadStore], notices: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Ingest files as a stream of arrival notices announces them. Each batch opens the store afresh."""
+    """Ingest files as a stream of arrival notices announces them. Each batch opens the store afresh.
+
+    A notice may come before its file. Each batch looks again for the files that are still awaited,
+    and each start looks at all that were ever announced, whether or not there is a new notice.
+    """
+    revisit_announced(lake, open_store())
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
         act_on_notices(lake, open_store(), batch)
@@ -38,6 +44,20 @@ def ingest_announced(
     return for_each_batch(notices.writeStream, lake, "ingest_announced", every, ingest_batch)
 
 
+def watch_raw_folder(lake: Lake, every: str) -> StreamingQuery:
+    """Keep ingesting the files that appear or change in the lake's raw folder, without any notices.
+
+    Spark's file stream would miss empty, underscore-named and replaced files. So the stream is a
+    clock, and at each tick tasks list the folder and compare it with the manifest.
+    """
+
+    def look(_tick: DataFrame, _batch_id: int) -> None:
+        catch_up(lake, lake.uploads)
+
+    ticks = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.writeStream, lake, "watch_raw_folder", every, look, store_batch=False)
+
+
 def curate_log(lake: Lake, source: LogSource, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each record of a log stream exactly once to the source's curated table.
 
@@ -52,5 +72,8 @@ def curate_log(lake: Lake, source: LogSource, log: DataFrame, every: str | None
         F.count_if("_has_issues").alias("flagged_records"),
         F.sum("_issue_count").alias("issues_count"),
     )
-    writer = counted.writeStream.format("parquet").partitionBy("event_date")
+    # Each date gets a few files per batch instead of one from every task, and still has several writers.
+    files_per_date = max(1, lake.spark.sparkContext.defaultParallelism // _CORES_PER_FILE)
+    gathered = counted.repartition("event_date", F.pmod(F.hash("file_key", "row_num"), F.lit(files_per_date)))
+    writer = gathered.writeStream.format("parquet").partitionBy("event_date")
     return resumable(writer, lake, f"curate_{source.name}", every).start(table.path)

@@ -6,20 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fenceline.functions.times import day_text, iso_time, parse_date
 from fenceline.operators.ranking import top_n
-from fenceline.operators.versions import of_latest_version
+from fenceline.operators.versions import mark_latest_version
 from fenceline.reports import standard
-from fenceline.storage.dated import DatedTable
+from fenceline.runtime.scratch import materialize
+from fenceline.storage.dated import dates_in, is_on
+from fenceline.storage.keyed import KeyedTable
 from fenceline.storage.lake import Lake
-from fenceline.storage.parquet import ParquetTable, SingleFileTable
+from fenceline.storage.parquet import SingleFileTable
 from fenceline.streaming.runner import for_each_batch
 
 # The hourly totals grow with the calendar and not with the traffic.
 _HOURLY_STATE_STORES = 4
 
 
-def hourly_traffic_table(lake: Lake) -> DatedTable:
+def hourly_traffic_table(lake: Lake) -> KeyedTable:
     """The output of `keep_hourly_traffic`."""
-    return lake.dated_table("live/traffic_by_hour", {**standard.TRAFFIC_BY_HOUR.column_types, "event_date": "date"})
+    return lake.keyed_table("live/traffic_by_hour", standard.TRAFFIC_BY_HOUR.column_types, "hour", "action")
 
 
 def leaderboard_table(lake: Lake) -> SingleFileTable:
@@ -28,20 +30,16 @@ def leaderboard_table(lake: Lake) -> SingleFileTable:
     return SingleFileTable(lake.spark, lake.path("live/top_blocked_ips"), columns)
 
 
-def daily_summary_table(lake: Lake) -> ParquetTable:
+def daily_summary_table(lake: Lake) -> SingleFileTable:
     """The output of `keep_daily_summary`."""
-    return lake.table("live/daily_summary", standard.DAILY_SUMMARY.column_types)
+    return SingleFileTable(lake.spark, lake.path("live/daily_summary"), standard.DAILY_SUMMARY.column_types)
 
 
 def keep_hourly_traffic(lake: Lake, firewall: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the new total of each hour and action that a batch adds to."""
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        hourly_traffic_table(lake).upsert(changed, "hour", "action")
-
     totals = standard.hourly_counts(firewall, "action").withColumn("event_date", parse_date(day_text("hour")))
     writer = totals.writeStream.outputMode("update")
-    return for_each_batch(writer, lake, "traffic_by_hour", every, upsert, _HOURLY_STATE_STORES)
+    return for_each_batch(writer, lake, "traffic_by_hour", every, hourly_traffic_table(lake).upsert, _HOURLY_STATE_STORES)
 
 
 def keep_leaderboard(
@@ -73,16 +71,28 @@ def keep_daily_summary(
     """Publish the daily summary after each batch, counting only the latest version of each file.
 
     The state is what each version of a file contributes to each day, so a replaced version drops
-    out without any record being read again. Any re-upload outranks the first delivery.
+    out without any record being read again. Any re-upload outranks the first delivery. A batch
+    stores only the contributions that it changes, and adds up only their dates again.
     """
-    table = daily_summary_table(lake)
-
-    def publish(contributions: DataFrame, _batch_id: int) -> None:
-        sums = (F.try_sum(measure).alias(measure) for measure in standard.DAILY_SUMMARY.measures)
-        table.overwrite(of_latest_version(contributions).groupBy("day").agg(*sums))
+    table, report = daily_summary_table(lake), standard.DAILY_SUMMARY
+    columns = {"file_key": "string", "uploaded_at": "timestamp_ntz", **report.column_types}
+    contributions = lake.keyed_table("live/daily_contributions", columns, "file_key", "day")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("event_date", parse_date(F.col("day")))
+        earlier = contributions.read(lambda stored: stored.join(changed, "file_key", "left_semi"), before=batch_id)
+        both = changed.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        changes = materialize(mark_latest_version(both).where("is_new = is_latest"))
+        contributions.upsert(changes.where("is_latest"), batch_id, withdrawn=changes.where("NOT is_latest"))
+
+        touched = is_on(dates_in(changes))
+        sums = (F.try_sum(measure).alias(measure) for measure in report.measures)
+        renewed = contributions.read(lambda stored: stored.where(touched)).groupBy("day").agg(*sums)
+        others = table.read().withColumn("event_date", parse_date(F.col("day"))).where(~touched).drop("event_date")
+        table.overwrite(materialize(renewed).unionByName(others))
 
     first_delivery = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
     versions = firewall.withColumn("uploaded_at", first_delivery).unionByName(reuploads)
     by_version = versions.groupBy("file_key", "uploaded_at", day_text("timestamp").alias("day"))
-    writer = by_version.agg(*standard.traffic_totals()).writeStream.outputMode("complete")
+    writer = by_version.agg(*standard.traffic_totals()).writeStream.outputMode("update")
     return for_each_batch(writer, lake, "daily_summary", every, publish)

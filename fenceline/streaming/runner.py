@@ -7,14 +7,22 @@ has arrived and stop. Either way it resumes from its checkpoint in the lake.
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fenceline.runtime.scratch import Scratch
-from fenceline.runtime.session import SHUFFLE_PARTITIONS, is_local
+from fenceline.runtime.scratch import scratch_scope
+from fenceline.runtime.session import SHUFFLE_PARTITIONS, is_local, unless_set
 from fenceline.storage.lake import Lake
 
+# Streams accept any lateness, so their state only grows and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -31,19 +39,21 @@ def for_each_batch(
     every: str | None,
     handle: Callable[[DataFrame, int], None],
     max_state_stores: int | None = None,
+    store_batch: bool = True,
 ) -> StreamingQuery:
     """Start a stream that passes each batch and its number to `handle`, which must tolerate a replay.
 
-    The batch is computed once into a scratch table, so `handle` may use it any number of times
-    and gets adaptive execution, which Spark turns off inside a stateful stream.
+    With `store_batch`, the batch is computed once into a scratch table, so `handle` may use it any
+    number of times and gets adaptive execution, which Spark turns off inside a stateful stream.
+    State is kept in RocksDB unless the session has chosen a store.
     """
 
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(lake.spark) as scratch:
-            handle(scratch.store(batch), batch_id)
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(lake.spark) as scratch:
+            handle(scratch.store(batch) if store_batch else batch, batch_id)
 
-    with _state_stores_limited(lake.spark, max_state_stores):
-        return resumable(writer, lake, name, every).foreachBatch(handle_stored).start()
+    with unless_set(lake.spark, _STATE_ON_DISK), _state_stores_limited(lake.spark, max_state_stores):
+        return resumable(writer, lake, name, every).foreachBatch(handle_in_scope).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -57,6 +67,14 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def await_fresh_batch(query: StreamingQuery) -> None:
+    """Wait until a running stream has finished a batch that began after this call, or has ended."""
+    called_at = datetime.now(UTC)
+    while not query.awaitTermination(timeout=0.1):
+        if (progress := query.lastProgress) and datetime.fromisoformat(progress.timestamp) >= called_at:
+            return
+
+
 @contextmanager
 def _state_stores_limited(spark: SparkSession, limit: int | None) -> Iterator[None]:
     """A stream commits one state store per shuffle partition in every batch, and keeps that number.

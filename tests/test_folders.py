@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 
 import pytest
@@ -9,9 +10,11 @@ import pytest
 from fenceline import cli
 from fenceline.plans import ingest
 from fenceline.quality.uploads import header_drift
-from fenceline.schemas import FIREWALL, VPN
+from fenceline.schemas import FIREWALL, SOURCES, VPN
 from fenceline.sources.folder_tasks import cut_between_records
 from fenceline.sources.folders import UploadFolder
+from fenceline.streaming.ingest import watch_raw_folder
+from fenceline.streaming.runner import await_fresh_batch
 from tests.support import csv_file, local, notice_body, rows_of, sorted_rows
 
 
@@ -68,6 +71,42 @@ def test_a_large_file_keeps_its_row_numbers_across_pieces(lake):
     ingest.ingest_raw_zone(lake, UploadFolder(lake.spark, lake.root, piece_bytes=1000), sources=[VPN])
     assert sorted_rows(lake.processed(VPN).read(), "row_num", "user") == list(enumerate(users, start=1))
 
+    put(lake, "raw/vpn/large.csv", csv_file(VPN, {}))
+    ingest.catch_up(lake, lake.uploads)
+    assert rows_of(lake.processed(VPN).read(), "user") == [("ada",)]
+
+
+def test_a_changed_file_is_replaced_even_if_its_time_is_the_same_or_older(lake):
+    for user, modified in [("ada", 2000), ("another size", 2000), ("restored one", 1000)]:
+        put(lake, "raw/vpn/a.csv", csv_file(VPN, {"user": user}))
+        os.utime(local(lake.path("raw/vpn/a.csv")), (modified, modified))
+        ingest.catch_up(lake, lake.uploads)
+        assert rows_of(lake.processed(VPN).read(), "user") == [(user,)]
+    assert rows_of(ingest.catch_up(lake, lake.uploads), "state") == [("kept",)]
+
+
+def test_a_watched_folder_is_ingested_without_notices(lake):
+    put(lake, "raw/vpn/_a.csv", csv_file(VPN, {}))
+    stream = watch_raw_folder(lake, every="1 second")
+    try:
+        await_fresh_batch(stream)
+        put(lake, "raw/vpn/_a.csv", "")
+        put(lake, "raw/vpn/b.csv", csv_file(VPN, {"user": "bo"}))
+        await_fresh_batch(stream)
+    finally:
+        stream.stop()
+    assert rows_of(lake.processed(VPN).read(), "user") == [("bo",)]
+
+
+def test_every_announced_key_is_ingested_awaited_or_reported(lake):
+    put(lake, "raw/vpn/export.csv/part-0.csv", csv_file(VPN, {}))
+    put(lake, "secret.csv", csv_file(VPN, {"user": "outside the raw zone"}))
+    keys = ["raw/vpn/export.csv/part-0.csv", "raw/vpn/../../secret.csv", f"raw/vpn/{'long' * 70}.csv"]
+    put(lake, "notices/1.json", notice_body(*keys))
+    command(lake, "watch", lake.path("notices"))
+    assert rows_of(lake.processed(VPN).read(), "file_key") == [(keys[0],)]
+    assert rows_of(lake.table(ingest.REFUSED_KEYS, ingest.KEY_TYPES).read()) == [(keys[1],)]
+
 
 def test_commands_lead_from_landed_files_to_the_dashboard(lake):
     put(lake, "landing/firewall_1.csv", csv_file(FIREWALL, {"action": "drop"}, {}))
@@ -78,8 +117,12 @@ def test_commands_lead_from_landed_files_to_the_dashboard(lake):
     assert rows_of(command(lake, "ingest")) == [("firewall", "processed", 2, 4, 0)]
     assert lake.manifest.read().count() == 2
     assert rows_of(command(lake, "sql", "SELECT sum(bytes_sent) FROM firewall_logs")) == [(40,)]
-    assert rows_of(command(lake, "curate"), "source", "records") == [("firewall", 4)]
     assert rows_of(command(lake, "publish"), "total_events", "blocked") == [(4, 1)]
+    assert rows_of(command(lake, "curate"), "source", "records") == [("firewall", 4)]
+    counts = ", ".join(f"(SELECT count(*) FROM {source.log_table}_by_date)" for source in SOURCES)
+    assert rows_of(command(lake, "sql", f"SELECT {counts}")) == [(4, 0, 0)]
+    selection = "--last-day", "2025-03-04", "--users", "ada"
+    assert rows_of(command(lake, "measures", *selection), "block_rate", "active_users") == [(0.25, 0)]
     assert rows_of(command(lake, "dashboard"), "block_rate", "top_blocked_ip") == [(0.25, "192.0.2.1")]
 
 

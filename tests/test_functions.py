@@ -170,7 +170,9 @@ def test_keys_are_routed_to_the_first_source_that_fits(spark):
     assert apply(spark, object_keys.route, expected) == expected
 
 
-def test_keys_that_could_leave_their_folder_are_no_plain_paths(spark):
-    unsafe = ["raw/../a.csv", "/raw/a.csv", "raw//a.csv", "raw/./a.csv", "raw/a\0.csv", "raw/a.csv/b.csv", "é" * 128]
-    expected = {**dict.fromkeys(unsafe, False), "raw/_é %20+/..a.csv": True}
+def test_only_keys_that_cannot_name_themselves_are_no_plain_paths(spark):
+    unsafe = ["raw/../a.csv", "/raw/a.csv", "raw//a.csv", "raw/./a.csv", "raw/a\0.csv"]
+    plain = ["raw/_é %20+/..a.csv", "raw/a.csv/b.csv", "raw/a\tb.csv", "é" * 127, "é" * 128]
+    expected = {**dict.fromkeys(unsafe, False), **dict.fromkeys(plain, True)}
     assert apply(spark, object_keys.is_plain_path, expected) == expected
+    assert apply(spark, object_keys.can_be_created, expected) == {**expected, "é" * 128: False}

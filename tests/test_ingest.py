@@ -2,16 +2,29 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
 
+from fenceline.operators.normalize import to_log
 from fenceline.plans import ingest, landing, publish, zones
 from fenceline.schemas import FIREWALL, SOURCES, VPN
 from fenceline.sources.notices import NOTICE_TYPES
-from fenceline.sources.uploads import UploadTable
+from fenceline.sources.uploads import UploadTable, raw_files, read_pieces
 from fenceline.storage.manifest import Manifest
-from tests.support import NOON, csv_file, files_below, local, notice_body, rows_of, sorted_rows, table_frame, upload
+from tests.support import (
+    NOON,
+    csv_file,
+    files_below,
+    local,
+    notice_body,
+    records,
+    rows_of,
+    sorted_rows,
+    table_frame,
+    upload,
+)
 
 A, B, C = "raw/vpn/a.csv", "raw/vpn/b.csv", "raw/vpn/c.csv"
 
@@ -48,6 +61,27 @@ def test_output_is_standard_csv_in_schema_order_with_counts_and_first_issues(lak
     assert (first["user"], first["status"], first["_processed_at"]) == (awkward_name, "FAIL", entry.processed_at)
 
 
+def test_ingested_files_hold_the_same_log_as_their_normalized_records(lake):
+    # Made-up values from the characters that CSV writers and number parsers treat specially.
+    rng, parts = random.Random(0), [*'a1 ,"\'\\#\r\n\t\0\ufeff', "drop", "4/3/2025 1:2:3", "1e3"]
+    changes = {
+        source: [{name: "".join(rng.choices(parts, k=rng.randrange(4))) for name in source.fields} for _ in range(500)]
+        for source in SOURCES
+    }
+    files = (upload(n, f"raw/{source.name}/a.csv", csv_file(source, *changes[source]), 24) for n, source in enumerate(SOURCES))
+    ingest.ingest_raw_zone(lake, store_of(lake, *files))
+    for source, stored in lake.processed_logs().items():
+        expected = to_log(table_frame(lake.spark, source.record_table, records(source, *changes[source])), source)
+        assert sorted_rows(stored.drop("_processed_at")) == sorted_rows(expected.drop("_processed_at"))
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [2, 1, 0])
+def test_the_same_uploads_are_read_whichever_list_is_broadcast(spark, max_broadcast_ids):
+    uploads = [upload(1, A, "old"), upload(2, A, "a"), upload(3, B, "b"), upload(4, "raw/firewall/a.csv", "other")]
+    store = UploadTable(table_frame(spark, "log_uploads", uploads), max_broadcast_ids)
+    assert sorted_rows(read_pieces(store, raw_files(store.listing("raw/")), [VPN]), "content") == [("a",), ("b",)]
+
+
 def test_a_list_of_keys_can_be_ingested_twice_without_doubling_rows(lake):
     store = store_of(lake, upload(1, A, vpn_file("ada")), upload(2, B, vpn_file("bo")))
     for _ in range(2):
@@ -143,3 +177,12 @@ def test_staging_copies_files_unchanged_and_never_outside_the_raw_folder(lake, t
     assert local(lake.path("raw/vpn/vpn_1.csv")).read_bytes() == content.encode()
     copies = [path for path in Path(tmp_path).rglob("*.csv") if "processed" not in path.parts]
     assert [path.parent for path in copies] == [local(lake.path("raw/vpn"))] * 2
+
+
+def test_a_staged_file_keeps_its_name_and_its_source(lake):
+    report = landing.stage_and_ingest(lake, store_of(lake, upload(1, "landing/vpn_x/firewall/a.csv", vpn_file("ada"))))
+    ((raw_key,),) = rows_of(report, "raw_key")
+    assert stored_users(lake) == [("raw/vpn/vpn_x/firewall/a.csv", "ada")]
+    local(lake.path(raw_key)).write_text(vpn_file("bo"))
+    ingest.catch_up(lake, lake.uploads)
+    assert stored_users(lake) == [(raw_key, "bo")]

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fenceline.operators.joins import join_summary
+from fenceline.plans.lines import processed_lines
 from fenceline.registry import QUERIES
-from fenceline.schemas import SOURCES
-from fenceline.sources.tables import read_log
+from fenceline.schemas import SOURCES, VPN
+from fenceline.sources.tables import read_log, read_uploads
+from fenceline.sources.uploads import parse_records, raw_files, read_pieces
 from fenceline.storage.processed import file_id
 from tests.support import session_settings
 
@@ -51,9 +53,26 @@ def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, awkward_
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, awkward_dir)))
 
 
+def test_findings_scan_each_log_once(spark, awkward_dir):
+    assert final_plan(QUERIES["key_findings"](spark, awkward_dir)).count("FileScan") == 3
+
+
+def test_contents_are_filtered_at_the_scan_and_not_shuffled_by_key(spark, awkward_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings):
+        store = read_uploads(spark, awkward_dir)
+        plan = final_plan(read_pieces(store, raw_files(store.listing("raw/")), [VPN]))
+    above_the_scan, _, scan = plan.partition("content:string")[0].partition("FileScan")
+    assert "BroadcastHashJoin" in above_the_scan and "hashpartitioning" not in above_the_scan
+    assert "StringStartsWith(object_key,raw/)" in scan and "StringContains(object_key,/vpn/)" in scan
+
+
 def test_the_widest_generated_code_can_be_compiled(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_method(QUERIES["field_quality_profile"](spark, awkward_dir)) < JIT_LIMIT
+        store = read_uploads(spark, awkward_dir)
+        lines = processed_lines(parse_records(read_pieces(store, raw_files(store.listing("raw/")))), "now")
+        assert largest_method(lines.select("line", "missing", "refused")) < JIT_LIMIT
         for source in SOURCES:
             log = read_log(spark, awkward_dir, source).withColumn("file_id", file_id("file_key"))
             assert largest_method(log.sortWithinPartitions("file_id")) < JIT_LIMIT

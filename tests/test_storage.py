@@ -9,7 +9,8 @@ import pytest
 from fenceline.plans import zones
 from fenceline.reports import exports, standard
 from fenceline.schemas import FIREWALL, VPN
-from fenceline.storage.catalog import register_tables
+from fenceline.storage import keyed
+from fenceline.storage.catalog import register_tables, run_sql
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
 from tests.support import at, files_below, frame, local, log_frame, records, rows_of, sorted_rows, table_frame
@@ -70,6 +71,27 @@ def test_a_date_range_does_not_open_other_dates(lake, curated):
     assert sorted_rows(summary, "event_date", "total_events") == [(date(2025, 3, 5), 2), (date(2025, 3, 6), 1)]
 
 
+def test_a_refresh_does_not_open_other_dates(lake, curated, moved_file):
+    for path in files_below(f"{curated.path}/event_date=2025-03-06"):
+        path.write_text("made-up damage: reading this file would fail")
+    assert set(zones.refresh_curated(lake, FIREWALL, moved_file)) == {"2025-03-04", "2025-03-05", "2025-03-07", None}
+
+
+def test_compaction_drops_superseded_changes_but_keeps_a_batch_replayable(lake, monkeypatch):
+    def counts(**by_key):
+        rows = [(key, count, date(2025, 3, 4)) for key, count in by_key.items()]
+        return frame(lake.spark, rows, key="string", count="bigint", event_date="date")
+
+    monkeypatch.setattr(keyed, "BATCHES_PER_COMPACTION", 2)
+    table = lake.keyed_table("live/counts", {"key": "string", "count": "bigint"}, "key")
+    table.upsert(counts(a=1, b=1, c=1), 0)
+    table.upsert(counts(a=2), 1, withdrawn=counts(a=1, b=1))
+    table.upsert(counts(c=3), 2)
+    assert table.changes.read().count() == 3
+    assert sorted_rows(table.read(before=2), "key", "count") == [("a", 2), ("c", 1)]
+    assert sorted_rows(table.read(), "key", "count") == [("a", 2), ("c", 3)]
+
+
 def test_curating_again_replaces_the_registered_table(lake, curated):
     march = date(2025, 3, 1), date(2025, 3, 31)
     assert zones.summarize_dates(lake, *march).count() == 3
@@ -100,7 +122,6 @@ def test_registered_tables_show_files_that_are_added_later(lake):
     lake.processed(VPN).replace_files(log_frame(lake.spark, VPN, {}, {}))
     assert count() == 2
     Lake(lake.spark, lake.root, "elsewhere").processed(VPN).replace_files(log_frame(lake.spark, VPN, {"file_key": "b"}))
-    register_tables(lake)
     assert count() == 3
 
 
@@ -117,10 +138,12 @@ def test_a_root_with_someone_elses_output_is_refused(spark, tmp_path):
         Lake(spark, str(tmp_path))
 
 
-def test_a_root_may_hold_spaces_quotes_and_percent_signs(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "ada's 100% lake"), "odd_root")
+def test_a_root_may_hold_spaces_quotes_brackets_and_percent_signs(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "ada's 100% lake[1]"), "odd_root")
     zones.write_processed(lake, {VPN: table_frame(spark, "vpn_raw", records(VPN, {}))})
-    assert register_tables(lake)[VPN].count() == 1
+    zones.write_curated(lake, {VPN: lake.processed(VPN).read()})
+    assert lake.curated(VPN).read().count() == 1
+    assert run_sql(lake, "SELECT user FROM vpn_logs UNION ALL SELECT user FROM vpn_logs_by_date").count() == 2
 
 
 def test_an_export_is_one_quoted_file_that_replaces_the_last(spark, tmp_path):
@@ -134,12 +157,13 @@ def test_an_export_is_one_quoted_file_that_replaces_the_last(spark, tmp_path):
     assert os.listdir(tmp_path) == ["out.csv"]
 
 
-def test_a_large_export_is_written_in_parts_and_keeps_its_order(spark, tmp_path):
-    report = spark.range(1, 101, numPartitions=12).selectExpr("string(id) AS src_ip", "id AS total_bytes")
-    exports.export_csv(report, str(tmp_path), "out.csv", max_single_file_rows=50)
-    assert len(files_below(tmp_path / "out.csv")) == 12
-    cells = exports.exported_cells(exports.load_reports(spark, str(tmp_path)))
-    assert sorted_rows(cells, "position", "value") == [(n, n) for n in range(1, 101)]
+def test_a_large_export_and_a_small_rerun_are_each_one_ordered_file(spark, tmp_path):
+    for rows in (2_000_001, 3):
+        report = spark.range(1, rows + 1, numPartitions=12).selectExpr("'a' AS src_ip", "id AS total_bytes")
+        exports.export_csv(report, str(tmp_path), "out.csv")
+        assert [(path.name, path.is_file()) for path in tmp_path.glob("[!.]*")] == [("out.csv", True)]
+        cells = exports.exported_cells(exports.load_reports(spark, str(tmp_path)))
+        assert rows_of(cells.selectExpr("count(*)", "count_if(position = value)")) == [(rows, rows)]
 
 
 def test_results_are_recognized_by_header_and_the_newest_wins(spark, tmp_path):

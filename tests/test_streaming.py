@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fenceline.operators.normalize import to_log
@@ -14,7 +15,21 @@ from fenceline.sql_text import statement
 from fenceline.streaming import episodes, ingest, queries, reports
 from fenceline.streaming.runner import await_all
 from tests.awkward import awkward_tables
-from tests.support import add_part, assert_matches_sql, at, log_frame, records, rows_of, sorted_rows, write_tables
+from tests.support import (
+    NOON,
+    add_part,
+    assert_matches_sql,
+    at,
+    csv_file,
+    files_below,
+    log_frame,
+    notice_body,
+    records,
+    rows_of,
+    sorted_rows,
+    upload,
+    write_tables,
+)
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 MIDNIGHT = 12 * 3600
@@ -28,22 +43,24 @@ def forget_last_commit(root):
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def deliver_in_thirds(spark, name, folder):
+def deliver_in_parts(spark, name, folder):
+    """The second and third delivery follow a replay, and the last a plain restart."""
     tables = awkward_tables(seed=2)
     verdicts = tables.pop("ip_verdicts")
     data_dir, root = write_tables(folder / "data", ip_verdicts=verdicts), str(folder / "lake")
     for rows in tables.values():
         random.Random(0).shuffle(rows)
-    for third in range(3):
-        write_tables(data_dir, **{table: rows[third::3] for table, rows in tables.items()})
+    for part in range(4):
+        write_tables(data_dir, **{table: rows[part::4] for table, rows in tables.items()})
         assert_matches_sql(QUERIES[name](spark, data_dir, root), data_dir, statement(name))
-        forget_last_commit(root)
+        if part < 2:
+            forget_last_commit(root)
 
 
 @pytest.fixture(scope="module")
 def deliveries(spark, tmp_path_factory):
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(deliver_in_thirds, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+    yield {name: pool.submit(deliver_in_parts, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
     pool.shutdown(cancel_futures=True)
 
 
@@ -52,6 +69,37 @@ def test_a_stream_is_right_after_every_restart_and_replay(deliveries, name):
     deliveries[name].result()
 
 
+@pytest.mark.parametrize("replay", [False, True])
+def test_a_file_that_follows_its_notice_is_ingested_without_another(spark, tmp_path, replay):
+    data_dir = write_tables(tmp_path / "data", arrival_notices=[(1, NOON, notice_body("raw/vpn/a.csv"))])
+    root = str(tmp_path / "lake")
+    assert queries.ingest_on_notice(spark, data_dir, root).isEmpty()
+    if replay:
+        forget_last_commit(root)
+    add_part(data_dir, "log_uploads", [upload(1, "raw/vpn/a.csv", csv_file(VPN, {})), upload(2, "raw/vpn/b.csv", "")])
+    assert rows_of(queries.ingest_on_notice(spark, data_dir, root), "object_key") == [("raw/vpn/a.csv",)]
+
+
+@pytest.mark.parametrize("name", ["stream_daily_summary_reuploads", "stream_attack_episodes", "stream_hostile_ip_alerts"])
+def test_one_new_record_writes_only_what_it_changes(spark, tmp_path, name):
+    action = "ALLOW" if name == "stream_hostile_ip_alerts" else "DENY"
+    crowd = records(FIREWALL, *({"src_ip": f"host{n}", "file_key": f"file{n}"} for n in range(200)), action=action)
+    data_dir = write_tables(tmp_path / "data", firewall_raw=crowd, ip_verdicts=[("10.0.0.1", True, NOON)])
+    QUERIES[name](spark, data_dir, root := str(tmp_path / "lake"))
+    before = files_below(f"{root}/live")
+    add_part(data_dir, "firewall_raw", crowd[:1])
+    assert_matches_sql(QUERIES[name](spark, data_dir, root), data_dir, statement(name))
+    after = files_below(f"{root}/live")
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) <= 2
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    queries.stream_top_blocked_ips(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/top_blocked_ips/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_backlog_is_worked_off_in_batches_with_few_state_stores(spark, lake, tmp_path):
     for late_hours in ([0, 1], [0], [-48, 0]):
         add_part(tmp_path, "firewall_raw", records(FIREWALL, *({"timestamp": at(3600 * hour)} for hour in late_hours)))
