@@ -3,10 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from fenceline.registry import QUERIES
 from fenceline.runtime.session import build_session
 from fenceline.storage.lake import Lake
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import sorted_rows, write_tables
+
+
+def samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A month of typical logs."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Ten times as many, for tests that need statistics."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +58,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a named query over the given rows of some tables, and return its sorted rows."""
+
+    def run(name, **rows_by_table):
+        return sorted_rows(QUERIES[name](spark, write_tables(tmp_path_factory.mktemp(name), **rows_by_table)))
+
+    return run
+
+
 @pytest.fixture
 def lake(spark, tmp_path, request):
     return Lake(spark, str(tmp_path / "lake"), database=f"lake_{abs(hash(request.node.nodeid))}")
