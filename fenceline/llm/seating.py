@@ -86,6 +86,7 @@ def _draw_many_tables(
         too_many = log_rates + odds - discount * np.logaddexp(0, odds) > np.log(customers)
         low, high = np.where(too_many, low, odds), np.where(too_many, odds, high)
     mean = -np.exp(log_rates) * np.expm1(-discount * np.logaddexp(0, low)) / discount
-    variance = np.maximum(0, mean - customers / (1 + (1 - discount) * np.exp(low)))
-    further = mean + np.sqrt(variance / mean) * (random.poisson(mean) - mean)
-    return np.clip(1 + np.floor(further + random.random(len(mean))), 1, customers).astype(np.int64)
+    # At low rates the count is one plus a Poisson variable. Both that one and the spread fade as tables fill up.
+    dispersion = np.maximum(0, 1 - customers / (mean * (1 + (1 - discount) * np.exp(low))))
+    tables = mean + dispersion + np.sqrt(dispersion) * (random.poisson(mean) - mean)
+    return np.clip(np.floor(tables + random.random(len(mean))), 1, customers).astype(np.int64)
