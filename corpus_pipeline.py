@@ -12,7 +12,7 @@ from fenceline.llm.near_duplicates import drop_near_duplicates
 from fenceline.llm.queries import MIX, packing_layout
 from fenceline.llm.tables import read_corpus_table, read_toxicity_grades
 from fenceline.llm.toxicity import drop_toxic, fit_toxicity
-from fenceline.runtime.scratch import materialize
+from fenceline.runtime.scratch import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
