@@ -52,7 +52,8 @@ def _join_stars(stars: DataFrame, scratch: Scratch) -> DataFrame:
     )
     bridges = nodes.selectExpr("leader AS src", "explode(one_per_block) AS dst").where("src != dst")
     bridged = scratch.store(connected_components(bridges))
-    components = scratch.store(bridged.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("count")))
-    renamed = join_groups(bridged, components, "component", ["node"]).selectExpr("node AS leader", "first")
-    renamed = scratch.store(renamed.join(nodes.groupBy("leader").count(), "leader"))
+    components = bridged.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("count"))
+    firsts = join_groups(bridged, scratch.store(components), "component", ["node"])
+    followers = nodes.groupBy("leader").count()
+    renamed = scratch.store(firsts.selectExpr("node AS leader", "first").join(followers, "leader"))
     return join_groups(nodes, renamed, "leader", ["node"], "left").selectExpr("node", "nvl(first, leader) AS leader")

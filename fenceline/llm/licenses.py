@@ -49,7 +49,7 @@ def scan_licenses(
 
     def may_match(words: Column) -> Column:
         # Each shared bigram starts at a known word, and all but one of the distinct words start a bigram.
-        return _let(count_known(words), lambda known: (known > 1) & (known >= least_share * (F.size(F.array_distinct(words)) - 1)))
+        return count_known(words) >= F.greatest(least_share * (F.size(F.array_distinct(words)) - 1), F.lit(2))
 
     def best_match(bigrams: Column) -> Column:
         size = F.size(bigrams)
@@ -59,7 +59,8 @@ def scan_licenses(
 
     passages = _let(_normalize(F.col("text")), lambda text: _passages(text, count_known))
     plausible = F.filter(F.transform(passages, _words), may_match)
-    matches = F.filter(F.transform(F.transform(plausible, _bigrams), best_match), lambda match: -match["cost"] >= min_dice)
+    best_of_each = F.transform(F.transform(plausible, _bigrams), best_match)
+    matches = F.filter(best_of_each, lambda match: -match["cost"] >= min_dice)
     # A generator hands the matches on as a value; a projection would be repeated in each use and later filter.
     scanned = docs.select(F.struct("*").alias("row"), F.explode(F.array(F.sort_array(matches))).alias("matches"))
     best = F.get("matches", 0)
@@ -72,8 +73,9 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates are sent to every task and may have {MAX_TEMPLATE_CHARACTERS} characters")
     listed = spark.range(0, 1, 1, 1).select(F.explode(_constant(templates, "array<array<string>>")).alias("pair"))
+    prepared = listed.select(F.col("pair")[0], _let(_words(_normalize(F.col("pair")[1])), _bigrams))
     by_size, vocabulary = defaultdict(list), set()
-    for name, bigrams in listed.select(F.col("pair")[0], _let(_words(_normalize(F.col("pair")[1])), _bigrams)).collect():
+    for name, bigrams in prepared.collect():
         by_size[len(bigrams)].append({"license": name, "bigrams": bigrams})
         vocabulary.update(" ".join(bigrams).split())
     size_classes = [{"size": size, "templates": sized} for size, sized in by_size.items() if size]

@@ -80,26 +80,38 @@ def _draw(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
         )
     )
     uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2**52
-    rows = stored.withColumns({"source_key": F.nvl(F.md5("source"), F.lit("")), "key": -F.ln(uniform) / F.col("quality")})
+    source_key = F.coalesce(F.md5("source"), F.lit(""))
+    rows = stored.withColumns({"source_key": source_key, "key": -F.ln(uniform) / F.col("quality")})
     with workspace(docs.sparkSession) as scratch:
-        sizes = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
-        sources = scratch.store(_with_weights(scratch.store(sizes), recipe.weights, scratch))
-        sources = (
-            sources.withColumn("target", _target(sources, recipe))
-            .withColumn("epochs", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
-            .withColumn("rest", F.expr("target - epochs * source_size"))
-        )
-        summed = with_sum_before(rows.select("source_key", *_DRAW_ORDER, "size"), "source_key", _DRAW_ORDER, "size", scratch)
-        wanted = join_groups(summed, sources, "source_key", ["row_number"]).where("sum_before + size / 2 < rest")
-        cutoffs = wanted.groupBy("source_key").agg(F.max(F.struct(*_DRAW_ORDER)).alias("cutoff"))
-        sources = materialize(sources.join(cutoffs, "source_key", "left"))
+        sources = _budgets(rows, recipe, scratch)
+        sources = materialize(sources.join(_cutoffs(rows, sources, scratch), "source_key", "left"))
     once_more = F.when(F.struct(*_DRAW_ORDER) <= F.col("cutoff"), 1).otherwise(0)
     return join_groups(rows, sources, "source_key", ["row_number"]).withColumn("copies", F.col("epochs") + once_more)
 
 
+def _budgets(rows: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+    """Each source's `target`, as complete `epochs` and a `rest` of words."""
+    sizes = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    sources = scratch.store(_with_weights(scratch.store(sizes), recipe.weights, scratch))
+    return (
+        sources.withColumn("target", _target(sources, recipe))
+        .withColumn("epochs", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
+        .withColumn("rest", F.expr("target - epochs * source_size"))
+    )
+
+
+def _cutoffs(rows: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """The place in the order of drawing, as `cutoff`, of the last document that a source's rest takes."""
+    draws = rows.select("source_key", *_DRAW_ORDER, "size")
+    summed = with_sum_before(draws, "source_key", _DRAW_ORDER, "size", scratch)
+    wanted = join_groups(summed, sources, "source_key", ["row_number"]).where("sum_before + size / 2 < rest")
+    return wanted.groupBy("source_key").agg(F.max(F.struct(*_DRAW_ORDER)).alias("cutoff"))
+
+
 def _with_weights(sources: DataFrame, weights: Mapping | Sequence, scratch: Scratch) -> DataFrame:
     if isinstance(weights, Mapping):
-        weight = F.coalesce(*(F.when(F.col("source").eqNullSafe(name), share) for name, share in weights.items()), F.lit(0))
+        listed = (F.when(F.col("source").eqNullSafe(name), share) for name, share in weights.items())
+        weight = F.coalesce(*listed, F.lit(0))
     else:
         counted = sources.withColumns({"all": F.lit(0), "one": F.lit(1), "is_null": F.isnull("source")})
         sources = with_sum_before(counted, "all", ["is_null", "source"], "one", scratch)

@@ -91,5 +91,6 @@ def _search_shard(k: int, beam_width: int, block: pa.Table, shard: pa.Table) ->
         distances = np.sqrt(np.square(points[nodes] - asking[askers]).sum(axis=1))
         ids = first_ids.take(nodes)
         hits = pc.list_parent_indices(ids).to_numpy()
-        lists.append(top_lists(block[start : start + BATCH], askers[hits], ids.flatten().to_numpy(), distances[hits], k))
+        found = askers[hits], ids.flatten().to_numpy(), distances[hits]
+        lists.append(top_lists(block[start : start + BATCH], *found, k))
     return pa.concat_tables(lists)

@@ -26,7 +26,9 @@ def layout(*arrays: str, **others: pa.DataType) -> pa.Schema:
 
 def to_table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
     """The rows with their arrays packed. Columns that a row lacks are null."""
-    packed = [{name: pack(cell) if isinstance(cell, np.ndarray) else cell for name, cell in row.items()} for row in rows]
+    packed = [
+        {name: pack(cell) if isinstance(cell, np.ndarray) else cell for name, cell in row.items()} for row in rows
+    ]
     return pa.Table.from_pylist(packed, schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fenceline.llm import pitman_yor
 from fenceline.llm.parcels import answer, arrays, layout, scatter, to_table, unpack
-from fenceline.llm.pitman_yor import PARENT_STRENGTH, PitmanYorModel, Summary
+from fenceline.llm.pitman_yor import PARENT_STRENGTH, SEATING, PitmanYorModel, Summary
 from fenceline.llm.tasks import Batches, map_batches, map_paired_groups, workspace
 from fenceline.llm.token_blocks import TokenBlock, distinct_with_examples, token_blocks
 from fenceline.llm.words import each_value, ids_and_bytes, sorted_distinct
@@ -23,10 +23,9 @@ from fenceline.runtime.scratch import materialize
 # The unigram baseline adds this to the count of every word, and of the unknown word.
 BASE_SMOOTHING = 0.5
 
-_SEATING = ("context_tables", "dish_tables", "parent_tables")
 _BLOCKS = layout("lengths", "words", "tokens", doc_ids=pa.list_(pa.int64()))
 _QUESTIONS = layout("keys")
-_ANSWERS = layout("counts", "tables", *_SEATING)
+_ANSWERS = layout("counts", "tables", *SEATING)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,7 +52,8 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     with workspace(docs.sparkSession) as scratch:
         blocks = scratch.store(map_batches(ids_and_bytes(docs), partial(_gather, pitman_yor.BLOCK_TOKENS), _BLOCKS))
         about_pairs = map_batches(blocks, partial(_ask_about_pairs, summary.pair_shards), _QUESTIONS)
-        about_words = map_batches(blocks.select("sender", "words"), partial(_ask_about_words, summary.word_shards), _QUESTIONS)
+        vocabularies = blocks.select("sender", "words")
+        about_words = map_batches(vocabularies, partial(_ask_about_words, summary.word_shards), _QUESTIONS)
         pairs = map_paired_groups(model.pairs, about_pairs, ["shard"], _look_up_pairs, _ANSWERS)
         words = map_paired_groups(model.words, about_words, ["shard"], partial(_look_up_words, summary), _ANSWERS)
         answers = scratch.store(pairs).union(scratch.store(words))
@@ -88,7 +88,7 @@ def _look_up_pairs(shard: pa.Table, questions: pa.Table) -> pa.Table:
 
 
 def _look_up_words(summary: Summary, shard: pa.Table, questions: pa.Table) -> pa.Table:
-    return _look_up(shard, questions, counts=(0,), **dict.fromkeys(_SEATING, (len(summary.samples), 0)))
+    return _look_up(shard, questions, counts=(0,), **dict.fromkeys(SEATING, (len(summary.samples), 0)))
 
 
 def _look_up(shard: pa.Table, questions: pa.Table, **empty_shapes: tuple[int, ...]) -> pa.Table:
@@ -122,7 +122,7 @@ def _predict(
 ) -> np.ndarray:
     """The probability of each dish in its context, averaged over the seatings at their mean strength."""
     customers, summed_tables = arrays(about_pairs, "counts", "tables")
-    counts, *seatings = arrays(about_words, "counts", *_SEATING)
+    counts, *seatings = arrays(about_words, "counts", *SEATING)
     strength = np.mean([sample.strength for sample in summary.samples])
     weights = len(summary.samples) * customers - summary.discount * summed_tables
     for sample, context_tables, dish_tables, parent_tables in zip(summary.samples, *seatings, strict=True):

@@ -35,16 +35,19 @@ PAIR_SHARDS_PER_WORD_SHARD = 4
 PARENT_STRENGTH = 1.0
 
 _RARE = {"seen_once": pa.int64(), "seen_twice": pa.int64()}
+# A pair shard's repeated pairs: their words, the places of each pair's two among those, and its count.
 _REPEATED = ("busy_words", "contexts", "dishes", "customers")
+# Of each word: its count, and the pairs seen only once that it begins and that it ends.
 _WORD_COUNTS = ("counts", "lone_context_tables", "lone_dish_tables")
-_SEATING = ("context_tables", "dish_tables", "parent_tables")
+# Of each word: the tables in its own restaurant, those that serve it in all contexts, and those in the parent.
+SEATING = ("context_tables", "dish_tables", "parent_tables")
 
 _PAIR_PARCELS = layout("contexts", "dishes", "counts")
 _PAIR_SHARDS = layout("pair_keys", "pair_counts", *_REPEATED, "keys", *_WORD_COUNTS, **_RARE)
 _WORD_SHARDS = layout("keys", *_WORD_COUNTS, tokens=pa.int64(), words=pa.int64(), **_RARE)
 _RESEATED_PAIRS = layout("tables", "keys", "context_tables", "dish_tables")
 _RESEATED_WORDS = layout(
-    *_SEATING,
+    *SEATING,
     "rates",
     "weights",
     all_dish_tables=pa.int64(),
@@ -53,7 +56,7 @@ _RESEATED_WORDS = layout(
     evidence=pa.list_(pa.float64()),
 )
 PAIR_TABLE = layout("keys", "counts", "tables")
-WORD_TABLE = layout("keys", "counts", *_SEATING)
+WORD_TABLE = layout("keys", "counts", *SEATING)
 
 
 class Sample(NamedTuple):
@@ -120,7 +123,8 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
     with workspace(docs.sparkSession) as scratch:
         counted = map_batches(texts, partial(_count_pairs, BLOCK_TOKENS, pair_shards), _PAIR_PARCELS)
         pairs = scratch.store(map_groups(counted, ["shard"], partial(_pool_pairs, word_shards), _PAIR_SHARDS))
-        words = scratch.store(map_groups(_rows(pairs, "shard", "keys", *_WORD_COUNTS), ["shard"], _pool_words, _WORD_SHARDS))
+        word_parcels = _rows(pairs, "shard", "keys", *_WORD_COUNTS)
+        words = scratch.store(map_groups(word_parcels, ["shard"], _pool_words, _WORD_SHARDS))
         tokens, word_count, *rare_words = _totals(words, "tokens", "words", *_RARE)
         discounts = seating.estimate_discount(*_totals(pairs, *_RARE)), seating.estimate_discount(*rare_words)
         summary = Summary(tokens, word_count, pair_shards, word_shards, *discounts)
@@ -129,11 +133,12 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
         kept, pair_tables, word_tables = [], [], []
         for number in range(burn_in + samples):
             reseated_pairs, reseated_words = _run_sweep(sweep, pairs, words, offers, scratch)
-            sweep, offers = _next_sweep(sweep, reseated_words), _rows(reseated_words, "sender", "shard", "rates", "weights")
+            sweep = _next_sweep(sweep, reseated_words)
+            offers = _rows(reseated_words, "sender", "shard", "rates", "weights")
             if number >= burn_in:
                 kept.append(sweep.sample)
                 pair_tables.append(_rows(reseated_pairs, "sender", "tables"))
-                word_tables.append(_rows(reseated_words, "shard", *_SEATING).withColumn("sweep", F.lit(number)))
+                word_tables.append(_rows(reseated_words, "shard", *SEATING).withColumn("sweep", F.lit(number)))
 
         pair_counts = _rows(pairs, "sender", "pair_keys", "pair_counts")
         return PitmanYorModel(
@@ -155,8 +160,8 @@ def _totals(shards: DataFrame, *columns: str) -> tuple:
 def _run_sweep(
     sweep: _Sweep, pairs: DataFrame, words: DataFrame, offers: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    repeated = _rows(pairs, "sender", *_REPEATED)
-    reseated = scratch.store(map_paired_groups(repeated, offers, ["sender"], partial(_reseat_pairs, sweep), _RESEATED_PAIRS))
+    repeated, reseat = _rows(pairs, "sender", *_REPEATED), partial(_reseat_pairs, sweep)
+    reseated = scratch.store(map_paired_groups(repeated, offers, ["sender"], reseat, _RESEATED_PAIRS))
     reports = _rows(reseated, "sender", "shard", "keys", "context_tables", "dish_tables")
     parent = map_paired_groups(words, reports, ["shard"], partial(_reseat_words, sweep), _RESEATED_WORDS)
     return reseated, scratch.store(parent)
@@ -244,13 +249,14 @@ def _reseat_words(sweep: _Sweep, words: pa.Table, reports: pa.Table) -> pa.Table
 
     # There is one parent restaurant, so every shard draws its rate from the same numbers.
     parent_rate = seating.draw_rates(before.parent_tables, discount, PARENT_STRENGTH, sweep.random(step=3))
-    parent_tables = seating.draw_tables(dish_tables, np.full(len(keys), parent_rate / (summary.words + 1)), discount, random)
+    word_rates = np.full(len(keys), parent_rate / (summary.words + 1))
+    parent_tables = seating.draw_tables(dish_tables, word_rates, discount, random)
     # The parent's dish probabilities are Dirichlet, with its share for new tables spread by its mean.
     weights = random.gamma(dish_tables - discount * parent_tables + summary.unseen_mass(before.parent_tables))
     rates = seating.draw_rates(context_tables, summary.discount, before.strength, random)
     state = {
         "shard": shard,
-        **dict(zip(_SEATING, (context_tables, dish_tables, parent_tables), strict=True)),
+        **dict(zip(SEATING, (context_tables, dish_tables, parent_tables), strict=True)),
         "all_dish_tables": int(dish_tables.sum()),
         "all_parent_tables": int(parent_tables.sum()),
         "all_weights": float(weights.sum()),
@@ -264,11 +270,12 @@ def _keep_pairs(pairs: pa.Table, samples: pa.Table) -> pa.Table:
     keys, counts = arrays(pairs, "pair_keys", "pair_counts")
     tables = np.full(len(keys), len(samples))
     tables[counts > 1] = arrays(samples, "tables")[0].reshape(len(samples), -1).sum(axis=0)
-    return to_table([{"shard": pairs["sender"][0].as_py(), "keys": keys, "counts": counts, "tables": tables}], PAIR_TABLE)
+    shard = pairs["sender"][0].as_py()
+    return to_table([{"shard": shard, "keys": keys, "counts": counts, "tables": tables}], PAIR_TABLE)
 
 
 def _keep_words(words: pa.Table, samples: pa.Table) -> pa.Table:
     keys, counts = arrays(words, "keys", "counts")
-    by_sample = (values.reshape(len(samples), -1) for values in arrays(samples.sort_by("sweep"), *_SEATING))
-    seatings = dict(zip(_SEATING, by_sample, strict=True))
+    by_sample = (values.reshape(len(samples), -1) for values in arrays(samples.sort_by("sweep"), *SEATING))
+    seatings = dict(zip(SEATING, by_sample, strict=True))
     return to_table([{"shard": words["shard"][0].as_py(), "keys": keys, "counts": counts, **seatings}], WORD_TABLE)

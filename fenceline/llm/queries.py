@@ -29,7 +29,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's bytes and tokens, and whether it is over the limit of 512 tokens."""
     vocabulary = prove_vocabulary(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_whole_tokens")
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "license", "dice", "licenses")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_licenses(docs).select("doc_id", "license", "dice", "licenses")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ filtered like any other, and `read_records` fetches those ranges, many tasks to
 
 import hashlib
 import json
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -41,7 +42,7 @@ STRIPE_BYTES = 2**22
 _LONGEST_GAP_READ = 2**16
 _ROWS_PER_STEP = 128
 _WARC_NAME = "data.warc.gz"
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _PACKAGES = pa.schema({"package": pa.string(), "records": pa.int64(), "size_bytes": pa.int64()})
 _ENTRIES = pa.schema(
     {**dict.fromkeys(("package", "url", "mime", "digest"), pa.string()), "offset": pa.int64(), "length": pa.int64()}
@@ -127,7 +128,8 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     originals = records.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.min("page_id").alias("original_page_id"), *(F.first(name).alias(name) for name in inherited)
     )
-    resolved = join_summary(revisits, originals.join(wanted, "refers_to"), ["refers_to"], "left", spread_by=["record_id"])
+    revisited = originals.join(wanted, "refers_to")
+    resolved = join_summary(revisits, revisited, ["refers_to"], "left", spread_by=["record_id"])
     return union_all([records.where("refers_to IS NULL"), resolved.drop("count")])
 
 
@@ -211,7 +213,7 @@ def _list_entries(batches: Batches) -> Batches:
 def _package_entries(file: pa.NativeFile) -> Iterator[dict]:
     members = [member for member in read_directory(file) if not member.name.endswith("/")]
     archives = {member.name: member for member in members if member.name.startswith("archive/")}
-    indexes = [member for member in members if member.name.startswith("indexes/") and member.name.endswith(_INDEX_SUFFIXES)]
+    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
     if not indexes or any(member.method != STORED for member in archives.values()):
         raise DamagedArchive("a package needs an index, and WARC files that are stored without ZIP compression")
     starts = {name: data_offset(file, member) for name, member in archives.items()}

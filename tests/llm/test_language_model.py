@@ -68,7 +68,9 @@ def test_sample_counts_are_exact_and_held_out_text_beats_the_baseline(spark, sam
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]
     scores = queries.language_model_scores(spark, sample_dir)
-    assert_same_rows(rows_of(scores, "doc_id", "n_tokens", "n_known", "base_score"), list(unigram_scores(rows, training)))
+    assert_same_rows(
+        rows_of(scores, "doc_id", "n_tokens", "n_known", "base_score"), list(unigram_scores(rows, training))
+    )
     assert set(rows_of(scores, "train_tokens")) == {(sum(len(tokens_of(text)) for _, text in training),)}
     held_out = scores.where("held_out").toPandas()
     assert len(held_out) == len(rows) - len(training)
@@ -93,7 +95,9 @@ def test_a_model_of_many_shards_scores_odd_rows_with_probabilities_that_sum_to_o
         return math.fsum(count * math.log10(probability(*pair)) for pair, count in pairs.items())
 
     rows = [*training, (-1, "very unheard words common")]
-    expected = [(*base, log_probability(text)) for base, (_, text) in zip(unigram_scores(rows, training), rows, strict=True)]
+    expected = [
+        (*base, log_probability(text)) for base, (_, text) in zip(unigram_scores(rows, training), rows, strict=True)
+    ]
     scores = score_documents(documents(spark, [(*row, "x") for row in rows], score="string"), model)
     assert_same_rows(rows_of(scores.drop("perplexity")), expected)
 

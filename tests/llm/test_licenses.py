@@ -27,7 +27,9 @@ def test_sample_notices_are_found_without_python_or_a_shuffle(spark, sample_dir)
 
 def test_every_template_is_recognized_as_itself(spark):
     names, texts = zip(*license_templates.standard_templates(), strict=True)
-    assert rows_of(scan_licenses(documents(spark, enumerate(texts))), "license", "dice") == [(name, 1.0) for name in names]
+    assert rows_of(scan_licenses(documents(spark, enumerate(texts))), "license", "dice") == [
+        (name, 1.0) for name in names
+    ]
 
 
 def test_licences_are_found_rewrapped_in_comments_and_amid_long_text(spark):
@@ -38,11 +40,16 @@ def test_licences_are_found_rewrapped_in_comments_and_amid_long_text(spark):
         f"/*\n{comment}\n */\nint main() {{ {filler[:2000]} }}": ["BSD-3-Clause"],
         f"MIT Licence\n\nCopyright (c) 2020 Jo Example\n\n{license_templates.MIT.upper()}": ["MIT"],
         f"{filler}\n\n{license_templates.ISC}\n\n{filler}": ["ISC"],
-        "Our notes. Released under the MIT licence. Have fun!\nAll rights reserved": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        "Our notes. Released under the MIT licence. Have fun!\nAll rights reserved": [
+            "LicenseRef-All-Rights-Reserved",
+            "MIT",
+        ],
         "She was released under the terms of her bail, and kept her driving license.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
-    docs = documents(spark, [(None, text, "stale", "kept") for text in [*cases, None]], licenses="string", matches="string")
+    docs = documents(
+        spark, [(None, text, "stale", "kept") for text in [*cases, None]], licenses="string", matches="string"
+    )
     expected = [(None, names, "kept") for names in [*cases.values(), []]]
     assert rows_of(scan_licenses(docs), "doc_id", "licenses", "matches") == expected
     assert scan_licenses(docs.limit(0)).isEmpty()

@@ -30,7 +30,9 @@ def all_pairs_groups(rows, width):
     sets = [(doc_id, shingles(words_of(text))) for doc_id, text in rows]
     pairs = combinations([(doc_id, found) for doc_id, found in sets if found and doc_id is not None], 2)
     near_in_size = ((a, b) for a, b in pairs if 5 * min(len(a[1]), len(b[1])) >= 4 * max(len(a[1]), len(b[1])))
-    leaders = smallest_ids((a, b) for (a, left), (b, right) in near_in_size if 5 * len(left & right) >= 4 * len(left | right))
+    leaders = smallest_ids(
+        (a, b) for (a, left), (b, right) in near_in_size if 5 * len(left & right) >= 4 * len(left | right)
+    )
     return [(doc_id, len(found), leader := leaders.get(doc_id, doc_id), leader == doc_id) for doc_id, found in sets]
 
 
@@ -72,7 +74,13 @@ def test_crowds_chains_and_odd_rows_are_grouped_exactly_when_nothing_fits_in_one
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(1), 100)
-    stay = [(1, text, "a", None), (3, "other", "c", "r"), (4, None, None, "r"), (5, "", "e", "r"), (None, "x", "f", "r")]
+    stay = [
+        (1, text, "a", None),
+        (3, "other", "c", "r"),
+        (4, None, None, "r"),
+        (5, "", "e", "r"),
+        (None, "x", "f", "r"),
+    ]
     go = [(2, f"{text.upper()} more", "b", "r"), stay[1], stay[4]]
     assert_same_rows(rows_of(drop_near_duplicates(documents(spark, stay + go, kept="string", row="string"))), stay)
 
@@ -84,10 +92,14 @@ def test_an_empty_table_has_no_groups(spark):
 @pytest.mark.parametrize("count", [1, 5, 150])
 def test_similar_pairs_counts_common_and_rare_shingles(count):
     rng = random.Random(count)
-    sets = [{*rng.sample(range(12), 10), *(100 * (1 + number // 3) + n for n in range(rng.randrange(9)))} for number in range(count)]
+    sets = [
+        {*rng.sample(range(12), 10), *(100 * (1 + number // 3) + n for n in range(rng.randrange(9)))} for number in range(count)
+    ]
     pairs = combinations(range(count), 2)
     expected = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    assert list(zip(*similar_pairs([np.array(sorted(found), np.uint64) for found in sets], 80), strict=True)) == expected
+    assert list(
+        zip(*similar_pairs([np.array(sorted(found), np.uint64) for found in sets], 80), strict=True)
+    ) == expected
 
 
 def test_components_that_span_many_blocks_are_joined(spark, monkeypatch):

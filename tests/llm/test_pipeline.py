@@ -28,7 +28,9 @@ def test_toxic_and_copied_documents_go_and_the_rest_is_mixed_and_packed(spark, t
     labels = [*((doc_id, 0) for doc_id, *_ in clean[:50]), *((doc_id, 1) for doc_id, *_ in toxic[:20]), (60, None)]
     data_dir = write_corpus(tmp_path, documents=clean + toxic + copies + odd, labels=labels)
 
-    assert sorted(rows_of(queries.toxicity_grades(spark, data_dir).where("toxic"), "doc_id")) == [row[:1] for row in toxic]
+    assert sorted(
+        rows_of(queries.toxicity_grades(spark, data_dir).where("toxic"), "doc_id")
+    ) == [row[:1] for row in toxic]
     packed = Counter(doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, data_dir), "doc_id"))
     assert [packed.pop(doc_id) for doc_id in (*range(60, 90), 300, None)] == [2] * 32
     assert packed.keys() < set(range(60)) and list(packed.values()) == [1] * 30

@@ -31,7 +31,9 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def held_out(spark, large_sample_dir):
-    docs, labels = read_corpus_table(spark, large_sample_dir, "documents"), read_toxicity_grades(spark, large_sample_dir)
+    docs, labels = read_corpus_table(
+        spark, large_sample_dir, "documents"
+    ), read_toxicity_grades(spark, large_sample_dir)
     fitted = fit_toxicity(docs, labels.where("doc_id % 3 != 0"))
     unseen = docs.join(labels.where("doc_id % 3 = 0").selectExpr("doc_id", "grade = 1 AS truth"), "doc_id")
     return score_toxicity(unseen, fitted).select("truth", "toxic", "grade").toPandas()
@@ -68,7 +70,9 @@ def test_odd_rows_are_clean_and_an_insult_is_found_at_the_end_of_a_long_text(spa
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (2, 0), (3, 0)]])
 def test_without_evidence_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "snorg"), (2, "fine"), (3, "good")])
-    assert rows_of(score_toxicity(docs, fit_toxicity(docs, grade_frame(spark, labels))), "toxic", "grade") == [(False, 0)] * 3
+    assert rows_of(
+        score_toxicity(docs, fit_toxicity(docs, grade_frame(spark, labels))), "toxic", "grade"
+    ) == [(False, 0)] * 3
 
 
 def test_shared_weights_and_thresholds_are_recovered():

@@ -21,8 +21,12 @@ def vector_frame(spark, rows):
 
 
 def best_by(cost, asking, rows, k):
-    ranked = ((asker, sorted((cost(query, row), other) for other, row in rows if other != asker)) for asker, query in asking)
-    return [(asker, rank, other, value) for asker, hits in ranked for rank, (value, other) in enumerate(hits[:k], start=1)]
+    ranked = (
+        (asker, sorted((cost(query, row), other) for other, row in rows if other != asker)) for asker, query in asking
+    )
+    return [
+        (asker, rank, other, value) for asker, hits in ranked for rank, (value, other) in enumerate(hits[:k], start=1)
+    ]
 
 
 def highest_products(asking, rows, k):
@@ -52,7 +56,9 @@ def test_ties_and_odd_vectors_survive_a_merge_tree_of_two_levels(spark, monkeypa
     rows = list(enumerate(np.random.default_rng(0).choice([-0.51, 0.0, 0.3], (200, 2)).tolist(), start=-5))
     rows += [(300, [2e7 + 0.02, 3e7]), (301, [2e7 + 0.05, 1e7]), (302, [0.9]), (303, []), (304, [0.1, 0.2, 5.0])]
     asking = rows[::10] + rows[-4:]
-    found = top_inner_products(vector_frame(spark, asking + UNUSABLE), vector_frame(spark, rows + rows[:9] + UNUSABLE), k=4)
+    found = top_inner_products(
+        vector_frame(spark, asking + UNUSABLE), vector_frame(spark, rows + rows[:9] + UNUSABLE), k=4
+    )
     assert_same_rows(rows_of(found), highest_products(asking, rows, 4))
 
 
@@ -75,11 +81,21 @@ def test_copies_and_a_dense_cluster_do_not_trap_the_search(spark):
     rows = list(enumerate(points.tolist()))
     index = build_index(vector_frame(spark, rows), shard_rows=2000)
     assert sorted(vec_id for (ids,) in rows_of(index, "vec_ids") for vec_id in ids) == list(range(4500))
-    assert_good_neighbours(sorted_rows(search_index(index, vector_frame(spark, rows[::100]), k=10)), rows[::100], rows, 10)
+    assert_good_neighbours(
+        sorted_rows(search_index(index, vector_frame(spark, rows[::100]), k=10)), rows[::100], rows, 10
+    )
 
 
 def test_unusable_vectors_take_no_part_and_few_neighbours_are_all_found(spark):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0, -2.0]), (4, [1.0]), (5, [0.0, -0.0]), *UNUSABLE]
+    rows = [
+        (1, [1.0, 0.0]),
+        (1, [1.0, 0.0]),
+        (2, [1.0, 2.0]),
+        (3, [1.0, -2.0]),
+        (4, [1.0]),
+        (5, [0.0, -0.0]),
+        *UNUSABLE,
+    ]
     vectors = vector_frame(spark, rows)
     found = search_index(build_index(vectors), vectors.where("vec_id = 1 OR vec_id > 4"), k=10)
     assert sorted_rows(found) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]

@@ -34,7 +34,12 @@ def resource_record(text):
 def index_of(filename, records):
     offset = 0
     for number, record in enumerate(records):
-        fields = {"url": f"{filename}/{number}", "filename": filename, "offset": str(offset), "length": str(len(record))}
+        fields = {
+            "url": f"{filename}/{number}",
+            "filename": filename,
+            "offset": str(offset),
+            "length": str(len(record)),
+        }
         yield f"example)/ 2025 {json.dumps(fields)}\n".encode()
         offset += len(record)
 
@@ -61,7 +66,9 @@ def test_odd_and_copied_pages_survive_in_standard_packages(spark, tmp_path, monk
 
     last_with = {html or "": page_id for page_id, html in enumerate(htmls)}
     originals = ((page_id, html or "", last_with.get(html or "")) for page_id, _, html in rows)
-    expected = [(page_id, html.encode(), None if original == page_id else original) for page_id, html, original in originals]
+    expected = [
+        (page_id, html.encode(), None if original == page_id else original) for page_id, html, original in originals
+    ]
     records = resolve_revisits(read_records(read_indexes(packages)))
     assert_same_rows(rows_of(records, "page_id", "payload", "original_page_id"), expected)
     assert records.where("(record_type = 'revisit') != (original_page_id IS NOT NULL)").isEmpty()
@@ -77,7 +84,9 @@ def test_small_payloads_are_not_revisited_and_no_pages_make_no_package(spark, tm
     pages = page_frame(spark, [(1, "a", "1234"), (2, "b", "1234"), (3, "c", "12345"), (4, "d", "12345")])
     entries = read_indexes(write_packages(pages, str(tmp_path / "some"), min_revisit_bytes=5))
     assert rows_of(entries.where("mime = 'warc/revisit'"), "url") == [("c",)]
-    assert resolve_revisits(read_records(read_indexes(write_packages(pages.limit(0), str(tmp_path / "none"))))).isEmpty()
+    assert resolve_revisits(
+        read_records(read_indexes(write_packages(pages.limit(0), str(tmp_path / "none"))))
+    ).isEmpty()
 
 
 def test_chosen_records_of_a_foreign_package_are_read_without_touching_the_others(spark, tmp_path):
@@ -90,7 +99,11 @@ def test_chosen_records_of_a_foreign_package_are_read_without_touching_the_other
         package.writestr("archive/b.warc.gz", b"".join(packed))
         package.comment = b"PK\x05\x06 is the signature of the end record, but this is a comment"
     entries = read_indexes(package_frame(spark, path, path, None))
-    assert sorted_rows(read_records(entries.where("url != 'ä.warc/1'")), "payload") == [(b"first",), (b"fourth",), (b"third",)]
+    assert sorted_rows(read_records(entries.where("url != 'ä.warc/1'")), "payload") == [
+        (b"first",),
+        (b"fourth",),
+        (b"third",),
+    ]
     with pytest.raises(PythonException, match="foreign.wacz"):
         read_records(entries).collect()
 
