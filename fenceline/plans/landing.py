@@ -32,7 +32,8 @@ def stage_and_ingest(lake: Lake, store: UploadStore) -> DataFrame:
     if renamed := landed.where("NOT storable").count():
         logger.warning("%d landed files have keys that cannot be paths, and are staged under their hash.", renamed)
 
-    staged = store.copy_to(lake.uploads, landed).join(landed.selectExpr("copy_key AS object_key", "source"), "object_key")
+    sources = landed.selectExpr("copy_key AS object_key", "source")
+    staged = store.copy_to(lake.uploads, landed).join(sources, "object_key")
     counts = ingest_files(lake, lake.uploads, staged).select(key.alias("copy_key"), "record_count", "issues_count")
     report = landed.join(counts, "copy_key").select(key, "raw_key", "record_count", "issues_count")
     return listing.select(key, source).join(report, "object_key", "left")

@@ -15,7 +15,7 @@ from fenceline.functions.times import normalize_timestamp
 from fenceline.schemas import SOURCES, LogSource
 from fenceline.storage.processed import CSV_OPTIONS
 
-_MISSING = "filter(transform(fields, (value, place) -> if(value IS NULL, place, -1)), place -> place >= 0 AND row_num > 0)"
+_MISSING = "array_compact(transform(fields, (value, place) -> if(value IS NULL AND row_num > 0, place, NULL)))"
 
 
 def processed_lines(parsed: DataFrame, processed_at: str) -> DataFrame:

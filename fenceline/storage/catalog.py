@@ -43,7 +43,8 @@ def register_curated(lake: Lake, source: LogSource) -> DataFrame:
     """Create a partitioned table over a curated log where absent, make its dates known, and read it."""
     name, table = f"{lake.database}.{source.log_table}_by_date", lake.curated(source)
     _create_database(lake)
-    _register(lake, name, table.path, table.column_types, f"parquet {_options(_LITERAL_PATH)} PARTITIONED BY (event_date)")
+    storage = f"parquet {_options(_LITERAL_PATH)} PARTITIONED BY (event_date)"
+    _register(lake, name, table.path, table.column_types, storage)
     lake.spark.catalog.recoverPartitions(name)
     return lake.spark.table(name)
 

@@ -38,8 +38,8 @@ def daily_summary_table(lake: Lake) -> SingleFileTable:
 def keep_hourly_traffic(lake: Lake, firewall: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the new total of each hour and action that a batch adds to."""
     totals = standard.hourly_counts(firewall, "action").withColumn("event_date", parse_date(day_text("hour")))
-    writer = totals.writeStream.outputMode("update")
-    return for_each_batch(writer, lake, "traffic_by_hour", every, hourly_traffic_table(lake).upsert, _HOURLY_STATE_STORES)
+    writer, table = totals.writeStream.outputMode("update"), hourly_traffic_table(lake)
+    return for_each_batch(writer, lake, "traffic_by_hour", every, table.upsert, _HOURLY_STATE_STORES)
 
 
 def keep_leaderboard(

@@ -68,7 +68,9 @@ def test_ingested_files_hold_the_same_log_as_their_normalized_records(lake):
         source: [{name: "".join(rng.choices(parts, k=rng.randrange(4))) for name in source.fields} for _ in range(500)]
         for source in SOURCES
     }
-    files = (upload(n, f"raw/{source.name}/a.csv", csv_file(source, *changes[source]), 24) for n, source in enumerate(SOURCES))
+    files = (
+        upload(n, f"raw/{source.name}/a.csv", csv_file(source, *changes[source]), 24) for n, source in enumerate(SOURCES)
+    )
     ingest.ingest_raw_zone(lake, store_of(lake, *files))
     for source, stored in lake.processed_logs().items():
         expected = to_log(table_frame(lake.spark, source.record_table, records(source, *changes[source])), source)

@@ -65,7 +65,12 @@ def test_without_verdicts_denials_decide(spark):
     firewall = log_frame(spark, FIREWALL, {"src_ip": "a", "action": "deny"}, {"src_ip": "b"})
     result = score_addresses(firewall, table_frame(spark, "ip_verdicts", []), TEST_FROM)
     assert dict(rows_of(result.rows, "src_ip", "score")) == {"a": 0.75, "b": 0.25}
-    assert result.metrics == {"score_auc": None, "denial_share_auc": None, "method": "denial_share", "smaller_training_class": 0}
+    assert result.metrics == {
+        "score_auc": None,
+        "denial_share_auc": None,
+        "method": "denial_share",
+        "smaller_training_class": 0,
+    }
 
 
 def test_two_labels_of_each_kind_train_a_model(spark):

@@ -80,7 +80,9 @@ def test_a_file_that_follows_its_notice_is_ingested_without_another(spark, tmp_p
     assert rows_of(queries.ingest_on_notice(spark, data_dir, root), "object_key") == [("raw/vpn/a.csv",)]
 
 
-@pytest.mark.parametrize("name", ["stream_daily_summary_reuploads", "stream_attack_episodes", "stream_hostile_ip_alerts"])
+@pytest.mark.parametrize(
+    "name", ["stream_daily_summary_reuploads", "stream_attack_episodes", "stream_hostile_ip_alerts"]
+)
 def test_one_new_record_writes_only_what_it_changes(spark, tmp_path, name):
     action = "ALLOW" if name == "stream_hostile_ip_alerts" else "DENY"
     crowd = records(FIREWALL, *({"src_ip": f"host{n}", "file_key": f"file{n}"} for n in range(200)), action=action)

@@ -27,8 +27,15 @@ def test_a_silence_lasts_more_than_an_hour_within_one_log(answer):
 
 def test_ragged_records_are_measured_against_their_own_header(answer):
     content = 'a,b\r\n1,2\n\n"x,\ny",2\n1\n1,2,\n'
-    uploads = [upload(1, "raw/vpn/a.csv", "a\n1,2"), upload(2, "raw/vpn/a.csv", content), upload(3, "raw/vpn/b.csv", "a,b")]
-    assert answer("ragged_records", log_uploads=uploads) == [("raw/vpn/a.csv", "vpn", 3, 2, 1), ("raw/vpn/a.csv", "vpn", 4, 2, 3)]
+    uploads = [
+        upload(1, "raw/vpn/a.csv", "a\n1,2"),
+        upload(2, "raw/vpn/a.csv", content),
+        upload(3, "raw/vpn/b.csv", "a,b"),
+    ]
+    assert answer("ragged_records", log_uploads=uploads) == [
+        ("raw/vpn/a.csv", "vpn", 3, 2, 1),
+        ("raw/vpn/a.csv", "vpn", 4, 2, 3),
+    ]
 
 
 def test_a_notice_is_stale_only_if_it_precedes_the_upload(answer):
@@ -51,8 +58,16 @@ def test_only_one_whole_json_value_names_keys_even_if_it_repeats_a_name(answer):
 
 
 def test_routing_reports_the_latest_upload_of_each_key(answer):
-    versions = [upload(9, "raw/vpn_a.csv", "old"), upload(1, "raw/vpn_a.csv", "", hour=1), upload(2, "raw/vpn_a.csv", "é", hour=1)]
-    others = [upload(3, "raw/vpn/firewall/_a.csv", ""), upload(4, "raw/dns/a.csv", "x"), upload(5, "raw/vpn/a.CSV", "x")]
+    versions = [
+        upload(9, "raw/vpn_a.csv", "old"),
+        upload(1, "raw/vpn_a.csv", "", hour=1),
+        upload(2, "raw/vpn_a.csv", "é", hour=1),
+    ]
+    others = [
+        upload(3, "raw/vpn/firewall/_a.csv", ""),
+        upload(4, "raw/dns/a.csv", "x"),
+        upload(5, "raw/vpn/a.CSV", "x"),
+    ]
     assert answer("route_raw_files", log_uploads=versions + others) == [
         ("raw/dns/a.csv", 1, 4, 1, "unknown_source", None),
         ("raw/vpn/a.CSV", 1, 5, 1, "ignored", None),
@@ -63,7 +78,9 @@ def test_routing_reports_the_latest_upload_of_each_key(answer):
 
 def test_a_value_is_missing_malformed_or_out_of_range_but_never_two_of_them(answer):
     ports = ["0", "65535", "65536", "-1", " 80", "2147483648", "", None]
-    profile = answer("field_quality_profile", firewall_raw=records(FIREWALL, *({"dst_port": port} for port in ports), src_ip="::1"))
+    profile = answer(
+        "field_quality_profile", firewall_raw=records(FIREWALL, *({"dst_port": port} for port in ports), src_ip="::1")
+    )
     by_field = {row[:2]: row[2:] for row in profile}
     assert len(by_field) == 38
     assert by_field["firewall", "dst_port"] == (8, 2, 2, 2, 10)
@@ -72,7 +89,9 @@ def test_a_value_is_missing_malformed_or_out_of_range_but_never_two_of_them(answ
 
 
 def test_outcomes_are_checked_normalized_and_other_words_as_they_are(answer):
-    firewall = records(FIREWALL, {"action": "drop"}, {"action": "block"}, {"action": "Block", "file_key": "b"}, {"severity": "Low"})
+    firewall = records(
+        FIREWALL, {"action": "drop"}, {"action": "block"}, {"action": "Block", "file_key": "b"}, {"severity": "Low"}
+    )
     flows = records(VPC_FLOW, {"protocol": "06"}, {"protocol": ""})
     assert answer("vocabulary_violations", firewall_raw=firewall, vpc_flow_raw=flows) == [
         ("firewall", "action", "BLOCK", 2, 2),
@@ -84,4 +103,7 @@ def test_outcomes_are_checked_normalized_and_other_words_as_they_are(answer):
 def test_a_file_counts_missing_fields_and_flagged_records_apart(answer):
     undated = {"file_key": "b", "timestamp": "2025-02-30 00:00:00"}
     vpn = records(VPN, {"user": " ", "timestamp": at(-5)}, {"user": None, "failure_reason": ""}, undated, file_key="a")
-    assert answer("file_manifest", vpn_raw=vpn) == [("vpn", "a", 2, 2, 1, at(-5), at(0)), ("vpn", "b", 1, 0, 0, None, None)]
+    assert answer("file_manifest", vpn_raw=vpn) == [
+        ("vpn", "a", 2, 2, 1, at(-5), at(0)),
+        ("vpn", "b", 1, 0, 0, None, None),
+    ]

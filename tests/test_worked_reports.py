@@ -18,7 +18,9 @@ def session(user, gateway, seconds, size):
 
 def test_the_heatmap_wraps_from_sunday_night_to_monday(answer):
     sunday, monday = {"timestamp": "2025-03-09 23:59:59"}, {"timestamp": "2025-03-10 00:00:00"}
-    firewall = records(FIREWALL, sunday, {**monday, "severity": "critical"}, {**monday, "severity": "HIGH"}, {"timestamp": "x"})
+    firewall = records(
+        FIREWALL, sunday, {**monday, "severity": "critical"}, {**monday, "severity": "HIGH"}, {"timestamp": "x"}
+    )
     cells = answer("severity_heatmap", firewall_raw=firewall)
     assert len(cells) == 168
     assert [cell for cell in cells if any(cell[2:])] == [(1, 0, 0, 0, 0, 1, 1), (7, 23, 1, 0, 0, 0, 0)]
@@ -53,8 +55,15 @@ def test_the_scorecard_averages_over_users_with_a_failure(answer):
 def test_sessions_and_their_measures_follow_each_selection(answer):
     vpn = records(VPN, *[session("ada", 1, 1800, 15 * 10**8)] * 2, session("", 2, 7200, 10**9), {"user": "bo"})
     selections = [(1, None, None, None), (2, date(2025, 3, 5), None, ["ada", "ada", None, "bo"]), (3, None, None, [])]
-    assert answer("vpn_sessions", vpn_raw=vpn) == [("ada", "vpn-gw-01", 3600, 3 * 10**9), (None, "vpn-gw-02", 7200, 10**9)]
-    tables = {"vpn_raw": vpn, "dashboard_filters": selections, "firewall_raw": records(FIREWALL, {}, {"action": "drop"})}
+    assert answer("vpn_sessions", vpn_raw=vpn) == [
+        ("ada", "vpn-gw-01", 3600, 3 * 10**9),
+        (None, "vpn-gw-02", 7200, 10**9),
+    ]
+    tables = {
+        "vpn_raw": vpn,
+        "dashboard_filters": selections,
+        "firewall_raw": records(FIREWALL, {}, {"action": "drop"}),
+    }
     assert answer("vpn_usage_kpis", **tables) == [(1, 1, 4.0, 3.0, 1.0), (2, 1, 3.0, 1.0, 2.0), (3, 0, None, None, 0.0)]
     from_files = answer("exported_report_measures", **tables)
     assert from_files[:2] == [(1, 1, 2, 1, 0.5, 1, 4.0, 3.0, 1.0), (2, 0, 0, 0, 0.0, 1, 3.0, 1.0, 2.0)]
@@ -85,11 +94,15 @@ def test_rankings_stop_at_ten_and_order_ties_by_key(answer):
     flows = records(VPC_FLOW, *({"dst_port": str(port)} for port in [*range(5, 16), "+15"]), action="REJECT")
     assert answer("vpc_rejected_ports", vpc_flow_raw=flows) == [*((port, 1) for port in range(5, 14)), (15, 2)]
     denials = [{"country_src": country, "action": "drop"} for country in ["", *"ABCDEFGHIJ"]]
-    assert answer("denied_by_country", firewall_raw=records(FIREWALL, *denials, {}, {})) == [(name, 1) for name in "ABCDEFGHIJ"]
+    assert answer("denied_by_country", firewall_raw=records(FIREWALL, *denials, {}, {})) == [
+        (name, 1) for name in "ABCDEFGHIJ"
+    ]
 
 
 def test_hours_are_cut_from_the_text_whether_or_not_it_is_a_time(answer):
-    firewall = records(FIREWALL, *({"timestamp": text} for text in (at(0), at(3599), at(3600), "yesterday at noon", "")))
+    firewall = records(
+        FIREWALL, *({"timestamp": text} for text in (at(0), at(3599), at(3600), "yesterday at noon", ""))
+    )
     hours = [("2025-03-04T12", 2), ("2025-03-04T13", 1), ("yesterday at ", 1), (None, 1)]
     assert answer("severity_by_hour", firewall_raw=firewall) == [(hour, "low", total) for hour, total in hours]
 
@@ -139,7 +152,9 @@ def test_five_failures_must_fit_into_one_window(answer):
 def test_allowed_traffic_between_two_hostile_addresses_alerts_both_ways(answer):
     verdicts = [("a", True, NOON), ("a", True, NOON), ("b", True, NOON), ("c", False, NOON)]
     traffic = [{"timestamp": at(9)}, {}, {"action": "deny"}, {"dst_ip": ""}, {"src_ip": "c", "dst_ip": "d"}]
-    found = answer("stream_hostile_ip_alerts", firewall_raw=records(FIREWALL, *traffic, src_ip="a", dst_ip="b"), ip_verdicts=verdicts)
+    found = answer(
+        "stream_hostile_ip_alerts", firewall_raw=records(FIREWALL, *traffic, src_ip="a", dst_ip="b"), ip_verdicts=verdicts
+    )
     assert [row[1:] for row in found] == [
         ("a", "b", "from_hostile", 2, at(0)),
         ("a", None, "from_hostile", 1, at(0)),

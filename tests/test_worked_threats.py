@@ -34,14 +34,21 @@ def test_a_profile_adds_up_all_three_logs(answer):
         vpn_raw=records(VPN, {"timestamp": at(-60)}, {"src_ip": "other", "timestamp": "soon", "bytes_transferred": ""}),
         vpc_flow_raw=records(VPC_FLOW, {"action": "REJECT", "timestamp": at(60)}, src_ip=IP),
     )
-    assert found == [(IP, 2, 1, 1, 1, 1, 1, 1, 1, 2, 130, at(-60), at(60)), ("other", 0, 1, 0, 0, 1, 0, 1, 0, 0, None, None, None)]
+    assert found == [
+        (IP, 2, 1, 1, 1, 1, 1, 1, 1, 2, 130, at(-60), at(60)),
+        ("other", 0, 1, 0, 0, 1, 0, 1, 0, 0, None, None, None),
+    ]
 
 
 def test_one_hostile_verdict_outweighs_any_benign_ones(answer):
     verdicts = [("a", True, NOON), ("a", False, NOON), ("a", True, NOON), ("b", False, NOON), ("c", None, NOON)]
     firewall = records(FIREWALL, {"src_ip": "a", "action": "deny"}, *({"src_ip": ip} for ip in ("a", "b", "c", "")))
     found = answer("hostile_ip_traffic", firewall_raw=firewall, ip_verdicts=verdicts)
-    assert [row[2:] for row in found] == [("benign", 1, 1, 0, 1, 30), ("hostile", 2, 1, 1, 1, 30), ("unreviewed", 2, 1, 0, 2, 60)]
+    assert [row[2:] for row in found] == [
+        ("benign", 1, 1, 0, 1, 30),
+        ("hostile", 2, 1, 1, 1, 30),
+        ("unreviewed", 2, 1, 0, 2, 60),
+    ]
 
 
 def test_an_address_returns_only_from_the_day_before(answer):
