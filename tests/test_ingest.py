@@ -69,7 +69,8 @@ def test_ingested_files_hold_the_same_log_as_their_normalized_records(lake):
         for source in SOURCES
     }
     files = (
-        upload(n, f"raw/{source.name}/a.csv", csv_file(source, *changes[source]), 24) for n, source in enumerate(SOURCES)
+        upload(n, f"raw/{source.name}/a.csv", csv_file(source, *changes[source]), 24)
+        for n, source in enumerate(SOURCES)
     )
     ingest.ingest_raw_zone(lake, store_of(lake, *files))
     for source, stored in lake.processed_logs().items():

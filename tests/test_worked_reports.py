@@ -152,9 +152,8 @@ def test_five_failures_must_fit_into_one_window(answer):
 def test_allowed_traffic_between_two_hostile_addresses_alerts_both_ways(answer):
     verdicts = [("a", True, NOON), ("a", True, NOON), ("b", True, NOON), ("c", False, NOON)]
     traffic = [{"timestamp": at(9)}, {}, {"action": "deny"}, {"dst_ip": ""}, {"src_ip": "c", "dst_ip": "d"}]
-    found = answer(
-        "stream_hostile_ip_alerts", firewall_raw=records(FIREWALL, *traffic, src_ip="a", dst_ip="b"), ip_verdicts=verdicts
-    )
+    firewall = records(FIREWALL, *traffic, src_ip="a", dst_ip="b")
+    found = answer("stream_hostile_ip_alerts", firewall_raw=firewall, ip_verdicts=verdicts)
     assert [row[1:] for row in found] == [
         ("a", "b", "from_hostile", 2, at(0)),
         ("a", None, "from_hostile", 1, at(0)),
