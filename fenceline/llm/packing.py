@@ -1,33 +1,26 @@
 """Pack documents into training sequences by best-fit decreasing (Ding and others, 2024).
 
 Only documents longer than the window are cut, into full windows and a rest. The pieces are dealt
-evenly into groups, and each group is packed by one task that sees only their lengths. Token ids are
-held as binary, four little-endian bytes each, as `numpy.frombuffer(ids, "<u4")` reads them.
+evenly into groups, and each group is packed by one task that sees only their lengths.
 """
 
-import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
-from pathlib import Path
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fenceline.llm.tasks import Batches, Memo, map_batches, map_groups, parts_of
-from fenceline.llm.words import each_value, ids_and_bytes, slices
+from fenceline.llm.encoding import ID_BYTES, Encoder, as_binary
+from fenceline.llm.tasks import Batches, map_batches, map_groups, parts_of
+from fenceline.llm.words import each_value, ids_and_bytes
 from fenceline.runtime.scratch import materialize
 
-ID_BYTES = 4
 PIECES_PER_GROUP = 50_000
-REMEMBERED_WORDS = 700_000
 
 _TOKENS_PER_BATCH = 2**20
-_SPACING_PROBE = " One  word,\tit's\r\n\n12 ...\x0b\x0cdéjà vu "
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -40,44 +33,6 @@ _PIECES = pa.schema(
 _PLACES = pa.schema({"piece": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Turns texts into the ids of a `tokenizers` tokenizer, followed by `end_id`."""
-
-    tokenizer_json: str
-    end_id: int
-
-    @classmethod
-    def from_file(cls, tokenizer_path: str, end_id: int) -> "Encoder":
-        """Read the tokenizer's JSON file. Executors get its content and need not see the file."""
-        return cls(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text. A tokenizer that drops white space encodes each distinct word only once."""
-        if self._drops_white_space:
-            parts = [b"".join(map(self._ids_of_word.__getitem__, part.split())) for part in slices(text)]
-        else:
-            parts = [_ids(self._tokenizer, text)]
-        return b"".join([*parts, _as_binary([self.end_id])])
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _ids_of_word(self) -> Memo:
-        return Memo(partial(_ids, self._tokenizer), REMEMBERED_WORDS)
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_SPACING_PROBE, *added]).encode()
-        return _ids(self._tokenizer, probe) == b"".join(_ids(self._tokenizer, word) for word in probe.split())
-
-
 class OpenWindows:
     """Windows that have room left, in a segment tree whose leaves are the amounts of room.
 
@@ -165,19 +120,11 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
-    padded = F.rpad(ids, ID_BYTES * window, F.lit(_as_binary([pad_id])))
+    padded = F.rpad(ids, ID_BYTES * window, F.lit(as_binary([pad_id])))
     token_ids = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("token_ids")
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), token_ids)
 
 
-def _as_binary(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_binary(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-
 def _cut(encoder: Broadcast, window: int, batches: Batches) -> Batches:
     pieces, held = [], 0
     for batch in batches:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.llm.encoding import Encoder
 from fenceline.llm.exact_search import top_inner_products
 from fenceline.llm.licenses import scan_licenses
 from fenceline.llm.mixing import Recipe, plan_mix
 from fenceline.llm.near_duplicates import near_duplicate_groups
 from fenceline.llm.nearest_neighbours import build_index, search_index
-from fenceline.llm.packing import Encoder, cut_pieces, pack_pieces
+from fenceline.llm.packing import cut_pieces, pack_pieces
 from fenceline.llm.perplexity import score_documents
 from fenceline.llm.pitman_yor import fit_language_model
 from fenceline.llm.tables import read_corpus_table, read_toxicity_grades, tokenizer_path

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Regex, Tokenizer, normalizers
 
+from fenceline.llm.byte_level import to_symbols, to_text
 from fenceline.llm.tasks import Memo, make_importable
 from fenceline.llm.words import each_value, slices, utf8
 
@@ -29,11 +30,6 @@ _COUNTS = pa.struct({"n_tokens": pa.int64(), "n_whole_tokens": pa.int64()})
 _LAST_OF_BASIC_PLANE = 0xFFFF
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
-# Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others from U+0100 on.
-_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_SYMBOL_OF_BYTE = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
-_BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in _SYMBOL_OF_BYTE.items()}
-
 
 @dataclass(frozen=True)
 class ProvenVocabulary:
@@ -63,7 +59,7 @@ class ProvenVocabulary:
     @cached_property
     def _merged_lengths(self) -> Memo:
         merge = Tokenizer.from_str(self.tokenizer_json).model.tokenize
-        return Memo(lambda pre_token: len(merge(_to_symbols(pre_token))), REMEMBERED_PRE_TOKENS)
+        return Memo(lambda pre_token: len(merge(to_symbols(pre_token.encode()))), REMEMBERED_PRE_TOKENS)
 
 
 def prove_vocabulary(tokenizer_path: str) -> ProvenVocabulary:
@@ -73,7 +69,7 @@ def prove_vocabulary(tokenizer_path: str) -> ProvenVocabulary:
     if not _is_plain_byte_level(description):
         raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer that leaves its input unchanged")
     merge = Tokenizer.from_str(tokenizer_json).model.tokenize
-    proven = (_to_text(symbols) for symbols in description["model"]["vocab"] if len(merge(symbols)) == 1)
+    proven = (to_text(symbols) for symbols in description["model"]["vocab"] if len(merge(symbols)) == 1)
     longest_first = sorted((token["content"] for token in description["added_tokens"]), key=len, reverse=True)
     return ProvenVocabulary(
         tokenizer_json,
@@ -120,18 +116,6 @@ def _is_plain_byte_level(description: dict) -> bool:
     )
 
 
-def _to_symbols(text: str) -> str:
-    return text.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
-
-
-def _to_text(symbols: str) -> str | None:
-    """None for a token that holds only part of a character, and so cannot be a pre-token."""
-    try:
-        return symbols.translate(_BYTE_OF_SYMBOL).encode("latin-1").decode()
-    except UnicodeError:
-        return None
-
-
 def _pre_token_pattern(last_code_point: int) -> re.Pattern:
     letter, digit, space = (
         "".join(
