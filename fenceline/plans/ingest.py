@@ -139,8 +139,7 @@ def _clear_zone(lake: Lake, sources: Sequence[LogSource]) -> None:
     if lake.manifest.exists():
         # Emptied first, so that after an interrupted rebuild `catch_up` redoes every file.
         lake.manifest.overwrite(empty_frame(lake.spark, MANIFEST_TYPES))
-    nothing = {source: empty_frame(lake.spark, source.processed_types) for source in sources}
-    run_together(lake.spark, (partial(lake.processed(source).overwrite, log) for source, log in nothing.items()))
+    run_together(lake.spark, (lake.processed(source).clear for source in sources))
 
 
 def _announced_keys(lake: Lake) -> ParquetTable:

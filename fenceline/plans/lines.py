@@ -13,7 +13,7 @@ from fenceline.functions.per_source import per_source
 from fenceline.functions.reuse import built_once
 from fenceline.functions.times import normalize_timestamp
 from fenceline.schemas import SOURCES, LogSource
-from fenceline.storage.processed import CSV_OPTIONS
+from fenceline.storage.processed import csv_line
 
 _MISSING = "array_compact(transform(fields, (value, place) -> if(value IS NULL AND row_num > 0, place, NULL)))"
 
@@ -38,10 +38,10 @@ def _shared_values() -> dict[str, Column]:
 @built_once
 def _outputs() -> dict[str, Column]:
     timestamp = normalize_timestamp(F.col("time_text"))
-    line = F.concat(per_source({source: _as_csv(source, timestamp) for source in SOURCES}), F.lit("\n"))
+    line = per_source({source: _as_csv(source, timestamp) for source in SOURCES})
     # A lambda keeps this projection out of whole-stage code, where it would be one method too large to compile.
     refused = F.exists(F.lit(list(REFUSED)), lambda word: word.eqNullSafe(F.col("outcome")))
-    return {"line": F.when(F.col("row_num") > 0, line).otherwise("").cast("binary"), "refused": refused}
+    return {"line": F.when(F.col("row_num") > 0, line).otherwise(b""), "refused": refused}
 
 
 def _field(source: LogSource, name: str) -> Column:
@@ -60,4 +60,4 @@ def _as_csv(source: LogSource, timestamp: Column) -> Column:
         "file_key": "object_key",
         "uploaded_at": F.col("uploaded_at").cast("string"),
     }
-    return F.to_csv(F.struct(*(values.get(name, name) for name in source.processed_types)), CSV_OPTIONS)
+    return csv_line(values.get(name, name) for name in source.processed_types)

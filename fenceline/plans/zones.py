@@ -16,12 +16,11 @@ from fenceline.schemas import FIREWALL, SOURCES, BySource, LogSource
 from fenceline.storage.catalog import register_curated
 from fenceline.storage.dated import DatedTable, Dates
 from fenceline.storage.lake import Lake
-from fenceline.storage.processed import gather_files
 
 
 def write_processed(lake: Lake, records: BySource) -> None:
     """Normalize each source's records and make them the whole content of its processed table."""
-    logs = {source: to_log(gather_files(rows), source) for source, rows in records.items()}
+    logs = {source: to_log(rows, source) for source, rows in records.items()}
     run_together(lake.spark, (partial(lake.processed(source).overwrite, log) for source, log in logs.items()))
 
 
@@ -39,7 +38,7 @@ def write_events(lake: Lake, logs: BySource) -> DatedTable:
 
 def reprocess_files(lake: Lake, source: LogSource, reuploads: DataFrame) -> None:
     """Put the latest version of each re-uploaded file into the processed table, in place of its rows."""
-    lake.processed(source).replace_files(to_log(gather_files(latest_versions(reuploads)), source))
+    lake.processed(source).replace_files(to_log(latest_versions(reuploads), source))
 
 
 def refresh_curated(lake: Lake, source: LogSource, reuploads: DataFrame) -> Dates:

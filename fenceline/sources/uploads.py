@@ -101,15 +101,16 @@ def csv_rows(pieces: DataFrame) -> DataFrame:
     """One row per data record of raw files, with the other columns of its piece and its file's `header`.
 
     `values` are the record's own, `row_num` counts from 1, and `positions` says where in the header
-    each of the source's fields stands. `starts_piece` marks a piece's first row. A piece without
-    records gives one row too, with no values and the number 0.
+    each of the source's fields stands. The first row of a file's last piece lists `all_pieces`. A
+    piece without records gives one row too, with no values and the number 0.
     """
     content, header, records = F.col("content"), F.col("header"), F.col("records")
     return (
         pieces.withColumns({"header": header_of(content), "records": split_records(content)})
         .withColumn("positions", F.transform(expected_fields(), lambda field: last_position(header, field)))
         .select("*", F.posexplode_outer(F.slice(records, 2, F.size(records))).alias("place", "record"))
-        .selectExpr("*", "nvl(rows_before + place + 1, 0) AS row_num", "nvl(place, 0) = 0 AS starts_piece")
+        .withColumn("row_num", F.expr("nvl(rows_before + place + 1, 0)"))
+        .withColumn("all_pieces", F.expr("if(is_last AND nvl(place, 0) = 0, sequence(0, piece), NULL)"))
         .withColumn("values", split_values(F.col("record")))
         .drop("content", "records", "place", "record")
     )

@@ -3,6 +3,7 @@
 Because a file has its own folder, a re-upload replaces exactly its rows and touches nothing else.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fenceline.operators.frames import empty_frame
+from fenceline.operators.joins import join_summary
 from fenceline.operators.normalize import with_event_time
 from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
+from fenceline.runtime.scratch import Scratch
 from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.schemas import SOURCES, LogSource, ddl
 from fenceline.storage import processed_tasks
 
 cloudpickle.register_pickle_by_value(processed_tasks)
 
+ROWS_PER_PIECE = 200_000
+
 # Standard CSV, in which any text survives. Spark's defaults trim values, escape with a backslash
 # and drop a NUL character next to a quote.
 CSV_OPTIONS = {
@@ -37,24 +42,25 @@ def file_id(file_key: Column | str) -> Column:
     return F.substring(F.sha2(file_key, 256), 1, 32)
 
 
-def gather_files(records: DataFrame) -> DataFrame:
-    """Bring scattered rows of each file together before a write, splitting only very large files."""
-    return records.hint("rebalance", "file_key")
-
-
-def write_pieces(lines: DataFrame, zone: str, sample_size: int) -> DataFrame:
-    """The counts of each piece among `lines`. Computing them writes the pieces below the folder `zone`.
+def write_pieces(lines: DataFrame, zone: str, sample_size: int = 0) -> DataFrame:
+    """The counts of each `piece` among `lines`. Computing them writes the pieces below the folder `zone`.
 
     Tasks write straight to the final paths, so there is no commit that visits each file. A piece's
-    lines must follow one another, as parsing leaves them.
+    lines must follow one another. The first line of one piece of each file lists `all_pieces`, by
+    which the parts of earlier versions are told apart.
     """
     headers = {source.name: ",".join(source.processed_types) + "\n" for source in SOURCES}
-    piece = "source", "object_key", "file_id", "piece", "is_last", "starts_piece"
-    rows = lines.select(*piece, "row_num", "line", "missing", "refused")
+    folder = F.concat("source", F.lit("/file_id="), "file_id").alias("folder")
+    rows = lines.select(folder, "object_key", "piece", "all_pieces", "row_num", "line", "missing", "refused")
     task = partial(processed_tasks.write_pieces, zone, headers, sample_size)
     return rows.mapInArrow(task, from_arrow_schema(processed_tasks.WRITTEN))
 
 
+def csv_line(values: Iterable[Column | str]) -> Column:
+    """The bytes of a line of a processed file."""
+    return F.concat(F.to_csv(F.struct(*values), CSV_OPTIONS), F.lit("\n")).cast("binary")
+
+
 class ProcessedTable:
     """One source's folder in the processed zone."""
 
@@ -73,13 +79,42 @@ class ProcessedTable:
         folders = files.select(file_id("file_key").alias("file_id"))
         return self._scan().join(folders, "file_id", "left_semi").drop("file_id")
 
+    def clear(self) -> None:
+        """Leave the table's folder without any rows."""
+        nothing = empty_frame(self.spark, {"line": "string", "file_id": "string"})
+        writer_for(nothing, partitionOverwriteMode="static").partitionBy("file_id").csv(self.path, mode="overwrite")
+        self.refresh()
+
     def overwrite(self, log: DataFrame) -> None:
         """Make `log` the whole table. The folder remains even if there are no rows."""
-        self._write(self._as_text(log), partitionOverwriteMode="static")
+        self.clear()
+        self.replace_files(log)
 
     def replace_files(self, log: DataFrame) -> None:
-        """Store each file in `log` in place of its earlier output, whether complete or half-written."""
-        self._write(self._as_text(log), partitionOverwriteMode="dynamic")
+        """Store each file in `log` in place of its earlier output. A large file is written by several tasks."""
+        piece = F.expr(f"nvl(row_num div {ROWS_PER_PIECE}, 0)")
+        rows = log.withColumns({"object_key": F.coalesce("file_key", F.lit("")), "piece": piece})
+        first_row = F.min(F.struct("piece", "row_num")).alias("first_row")
+        pieces, count = F.collect_set("piece").alias("pieces"), F.count("*").alias("count")
+        files = rows.groupBy("object_key").agg(first_row, pieces, count)
+        values = (F.col(name).cast("string") if name == "uploaded_at" else name for name in self.source.processed_types)
+        line_columns = {
+            "source": F.lit(self.source.name),
+            "file_id": file_id("object_key"),
+            "line": csv_line(values),
+            "missing": F.array().cast("array<int>"),
+            "refused": F.lit(False),
+        }
+        with Scratch(self.spark) as scratch:
+            lines = (
+                join_summary(rows, files, ["object_key"], scratch=scratch)
+                .withColumn("all_pieces", F.expr("if(struct(piece, row_num) = first_row, pieces, NULL)"))
+                .repartition("object_key", "piece")
+                .sortWithinPartitions("object_key", "piece", "row_num")
+                .withColumns(line_columns)
+            )
+            write_pieces(lines, self.path.rpartition("/")[0]).write.save(format="noop", mode="append")
+        self.refresh()
 
     def refresh(self) -> None:
         """Make the session's SQL table, if it has one, see the files that are there now."""
@@ -95,11 +130,3 @@ class ProcessedTable:
             stored = self.spark.read.schema(ddl(stored_types)).options(**CSV_OPTIONS).csv(literal_pattern(self.path))
         # CSV reads empty text as null, which is right for every column but the key.
         return with_event_time(stored.fillna({"file_key": ""}))
-
-    def _as_text(self, log: DataFrame) -> DataFrame:
-        stored = log.withColumns({"uploaded_at": F.col("uploaded_at").cast("string"), "file_id": file_id("file_key")})
-        return stored.select(*self.source.processed_types, "file_id")
-
-    def _write(self, rows: DataFrame, **options: str) -> None:
-        writer_for(rows, **CSV_OPTIONS | options).partitionBy("file_id").csv(self.path, mode="overwrite")
-        self.refresh()

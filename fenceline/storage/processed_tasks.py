@@ -5,6 +5,7 @@ from itertools import groupby, pairwise
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from fenceline.sources.folder_tasks import Batches, open_root
@@ -19,29 +20,29 @@ WRITTEN = pa.schema(
 
 
 def write_pieces(uri: str, headers: Mapping[str, str], sample_size: int, batches: Batches) -> Batches:
-    """Write each piece of a raw file as a part in the file's folder, and return its counts."""
+    """Write each piece of a delivered file as a part in the file's folder, and return its counts."""
     root, written = open_root(uri), []
-    for piece, runs in groupby(_runs(batches), _describe):
-        rows, folder = pa.Table.from_batches(runs), f"{piece['source']}/file_id={piece['file_id']}"
+    for (folder, piece), runs in groupby(_runs(batches), lambda run: (_first(run, "folder"), _first(run, "piece"))):
+        rows = pa.Table.from_batches(runs)
+        header, lines = headers[folder.partition("/")[0]], rows["line"].to_numpy()
         root.create_dir(folder)
-        lines = rows["line"].to_numpy()
-        _replace(root, f"{folder}/{_part_name(piece['piece'])}", [headers[piece["source"]].encode(), b"".join(lines)])
-        if piece["is_last"]:
-            _empty_other_parts(root, folder, {_part_name(number) for number in range(piece["piece"] + 1)})
-        written.append({**piece, **_count(rows, sample_size)})
+        _replace(root, f"{folder}/{_part_name(piece)}", [header.encode(), b"".join(lines)])
+        if all_pieces := _first(rows, "all_pieces"):
+            _empty_other_parts(root, folder, set(map(_part_name, all_pieces)))
+        written.append({"object_key": _first(rows, "object_key"), **_count(rows, sample_size)})
     yield pa.RecordBatch.from_pylist(written, WRITTEN)
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Slices that each lie within one piece."""
     for batch in batches:
-        (starts,) = batch["starts_piece"].to_numpy(zero_copy_only=False).nonzero()
-        for start, stop in pairwise(sorted({0, *starts.tolist(), len(batch)})):
+        ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("folder", "piece"))
+        for start, stop in pairwise(sorted({0}.union(*ends))):
             yield batch[start:stop]
 
 
-def _describe(run: pa.RecordBatch) -> dict:
-    return {name: run[name][0].as_py() for name in ("source", "object_key", "file_id", "piece", "is_last")}
+def _first(rows: pa.Table | pa.RecordBatch, column: str) -> object:
+    return rows[column][0].as_py()
 
 
 def _part_name(piece: int) -> str:

@@ -9,7 +9,7 @@ import pytest
 from fenceline.plans import zones
 from fenceline.reports import exports, standard
 from fenceline.schemas import FIREWALL, VPN
-from fenceline.storage import keyed
+from fenceline.storage import keyed, processed
 from fenceline.storage.catalog import register_tables, run_sql
 from fenceline.storage.dated import DatedTable
 from fenceline.storage.lake import Lake
@@ -113,6 +113,15 @@ def test_any_text_survives_the_processed_zone_and_an_export(lake, tmp_path):
     assert rows_of(loaded, "user") == [(text,) for text in texts]
 
 
+def test_a_file_is_written_in_pieces_and_a_version_with_gaps_leaves_no_old_rows(lake, monkeypatch):
+    monkeypatch.setattr(processed, "ROWS_PER_PIECE", 10)
+    table, log = lake.processed(VPN), log_frame(lake.spark, VPN, *[{}] * 45)
+    table.overwrite(log)
+    assert (len(files_below(table.path)), table.read().count()) == (5, 45)
+    table.replace_files(log.where("row_num IN (12, 33)"))
+    assert sorted_rows(table.read(), "row_num") == [(12,), (33,)]
+
+
 def test_registered_tables_show_files_that_are_added_later(lake):
     def count():
         return lake.spark.sql(f"SELECT count(*) FROM {lake.database}.vpn_logs").first()[0]
