@@ -5,36 +5,27 @@
 2. The LSH forest proposes candidates. Documents connected through candidates form a *family*.
 3. The members of each family are compared on their full sets, so no link is taken on trust and none
    inside a family is missed. Only these texts are shuffled.
-
-A family too large for one task is cut into blocks, and its most typical member, the *anchor*, is put
-into each. Members that reach the anchor within their block are settled, so a flood of near copies
-costs linear work. Only the remaining *stragglers* are compared with the family's other blocks.
 """
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fenceline.llm import lsh_forest
-from fenceline.llm.components import contract, smallest_reachable
+from fenceline.llm.components import smallest_reachable
+from fenceline.llm.families import confirmed_links
 from fenceline.llm.lookups import join_groups, measured
-from fenceline.llm.shingles import shingle_set, similar_pairs
-from fenceline.llm.tasks import Batches, map_batches, map_groups, workspace
+from fenceline.llm.shingles import shingle_set
+from fenceline.llm.tasks import Batches, map_batches, workspace
 from fenceline.llm.words import each_value, ids_and_bytes
-from fenceline.operators.frames import union_all
 from fenceline.runtime.scratch import Scratch, materialize
 
-BLOCK_BYTES = 3 * 2**20
-BLOCK_DOCUMENTS = 512
-
 _SIGNED = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.binary()}
 )
-_CONFIRMED = pa.schema({"src": pa.int64(), "dst": pa.int64(), "is_straggler": pa.bool_()})
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -60,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
 
         candidates = scratch.store(lsh_forest.candidate_links(sets.drop("fingerprint", "count"), min_percent / 100))
         members = _family_members(texts, candidates, scratch)
-        near_links = _confirmed_links(members, partial(_compare, shingle_words, min_percent), scratch)
+        near_links = confirmed_links(members, shingle_words, min_percent, scratch)
 
         repeated = scratch.store(sets.where("count > 1").selectExpr("fingerprint", "doc_id AS dst", "count"))
         copy_links = join_groups(linkable, repeated, "fingerprint", ["doc_id"]).selectExpr("doc_id AS src", "dst")
@@ -105,54 +96,3 @@ def _family_members(texts: DataFrame, candidates: DataFrame, scratch: Scratch) -
     votes = candidates.where("votes > 0").groupBy(F.col("src").alias("doc_id")).agg(F.sum("votes").alias("votes"))
     listed = scratch.store(families.join(votes, "doc_id", "left"))
     return scratch.store(texts.join(measured(listed), "doc_id").distinct())
-
-
-def _confirmed_links(members: DataFrame, compare: partial, scratch: Scratch) -> DataFrame:
-    """Links that connect exactly those members of a family that similar sets connect."""
-    split = scratch.store(_block_counts(members, "blocks").where("blocks > 1"))
-    dealt = join_groups(members, split, "family", ["doc_id"], "left").fillna({"blocks": 1})
-    dealt = dealt.withColumn("block", _one_of("blocks"))
-    in_split = dealt.where("blocks > 1")
-
-    typical = F.max(F.struct("votes", "doc_id", "text")).alias("anchor")
-    anchors = in_split.groupBy("family", "blocks").agg(typical).select("family", "anchor.*", _each_of("blocks", "block"))
-    blocks = union_all([dealt.withColumn("is_anchor", F.lit(False)), anchors.withColumn("is_anchor", F.lit(True))])
-    within_blocks = scratch.store(map_groups(blocks, ["family", "block"], compare, _CONFIRMED))
-
-    unsettled = scratch.store(within_blocks.where("is_straggler").selectExpr("src AS doc_id"))
-    if unsettled.isEmpty():
-        return within_blocks.select("src", "dst")
-    stragglers = in_split.join(measured(unsettled), "doc_id", "left_semi")
-    rounds = scratch.store(_block_counts(stragglers, "rounds"))
-    visitors = join_groups(stragglers, rounds, "family", ["doc_id"]).select(
-        "family", "doc_id", "text", _one_of("rounds").alias("round"), _each_of("blocks", "block")
-    )
-    hosts = join_groups(in_split, rounds, "family", ["doc_id"]).select(
-        "family", "doc_id", "text", _each_of("rounds", "round"), "block"
-    )
-    tiles = visitors.union(hosts).withColumn("is_anchor", F.lit(False))
-    across_blocks = map_groups(tiles, ["family", "round", "block"], compare, _CONFIRMED)
-    return within_blocks.union(across_blocks).select("src", "dst")
-
-
-def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    load = F.greatest(F.least(F.length("text") / BLOCK_BYTES, F.lit(0.5)), F.lit(1 / BLOCK_DOCUMENTS))
-    return members.groupBy("family").agg(F.ceil(F.sum(load)).alias(name), F.count("*").alias("count"))
-
-
-def _one_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text"), F.col(parts))
-
-
-def _each_of(parts: str, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias(name)
-
-
-def _compare(shingle_words: int, min_percent: int, block: pa.Table) -> pa.Table:
-    """Link each document of a block to the smallest id that it reaches there."""
-    ids = block["doc_id"].to_numpy()
-    first, second = similar_pairs([shingle_set(text, shingle_words) for text in each_value(block["text"])], min_percent)
-    nodes, leaders = contract(np.append(ids, ids[first]), np.append(ids, ids[second]))
-    settled = leaders[np.searchsorted(nodes, ids[block["is_anchor"].to_numpy()])]
-    is_straggler = leaders != settled[0] if len(settled) else np.zeros(len(nodes), bool)
-    return pa.table([nodes, leaders, is_straggler], schema=_CONFIRMED)

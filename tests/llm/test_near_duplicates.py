@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fenceline.llm import components, lookups, near_duplicates, queries
+from fenceline.llm import components, families, lookups, queries
 from fenceline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fenceline.llm.shingles import similar_pairs
 from fenceline.operators import joins
@@ -49,7 +49,7 @@ def test_sample_groups_are_those_of_all_pairs(spark, sample_dir):
 
 
 def test_crowds_chains_and_odd_rows_are_grouped_exactly_when_nothing_fits_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 64)
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 64)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     rng = random.Random(0)
@@ -72,6 +72,21 @@ def test_crowds_chains_and_odd_rows_are_grouped_exactly_when_nothing_fits_in_one
     assert_same_rows(rows_of(found), all_pairs_groups(rows, width=5))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 20)
+    rng = random.Random(0)
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, 20, vocabulary=10**9)}" for _ in range(400)]
+    rows = enumerate([*texts, *(f"{text} more" for text in texts[:3])])
+    members = documents(spark, rows).selectExpr(
+        "doc_id", "binary(text) AS text", "0L AS family", "doc_id % 100 AS votes"
+    )
+    with Scratch(spark) as scratch:
+        links = rows_of(families.confirmed_links(scratch.store(members), 5, 80, scratch))
+    assert {(src, dst) for src, dst in links if src != dst} == {(400, 0), (401, 1), (402, 2)}
+    assert len(links) < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(1), 100)
     stay = [
@@ -92,9 +107,8 @@ def test_an_empty_table_has_no_groups(spark):
 @pytest.mark.parametrize("count", [1, 5, 150])
 def test_similar_pairs_counts_common_and_rare_shingles(count):
     rng = random.Random(count)
-    sets = [
-        {*rng.sample(range(12), 10), *(100 * (1 + number // 3) + n for n in range(rng.randrange(9)))} for number in range(count)
-    ]
+    shared_by_three = ([100 * (1 + number // 3) + n for n in range(rng.randrange(9))] for number in range(count))
+    sets = [{*rng.sample(range(12), 10), *rare} for rare in shared_by_three]
     pairs = combinations(range(count), 2)
     expected = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     assert list(
