@@ -14,7 +14,12 @@ from fenceline.runtime.session import is_local, unless_set
 
 Batches = Iterable[pa.RecordBatch]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORKSPACE_SETTINGS = {
+    # Each job stores its result, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def make_importable(spark: SparkSession) -> None:
@@ -54,11 +59,8 @@ def map_paired_groups(
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a chain of jobs, removed at the end of the block.
-
-    Each job of the chain stores its result, so its shuffle files are released as soon as it ends.
-    """
-    with unless_set(spark, _RELEASE_SHUFFLES), Scratch(spark) as scratch:
+    """Scratch space for a chain of jobs, removed at the end of the block."""
+    with unless_set(spark, _WORKSPACE_SETTINGS), Scratch(spark) as scratch:
         yield scratch
 
 
