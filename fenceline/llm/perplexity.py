@@ -54,8 +54,9 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
         about_pairs = map_batches(blocks, partial(_ask_about_pairs, summary.pair_shards), _QUESTIONS)
         vocabularies = blocks.select("sender", "words")
         about_words = map_batches(vocabularies, partial(_ask_about_words, summary.word_shards), _QUESTIONS)
-        pairs = map_paired_groups(model.pairs, about_pairs, ["shard"], _look_up_pairs, _ANSWERS)
-        words = map_paired_groups(model.words, about_words, ["shard"], partial(_look_up_words, summary), _ANSWERS)
+        pairs = map_paired_groups(model.pairs, about_pairs, ["shard"], _look_up_pairs, _ANSWERS, summary.pair_shards)
+        look_up_words = partial(_look_up_words, summary)
+        words = map_paired_groups(model.words, about_words, ["shard"], look_up_words, _ANSWERS, summary.word_shards)
         answers = scratch.store(pairs).union(scratch.store(words))
         scores = materialize(map_paired_groups(blocks, answers, ["sender"], partial(_score_block, summary), _SCORES))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

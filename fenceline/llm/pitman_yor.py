@@ -122,9 +122,10 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
     word_shards = parts_of(pair_shards, PAIR_SHARDS_PER_WORD_SHARD)
     with workspace(docs.sparkSession) as scratch:
         counted = map_batches(texts, partial(_count_pairs, BLOCK_TOKENS, pair_shards), _PAIR_PARCELS)
-        pairs = scratch.store(map_groups(counted, ["shard"], partial(_pool_pairs, word_shards), _PAIR_SHARDS))
+        pool_pairs = partial(_pool_pairs, word_shards)
+        pairs = scratch.store(map_groups(counted, ["shard"], pool_pairs, _PAIR_SHARDS, pair_shards))
         word_parcels = _rows(pairs, "shard", "keys", *_WORD_COUNTS)
-        words = scratch.store(map_groups(word_parcels, ["shard"], _pool_words, _WORD_SHARDS))
+        words = scratch.store(map_groups(word_parcels, ["shard"], _pool_words, _WORD_SHARDS, word_shards))
         tokens, word_count, *rare_words = _totals(words, "tokens", "words", *_RARE)
         discounts = seating.estimate_discount(*_totals(pairs, *_RARE)), seating.estimate_discount(*rare_words)
         summary = Summary(tokens, word_count, pair_shards, word_shards, *discounts)
@@ -141,9 +142,10 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
                 word_tables.append(_rows(reseated_words, "shard", *SEATING).withColumn("sweep", F.lit(number)))
 
         pair_counts = _rows(pairs, "sender", "pair_keys", "pair_counts")
+        pair_samples, word_samples = union_all(pair_tables), union_all(word_tables)
         return PitmanYorModel(
-            materialize(map_paired_groups(pair_counts, union_all(pair_tables), ["sender"], _keep_pairs, PAIR_TABLE)),
-            materialize(map_paired_groups(words, union_all(word_tables), ["shard"], _keep_words, WORD_TABLE)),
+            materialize(map_paired_groups(pair_counts, pair_samples, ["sender"], _keep_pairs, PAIR_TABLE, pair_shards)),
+            materialize(map_paired_groups(words, word_samples, ["shard"], _keep_words, WORD_TABLE, word_shards)),
             replace(summary, samples=tuple(kept)),
         )
 
@@ -160,10 +162,11 @@ def _totals(shards: DataFrame, *columns: str) -> tuple:
 def _run_sweep(
     sweep: _Sweep, pairs: DataFrame, words: DataFrame, offers: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
+    pair_shards, word_shards = sweep.summary.pair_shards, sweep.summary.word_shards
     repeated, reseat = _rows(pairs, "sender", *_REPEATED), partial(_reseat_pairs, sweep)
-    reseated = scratch.store(map_paired_groups(repeated, offers, ["sender"], reseat, _RESEATED_PAIRS))
+    reseated = scratch.store(map_paired_groups(repeated, offers, ["sender"], reseat, _RESEATED_PAIRS, pair_shards))
     reports = _rows(reseated, "sender", "shard", "keys", "context_tables", "dish_tables")
-    parent = map_paired_groups(words, reports, ["shard"], partial(_reseat_words, sweep), _RESEATED_WORDS)
+    parent = map_paired_groups(words, reports, ["shard"], partial(_reseat_words, sweep), _RESEATED_WORDS, word_shards)
     return reseated, scratch.store(parent)
 
 

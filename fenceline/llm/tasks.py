@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fenceline.runtime.scratch import Scratch
@@ -37,11 +37,19 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: pa.
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], pa.Table], schema: pa.Schema
+    rows: DataFrame,
+    keys: Sequence[str],
+    task: Callable[[pa.Table], pa.Table],
+    schema: pa.Schema,
+    count: int | None = None,
 ) -> DataFrame:
-    """Call `task` with each group. The caller chooses `keys` that bound the size of a group."""
+    """Call `task` with each group. The caller chooses `keys` that bound the size of a group.
+
+    If the one key numbers the groups from 0, pass their `count`. Each then gets a partition of its own,
+    whereas hashing would put some together and adaptive execution would merge small but slow ones.
+    """
     make_importable(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: task(group), from_arrow_schema(schema))
+    return _grouped(rows, keys, count).applyInArrow(lambda group: task(group), from_arrow_schema(schema))
 
 
 def map_paired_groups(
@@ -50,13 +58,21 @@ def map_paired_groups(
     keys: Sequence[str],
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
+    count: int | None = None,
 ) -> DataFrame:
-    """Call `task` with the rows of both tables that share `keys`. Either side may be empty."""
+    """The same with the rows of two tables that share `keys`. Either side may be empty."""
     make_importable(left.sparkSession)
-    pairs = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+    pairs = _grouped(left, keys, count).cogroup(_grouped(right.toDF(*right.columns), keys, count))
     return pairs.applyInArrow(lambda first, second: task(first, second), from_arrow_schema(schema))
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], count: int | None) -> GroupedData:
+    if count is None:
+        return rows.groupBy(*keys)
+    (key,) = keys
+    return rows.withColumn(key, rows[key].cast("int")).repartitionById(count, key).groupBy(key)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a chain of jobs, removed at the end of the block."""
