@@ -15,8 +15,8 @@ import zstandard
 
 from fenceline.llm.words import each_value
 
-# An array's element type, and its number of rows, or 0 if it has one dimension.
-_HEADER = struct.Struct("<3sH")
+# An array's element type, its number of rows or 0 if it has one dimension, and its number of byte planes.
+_HEADER = struct.Struct("<3sHB")
 
 
 def layout(*arrays: str, **others: pa.DataType) -> pa.Schema:
@@ -33,18 +33,21 @@ def to_table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress an array. Bytes of equal significance are put together, so small counts take a few bits."""
-    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T
-    header = _HEADER.pack(values.dtype.str.encode(), len(values) if values.ndim == 2 else 0)
-    return header + zstandard.compress(np.ascontiguousarray(planes).reshape(-1), 1)
+    """Compress an array. Bytes of equal significance are put together, so small counts take a few bits.
+
+    Unsorted hashes are left whole, since all that they have in common is that some repeat.
+    """
+    flat = np.ascontiguousarray(values).reshape(-1)
+    planes = 1 if flat.dtype == np.uint64 and (flat[1:] < flat[:-1]).any() else flat.itemsize
+    header = _HEADER.pack(flat.dtype.str.encode(), len(values) if values.ndim == 2 else 0, planes)
+    return header + zstandard.compress(flat.view(np.uint8).reshape(-1, planes).T.ravel(), 1)
 
 
 def unpack(cell: bytes) -> np.ndarray:
     """The inverse of `pack`."""
-    type_code, rows = _HEADER.unpack_from(cell)
-    element = np.dtype(type_code.decode())
-    planes = np.frombuffer(zstandard.decompress(cell[_HEADER.size :]), np.uint8).reshape(element.itemsize, -1)
-    values = np.stack(list(planes), axis=1).reshape(-1).view(element)
+    type_code, rows, planes = _HEADER.unpack_from(cell)
+    by_plane = np.frombuffer(zstandard.decompress(cell[_HEADER.size :]), np.uint8).reshape(planes, -1)
+    values = np.stack(list(by_plane), axis=1).reshape(-1).view(type_code.decode())
     return values.reshape(rows, -1) if rows else values
 
 

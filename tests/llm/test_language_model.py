@@ -133,6 +133,8 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
     assert seating.STRENGTHS[np.argmax(evidence)] == pytest.approx(10)
 
 
-@pytest.mark.parametrize("values", [np.zeros(0, np.uint32), np.arange(-6, 6).reshape(4, 3).T, np.float32([0.1, 1e30])])
+@pytest.mark.parametrize(
+    "values", [np.uint64([]), np.uint64([2**63, 1, 2**63]), np.arange(-6, 6).reshape(4, 3).T, np.float32([0.1, 1e30])]
+)
 def test_arrays_survive_packing(values):
     np.testing.assert_array_equal(unpack(pack(values)), values, strict=True)
