@@ -14,7 +14,7 @@ from fenceline.llm.tasks import Memo
 from fenceline.llm.words import slices
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
 # What a word-level BPE tokenizer does before it merges: it lower-cases, drops white space and splits words.
 _WORD_LEVEL_NORMALIZERS = [

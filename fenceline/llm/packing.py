@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fenceline.llm.encoding import ID_BYTES, Encoder, as_binary
-from fenceline.llm.tasks import Batches, map_batches, map_groups, parts_of
+from fenceline.llm.tasks import Batches, map_batches, map_groups, parts_of, workspace
 from fenceline.llm.words import each_value, ids_and_bytes
 from fenceline.runtime.scratch import materialize
 
@@ -102,7 +102,9 @@ def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     ids are unique but need not be consecutive.
     """
     # The pieces are stored with their numbers, so a repeated task finds the same ones.
-    numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
+    numbered = pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row"))
+    with workspace(pieces.sparkSession):
+        numbered = materialize(numbered)
     groups = parts_of(numbered.count(), PIECES_PER_GROUP)
     group = F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group")
     lengths = numbered.select(group, "piece", "row.doc_id", "row.start", "row.length")
