@@ -102,10 +102,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, scratch: Sc
     chosen = scratch.store(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.selectExpr("doc_id", "nvl(text, '') AS text").join(measured(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+    distinct = one_per_id.groupBy("text").agg(F.max("grade").alias("grade"))
     # Finding terms is slow for the bytes involved, so adaptive execution must not merge these partitions.
-    spread = one_per_id.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    distinct = spread.groupBy("text").agg(F.max("grade").alias("grade"))
-    return scratch.store(distinct.selectExpr("xxhash64(text) AS digest", "grade", f"array_distinct({_TERMS}) AS terms"))
+    spread = distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    return scratch.store(spread.selectExpr("xxhash64(text) AS digest", "grade", f"array_distinct({_TERMS}) AS terms"))
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
