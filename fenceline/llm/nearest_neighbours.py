@@ -40,9 +40,8 @@ def build_index(
     rows. Equal vectors in a shard share a node, so that copies do not fill up each other's edges.
     """
     shards = deal(_searchable(vectors), shard_rows)
-    # Building is slow for the bytes involved, so adaptive execution must not put shards together.
-    spread = shards.rows.repartitionById(shards.parts, F.col("part").cast("int"))
-    return materialize(map_groups(spread, ["part"], partial(_index_shard, degree, beam_width, relaxation), _INDEX))
+    build = partial(_index_shard, degree, beam_width, relaxation)
+    return materialize(map_groups(shards.rows, ["part"], build, _INDEX, shards.parts))
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int = 96) -> DataFrame:
