@@ -59,6 +59,17 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int =
     return hits.withColumnRenamed("cost", "distance")
 
 
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float:
+    """The share of the queries' true `k` nearest that `found` holds; 1 if there are none to find.
+
+    Every query is compared with every vector, so pass a few queries to tune the beam for a corpus.
+    """
+    blocks, shards = (deal(_searchable(rows), BLOCK_QUERIES) for rows in (queries, vectors))
+    truth = search_tiles(blocks, shards, partial(_scan_shard, k), pa.float64(), k).select("query_id", "vec_id")
+    (recall,) = truth.join(found, truth.columns, "left").agg(F.expr("nvl(avg(int(rank IS NOT NULL)), 1)")).first()
+    return recall
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where("exists(embedding, x -> x != 0)"))
 
@@ -93,3 +104,12 @@ def _search_shard(k: int, beam_width: int, block: pa.Table, shard: pa.Table) ->
         found = askers[hits], ids.flatten().to_numpy(), distances[hits]
         lists.append(top_lists(block[start : start + BATCH], *found, k))
     return pa.concat_tables(lists)
+
+
+def _scan_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
+    (queries, points), ids, hits = matrices(block, shard), shard["vec_id"].to_numpy(), []
+    for asker, query in enumerate(queries):
+        distances = np.sqrt(np.square(points - query).sum(axis=1))
+        nearest = np.lexsort((ids, distances))[: k + 1]
+        hits.append((np.full(len(nearest), asker), ids[nearest], distances[nearest]))
+    return top_lists(block, *map(np.concatenate, zip(*hits, strict=True)), k)

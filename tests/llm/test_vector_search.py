@@ -7,7 +7,7 @@ import pytest
 
 from fenceline.llm import exact_search, queries
 from fenceline.llm.exact_search import top_inner_products
-from fenceline.llm.nearest_neighbours import build_index, search_index
+from fenceline.llm.nearest_neighbours import build_index, measure_recall, search_index
 from fenceline.llm.pruned_graph import NO_NODE, beam_search, build_graph, robust_prune
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows, rows_of, sorted_rows
@@ -99,6 +99,7 @@ def test_unusable_vectors_take_no_part_and_few_neighbours_are_all_found(spark):
     vectors = vector_frame(spark, rows)
     found = search_index(build_index(vectors), vectors.where("vec_id = 1 OR vec_id > 4"), k=10)
     assert sorted_rows(found) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
+    assert measure_recall(found.where("rank != 2"), vectors, vectors.where("vec_id = 1"), k=2) == 0.5
 
 
 def test_empty_tables_and_lone_vectors_give_no_hits(spark):
