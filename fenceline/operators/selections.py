@@ -6,9 +6,7 @@ All selections are answered together by an equi-join, so neither side has to be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.runtime.scratch import materialize
-
-_UNDATED_YEAR = 0
+_ANY_YEAR = 0
 
 
 def select_dates(by_date: DataFrame, selections: DataFrame) -> DataFrame:
@@ -16,20 +14,17 @@ def select_dates(by_date: DataFrame, selections: DataFrame) -> DataFrame:
 
     Both bounds are included and a null bound is open. The null date belongs only to selections
     without any bound. Rows of nulls pad the result, so that every `filter_id` occurs.
+
+    A selection stays one row. It meets the dates of its year if it has just one, and else those that exist.
     """
     first, last, date = F.col("first_day"), F.col("last_day"), F.col("event_date")
-    by_date, year_of_date = materialize(by_date), F.coalesce(F.year(date), F.lit(_UNDATED_YEAR))
-    (present,) = by_date.agg(F.collect_set(year_of_date)).first()
-    years = F.filter(
-        F.lit(present).cast("array<int>"),
-        lambda year: year.between(F.coalesce(F.year(first), year), F.coalesce(F.year(last), year)),
-    )
-    same_year = F.col("year") == year_of_date
+    selected_year = F.when(F.year(first) == F.year(last), F.year(first)).otherwise(_ANY_YEAR).alias("selected_year")
+    offered = by_date.withColumn("year", F.explode(F.array_compact(F.array(F.year(date), F.lit(_ANY_YEAR)))))
     in_bounds = (first.isNull() | (date >= first)) & (last.isNull() | (date <= last))
     return (
-        selections.select("filter_id", first, last, F.explode_outer(years).alias("year"))
-        .join(by_date, same_year & in_bounds, "left")
-        .drop("first_day", "last_day", "year")
+        selections.select("filter_id", first, last, selected_year)
+        .join(offered, (F.col("selected_year") == F.col("year")) & in_bounds, "left")
+        .drop("first_day", "last_day", "selected_year", "year")
     )
 
 
