@@ -1,7 +1,9 @@
 """General DataFrame helpers."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +40,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan so small that its own splits would leave cores idle. A larger one is never shuffled."""
     size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if size <= SMALL_SCAN_BYTES else scan
+
+
+def deal_out(rows: DataFrame, group: Column, partitions: Mapping[str, int]) -> DataFrame:
+    """Spread each `group`, a text, evenly over its stated number of `partitions`, which no other group shares."""
+    places = zip(accumulate(partitions.values(), initial=0), partitions.values(), strict=False)
+    place = F.from_json(F.lit(json.dumps(dict(zip(partitions, places, strict=True)))), "map<string, array<int>>")[group]
+    return rows.repartitionById(max(1, sum(partitions.values())), place[0] + F.pmod(F.hash(*rows.columns), place[1]))

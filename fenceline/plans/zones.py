@@ -29,6 +29,11 @@ def write_curated(lake: Lake, logs: BySource) -> None:
     run_together(lake.spark, (partial(lake.curated(source).overwrite, log) for source, log in logs.items()))
 
 
+def append_curated(lake: Lake, logs: BySource) -> None:
+    """Add a delivery of each log to its curated table, in new files."""
+    run_together(lake.spark, (partial(lake.curated(source).append, log) for source, log in logs.items()))
+
+
 def write_events(lake: Lake, logs: BySource) -> DatedTable:
     """Store all logs as one curated table of events."""
     table = lake.dated_table("curated/events", EVENT_TYPES)
@@ -58,7 +63,13 @@ def curate_ingested(lake: Lake, source: LogSource) -> None:
         curated.overwrite(processed.read(), change_id=last_run)
     elif last_run > curated_run:
         files = entries.where(F.col("run_id") > curated_run).selectExpr("object_key AS file_key")
-        curated.replace_files(files, processed.read_files(files), change_id=last_run)
+        with Scratch(lake.spark) as scratch:
+            curated.replace_files(files, scratch.store(processed.read_files(files)), change_id=last_run)
+
+
+def curate_lagging(lake: Lake) -> None:
+    """`curate_ingested` for each source that needs it."""
+    run_together(lake.spark, (partial(curate_ingested, lake, source) for source in uncurated_sources(lake)))
 
 
 def uncurated_sources(lake: Lake) -> list[LogSource]:

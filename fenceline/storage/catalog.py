@@ -49,10 +49,16 @@ def register_curated(lake: Lake, source: LogSource) -> DataFrame:
     return lake.spark.table(name)
 
 
+def register_curated_logs(lake: Lake) -> BySource:
+    """`register_curated` for every source."""
+    logs = run_together(lake.spark, (partial(register_curated, lake, source) for source in SOURCES))
+    return dict(zip(SOURCES, logs, strict=True))
+
+
 def run_sql(lake: Lake, statement: str) -> DataFrame:
     """Run Spark SQL in the lake's database, over the files that its six tables hold now."""
     register_tables(lake)
-    run_together(lake.spark, (partial(register_curated, lake, source) for source in SOURCES))
+    register_curated_logs(lake)
     catalog = lake.spark.catalog
     earlier = catalog.currentDatabase()
     catalog.setCurrentDatabase(lake.database)

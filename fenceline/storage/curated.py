@@ -1,32 +1,71 @@
-"""A curated log: a dated table that knows on which dates each delivered file has rows."""
+"""A curated log: a dated table that knows each delivered file's dates, and the totals of its expired records."""
 
 from pyspark.sql import DataFrame
 
+from fenceline.operators.frames import empty_frame
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import Scratch
 from fenceline.storage.dated import DatedTable, Dates, dates_in
 from fenceline.storage.parquet import ParquetTable
 
 _INDEX_TYPES = {"event_date": "date", "file_key": "string"}
+TOTAL_TYPES = {
+    "file_key": "string",
+    "hour": "string",
+    "outcome": "string",
+    "records": "bigint",
+    "total_bytes": "bigint",
+}
 
 
 class CuratedTable(DatedTable):
-    """The index is extended before the table changes, so it may name too many dates but never too few."""
+    """The index is extended before the table changes, so it may name too many dates but never too few.
+
+    The totals of expired records alternate between two folders. A change fills the idle one, and the
+    journal note that commits its rows also switches folders, so no record is counted twice or not at all.
+    """
 
     def overwrite(self, rows: DataFrame, change_id: int | None = None) -> None:
         super().overwrite(rows, change_id)
         self._complete_index()
 
+    def append(self, rows: DataFrame) -> None:
+        self._refuse_if_streamed()
+        self.finish_pending()
+        self._complete_index().append(rows.select(*_INDEX_TYPES).distinct())
+        super().append(rows)
+
     def replace_files(self, files: DataFrame, log: DataFrame, change_id: int | None = None) -> Dates:
-        """Put `log` in place of the rows of `files` (a table of `file_key`). No other dates are opened."""
+        """Put `log` in place of the rows and totals of `files` (a table of `file_key`). No other dates are opened."""
         self._refuse_if_streamed()
         self.finish_pending()
         index = self._complete_index()
         candidates = self.read_dates(dates_in(index.read().join(files, "file_key", "left_semi")))
         index.append(log.select(*_INDEX_TYPES).distinct())
+        totals, marks = self.expired_totals(), {}
+        if not totals.join(files, "file_key", "left_semi").isEmpty():
+            marks = self._prepare_totals(totals.join(files, "file_key", "left_anti"))
         with Scratch(self.spark) as scratch:
             obsolete = scratch.store(candidates.select(*_INDEX_TYPES).distinct().join(files, "file_key", "left_semi"))
-            return self.replace(obsolete, log, change_id)
+            return self.replace(obsolete, log, change_id, **marks)
+
+    def expired_totals(self) -> DataFrame:
+        """What remains of expired records, with the columns of `TOTAL_TYPES`."""
+        version = self.marks().get("totals")
+        return empty_frame(self.spark, TOTAL_TYPES) if version is None else self._totals(version).read()
+
+    def retire(self, dates: Dates, kept: DataFrame, totals: DataFrame) -> None:
+        """Leave only the `kept` rows of `dates`, and add the `totals` of the others, as one change."""
+        marks = self._prepare_totals(self.expired_totals().unionByName(totals))
+        self.rewrite(dates, kept, self.last_change(), **marks)
+
+    def _prepare_totals(self, totals: DataFrame) -> dict[str, int]:
+        version = self.marks().get("totals", 0) + 1
+        self._totals(version).overwrite(totals.hint("rebalance"))
+        return {"totals": version}
+
+    def _totals(self, version: int) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/_expired/{version % 2}", TOTAL_TYPES)
 
     def _complete_index(self) -> ParquetTable:
         """The index, built from the table if an overwrite has cleared it or died before finishing it."""

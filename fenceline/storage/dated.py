@@ -2,20 +2,25 @@
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fenceline.operators.frames import empty_frame
+from fenceline.operators.frames import deal_out, empty_frame
 from fenceline.operators.joins import without
-from fenceline.runtime.files import HadoopPath, writer_for
+from fenceline.runtime.concurrency import run_together
+from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
+from fenceline.runtime.session import listing_fitted_to_cluster
 from fenceline.storage.parquet import ParquetTable
 
 # Dates as YYYY-MM-DD; None stands for rows without a date. The calendar bounds their number.
 Dates = Collection[str | None]
 
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_FILE_SIZE_TYPES = {"event_date": "date", "files": "bigint", "stored_bytes": "bigint"}
 
 
 def dates_in(rows: DataFrame) -> list[str | None]:
@@ -23,9 +28,14 @@ def dates_in(rows: DataFrame) -> list[str | None]:
     return [date for (date,) in rows.select("event_date").distinct().selectExpr("string(event_date)").collect()]
 
 
+def date_key() -> Column:
+    """`event_date` as a text that is empty, not null, for rows without a date."""
+    return F.expr("coalesce(string(event_date), '')")
+
+
 def is_on(dates: Dates) -> Column:
     """Whether `event_date` is one of `dates`; as a filter, this prunes partitions."""
-    return F.expr("coalesce(string(event_date), '')").isin([date or "" for date in dates])
+    return date_key().isin([date or "" for date in dates])
 
 
 class DatedTable(ParquetTable):
@@ -44,6 +54,15 @@ class DatedTable(ParquetTable):
         """The rows of some dates, without opening the files of the others."""
         return self.read().where(is_on(dates))
 
+    def file_sizes(self) -> DataFrame:
+        """Each date's number of data `files` and their `stored_bytes`, as listed now. No file is opened."""
+        if not self.exists():
+            return empty_frame(self.spark, _FILE_SIZE_TYPES)
+        with listing_fitted_to_cluster(self.spark):
+            files = self.spark.read.load(literal_pattern(self.path), "binaryFile", recursiveFileLookup=True)
+        date = F.regexp_extract("path", r"/event_date=([^/]*)/[^/]*$", 1).try_cast("date").alias("event_date")
+        return files.groupBy(date).agg(F.count("*").alias("files"), F.sum("length").alias("stored_bytes"))
+
     def is_streamed(self) -> bool:
         """Whether Spark's streaming file sink writes the table. Readers then see only the sink's files."""
         return HadoopPath(self.spark, f"{self.path}/_spark_metadata").exists()
@@ -54,31 +73,47 @@ class DatedTable(ParquetTable):
         if change_id is not None:
             self._note(change_id=change_id)
 
-    def replace(self, obsolete: DataFrame, rows: DataFrame, change_id: int | None = None) -> Dates:
+    def replace(self, obsolete: DataFrame, rows: DataFrame, change_id: int | None = None, **marks: int) -> Dates:
         """Remove the records that match `obsolete`, which includes `event_date`, and add `rows`; return the dates."""
         self.finish_pending()
         dates = dates_in(obsolete.select("event_date").union(rows.select("event_date")))
         kept = without(self.read_dates(dates), obsolete)
-        self.rewrite(dates, kept.unionByName(rows.select(*self.column_types)), change_id)
+        self.rewrite(dates, kept.unionByName(rows.select(*self.column_types)), change_id, **marks)
         return dates
 
-    def rewrite(self, dates: Dates, rows: DataFrame, change_id: int | None = None) -> None:
+    def rewrite(self, dates: Dates, rows: DataFrame, change_id: int | None = None, **marks: int) -> None:
         """Make `rows`, which may be computed from the table, the whole content of `dates`.
 
         They are first saved beside the table and noted in a journal. If the job then dies while
         swapping partitions, `finish_pending` completes the change from that copy, so rows that
-        merely share a date with a change are never lost.
+        merely share a date with a change are never lost. `marks` are set by the same note.
         """
         self._refuse_if_streamed()
-        if not dates:
-            self._note(change_id=change_id)
-            return
-        staged = f"{self.path}.staged-{uuid4().hex}"
-        writer_for(rows.hint("rebalance", "event_date")).parquet(staged)
-        self._note(change_id=change_id, staged=staged, dates=dates)
-        self.finish_pending()
-        own_copy = HadoopPath(self.spark, staged)
-        own_copy.file_system.delete(own_copy.path, True)
+        if dates:
+            self._stage_and_swap(rows.hint("rebalance", "event_date"), marks, change_id=change_id, dates=dates)
+        else:
+            self._note(marks, change_id=change_id)
+
+    def merge_files(self, target_bytes: int) -> Dates:
+        """Rewrite the dates that have more files than their size needs at `target_bytes` each, and return them.
+
+        No row changes, and neither does the last `change_id`. The files are replaced as in `rewrite`,
+        and only if the saved copy has as many rows of each date as the table.
+        """
+        if target_bytes <= 0:
+            raise ValueError(f"The target file size must be positive: {target_bytes}")
+        self._refuse_if_streamed()
+        change_id = self.finish_pending()
+        needed = F.ceil(F.col("stored_bytes") / target_bytes)
+        files = dict(self.file_sizes().where(F.col("files") > needed).select(date_key(), needed).collect())
+        dates = [date or None for date in files]
+        if dates:
+            self._stage_and_swap(self.read_dates(dates), {}, verify=True, change_id=change_id, dates=dates, files=files)
+        return dates
+
+    def marks(self) -> dict[str, int]:
+        """Named numbers that changes have set along with their rows. They last until the table is overwritten."""
+        return self._read_journal().get("marks", {})
 
     def last_change(self) -> int | None:
         """The `change_id` of the last change, if that is complete. Nothing is written."""
@@ -92,7 +127,11 @@ class DatedTable(ParquetTable):
         """
         change = self._read_journal()
         if "staged" in change:
-            self._swap_in(self._scan(change["staged"]), change["dates"])
+            staged = self._scan(change["staged"])
+            if "files" in change:
+                dealt = deal_out(staged, date_key(), change["files"])
+                staged = dealt.sortWithinPartitions("event_date", *self._clustered_by)
+            self._swap_in(staged, change["dates"])
             self._note(change_id=change["change_id"])
         return change["change_id"]
 
@@ -100,13 +139,30 @@ class DatedTable(ParquetTable):
         if self.is_streamed():
             raise ValueError(f"{self.path} is written by a stream, so a batch job cannot change it.")
 
+    def _stage_and_swap(
+        self, rows: DataFrame, marks: Mapping[str, int], verify: bool = False, **change: object
+    ) -> None:
+        staged = f"{self.path}.staged-{uuid4().hex}"
+        writer_for(rows).parquet(staged)
+        if verify and _rows_per_date(self._scan(staged)) != _rows_per_date(rows):
+            raise RuntimeError(f"The copy in {staged} does not match {self.path}, which is left as it was.")
+        self._note(marks, staged=staged, **change)
+        self.finish_pending()
+        own_copy = HadoopPath(self.spark, staged)
+        own_copy.file_system.delete(own_copy.path, True)
+
     def _swap_in(self, staged: DataFrame, dates: Dates) -> None:
         writer = writer_for(staged, partitionOverwriteMode="dynamic").partitionBy("event_date")
         writer.parquet(self.path, mode="overwrite")
         # A dynamic overwrite skips the dates for which there are no rows.
-        nothing = empty_frame(self.spark, self.column_types).drop("event_date")
-        for date in set(dates).difference(dates_in(staged)):
-            writer_for(nothing).parquet(f"{self.path}/event_date={date or _UNDATED_FOLDER}", mode="overwrite")
+        nothing = empty_frame(self.spark, self.column_types)
+        emptied = set(dates).difference(dates_in(staged))
+        run_together(self.spark, (partial(self._leave_without_files, nothing, date) for date in emptied))
+
+    def _leave_without_files(self, nothing: DataFrame, date: str | None) -> None:
+        # Unlike a plain write, a partitioned write of no rows makes no file.
+        writer = writer_for(nothing, partitionOverwriteMode="static", **_NO_SUCCESS_MARKER).partitionBy("event_date")
+        writer.parquet(f"{self.path}/event_date={date or _UNDATED_FOLDER}", mode="overwrite")
 
     def _journal(self) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.path}/_journal.json")
@@ -115,11 +171,15 @@ class DatedTable(ParquetTable):
         journal = self._journal()
         return json.loads(journal.first_line()) if journal.exists() else {"change_id": None}
 
-    def _note(self, **change: object) -> None:
-        self._journal().write_line(json.dumps(change))
+    def _note(self, marks: Mapping[str, int] | None = None, **change: object) -> None:
+        self._journal().write_line(json.dumps({**change, "marks": {**self.marks(), **(marks or {})}}))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._refuse_if_streamed()
         # Rebalancing gives each date few files, yet splits a large date over many tasks.
         by_date = rows.select(*self.column_types).hint("rebalance", "event_date")
         return writer_for(by_date.sortWithinPartitions("event_date", *self._clustered_by)).partitionBy("event_date")
+
+
+def _rows_per_date(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(date_key()).count().collect())
