@@ -22,6 +22,13 @@ def hostile_addresses(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("hostile AND ip != ''").select("ip").distinct()
 
 
+def with_verdict(rows: DataFrame, address: str, verdicts: DataFrame) -> DataFrame:
+    """Add the `verdict` on an address: 'hostile' if any analyst said so, else 'benign' or 'unreviewed'."""
+    labeled = verdicts.groupBy(F.col("ip").alias(address)).agg(F.bool_or("hostile").alias("hostile"))
+    verdict = F.when(F.col("hostile"), "hostile").when(~F.col("hostile"), "benign").otherwise("unreviewed")
+    return rows.join(labeled, address, "left").withColumn("verdict", verdict).drop("hostile")
+
+
 def source_profiles(events: DataFrame) -> DataFrame:
     """One row per source address: its activity in each log, its reach and when it was seen.
 
@@ -67,11 +74,9 @@ def traffic_by_verdict(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count_if(passed).alias("passed"),
         F.try_sum(F.when(passed, F.col("total_bytes"))).alias("passed_bytes"),
     )
-    labeled = verdicts.groupBy(F.col("ip").alias("src_ip")).agg(F.bool_or("hostile").alias("hostile"))
-    verdict = F.when(F.col("hostile"), "hostile").when(~F.col("hostile"), "benign").otherwise("unreviewed")
     return (
-        by_address.join(labeled, "src_ip", "left")
-        .groupBy("source", "event_date", verdict.alias("verdict"))
+        with_verdict(by_address, "src_ip", verdicts)
+        .groupBy("source", "event_date", "verdict")
         .agg(
             F.sum("events").alias("events"),
             F.count("src_ip").alias("addresses"),

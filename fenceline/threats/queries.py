@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN
-from fenceline.sources.tables import read_events, read_log, read_table
-from fenceline.threats import addresses, hosts, logins, network
+from fenceline.sources.tables import read_events, read_log, read_logs, read_table
+from fenceline.storage.lake import Lake
+from fenceline.threats import addresses, exfiltration, hosts, incidents, logins, network, policies
 
 
 def source_ip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,22 @@ def blocked_but_accepted_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.bypassing_flows(read_log(spark, data_dir, VPC_FLOW), read_log(spark, data_dir, FIREWALL))
 
 
+def exfiltration_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Internal hosts that sent far more than usual to an outside address they had never used."""
+    return exfiltration.large_first_transfers(read_log(spark, data_dir, FIREWALL))
+
+
+def firewall_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each device uses each policy, and where one allows connections that another denies."""
+    return policies.audit_policies(read_log(spark, data_dir, FIREWALL))
+
+
+def security_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the alerts of six detectors, merge them per address into incidents, and return those."""
+    verdicts = read_table(spark, data_dir, "ip_verdicts")
+    return incidents.detect_incidents(Lake(spark, root), read_logs(spark, data_dir), verdicts)
+
+
 def internal_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments into which accepted flows actually divide the internal hosts."""
     return hosts.host_groups(read_log(spark, data_dir, VPC_FLOW))
