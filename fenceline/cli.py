@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
-from fenceline.plans import ingest, landing, publish, zones
+from fenceline.operators.frames import empty_frame
+from fenceline.plans import ingest, landing, publish, upkeep, zones
 from fenceline.registry import QUERIES
 from fenceline.reports.exports import load_reports
-from fenceline.reports.measures import headline_figures, selected_measures
+from fenceline.reports.measures import dashboard_measures, headline_figures
 from fenceline.runtime.session import build_session
 from fenceline.schemas import SOURCES
 from fenceline.sources.notices import stream_notice_files
+from fenceline.sources.tables import TABLE_TYPES, read_table
 from fenceline.storage.catalog import run_sql
 from fenceline.storage.lake import Lake
 from fenceline.streaming.ingest import ingest_announced, watch_raw_folder
 from fenceline.streaming.runner import await_all
+from fenceline.threats.incidents import detect_incidents
 
 logger = logging.getLogger(__name__)
 
@@ -61,9 +64,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         "watch": _watch,
         "curate": _curate,
         "publish": _publish,
+        "refresh": _refresh,
         "dashboard": _dashboard,
         "measures": _measures,
         "sql": _sql,
+        "detect": _detect,
+        "compact": _compact,
+        "expire": _expire,
     }
     for name, job in jobs.items():
         command = commands.add_parser(name, parents=[shared], help=job.__doc__, description=job.__doc__)
@@ -78,7 +85,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     for bound in ("--first-day", "--last-day"):
         commands.choices["measures"].add_argument(bound, type=date.fromisoformat, help="included; open by default")
     commands.choices["measures"].add_argument("--users", nargs="*", help="VPN users; everyone by default")
+    commands.choices["measures"].add_argument("--exports", help="a folder of report files; the lake's by default")
     commands.choices["sql"].add_argument("statement")
+    commands.choices["detect"].add_argument("--tables", help="a folder of input tables that has ip_verdicts")
+    commands.choices["compact"].add_argument("--target-bytes", type=int, default=upkeep.TARGET_FILE_BYTES)
+    commands.choices["expire"].add_argument("keep_from", type=date.fromisoformat, help="the first date to keep")
 
     query = commands.add_parser("query", parents=[shared], help="Run a named query over a folder of tables.")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
@@ -108,10 +119,8 @@ def _watch(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.notices:
         notices = stream_notice_files(lake.spark, args.notices)
         await_all(ingest_announced(lake, lambda: lake.uploads, notices, args.every))
-    elif args.every:
-        await_all(watch_raw_folder(lake, args.every))
     else:
-        ingest.catch_up(lake, lake.uploads)
+        await_all(watch_raw_folder(lake, args.every))
     return _manifest_totals(lake)
 
 
@@ -127,20 +136,26 @@ def _publish(lake: Lake, _args: argparse.Namespace) -> DataFrame:
     return headline_figures(publish.publish_curated(lake))
 
 
+def _refresh(lake: Lake, _args: argparse.Namespace) -> DataFrame:
+    """Ingest, curate and publish what is new or changed, and show the headline figures."""
+    return headline_figures(publish.refresh_reports(lake))
+
+
 def _dashboard(lake: Lake, _args: argparse.Namespace) -> DataFrame:
     """Rebuild the processed zone, export the nine reports and show the headline figures."""
     return publish.refresh_dashboard(lake)
 
 
 def _measures(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    """Show the block rate and VPN usage for some dates and users, from the exported reports alone."""
+    """Show the dashboard's eight measures for some dates and users, from the exported reports alone."""
     selection = lake.spark.range(1).select(
         F.col("id").alias("filter_id"),
         F.lit(args.first_day).cast("date").alias("first_day"),
         F.lit(args.last_day).cast("date").alias("last_day"),
         F.lit(args.users).cast("array<string>").alias("user_names"),
     )
-    return selected_measures(load_reports(lake.spark, lake.reports_folder), selection).drop("filter_id")
+    reports = load_reports(lake.spark, args.exports or lake.reports_folder)
+    return dashboard_measures(reports, selection).drop("filter_id")
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -150,6 +165,27 @@ def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return run_sql(lake, args.statement)
 
 
+def _detect(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Update the curated tables, run the detectors over them and show the incidents, largest first."""
+    zones.curate_lagging(lake)
+    verdicts = empty_frame(lake.spark, TABLE_TYPES["ip_verdicts"])
+    if args.tables:
+        verdicts = read_table(lake.spark, args.tables, "ip_verdicts")
+    return detect_incidents(lake, lake.curated_logs(), verdicts).orderBy(F.desc("alerts"), "ip", "first_time")
+
+
+def _compact(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the curated tables."""
+    return upkeep.compact_curated(lake, args.target_bytes).orderBy("source", "event_date")
+
+
+def _expire(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Reduce old records of the curated tables to hourly totals."""
+    upkeep.expire_curated(lake, args.keep_from)
+    totals = (F.sum(name).alias(name) for name in ("expired_records", "kept_records"))
+    return upkeep.hourly_history(lake).groupBy("source").agg(*totals)
+
+
 def _manifest_totals(lake: Lake) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("record_count", "issues_count"))
     return lake.manifest.current().groupBy("source", "status").agg(F.count("*").alias("files"), *totals)

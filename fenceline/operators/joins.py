@@ -63,6 +63,15 @@ def salted_join(
     return _join_on_salt(rows, lookup, keys, F.when(is_hot, salts).otherwise(1), spread_by, how)
 
 
+def join_on_few_keys(
+    rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join in which every key is hot. The counted, narrow `lookup` is broadcast if small, else salted."""
+    if lookup_rows * BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return _join_on_salt(rows, lookup.hint("merge"), keys, F.lit(_SALTS_OF_LISTED), spread_by, "inner")
+
+
 def only_listed(rows: DataFrame, listed: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The records whose value is in `listed`, a table of one text column of the same name.
 

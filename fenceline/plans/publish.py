@@ -3,11 +3,12 @@
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from fenceline.plans.ingest import rebuild
-from fenceline.plans.zones import curate_ingested, uncurated_sources
+from fenceline.plans.ingest import catch_up, rebuild
+from fenceline.plans.zones import curate_lagging
 from fenceline.reports.exports import export_reports, load_reports
 from fenceline.reports.measures import headline_figures
 from fenceline.reports.standard import REPORTED_FIELDS, REPORTS, ByReport
+from fenceline.runtime.scratch import scratch_scope
 from fenceline.schemas import BySource
 from fenceline.sources.uploads import UploadStore
 from fenceline.storage.catalog import register_tables
@@ -22,11 +23,21 @@ def publish_reports(lake: Lake, logs: BySource) -> ByReport:
 
 def publish_curated(lake: Lake) -> ByReport:
     """Publish the reports of the curated tables, after bringing those up to date with what was ingested."""
-    for source in uncurated_sources(lake):
-        curate_ingested(lake, source)
+    curate_lagging(lake)
     return publish_reports(lake, lake.curated_logs())
 
 
+def refresh_reports(lake: Lake, store: UploadStore | None = None) -> ByReport:
+    """The recurring run: ingest the new and replaced raw files, rewrite the dates they touch, and publish.
+
+    Each step notes its own progress, so the run after a failure does what is left. Until then the
+    last reports stay in place.
+    """
+    with scratch_scope(lake.spark):
+        catch_up(lake, store or lake.uploads)
+        return publish_curated(lake)
+
+
 def publish_processed(lake: Lake) -> ByReport:
     """Register the processed tables and publish their reports.
 

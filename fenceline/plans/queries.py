@@ -5,12 +5,14 @@ Each writes to the lake at `root`, or to a temporary one, and returns a result r
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.operators.events import unify
-from fenceline.plans import contents, ingest, landing, publish, zones
+from fenceline.plans import contents, ingest, landing, publish, upkeep, zones
 from fenceline.reports import exports, measures
+from fenceline.reports.selected import reports_by_selection
+from fenceline.runtime.scratch import materialize
 from fenceline.schemas import AUDIT_TYPES, FIREWALL, VPC_FLOW, VPN, LogSource
 from fenceline.sources.tables import read_log, read_logs, read_records, read_table, read_uploads
 from fenceline.sources.uploads import UploadTable
@@ -50,8 +52,7 @@ def resume_ingest(
 ) -> DataFrame:
     """Ingest the uploads made before `stopped_at`, then catch up, and report what that did to each file."""
     lake, uploads = Lake(spark, root), read_table(spark, data_dir, "log_uploads")
-    before_stop = F.col("uploaded_at") < F.lit(stopped_at.isoformat()).cast("timestamp_ntz")
-    ingest.catch_up(lake, UploadTable(uploads.where(before_stop)))
+    ingest.catch_up(lake, UploadTable(uploads.where(_uploaded_before(stopped_at))))
     states = ingest.catch_up(lake, UploadTable(uploads)).select("object_key", "state")
     stored = lake.manifest.current().where("status = 'processed'")
     return stored.join(states, "object_key").select("object_key", "source", "state", "record_count", "issues_count")
@@ -74,6 +75,16 @@ def raw_files_to_dashboard(spark: SparkSession, data_dir: str, root: str | None
     return publish.refresh_dashboard(Lake(spark, root), read_uploads(spark, data_dir))
 
 
+def refresh_published_reports(
+    spark: SparkSession, data_dir: str, root: str | None = None, first_run_at: datetime = datetime(2025, 3, 4)
+) -> DataFrame:
+    """Publish the uploads made before `first_run_at`, refresh with all, and compare each published number."""
+    lake, uploads = Lake(spark, root), read_table(spark, data_dir, "log_uploads")
+    first = publish.refresh_reports(lake, UploadTable(uploads.where(_uploaded_before(first_run_at))))
+    before = materialize(exports.report_cells(first))
+    return exports.compare_cells(before, exports.report_cells(publish.refresh_reports(lake, UploadTable(uploads))))
+
+
 def export_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the nine standard reports as CSV files and return every number in them."""
     return exports.exported_cells(publish.publish_reports(Lake(spark, root), read_logs(spark, data_dir)))
@@ -85,6 +96,12 @@ def exported_report_measures(spark: SparkSession, data_dir: str, root: str | Non
     return measures.selected_measures(loaded, read_table(spark, data_dir, "dashboard_filters"))
 
 
+def dashboard_from_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the standard reports, then compute all eight measures of every saved selection from the files."""
+    loaded = publish.publish_reports(Lake(spark, root), read_logs(spark, data_dir))
+    return measures.dashboard_measures(loaded, read_table(spark, data_dir, "dashboard_filters"))
+
+
 def register_log_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the logs as processed CSV, expose them as SQL tables and describe those tables."""
     lake = Lake(spark, root)
@@ -129,6 +146,30 @@ def curated_date_slice(
     return zones.summarize_dates(lake, first_day, last_day)
 
 
+def curated_sql_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Expose the curated logs as SQL tables, and answer the nine reports from them for each saved date selection."""
+    lake = Lake(spark, root)
+    zones.write_curated(lake, read_logs(spark, data_dir))
+    selections = read_table(spark, data_dir, "dashboard_filters")
+    return exports.report_cells(reports_by_selection(catalog.register_curated_logs(lake), selections), "filter_id")
+
+
+def expire_curated_days(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    keep_from: date = date(2025, 3, 1),
+    first_run_at: datetime = datetime(2025, 3, 4),
+) -> DataFrame:
+    """Apply retention at `first_run_at` and again after all later uploads, and return the hourly history."""
+    lake, logs, is_early = Lake(spark, root), read_logs(spark, data_dir), _uploaded_before(first_run_at)
+    zones.write_curated(lake, {source: log.where(is_early) for source, log in logs.items()})
+    upkeep.expire_curated(lake, keep_from)
+    zones.append_curated(lake, {source: log.where(~is_early) for source, log in logs.items()})
+    upkeep.expire_curated(lake, keep_from)
+    return upkeep.hourly_history(lake)
+
+
 def unified_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the three logs as one searchable table of events, and return it."""
     events = zones.write_events(Lake(spark, root), read_logs(spark, data_dir)).read()
@@ -149,6 +190,10 @@ def unified_events(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
+def _uploaded_before(time: datetime) -> Column:
+    return F.col("uploaded_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def _ingest_source(lake: Lake, data_dir: str, source: LogSource) -> DataFrame:
     ingest.ingest_raw_zone(lake, read_uploads(lake.spark, data_dir), sources=[source])
     stored = lake.processed(source).read()

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from fenceline.storage.processed import CSV_OPTIONS
 
 # A file is read by one task, in which this expression counts its lines from 1.
 _LINE_NUMBER = f"monotonically_increasing_id() % {2**33} + 1"
+_CELL_KEY = ("report", "metric", "key1", "key2")
 
 
 def export_reports(spark: SparkSession, reports: ByReport, folder: str) -> None:
-    """Write each report to `<folder>/<name>.csv`, in place of an earlier export."""
-    run_together(spark, (partial(export_csv, rows, folder, f"{report.name}.csv") for report, rows in reports.items()))
+    """Write each report to `<folder>/<name>.csv`. No earlier export is replaced until all are complete."""
+    _export_files(spark, {f"{report.name}.csv": rows for report, rows in reports.items()}, folder)
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -31,12 +33,7 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> None:
     Tasks sort and format the parts in parallel. Their bytes are then joined, and the finished file
     takes the place of the earlier one.
     """
-    spark, header = rows.sparkSession, ",".join(f'"{column}"' for column in rows.columns)
-    with Scratch(spark, parent=folder) as scratch:
-        parts, draft = f"{scratch.path}/parts", HadoopPath(spark, f"{scratch.path}/draft")
-        writer_for(rows, **CSV_OPTIONS | {"quoteAll": "true", "header": "false"}).csv(parts)
-        draft.write_joined(f"{header}\n", sorted(HadoopPath(spark, parts).children(".csv"), key=_part_order))
-        draft.move_to(HadoopPath(spark, f"{folder}/{name}"))
+    _export_files(rows.sparkSession, {name: rows}, folder)
 
 
 def load_reports(spark: SparkSession, folder: str) -> ByReport:
@@ -58,17 +55,53 @@ def load_reports(spark: SparkSession, folder: str) -> ByReport:
 
 def exported_cells(loaded: ByReport) -> DataFrame:
     """Loaded reports in long form: a row per line and `metric`, with the line's `position` from 1."""
-    position = f"{_LINE_NUMBER} AS position"
-    lines = union_all(rows.selectExpr(*_long_form(report), position) for report, rows in loaded.items())
-    cells = lines.selectExpr("*", "explode(cells) AS (metric, value)")
+    cells = report_cells(loaded, f"{_LINE_NUMBER} AS position")
     return cells.select("report", "position", "metric", "key1", "key2", "value")
 
 
+def report_cells(reports: ByReport, *leading: str) -> DataFrame:
+    """A row per line and measure: the `leading` expressions, `report`, `metric`, the keys as text and `value`."""
+    lines = union_all(rows.selectExpr(*leading, *_long_form(report)) for report, rows in reports.items())
+    cells = lines.selectExpr("*", "explode(cells) AS (metric, value)")
+    return cells.select(*lines.columns[: len(leading)], *_CELL_KEY, "value")
+
+
+def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both values of each of two publications' `report_cells`, and its `change`: added, removed, same or changed."""
+    is_later, value = F.col("is_later"), F.col("value")
+    earlier, later = F.max(F.when(~is_later, value)), F.max(F.when(is_later, value))
+    change = (
+        F.when(F.bool_and(is_later), "added")
+        .when(~F.bool_or(is_later), "removed")
+        .when(earlier.eqNullSafe(later), "same")
+        .otherwise("changed")
+    )
+    return (
+        union_all([before.withColumn("is_later", F.lit(False)), after.withColumn("is_later", F.lit(True))])
+        .groupBy(*_CELL_KEY)
+        .agg(earlier.alias("value_before"), later.alias("value_after"), change.alias("change"))
+    )
+
+
 def summarize_reports(reports: ByReport) -> DataFrame:
     """Control totals of each report's measures, for checking a load against the computed result."""
     return union_all(_summary(report, rows) for report, rows in reports.items())
 
 
+def _export_files(spark: SparkSession, files: Mapping[str, DataFrame], folder: str) -> None:
+    with Scratch(spark, parent=folder) as scratch:
+        run_together(spark, (partial(_write_draft, rows, f"{scratch.path}/{name}") for name, rows in files.items()))
+        for name in files:
+            HadoopPath(spark, f"{scratch.path}/{name}").move_to(HadoopPath(spark, f"{folder}/{name}"))
+
+
+def _write_draft(rows: DataFrame, path: str) -> None:
+    spark, header, parts = rows.sparkSession, ",".join(f'"{column}"' for column in rows.columns), f"{path}.parts"
+    writer_for(rows, **CSV_OPTIONS | {"quoteAll": "true", "header": "false"}).csv(parts)
+    in_order = sorted(HadoopPath(spark, parts).children(".csv"), key=_part_order)
+    HadoopPath(spark, path).write_joined(f"{header}\n", in_order)
+
+
 def _part_order(part: Entry) -> tuple[int, ...]:
     """The numbers of the task and of its file, which outgrow their leading zeros."""
     return tuple(map(int, re.search(r"/part-(\d+)-[^/]*c(\d+)\.csv$", part.path).groups()))

@@ -82,19 +82,12 @@ def vpn_usage(sessions: DataFrame, selections: DataFrame) -> DataFrame:
 
 def failed_auth_deviation(failed_auth: DataFrame) -> DataFrame:
     """Add `average_attempts` of the users with a failure, each user's `deviation` and its `color`."""
-    average = failed_auth.where("failed_attempts > 0").agg(F.avg("failed_attempts")).scalar()
-    excess = F.col("failed_attempts") - F.col("average_attempts")
-    return (
-        failed_auth.withColumn("average_attempts", average)
-        .withColumn("deviation", ratio(excess, F.col("average_attempts")))
-        .withColumn("color", F.when(F.col("deviation") >= 0, ABOVE_AVERAGE_COLOR).otherwise(BELOW_AVERAGE_COLOR))
-    )
+    return _against_average(failed_auth, failed_auth)
 
 
 def selected_deviations(failed_auth: DataFrame, selections: DataFrame) -> DataFrame:
     """`failed_auth_deviation` for the users of each selection. The average ignores the selection."""
-    audiences = F.array(*(audience(F.lit(everyone), F.col("user")) for everyone in (True, False)))
-    deviations = failed_auth_deviation(failed_auth).withColumn("audience", F.explode(audiences))
+    deviations = _per_audience(failed_auth_deviation(failed_auth))
     return selected_audiences(selections).join(deviations, "audience").drop("audience")
 
 
@@ -120,6 +113,19 @@ def selected_measures(reports: ByReport, selections: DataFrame) -> DataFrame:
     return of_dates.join(vpn_usage(reports[standard.VPN_SESSIONS], selections), "filter_id")
 
 
+def dashboard_measures(reports: ByReport, selections: DataFrame) -> DataFrame:
+    """All eight measures per selection: its cards, and its users' failed logins against the leaders' average."""
+    failed_auth = reports[standard.VPN_FAILED_AUTH]
+    failures = (
+        selected_audiences(selections)
+        .join(_per_audience(failed_auth), "audience", "left")
+        .groupBy("filter_id")
+        .agg(total("failed_attempts").alias("failed_attempts"))
+    )
+    cards = selected_measures(reports, selections).drop("days")
+    return cards.join(_against_average(failures, failed_auth), "filter_id")
+
+
 def headline_figures(reports: ByReport) -> DataFrame:
     """One row with the figures that open the dashboard, from the standard reports alone."""
     parts = [
@@ -148,6 +154,21 @@ def hours(seconds: Column | str) -> Column:
     return F.try_sum(seconds) / HOUR
 
 
+def _against_average(failures: DataFrame, failed_auth: DataFrame) -> DataFrame:
+    average = failed_auth.where("failed_attempts > 0").agg(F.avg("failed_attempts")).scalar()
+    excess = F.col("failed_attempts") - F.col("average_attempts")
+    return (
+        failures.withColumn("average_attempts", average)
+        .withColumn("deviation", ratio(excess, F.col("average_attempts")))
+        .withColumn("color", F.when(F.col("deviation") >= 0, ABOVE_AVERAGE_COLOR).otherwise(BELOW_AVERAGE_COLOR))
+    )
+
+
+def _per_audience(by_user: DataFrame) -> DataFrame:
+    audiences = F.array(*(audience(F.lit(everyone), F.col("user")) for everyone in (True, False)))
+    return by_user.withColumn("audience", F.explode(audiences))
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.try_sum(name).alias(name) for name in names]
 

@@ -1,10 +1,11 @@
 """The nine standard reports, each over one log.
 
 Each is a single aggregation. Tasks combine their rows before the shuffle, so a hot address or
-user adds one row per task. A missing key forms a group of its own.
+user adds one row per task. A missing key forms a group of its own. Columns named in `by` are
+further keys, by which the lines of a report are broken down.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,32 +24,32 @@ TOP = 10
 OUTCOME_COLUMNS = {"allowed": "ALLOW", "blocked": "DENY", "dropped": "DROP", "reset_count": "RESET"}
 
 
-def top_blocked_ips(firewall: DataFrame, n: int | None = TOP) -> DataFrame:
+def top_blocked_ips(firewall: DataFrame, n: int | None = TOP, by: Sequence[str] = ()) -> DataFrame:
     """The source addresses that were denied most often."""
-    return _most_frequent(firewall.where("action = 'DENY'"), "src_ip", "blocked_count", n)
+    return _most_frequent(firewall.where("action = 'DENY'"), "src_ip", "blocked_count", n, by)
 
 
-def traffic_by_hour(firewall: DataFrame) -> DataFrame:
+def traffic_by_hour(firewall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events per hour and action."""
-    return hourly_counts(firewall, "action").orderBy(*ascending("hour", "action"))
+    return hourly_counts(firewall, "action", by).orderBy(*ascending("hour", "action"))
 
 
-def top_talkers(firewall: DataFrame, n: int | None = TOP) -> DataFrame:
+def top_talkers(firewall: DataFrame, n: int | None = TOP, by: Sequence[str] = ()) -> DataFrame:
     """The source addresses that moved the most bytes, in both directions together."""
-    volumes = firewall.groupBy("src_ip").agg(F.try_sum(record_bytes(FIREWALL)).alias("total_bytes"))
+    volumes = firewall.groupBy(*by, "src_ip").agg(F.try_sum(record_bytes(FIREWALL)).alias("total_bytes"))
     return top_n(volumes, "total_bytes", "src_ip", n)
 
 
-def vpn_failed_auth(vpn: DataFrame, n: int | None = TOP) -> DataFrame:
+def vpn_failed_auth(vpn: DataFrame, n: int | None = TOP, by: Sequence[str] = ()) -> DataFrame:
     """The users with the most failed logins."""
-    return _most_frequent(vpn.where("status = 'FAIL'"), "user", "failed_attempts", n)
+    return _most_frequent(vpn.where("status = 'FAIL'"), "user", "failed_attempts", n, by)
 
 
-def vpn_sessions(vpn: DataFrame) -> DataFrame:
+def vpn_sessions(vpn: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Seconds and bytes of successful events per user and gateway, longest first."""
     return (
         vpn.where("status = 'SUCCESS'")
-        .groupBy("user", "vpn_gateway")
+        .groupBy(*by, "user", "vpn_gateway")
         .agg(
             F.try_sum("session_duration_sec").alias("total_session_sec"),
             F.try_sum("bytes_transferred").alias("total_bytes"),
@@ -57,29 +58,29 @@ def vpn_sessions(vpn: DataFrame) -> DataFrame:
     )
 
 
-def vpc_rejected_ports(flows: DataFrame, n: int | None = TOP) -> DataFrame:
+def vpc_rejected_ports(flows: DataFrame, n: int | None = TOP, by: Sequence[str] = ()) -> DataFrame:
     """The destination ports with the most rejected flows."""
-    return _most_frequent(flows.where("action = 'DENY'"), "dst_port", "rejected_count", n)
+    return _most_frequent(flows.where("action = 'DENY'"), "dst_port", "rejected_count", n, by)
 
 
-def severity_by_hour(firewall: DataFrame) -> DataFrame:
+def severity_by_hour(firewall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events per hour and severity."""
-    return hourly_counts(firewall, "severity").orderBy(*ascending("hour", "severity"))
+    return hourly_counts(firewall, "severity", by).orderBy(*ascending("hour", "severity"))
 
 
-def denied_by_country(firewall: DataFrame, n: int | None = TOP) -> DataFrame:
+def denied_by_country(firewall: DataFrame, n: int | None = TOP, by: Sequence[str] = ()) -> DataFrame:
     """The source countries that were denied most often."""
-    return _most_frequent(firewall.where("action = 'DENY'"), "country_src", "denied_count", n)
+    return _most_frequent(firewall.where("action = 'DENY'"), "country_src", "denied_count", n, by)
 
 
-def daily_summary(firewall: DataFrame) -> DataFrame:
+def daily_summary(firewall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events, outcomes and bytes per day."""
-    return firewall.groupBy(day_text("timestamp").alias("day")).agg(*traffic_totals()).orderBy(*ascending("day"))
+    return firewall.groupBy(*by, day_text("timestamp").alias("day")).agg(*traffic_totals()).orderBy(*ascending("day"))
 
 
-def hourly_counts(firewall: DataFrame, field: str) -> DataFrame:
+def hourly_counts(firewall: DataFrame, field: str, by: Sequence[str] = ()) -> DataFrame:
     """The unsorted `total` per `hour` and value of `field`; also works on a stream."""
-    return firewall.groupBy(hour_text("timestamp").alias("hour"), field).agg(F.count("*").alias("total"))
+    return firewall.groupBy(*by, hour_text("timestamp").alias("hour"), field).agg(F.count("*").alias("total"))
 
 
 def traffic_totals() -> list[Column]:
@@ -92,8 +93,8 @@ def traffic_totals() -> list[Column]:
     ]
 
 
-def _most_frequent(rows: DataFrame, key: str, measure: str, n: int | None) -> DataFrame:
-    return top_n(rows.groupBy(key).agg(F.count("*").alias(measure)), measure, key, n)
+def _most_frequent(rows: DataFrame, key: str, measure: str, n: int | None, by: Sequence[str]) -> DataFrame:
+    return top_n(rows.groupBy(*by, key).agg(F.count("*").alias(measure)), measure, key, n)
 
 
 @dataclass(frozen=True, eq=False)
@@ -102,7 +103,7 @@ class Report:
 
     name: str
     source: LogSource
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
     key_types: Mapping[str, str]
     measures: tuple[str, ...]
 
@@ -150,6 +151,8 @@ REPORTS = (
     DENIED_BY_COUNTRY,
     DAILY_SUMMARY,
 )
+# The reports that keep only their `TOP` lines.
+RANKINGS = (TOP_BLOCKED_IPS, TOP_TALKERS, VPN_FAILED_AUTH, VPC_REJECTED_PORTS, DENIED_BY_COUNTRY)
 
 # The only fields that the reports read.
 REPORTED_FIELDS = {

@@ -44,11 +44,12 @@ def ingest_announced(
     return for_each_batch(notices.writeStream, lake, "ingest_announced", every, ingest_batch)
 
 
-def watch_raw_folder(lake: Lake, every: str) -> StreamingQuery:
+def watch_raw_folder(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ingesting the files that appear or change in the lake's raw folder, without any notices.
 
     Spark's file stream would miss empty, underscore-named and replaced files. So the stream is a
-    clock, and at each tick tasks list the folder and compare it with the manifest.
+    clock, and at each tick tasks list the folder and compare it with the manifest. Any change of a
+    file's size or time counts. Without `every`, there is one tick.
     """
 
     def look(_tick: DataFrame, _batch_id: int) -> None:
