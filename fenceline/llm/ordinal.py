@@ -5,6 +5,9 @@ One weight vector serves all grades: P(grade > k) = sigmoid(weights . x - thresh
 
 import numpy as np
 
+# One strength for all features, or one for each.
+Penalty = float | np.ndarray
+
 STEPS = 600
 
 _FIRST_STEP_SIZE = 0.3
@@ -12,7 +15,7 @@ _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 
 def fit_ordinal(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, feature_count: int, lasso: float, ridge: float
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, feature_count: int, lasso: Penalty, ridge: Penalty
 ) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and rising thresholds of the largest penalized likelihood, found by Adam.
 

@@ -23,12 +23,16 @@ from fenceline.runtime.scratch import Scratch
 STEM_LENGTHS = (4, 5, 6)
 # The least likelihood-ratio statistic of a term; chance alone reaches it once in about 10,000 terms.
 MIN_EVIDENCE = 15.0
-LASSO, RIDGE = 0.1, 0.02
+# The penalties of a term with just that evidence. They fall as it grows, so that a term that fits a few
+# examples by chance cannot take the weight of a well-attested one.
+LASSO, RIDGE = 0.3, 0.1
 
-# A text's terms are its words, which end in a full stop, and their first letters.
+# A text's terms are its words, which end in a full stop, and their first letters. Letters that begin
+# several different words are a term once more, with a plus sign: one such word may be an accident.
+_SEVERAL = "+"
 _WORDS = r"array_distinct(regexp_extract_all(lower(nvl(text, '')), r'[a-z\p{L}\p{M}]+', 0))"
-_TERMS_OF_WORD = f"array(word || '.', {', '.join(f'substr(word, 1, {length})' for length in STEM_LENGTHS)})"
-_TERMS = f"flatten(transform({_WORDS}, word -> {_TERMS_OF_WORD}))"
+_STEMS = ", ".join(f"if(length(word) >= {length}, substr(word, 1, {length}), NULL)" for length in STEM_LENGTHS)
+_WORDS_AND_STEMS = f"flatten(transform({_WORDS}, word -> array(word || '.', {_STEMS})))"
 _MARKER_SHARE = 0.95
 
 
@@ -67,7 +71,8 @@ def fit_toxicity(
     if grades.max() == 1:
         grades = _grade_by_intensity(rows, features, grades, levels)
     distinct_grades, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(rows, features, ranks, len(terms), LASSO, RIDGE)
+    doubt = MIN_EVIDENCE / np.array(list(terms.values()))
+    weights, thresholds = fit_ordinal(rows, features, ranks, len(terms), LASSO * doubt, RIDGE * doubt)
     used = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
     return ToxicityModel(used, tuple(distinct_grades.tolist()), tuple(thresholds.tolist()))
 
@@ -105,18 +110,28 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, scratch: Sc
     distinct = one_per_id.groupBy("text").agg(F.max("grade").alias("grade"))
     # Finding terms is slow for the bytes involved, so adaptive execution must not merge these partitions.
     spread = distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    return scratch.store(spread.selectExpr("xxhash64(text) AS digest", "grade", f"array_distinct({_TERMS}) AS terms"))
+    terms = _terms(F.array_compact(F.expr(_WORDS_AND_STEMS)))
+    return scratch.store(spread.select(F.xxhash64("text").alias("digest"), "grade", terms.alias("terms")))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
-    """The terms that are at least twice as common among toxic examples, by falling evidence (Dunning, 1993)."""
+def _terms(words_and_stems: Column) -> Column:
+    def of_sorted(found: Column) -> Column:
+        repeats = F.filter(found, lambda stem, place: stem == F.get(found, place - 1))
+        return F.array_union(found, F.transform(repeats, lambda stem: F.concat(stem, F.lit(_SEVERAL))))
+
+    # As a lambda's argument, the array is sorted once instead of once per element.
+    return F.transform(F.array(F.sort_array(words_and_stems)), of_sorted)[0]
+
+
+def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
+    """The terms that are at least four times as common among toxic examples, and their evidence (Dunning, 1993)."""
     uses = examples.select(F.explode("terms").alias("term"), "grade").groupBy("term")
     uses = uses.agg(F.expr("count_if(grade > 0) AS in_toxic"), F.expr("count_if(grade = 0) AS in_clean"))
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     apart = _log_likelihood(in_toxic, toxic) + _log_likelihood(in_clean, clean)
     evidence = 2 * (apart - _log_likelihood(in_toxic + in_clean, toxic + clean))
-    telling = uses.where((in_toxic * clean >= 2 * in_clean * toxic) & (evidence >= MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    telling = uses.where((in_toxic * clean >= 4 * in_clean * toxic) & (evidence >= MIN_EVIDENCE))
+    return dict(telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", evidence).collect())
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -132,8 +147,8 @@ def _grade_by_intensity(rows: np.ndarray, features: np.ndarray, is_toxic: np.nda
 
 def _with_latent_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     weights = _constant_map(model.weights, model.weights.values(), "double")
-    present = F.array_distinct(_among(_TERMS, model.weights))
-    latent = F.aggregate(present, F.lit(0.0), lambda so_far, term: so_far + weights[term])
+    present = _terms(_among(_WORDS_AND_STEMS, sorted({term.removesuffix(_SEVERAL) for term in model.weights})))
+    latent = F.aggregate(present, F.lit(0.0), lambda so_far, term: so_far + F.coalesce(weights[term], F.lit(0.0)))
     # A generator hands the score on as a value; a projection would be repeated in each use and later filter.
     return docs.select(F.struct("*").alias("row"), F.explode(F.array(latent)).alias("latent"))
 

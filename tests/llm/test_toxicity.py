@@ -31,9 +31,8 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def held_out(spark, large_sample_dir):
-    docs, labels = read_corpus_table(
-        spark, large_sample_dir, "documents"
-    ), read_toxicity_grades(spark, large_sample_dir)
+    docs = read_corpus_table(spark, large_sample_dir, "documents")
+    labels = read_toxicity_grades(spark, large_sample_dir)
     fitted = fit_toxicity(docs, labels.where("doc_id % 3 != 0"))
     unseen = docs.join(labels.where("doc_id % 3 = 0").selectExpr("doc_id", "grade = 1 AS truth"), "doc_id")
     return score_toxicity(unseen, fitted).select("truth", "toxic", "grade").toPandas()
@@ -45,7 +44,7 @@ def test_held_out_sample_documents_are_told_apart_and_graded(held_out):
     assert set(held_out.grade) == {0, 1, 2, 3}
 
 
-@pytest.mark.xfail(strict=True, reason="Recall is 0.88: the sample's 300 toxic examples miss many of its rare insults.")
+@pytest.mark.xfail(strict=True, reason="Recall is 0.92: the sample's 300 toxic examples miss some of its rare insults.")
 def test_nearly_all_toxic_sample_documents_are_caught(held_out):
     assert held_out.toxic[held_out.truth].mean() >= 0.95
 
@@ -58,6 +57,16 @@ def test_grades_are_predicted_also_for_unseen_word_forms(spark, model):
         assert row.severity == pytest.approx(row.doc_id, abs=0.5)
 
 
+def test_several_words_of_a_stem_can_be_toxic_where_one_is_not(spark):
+    def text(n):
+        return " ".join([f"number {n}", *(f"snor{ending}" for ending in random.Random(n).sample("abcdefghij", n % 3))])
+
+    examples = documents(spark, [(n, text(n if n < 120 else 3 * n)) for n in range(400)])
+    fitted = fit_toxicity(examples, grade_frame(spark, [(n, int(n < 120 and n % 3 == 2)) for n in range(400)]))
+    docs = documents(spark, [(1, "snor"), (2, "snorx snorx"), (3, "snorx snory")])
+    assert rows_of(score_toxicity(docs, fitted), "toxic") == [(False,), (False,), (True,)]
+
+
 def test_odd_rows_are_clean_and_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
     long = prose(random.Random(1), 100_000)
     clean = [(None, text, "stale", "kept") for text in [*ODD_TEXTS, None, long]]
