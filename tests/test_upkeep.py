@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from fenceline import cli
 from fenceline.plans.upkeep import compact_curated, expire_curated, hourly_history
 from fenceline.schemas import FIREWALL
 from fenceline.storage.dated import DatedTable
@@ -100,3 +101,11 @@ def test_late_records_add_to_expired_totals_and_a_re_upload_replaces_its_own(spa
     assert expired() == [(4, 0)]
     table.replace_files(frame(spark, [("a",)], file_key="string"), log_frame(spark, FIREWALL, old, file_key="a"))
     assert expired() == [(2, 0)]
+
+
+def test_upkeep_commands(spark, lake, scattered):
+    def command(name, *arguments):
+        return cli.run(spark, cli.parse_arguments([name, lake.root, *arguments]))
+
+    assert sorted_rows(command("compact"), "files_after") == [(1,)] * 3
+    assert sorted_rows(command("expire", "2025-03-05")) == [("firewall", 2, 3)]
