@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import frame
+from fenceline.llm.tables import TABLE_TYPES
+from tests.support import arrow_table, frame
 
 # Texts that tokenizers and splitters tend to get wrong.
 ODD_TEXTS = [
@@ -40,6 +41,13 @@ def documents(spark, rows, **extra_types):
     return frame(spark, list(rows), doc_id="bigint", text="string", **extra_types)
 
 
+def write_corpus(folder, **rows_by_table):
+    """Fill a data folder; tables that are not given are empty."""
+    for table, column_types in TABLE_TYPES.items():
+        pq.write_table(arrow_table(column_types, rows_by_table.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir, table, *columns):
     rows = pq.read_table(Path(data_dir) / f"{table}.parquet", columns=list(columns))
     return list(zip(*(rows[name].to_pylist() for name in columns), strict=True))

@@ -3,19 +3,10 @@
 import random
 from collections import Counter
 
-import pyarrow.parquet as pq
-
 import corpus_pipeline
 from fenceline.llm import queries
-from fenceline.llm.tables import TABLE_TYPES
-from tests.llm.corpus import prose
-from tests.support import arrow_table, rows_of
-
-
-def write_corpus(folder, **tables):
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLE_TYPES[name], rows), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.corpus import prose, write_corpus
+from tests.support import rows_of
 
 
 def test_toxic_and_copied_documents_go_and_the_rest_is_mixed_and_packed(spark, tmp_path):
