@@ -1,6 +1,7 @@
 """Exact comparison within *families*, the groups of documents that candidate links connect.
 
-A family too large for one task is cut into blocks, and its most typical member, the *anchor*, is put
+A family too large for one task is first narrowed: the prefix filter takes it apart where no link can be.
+One that is still too large is cut into blocks, and its most typical member, the *anchor*, is put
 into each. Members that reach the anchor within their block are settled, so a flood of near copies
 costs linear work. The others are *stragglers*. Most of those have so much text of their own that they
 provably link with no one; only the rest travel, in parties, to each of the family's blocks.
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fenceline.llm.components import contract
+from fenceline.llm.components import contract, smallest_reachable
 from fenceline.llm.lookups import join_groups, measured
+from fenceline.llm.prefix_filter import possible_links
 from fenceline.llm.shingles import shingle_set, similar_pairs
 from fenceline.llm.tasks import map_groups
 from fenceline.llm.words import each_value
@@ -28,19 +30,25 @@ _CONFIRMED = pa.schema({"src": pa.int64(), "dst": pa.int64(), "is_straggler": pa
 _HOLDERS = pa.schema(dict.fromkeys(("family", "shingle", "member", "size"), pa.int64()))
 
 
+def narrow_families(members: DataFrame, shingle_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
+    """`members` with the large families taken apart. Similar documents stay together, and those left alone go."""
+    large = _large_families(members, scratch)
+    if large.isEmpty():
+        return members
+    dealt = _deal(members, large)
+    in_large = dealt.where("blocks > 1")
+    parts = smallest_reachable(possible_links(in_large, shingle_words, min_percent, scratch), scratch)
+    narrowed = in_large.drop("family").join(measured(parts.toDF("doc_id", "family")), "doc_id")
+    return scratch.store(union_all(rows.select(members.columns) for rows in (dealt.where("blocks = 1"), narrowed)))
+
+
 def confirmed_links(members: DataFrame, shingle_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
     """Links (`src`, `dst`) that connect exactly those members of a family that similar sets connect.
 
     `members` is a stored table of distinct `doc_id` and `text`, with `family` and the `votes` for being typical.
     """
     compare = partial(_compare, shingle_words, min_percent)
-    split = scratch.store(_parts_needed(members, "blocks").where("blocks > 1"))
-    dealt = (
-        join_groups(members, split, "family", ["doc_id"], "left")
-        .fillna({"blocks": 1})
-        .withColumns({"member": F.xxhash64("doc_id", "text"), "is_anchor": F.lit(False)})
-        .withColumn("block", F.pmod("member", "blocks"))
-    )
+    dealt = _deal(members, _large_families(members, scratch)).withColumn("is_anchor", F.lit(False))
     in_split = dealt.where("blocks > 1")
     anchors = (
         in_split.groupBy("family", "blocks")
@@ -62,6 +70,20 @@ def confirmed_links(members: DataFrame, shingle_words: int, min_percent: int, sc
     return within_blocks.union(across_blocks).select("src", "dst")
 
 
+def _large_families(members: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.store(_parts_needed(members, "blocks").where("blocks > 1"))
+
+
+def _deal(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Number each `member`, and give it a `block` among its family's `blocks`."""
+    return (
+        join_groups(members, large, "family", ["doc_id"], "left")
+        .fillna({"blocks": 1})
+        .withColumn("member", F.xxhash64("doc_id", "text"))
+        .withColumn("block", F.pmod("member", "blocks"))
+    )
+
+
 def _parts_needed(members: DataFrame, name: str) -> DataFrame:
     load = F.greatest(F.least(F.length("text") / BLOCK_BYTES, F.lit(0.5)), F.lit(1 / BLOCK_DOCUMENTS))
     return members.groupBy("family").agg(F.ceil(F.sum(load)).alias(name), F.count("*").alias("count"))

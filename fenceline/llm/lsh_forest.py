@@ -55,14 +55,21 @@ def candidate_links(signed: DataFrame, min_similarity: float) -> DataFrame:
     """Links (`src`, `dst`) that connect the candidates among `signed` (`doc_id`, `n_shingles`, `signature`).
 
     `votes` says for how many leaves of crowded regions `src` was the most typical one. A root that
-    holds many leaves is dealt out over all partitions, in another way in each tree.
+    holds many leaves is dealt out over all partitions, where they cannot meet, so all of them are
+    candidates: each is linked to the same one.
     """
     sample = map_batches(signed.where(f"pmod(xxhash64(doc_id), {_HOT_ROOT_SAMPLE}) = 0"), _grow_leaves, _LEAVES)
-    hot = hot_keys(sample.groupBy("root").agg((F.count("*") * _HOT_ROOT_SAMPLE).alias("count")), ["root"])
-    salt = F.when(F.xxhash64("root").isin(hot), F.col("doc_id"))
+    roots = sample.groupBy("root").agg((F.count("*") * _HOT_ROOT_SAMPLE).alias("count"), F.min("doc_id").alias("dst"))
+    hot = hot_keys(roots, ["root"])
+    is_hot = F.xxhash64("root").isin(hot)
     leaves = map_batches(signed, _grow_leaves, _LEAVES)
+    salt = F.when(is_hot, F.col("doc_id"))
     in_order = leaves.repartition("root", salt).sortWithinPartitions("root", "path", "doc_id")
-    return map_batches(in_order, partial(_link_neighbours, min_similarity), _CANDIDATES)
+    links = map_batches(in_order, partial(_link_neighbours, min_similarity), _CANDIDATES)
+    if not hot:
+        return links
+    hot_leaves = leaves.join(F.broadcast(roots.where(is_hot)), "root")
+    return links.union(hot_leaves.selectExpr("doc_id AS src", "dst", "0L AS votes"))
 
 
 def _grow_leaves(batches: Batches) -> Batches:

@@ -16,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from fenceline.llm import lsh_forest
 from fenceline.llm.components import smallest_reachable
-from fenceline.llm.families import confirmed_links
+from fenceline.llm.families import confirmed_links, narrow_families
 from fenceline.llm.lookups import join_groups, measured
 from fenceline.llm.shingles import shingle_set
 from fenceline.llm.tasks import Batches, map_batches, workspace
@@ -50,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
         sets = scratch.store(linkable.groupBy("fingerprint").agg(*first_of_set, F.count("*").alias("count")))
 
         candidates = scratch.store(lsh_forest.candidate_links(sets.drop("fingerprint", "count"), min_percent / 100))
-        members = _family_members(texts, candidates, scratch)
+        members = narrow_families(_family_members(texts, candidates, scratch), shingle_words, min_percent, scratch)
         near_links = confirmed_links(members, shingle_words, min_percent, scratch)
 
         repeated = scratch.store(sets.where("count > 1").selectExpr("fingerprint", "doc_id AS dst", "count"))

@@ -87,6 +87,39 @@ def test_pages_that_only_share_a_template_are_not_compared_across_blocks(spark,
     assert len(links) < 2 * len(texts)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_short_near_copies_meet_among_many_longer_carriers_of_their_passage(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
+    rng = random.Random(0)
+    passages = [prose(rng, 200, vocabulary=10**9) for _ in range(4)]
+    texts = [f"{text} {prose(rng, own, vocabulary=10**9)}" for text in passages for own in [15, 15, *[100] * 798]]
+    copies = near_duplicate_groups(documents(spark, enumerate(texts))).where("NOT kept")
+    assert_same_rows(rows_of(copies, "doc_id", "component_id"), [(1, 0), (801, 800), (1601, 1600), (2401, 2400)])
+
+
+def test_narrowing_keeps_pairs_at_the_threshold_and_drops_mere_carriers(spark, monkeypatch):
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 20)
+    rng = random.Random(0)
+    passage = prose(rng, 84, vocabulary=10**9)
+    texts = [f"{passage} {prose(rng, own, vocabulary=10**9)}" for own in [0, 20, 21, *[60] * 97]]
+    rows = enumerate([*texts, f"{texts[50]} more", f"{texts[51]} more"])
+    members = documents(spark, rows).selectExpr("doc_id", "binary(text) AS text", "0L AS family", "0L AS votes")
+    with Scratch(spark) as scratch:
+        narrowed = rows_of(families.narrow_families(scratch.store(members), 5, 80, scratch), "doc_id", "family")
+    assert_same_rows(narrowed, [(0, 0), (1, 0), (50, 50), (100, 50), (51, 51), (101, 51)])
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text = prose(random.Random(1), 100)
     stay = [
