@@ -1,13 +1,12 @@
 """Candidate search by an LSH forest over MinHash signatures (Bawa, Condie and Ganesan, 2005).
 
-Each tree reads the signature's labels in an order of its own, and sorting by those labels lays the
-tree out as a list in which neighbours have the longest common prefixes. A region is a run of leaves
-with a common prefix. Its depth adapts: it starts at four labels, and grows by one for as long as
-the region is crowded. Two sets of similarity 0.8 share four labels in some tree with probability
-1 - (1 - 0.8^4)^24, which leaves three pairs in a million.
-
-Every leaf carries two bits of each label, so that clearly dissimilar neighbours are set aside in
-the task that meets them. Tasks return only enough links to connect the other candidates.
+Each tree files a set as a leaf under a root, four labels of its signature that no other tree uses.
+Two sets of similarity 0.8 share a root in some tree with probability 1 - (1 - 0.8^4)^24, which leaves
+three pairs in a million. The leaves of one root are a region.
+
+In a small region all leaves meet. Each carries two bits of every label, so that clearly dissimilar
+ones are set aside in the task that meets them. A crowded region is handed on whole, for `families` to
+search exactly. Tasks return only enough links to connect the candidates.
 """
 
 from collections.abc import Iterator
@@ -30,16 +29,13 @@ REGION_SIZE = 16
 LEAVES_PER_STEP = 100_000
 
 _ROOT_LABELS = 4
-_PATH_LABELS = 8
 _SAFETY_DEVIATIONS = 5
 _SHINGLES_PER_STEP = 1024
 _HOT_ROOT_SAMPLE = 32
 
 _FACTORS = np.array([xxh32_intdigest(b"label", seed) | 1 for seed in range(LABELS)], np.uint32)
 _SCRAMBLER = np.uint32(0x9E3779B1)
-_LEAVES = pa.schema(
-    {"root": pa.int64(), "path": pa.int64(), "doc_id": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary()}
-)
+_LEAVES = pa.schema({"root": pa.int64(), "doc_id": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary()})
 _CANDIDATES = pa.schema({"src": pa.int64(), "dst": pa.int64(), "votes": pa.int64()})
 
 
@@ -64,7 +60,7 @@ def candidate_links(signed: DataFrame, min_similarity: float) -> DataFrame:
     is_hot = F.xxhash64("root").isin(hot)
     leaves = map_batches(signed, _grow_leaves, _LEAVES)
     salt = F.when(is_hot, F.col("doc_id"))
-    in_order = leaves.repartition("root", salt).sortWithinPartitions("root", "path", "doc_id")
+    in_order = leaves.repartition("root", salt).sortWithinPartitions("root", "doc_id")
     links = map_batches(in_order, partial(_link_neighbours, min_similarity), _CANDIDATES)
     if not hot:
         return links
@@ -73,17 +69,14 @@ def candidate_links(signed: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _grow_leaves(batches: Batches) -> Batches:
-    """A leaf per set and tree: four whole labels as its `root`, then a byte of the next eight as its `path`."""
+    """A leaf per set and tree, with four whole labels as its `root`."""
     for batch in batches:
         labels = np.frombuffer(b"".join(batch["signature"].to_pylist()), "<u2").reshape(-1, LABELS)
         bits = np.packbits(np.hstack([labels >> 8 & 1, labels >> 9 & 1]), axis=1)
         sketches = pa.array(list(map(bytes, bits)), pa.binary())
         for tree in range(TREES):
-            ordered = np.roll(labels, -tree * _ROOT_LABELS, axis=1)
-            roots = ordered[:, :_ROOT_LABELS].copy().view("<i8").ravel() ^ tree
-            paths = ordered[:, _ROOT_LABELS : _ROOT_LABELS + _PATH_LABELS].astype(np.uint8).view(">i8").ravel()
-            columns = [roots, paths.astype(np.int64), batch["doc_id"], batch["n_shingles"], sketches]
-            yield pa.record_batch(columns, schema=_LEAVES)
+            roots = labels[:, tree * _ROOT_LABELS : (tree + 1) * _ROOT_LABELS].copy().view("<i8").ravel() ^ tree
+            yield pa.record_batch([roots, batch["doc_id"], batch["n_shingles"], sketches], schema=_LEAVES)
 
 
 def _link_neighbours(min_similarity: float, batches: Batches) -> Batches:
@@ -93,9 +86,14 @@ def _link_neighbours(min_similarity: float, batches: Batches) -> Batches:
     for leaves in _whole_roots(batches):
         ids, sizes = leaves["doc_id"].to_numpy(), leaves["n_shingles"].to_numpy()
         sketches = np.frombuffer(b"".join(leaves["sketch"].to_pylist()), np.uint64).reshape(len(ids), 2, -1)
-        places, votes = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        leaders = places
-        for first, second in _neighbours(_shared_depths(leaves), sketches, votes):
+        roots, places = leaves["root"].to_numpy(), np.arange(len(ids))
+        _, starts, counts = np.unique(roots, return_index=True, return_counts=True)
+        is_crowded = counts > REGION_SIZE
+        leaders, votes = places.copy(), np.zeros(len(ids), np.int64)
+        for start, count in zip(starts[is_crowded], counts[is_crowded], strict=True):
+            leaders[start : start + count] = start
+            votes[start + _most_typical(sketches[start : start + count])] = count
+        for first, second in _neighbours(roots, places[np.repeat(~is_crowded, counts)]):
             smaller, larger = np.minimum(sizes[first], sizes[second]), np.maximum(sizes[first], sizes[second])
             is_close = _differences(sketches[first], sketches[second]) <= most_differences
             is_new = is_close & (smaller + 1 > min_similarity * larger) & (leaders[first] != leaders[second])
@@ -106,15 +104,18 @@ def _link_neighbours(min_similarity: float, batches: Batches) -> Batches:
 
 
 def _whole_roots(batches: Batches) -> Iterator[pa.Table]:
-    """The sorted leaves that share their root, in bounded steps. Only a root larger than a step is cut."""
+    """The sorted leaves that share their root, in bounded steps.
+
+    Only a root larger than a step is cut. Its pieces overlap, so that they are all crowded and connected.
+    """
     pending = _LEAVES.empty_table()
     for batch in batches:
         pending = pa.concat_tables([pending, pa.table(batch.columns, schema=_LEAVES)])
         if len(pending) >= LEAVES_PER_STEP:
             roots = pending["root"].to_numpy()
-            cut = int(np.searchsorted(roots, roots[-1])) or len(roots)
-            yield from _without_lone_leaves(pending[:cut])
-            pending = pending[cut:]
+            cut = int(np.searchsorted(roots, roots[-1]))
+            yield from _without_lone_leaves(pending[:cut] if cut else pending)
+            pending = pending[cut:] if cut else pending[-REGION_SIZE:]
     yield from _without_lone_leaves(pending)
 
 
@@ -124,36 +125,12 @@ def _without_lone_leaves(leaves: pa.Table) -> Iterator[pa.Table]:
         yield leaves.filter(np.append(same_as_next, False) | np.append(False, same_as_next))
 
 
-def _shared_depths(leaves: pa.Table) -> np.ndarray:
-    """How many labels of its path each leaf shares with the one before; -1 if that has another root."""
-    steps = leaves["path"].to_numpy().astype(">i8").view(np.uint8).reshape(-1, _PATH_LABELS)
-    common = np.cumprod(steps[1:] == steps[:-1], axis=1).sum(axis=1)
-    return np.append(-1, np.where(np.diff(leaves["root"].to_numpy()) == 0, common, -1))
-
-
-def _neighbours(
-    shared_depths: np.ndarray, sketches: np.ndarray, votes: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of the leaves to compare. The `votes` of each crowded region's centre are raised.
-
-    The leaves of a small region are all neighbours. In a crowded one, each leaf meets the next in
-    order and the region's centre, which ties variants to their original however many lie between.
-    """
-    places = np.arange(len(shared_depths))
-    for depth in range(_PATH_LABELS + 1):
-        regions = np.cumsum(shared_depths[places] < depth)
-        is_crowded = np.bincount(regions)[regions] > REGION_SIZE
-        reach = np.where(is_crowded & (depth < _PATH_LABELS), 1, REGION_SIZE)
-        for gap in range(1, REGION_SIZE):
-            within = np.flatnonzero((regions[gap:] == regions[:-gap]) & (reach[gap:] >= gap))
-            yield places[within], places[within + gap]
-        places, regions = places[is_crowded], regions[is_crowded]
-        if not len(places):
-            return
-        crowds = np.split(places, np.flatnonzero(np.diff(regions)) + 1)
-        centres = np.concatenate([np.full(len(crowd), crowd[_most_typical(sketches[crowd])]) for crowd in crowds])
-        np.add.at(votes, centres, 1)
-        yield places, centres
+def _neighbours(roots: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two of the `places`, which make up small regions, that have the same root."""
+    roots = roots[places]
+    for gap in range(1, REGION_SIZE):
+        within = np.flatnonzero(roots[gap:] == roots[:-gap])
+        yield places[within], places[within + gap]
 
 
 def _most_typical(sketches: np.ndarray) -> int:

@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fenceline.llm import components, families, lookups, queries
+from fenceline.llm import components, families, lookups, lsh_forest, queries
 from fenceline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fenceline.llm.shingles import similar_pairs
 from fenceline.operators import joins
@@ -108,6 +109,24 @@ def test_short_near_copies_meet_among_many_longer_carriers_of_their_passage(spar
     assert_same_rows(rows_of(copies, "doc_id", "component_id"), [(1, 0), (801, 800), (1601, 1600), (2401, 2400)])
 
 
+def test_leaves_far_apart_in_a_crowded_region_are_candidates(spark):
+    # Made-up signatures, as if a shared passage gave every label. Only 100 is near 200 in size.
+    sizes = dict.fromkeys(range(300), 326) | {0: 196, 100: 201, 200: 249}
+    signed = frame(spark, list(sizes.items()), doc_id="bigint", n_shingles="bigint")
+    signed = signed.selectExpr("*", f"binary(repeat('ab', {lsh_forest.LABELS})) AS signature")
+    leaders = smallest_ids(set(rows_of(lsh_forest.candidate_links(signed, 0.8), "src", "dst")))
+    assert leaders.get(200) == leaders[100]
+
+
+def test_a_root_larger_than_a_step_stays_connected(monkeypatch):
+    monkeypatch.setattr(lsh_forest, "LEAVES_PER_STEP", 40)
+    signature = bytes(2 * lsh_forest.LABELS)
+    signed = pa.record_batch({"doc_id": range(41), "n_shingles": [100] * 41, "signature": [signature] * 41})
+    leaves = next(lsh_forest._grow_leaves([signed]))
+    links = pa.Table.from_batches(lsh_forest._link_neighbours(0.8, [leaves[:40], leaves[40:]])).to_pydict()
+    assert smallest_ids(zip(links["src"], links["dst"], strict=True)) == dict.fromkeys(range(41), 0)
+
+
 def test_narrowing_keeps_pairs_at_the_threshold_and_drops_mere_carriers(spark, monkeypatch):
     monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 20)
     rng = random.Random(0)
