@@ -1,8 +1,11 @@
 """Find licence texts and notices by the Dice coefficient of their word bigrams, in Spark expressions alone.
 
 A licence may be a whole document or a small part of one, so the passages compared are the whole
-text and each paragraph, line and sentence, and each run of lines written mostly in the templates'
-words. Two bounds, neither of which can lose a match, spare nearly all comparisons. If sets of a and
+text and each paragraph, line and sentence, and each run of lines or of sentences written mostly in the
+templates' words. A licence of several sentences may also adjoin other text without any punctuation, so
+each stretch of nothing but such words that is long enough to hold one is a passage too.
+
+Two bounds, neither of which can lose a match, spare nearly all comparisons. If sets of a and
 b bigrams have a coefficient of at least t, then
 
 - the smaller is at least t / (2 - t) of the larger, which selects templates by size, and
@@ -12,6 +15,7 @@ The templates are constants in the plan: the scan is one projection, with no joi
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -40,7 +44,8 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    size_classes, vocabulary = _prepare(docs.sparkSession, standard_templates() if templates is None else templates)
+    templates = standard_templates() if templates is None else templates
+    size_classes, vocabulary = _prepare(docs.sparkSession, templates)
     # The slack keeps rounding from tightening the bounds.
     least_share = min_dice / (2 - min_dice) - 1e-9
 
@@ -57,7 +62,10 @@ def scan_licenses(
         matches = F.transform(F.flatten(fitting["templates"]), lambda template: _match(bigrams, template))
         return F.array_min(matches)
 
-    passages = _let(_normalize(F.col("text")), lambda text: _passages(text, count_known))
+    def passages_of(text: Column) -> Column:
+        return F.array_union(_passages(text, count_known), _stretches(text, templates, vocabulary))
+
+    passages = _let(_normalize(F.col("text")), passages_of)
     plausible = F.filter(F.transform(passages, _words), may_match)
     best_of_each = F.transform(F.transform(plausible, _bigrams), best_match)
     matches = F.filter(best_of_each, lambda match: -match["cost"] >= min_dice)
@@ -91,13 +99,27 @@ def _normalize(text: Column) -> Column:
 
 
 def _passages(text: Column, count_known: Callable[[Column], Column]) -> Column:
-    def reads_like_a_license(line: Column) -> Column:
-        return _let(_words(line), lambda words: 3 * count_known(words) >= 2 * F.size(words))
-
-    lines = F.split(text, "\n")
-    runs = F.array_join(F.transform(lines, lambda line: F.when(reads_like_a_license(line), line).otherwise("|")), "\n")
-    kinds = F.array(text), F.split(text, r"\n[ \t]*\n"), lines, F.split(text, r"[\n\t]"), F.split(runs, r"\n?\|\n?")
-    return F.array_distinct(F.concat(*kinds))
+    def reads_like_a_license(piece: Column) -> Column:
+        return _let(_words(piece), lambda words: 3 * count_known(words) >= 2 * F.size(words))
+
+    def alone_and_in_runs(pieces: Column, end: str) -> Column:
+        marked = F.transform(pieces, lambda piece: F.when(reads_like_a_license(piece), piece).otherwise("|"))
+        return F.concat(pieces, F.split(F.array_join(marked, end), rf"{end}?\|{end}?"))
+
+    lines = _let(F.split(text, "\n"), lambda pieces: alone_and_in_runs(pieces, "\n"))
+    sentences = _let(F.split(text, r"[\n\t]"), lambda pieces: alone_and_in_runs(pieces, "\t"))
+    return F.concat(F.array(text), F.split(text, r"\n[ \t]*\n"), lines, sentences)
+
+
+def _stretches(text: Column, templates: Sequence[tuple[str, str]], vocabulary: list[str]) -> Column:
+    """The unbroken stretches of the templates' words in which a template of several sentences would fit."""
+    lengths = [len(re.findall(r"[^\W_]+", template)) for _, template in templates if re.search(r"\.\s+\S", template)]
+    if not lengths:
+        return F.array().cast("array<string>")
+    marked = F.transform(_words(text), lambda word: F.when(word.isin(vocabulary), word).otherwise("|"))
+    # Nearly all are ruled out by their length, before they are split into words again.
+    stretches = F.filter(F.split(F.array_join(marked, " "), r"\|[| ]*"), lambda part: F.length(part) >= min(lengths))
+    return F.filter(stretches, lambda stretch: F.size(_words(stretch)) >= min(lengths))
 
 
 def _words(passage: Column) -> Column:

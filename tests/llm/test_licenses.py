@@ -56,6 +56,23 @@ def test_licences_are_found_rewrapped_in_comments_and_amid_long_text(spark):
     assert set(rows_of(scan_licenses(docs, templates=[]), "license", "dice")) == {(None, None)}
 
 
+def test_licences_of_several_sentences_are_found_in_the_middle_of_one_line(spark):
+    filler = prose(random.Random(0), 2000)
+    texts = {
+        "BSD-2-Clause": license_templates.BSD_2_CLAUSE,
+        "BSD-3-Clause": license_templates.BSD_3_CLAUSE,
+        "ISC": license_templates.ISC,
+    }
+    cases = []
+    for name, text in texts.items():
+        line = " ".join(text.split())
+        reworded = line.replace("SOFTWARE", "TOOLKIT")
+        pages = f"{filler}. {line} {filler}", f"{filler} [{line}] {filler}", f"{filler}. {reworded} {filler}"
+        cases += [(page, [name], line in page) for page in pages]
+    scan = scan_licenses(documents(spark, enumerate(page for page, _, _ in cases)))
+    assert rows_of(scan.selectExpr("licenses", "dice = 1")) == [(names, verbatim) for _, names, verbatim in cases]
+
+
 def test_the_best_match_is_that_of_comparing_all_templates(spark):
     rng = random.Random(0)
     templates = [(f"terms-{number:02}", prose(rng, rng.randint(2, 12), vocabulary=6)) for number in range(40)]
