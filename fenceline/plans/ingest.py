@@ -21,6 +21,7 @@ from fenceline.plans.statistics import manifest_entries
 from fenceline.quality.issues import SAMPLE_SIZE
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.scratch import Scratch, materialize
+from fenceline.runtime.session import small_arrow_batches
 from fenceline.schemas import SOURCES, LogSource
 from fenceline.sources.notices import NOTICE_TYPES, named_keys, unreadable_notices
 from fenceline.sources.uploads import UploadStore, parse_records, raw_files, read_pieces
@@ -127,7 +128,8 @@ def ingest_files(
             return empty_frame(lake.spark, MANIFEST_TYPES)
         pieces = read_pieces(store, files, sources).withColumn("file_id", file_id("object_key"))
         lines = processed_lines(parse_records(pieces), processed_at)
-        written = scratch.store(write_pieces(lines, lake.path(PROCESSED), SAMPLE_SIZE))
+        with small_arrow_batches(lines.sparkSession):
+            written = scratch.store(write_pieces(lines, lake.path(PROCESSED), SAMPLE_SIZE))
         run = {"processed_at": F.lit(processed_at), "run_id": F.lit(run_id)}
         lake.manifest.append(manifest_entries(files, written).withColumns(run))
     for source in sources:

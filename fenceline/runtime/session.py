@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,3 +67,11 @@ def listing_fitted_to_cluster(spark: SparkSession) -> AbstractContextManager[Non
     times longer than the listing itself.
     """
     return unless_set(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, hand rows to Python about a megabyte at a time, unless the session sets a size.
+
+    Spark's default lets one batch hold thousands of whole files, and a worker keeps the memory it once needed.
+    """
+    return unless_set(spark, {_ARROW_BATCH_BYTES: "1m"})

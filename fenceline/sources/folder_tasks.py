@@ -6,7 +6,7 @@ import io
 import re
 import shutil
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -15,6 +15,9 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
+FILES_PER_BATCH = 256
+_MIN_READ_BYTES = 2**16
+
 ENTRY = pa.schema(
     {"object_key": pa.string(), "is_folder": pa.bool_(), "modified_ns": pa.int64(), "size_bytes": pa.int64()}
 )
@@ -45,34 +48,39 @@ def open_root(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(f"{base}/{path}", store)
 
 
+def in_batches(files: Iterable[dict], schema: pa.Schema) -> Batches:
+    """Hand rows back to Spark as they come, so that a task's memory does not grow with its number of files."""
+    remaining = iter(files)
+    while some := list(islice(remaining, FILES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+    # The worker outlives the task, and would keep the freed buffers while it is idle.
+    pa.default_memory_pool().release_unused()
+
+
 def expand_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder among the entries with what it contains."""
     root = open_root(uri)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([entry for entry in entries if not entry["is_folder"]], ENTRY)
-        for folder in (entry["object_key"] for entry in entries if entry["is_folder"]):
-            yield _entries(root.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)))
+    return in_batches((found for entry in _rows(batches) for found in _expand(root, entry, recursive)), ENTRY)
 
 
 def find_files(uri: str, batches: Batches) -> Batches:
     """The entries of those keys that exist."""
     root = open_root(uri)
-    for batch in batches:
-        yield _entries([_look_up(root, key) for key in batch["object_key"].to_pylist()])
+    return in_batches(_entries(_look_up(root, file["object_key"]) for file in _rows(batches)), ENTRY)
 
 
 def read_files(uri: str, piece_bytes: int, batches: Batches) -> Batches:
     """Read each file in pieces. Bytes that are not UTF-8 become U+FFFD."""
     root = open_root(uri)
-    for batch in batches:
-        for file in batch.to_pylist():
-            with root.open_input_stream(file["object_key"], compression=None) as stream:
-                with_next = pairwise(chain(cut_between_records(stream, piece_bytes), [None]))
-                for number, ((rows_before, text), following) in enumerate(with_next):
-                    place = {"rows_before": rows_before, "piece": number, "is_last": following is None}
-                    piece = {**file, **place, "content": text.decode(errors="replace")}
-                    yield pa.RecordBatch.from_pylist([piece], PIECE)
+    for file in _rows(batches):
+        with root.open_input_file(file["object_key"]) as stream:
+            # A read reserves all that it asks for, and a whole piece for each small file would fragment the heap.
+            read_bytes = min(piece_bytes, max(stream.size(), _MIN_READ_BYTES))
+            with_next = pairwise(chain(cut_between_records(stream, read_bytes), [None]))
+            for number, ((rows_before, text), following) in enumerate(with_next):
+                place = {"rows_before": rows_before, "piece": number, "is_last": following is None}
+                piece = {**file, **place, "content": text.decode(errors="replace")}
+                yield pa.RecordBatch.from_pylist([piece], PIECE)
 
 
 def cut_between_records(stream: BinaryIO, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
@@ -97,14 +105,27 @@ def put_files(uri: str, batches: Batches) -> Batches:
     """
     root = open_root(uri)
     for batch in batches:
-        for file in batch.to_pylist():
+        for file in _rows([batch]):
             folder = file["object_key"].rpartition("/")[0]
             draft = f"{folder}/.{uuid4().hex}.draft"
             root.create_dir(folder)
             with _original(file) as original, root.open_output_stream(draft, compression=None) as copy:
                 shutil.copyfileobj(original, copy)
             root.move(draft, file["object_key"])
-        yield _entries(root.get_file_info(batch["object_key"].to_pylist()))
+        yield from in_batches(_entries(root.get_file_info(key.as_py()) for key in batch["object_key"]), ENTRY)
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    """A row may hold a whole file, so only one at a time is copied out of its batch."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
+
+
+def _expand(root: fs.FileSystem, entry: dict, recursive: bool) -> Iterable[dict]:
+    if not entry["is_folder"]:
+        return [entry]
+    return _entries(root.get_file_info(fs.FileSelector(entry["object_key"], allow_not_found=True, recursive=recursive)))
 
 
 def _look_up(root: fs.FileSystem, key: str) -> fs.FileInfo:
@@ -122,8 +143,8 @@ def _original(file: dict[str, str]) -> BinaryIO:
     return open_root(file["original_root"]).open_input_stream(file["original_key"], compression=None)
 
 
-def _entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
-    entries = [
+def _entries(found: Iterable[fs.FileInfo]) -> Iterator[dict]:
+    return (
         {
             "object_key": entry.path,
             "is_folder": entry.type == fs.FileType.Directory,
@@ -132,5 +153,4 @@ def _entries(found: list[fs.FileInfo]) -> pa.RecordBatch:
         }
         for entry in found
         if entry.type != fs.FileType.NotFound
-    ]
-    return pa.RecordBatch.from_pylist(entries, ENTRY)
+    )

@@ -18,6 +18,7 @@ from fenceline.functions.numbers import total
 from fenceline.functions.object_keys import can_be_created, folders_of, is_plain_path
 from fenceline.runtime.files import HadoopPath
 from fenceline.runtime.scratch import materialize
+from fenceline.runtime.session import small_arrow_batches
 from fenceline.sources import folder_tasks
 
 PIECE_BYTES = 16 * 2**20
@@ -74,7 +75,8 @@ class UploadFolder:
 
         `files` holds `object_key` and either `content` or an `original_root` and `original_key`.
         """
-        return materialize(_as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files)))
+        with small_arrow_batches(files.sparkSession):
+            return materialize(_as_listing(self._per_key(files, folder_tasks.ENTRY, folder_tasks.put_files)))
 
     def _pieces(self, files: DataFrame, tasks: int) -> DataFrame:
         keys = files.select("source", "object_key", "uploaded_at")

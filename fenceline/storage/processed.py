@@ -16,7 +16,7 @@ from fenceline.operators.joins import join_summary
 from fenceline.operators.normalize import with_event_time
 from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
 from fenceline.runtime.scratch import Scratch
-from fenceline.runtime.session import listing_fitted_to_cluster
+from fenceline.runtime.session import listing_fitted_to_cluster, small_arrow_batches
 from fenceline.schemas import SOURCES, LogSource, ddl
 from fenceline.storage import processed_tasks
 
@@ -105,7 +105,7 @@ class ProcessedTable:
             "missing": F.array().cast("array<int>"),
             "refused": F.lit(False),
         }
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, small_arrow_batches(log.sparkSession):
             lines = (
                 join_summary(rows, files, ["object_key"], scratch=scratch)
                 .withColumn("all_pieces", F.expr("if(struct(piece, row_num) = first_row, pieces, NULL)"))

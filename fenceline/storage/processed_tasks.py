@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-from fenceline.sources.folder_tasks import Batches, open_root
+from fenceline.sources.folder_tasks import Batches, in_batches, open_root
 
 WRITTEN = pa.schema(
     {
@@ -21,7 +21,10 @@ WRITTEN = pa.schema(
 
 def write_pieces(uri: str, headers: Mapping[str, str], sample_size: int, batches: Batches) -> Batches:
     """Write each piece of a delivered file as a part in the file's folder, and return its counts."""
-    root, written = open_root(uri), []
+    return in_batches(_write_each(open_root(uri), headers, sample_size, batches), WRITTEN)
+
+
+def _write_each(root: fs.FileSystem, headers: Mapping[str, str], sample_size: int, batches: Batches) -> Iterator[dict]:
     for (folder, piece), runs in groupby(_runs(batches), lambda run: (_first(run, "folder"), _first(run, "piece"))):
         rows = pa.Table.from_batches(runs)
         header, lines = headers[folder.partition("/")[0]], rows["line"].to_numpy()
@@ -29,8 +32,7 @@ def write_pieces(uri: str, headers: Mapping[str, str], sample_size: int, batches
         _replace(root, f"{folder}/{_part_name(piece)}", [header.encode(), b"".join(lines)])
         if all_pieces := _first(rows, "all_pieces"):
             _empty_other_parts(root, folder, set(map(_part_name, all_pieces)))
-        written.append({"object_key": _first(rows, "object_key"), **_count(rows, sample_size)})
-    yield pa.RecordBatch.from_pylist(written, WRITTEN)
+        yield {"object_key": _first(rows, "object_key"), **_count(rows, sample_size)}
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:

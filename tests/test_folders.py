@@ -4,15 +4,19 @@ import csv
 import io
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from fenceline import cli
 from fenceline.plans import ingest
 from fenceline.quality.uploads import header_drift
 from fenceline.schemas import FIREWALL, SOURCES, VPN
+from fenceline.sources import folder_tasks
 from fenceline.sources.folder_tasks import cut_between_records
 from fenceline.sources.folders import UploadFolder
+from fenceline.storage import processed_tasks
 from fenceline.streaming.ingest import watch_raw_folder
 from fenceline.streaming.runner import await_fresh_batch
 from tests.support import csv_file, local, notice_body, rows_of, sorted_rows
@@ -28,6 +32,14 @@ def command(lake, name, *arguments):
     return cli.run(lake.spark, cli.parse_arguments([name, lake.root, *arguments, "--database", lake.database]))
 
 
+def with_peak_memory(batches):
+    tracemalloc.start()
+    try:
+        return pa.Table.from_batches(list(batches)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def read_csv(data):
     return [row for row in csv.reader(io.StringIO(data.decode(), newline="")) if row]
 
@@ -46,6 +58,47 @@ def test_pieces_hold_every_record_once_wherever_they_are_cut(piece_bytes):
     assert seen == read_csv(data)[1:]
 
 
+def test_a_task_reports_written_files_before_it_has_read_them_all(tmp_path):
+    line = {"piece": 0, "all_pieces": [0], "row_num": 1, "line": b"a\n", "missing": [2], "refused": False}
+    keys = [str(n) for n in range(600)]
+    batches = (pa.RecordBatch.from_pylist([{"folder": f"vpn/{key}", "object_key": key, **line}]) for key in keys)
+    reports = iter(processed_tasks.write_pieces(f"file:{tmp_path}", {"vpn": "user\n"}, 10, batches))
+    first = next(reports)
+    assert first.num_rows == len(os.listdir(tmp_path / "vpn")) < len(keys)
+    assert pa.Table.from_batches([first, *reports])["object_key"].to_pylist() == keys
+
+
+def test_a_crowded_folder_is_listed_in_several_batches(tmp_path):
+    names = sorted(f"{n}.csv" for n in range(600))
+    for name in names:
+        (tmp_path / name).touch()
+    folder = pa.RecordBatch.from_pylist([{"object_key": "", "is_folder": True}], folder_tasks.ENTRY)
+    batches = list(folder_tasks.expand_folders(f"file:{tmp_path}", True, [folder]))
+    assert max(batch.num_rows for batch in batches) < len(names)
+    assert sorted(pa.Table.from_batches(batches)["object_key"].to_pylist()) == names
+
+
+def test_contents_leave_their_batch_one_file_at_a_time(tmp_path):
+    size, count = 100_000, 100
+    files = pa.record_batch({"object_key": [f"raw/{n}" for n in range(count)], "content": ["x" * size] * count})
+    listing, peak = with_peak_memory(folder_tasks.put_files(f"file:{tmp_path}", [files]))
+    assert peak < 10 * size
+    assert listing["size_bytes"].to_pylist() == [size] * count
+
+
+def test_reading_a_small_file_does_not_reserve_a_whole_piece(tmp_path):
+    (tmp_path / "a.csv").write_text("user\nada\n")
+    files = pa.record_batch({"object_key": ["a.csv"]})
+    pieces, peak = with_peak_memory(folder_tasks.read_files(f"file:{tmp_path}", 2**24, [files]))
+    assert peak < 2**20
+    assert pieces["content"].to_pylist() == ["user\nada\n"]
+
+
+def test_files_larger_than_a_batch_are_delivered_whole(spark, lake):
+    files = spark.range(20).selectExpr("concat('raw/', id) AS object_key", "repeat('x', 1500000) AS content")
+    assert rows_of(lake.uploads.put(files), "size_bytes") == [(1_500_000,)] * 20
+
+
 def test_hidden_empty_deep_and_badly_encoded_files_are_all_ingested(lake):
     put(lake, "raw/vpn/_é %20+[1].csv", csv_file(VPN, {}))
     put(lake, "raw/vpn_empty.csv", "")
