@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
     """Run the actions concurrently, in the caller's job group and scratch scope; return their results in order.
 
-    If one fails, its error is raised once all of them have ended.
+    `at_once` sets how many may run at a time. If one fails, its error is raised once all of them have ended.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -12,7 +12,9 @@ from fenceline.operators.frames import deal_out, empty_frame
 from fenceline.operators.joins import without
 from fenceline.runtime.concurrency import run_together
 from fenceline.runtime.files import HadoopPath, literal_pattern, writer_for
+from fenceline.runtime.scratch import scratch_scope
 from fenceline.runtime.session import listing_fitted_to_cluster
+from fenceline.sources.folders import UploadFolder
 from fenceline.storage.parquet import ParquetTable
 
 # Dates as YYYY-MM-DD; None stands for rows without a date. The calendar bounds their number.
@@ -58,10 +60,8 @@ class DatedTable(ParquetTable):
         """Each date's number of data `files` and their `stored_bytes`, as listed now. No file is opened."""
         if not self.exists():
             return empty_frame(self.spark, _FILE_SIZE_TYPES)
-        with listing_fitted_to_cluster(self.spark):
-            files = self.spark.read.load(literal_pattern(self.path), "binaryFile", recursiveFileLookup=True)
-        date = F.regexp_extract("path", r"/event_date=([^/]*)/[^/]*$", 1).try_cast("date").alias("event_date")
-        return files.groupBy(date).agg(F.count("*").alias("files"), F.sum("length").alias("stored_bytes"))
+        by_date = self._data_files().groupBy("event_date")
+        return by_date.agg(F.count("*").alias("files"), F.sum("length").alias("stored_bytes"))
 
     def is_streamed(self) -> bool:
         """Whether Spark's streaming file sink writes the table. Readers then see only the sink's files."""
@@ -90,7 +90,9 @@ class DatedTable(ParquetTable):
         """
         self._refuse_if_streamed()
         if dates:
-            self._stage_and_swap(rows.hint("rebalance", "event_date"), marks, change_id=change_id, dates=dates)
+            staged = self._new_staging_path()
+            writer_for(rows.hint("rebalance", "event_date")).parquet(staged)
+            self._commit(staged, marks, change_id=change_id, dates=dates)
         else:
             self._note(marks, change_id=change_id)
 
@@ -98,7 +100,8 @@ class DatedTable(ParquetTable):
         """Rewrite the dates that have more files than their size needs at `target_bytes` each, and return them.
 
         No row changes, and neither does the last `change_id`. The files are replaced as in `rewrite`,
-        and only if the saved copy has as many rows of each date as the table.
+        and only if the saved copy has as many rows of each date as the table. Tasks make that copy
+        byte for byte, so each row is decoded and written only once.
         """
         if target_bytes <= 0:
             raise ValueError(f"The target file size must be positive: {target_bytes}")
@@ -108,7 +111,7 @@ class DatedTable(ParquetTable):
         files = dict(self.file_sizes().where(F.col("files") > needed).select(date_key(), needed).collect())
         dates = [date or None for date in files]
         if dates:
-            self._stage_and_swap(self.read_dates(dates), {}, verify=True, change_id=change_id, dates=dates, files=files)
+            self._commit(self._verified_copy(dates), {}, change_id=change_id, dates=dates, files=files)
         return dates
 
     def marks(self) -> dict[str, int]:
@@ -129,9 +132,9 @@ class DatedTable(ParquetTable):
         if "staged" in change:
             staged = self._scan(change["staged"])
             if "files" in change:
-                dealt = deal_out(staged, date_key(), change["files"])
-                staged = dealt.sortWithinPartitions("event_date", *self._clustered_by)
-            self._swap_in(staged, change["dates"])
+                self._swap_in(staged, change["dates"], change["files"])
+            else:
+                self._swap_in(staged, change["dates"])
             self._note(change_id=change["change_id"])
         return change["change_id"]
 
@@ -139,26 +142,55 @@ class DatedTable(ParquetTable):
         if self.is_streamed():
             raise ValueError(f"{self.path} is written by a stream, so a batch job cannot change it.")
 
-    def _stage_and_swap(
-        self, rows: DataFrame, marks: Mapping[str, int], verify: bool = False, **change: object
-    ) -> None:
-        staged = f"{self.path}.staged-{uuid4().hex}"
-        writer_for(rows).parquet(staged)
-        if verify and _rows_per_date(self._scan(staged)) != _rows_per_date(rows):
+    def _data_files(self) -> DataFrame:
+        with listing_fitted_to_cluster(self.spark):
+            files = self.spark.read.load(literal_pattern(self.path), "binaryFile", recursiveFileLookup=True)
+        key, date = (F.regexp_extract("path", r"/(event_date=([^/]*)/[^/]*)$", group) for group in (1, 2))
+        return files.select(key.alias("object_key"), date.try_cast("date").alias("event_date"), "length")
+
+    def _new_staging_path(self) -> str:
+        return f"{self.path}.staged-{uuid4().hex}"
+
+    def _verified_copy(self, dates: Dates) -> str:
+        staged, key = self._new_staging_path(), F.col("object_key")
+        files = self._data_files().where(is_on(dates) & (key != "")).withColumn("copy_key", key)
+        with scratch_scope(self.spark):
+            UploadFolder(self.spark, self.path).copy_to(UploadFolder(self.spark, staged), files)
+        if _rows_per_date(self._scan(staged)) != _rows_per_date(self.read_dates(dates)):
             raise RuntimeError(f"The copy in {staged} does not match {self.path}, which is left as it was.")
+        return staged
+
+    def _commit(self, staged: str, marks: Mapping[str, int], **change: object) -> None:
         self._note(marks, staged=staged, **change)
         self.finish_pending()
         own_copy = HadoopPath(self.spark, staged)
         own_copy.file_system.delete(own_copy.path, True)
 
-    def _swap_in(self, staged: DataFrame, dates: Dates) -> None:
-        writer = writer_for(staged, partitionOverwriteMode="dynamic").partitionBy("event_date")
-        writer.parquet(self.path, mode="overwrite")
+    def _swap_in(self, staged: DataFrame, dates: Dates, files: Mapping[str, int] | None = None) -> None:
+        if files is None:
+            self._overwrite_dates(staged)
+        else:
+            merges = (partial(self._merge_date, staged, date, count) for date, count in files.items())
+            run_together(self.spark, merges, at_once=self.spark.sparkContext.defaultParallelism)
         # A dynamic overwrite skips the dates for which there are no rows.
         nothing = empty_frame(self.spark, self.column_types)
         emptied = set(dates).difference(dates_in(staged))
         run_together(self.spark, (partial(self._leave_without_files, nothing, date) for date in emptied))
 
+    def _merge_date(self, staged: DataFrame, date: str, files: int) -> None:
+        """A date that fits into one file streams through a task. Only a larger one is shuffled, into even shares."""
+        rows = staged.where(is_on([date]))
+        merged = rows.coalesce(1) if files == 1 else deal_out(rows, F.lit(date), {date: files})
+        if self._clustered_by:
+            self._overwrite_dates(merged.sortWithinPartitions("event_date", *self._clustered_by))
+        else:
+            # With a constant date, the writer has no need to sort the rows.
+            self._overwrite_dates(merged.withColumn("event_date", F.lit(date or None).cast("date")))
+
+    def _overwrite_dates(self, rows: DataFrame) -> None:
+        writer = writer_for(rows, partitionOverwriteMode="dynamic").partitionBy("event_date")
+        writer.parquet(self.path, mode="overwrite")
+
     def _leave_without_files(self, nothing: DataFrame, date: str | None) -> None:
         # Unlike a plain write, a partitioned write of no rows makes no file.
         writer = writer_for(nothing, partitionOverwriteMode="static", **_NO_SUCCESS_MARKER).partitionBy("event_date")

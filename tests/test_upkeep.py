@@ -51,6 +51,32 @@ def test_a_large_date_stays_split(spark, scattered):
     assert scattered.read().count() == 65
 
 
+def test_merging_saves_the_old_files_without_encoding_them_again(scattered, monkeypatch):
+    table = local(scattered.path)
+    crowded = [path for path in table.glob("event_date=*/part-*") if path.parent.name != "event_date=2025-03-05"]
+    interrupt(monkeypatch, "_swap_in", scattered.merge_files, 2**20)
+    (copy,) = table.parent.glob("*.staged-*")
+    saved = {path.relative_to(copy): path.read_bytes() for path in files_below(copy)}
+    assert saved == {path.relative_to(table): path.read_bytes() for path in crowded}
+
+
+def test_dates_that_fit_into_one_file_are_merged_without_a_shuffle(scattered, monkeypatch):
+    rows = sorted_rows(scattered.read())
+    monkeypatch.setattr("fenceline.storage.dated.deal_out", die)
+    scattered.merge_files(2**20)
+    assert sorted_rows(scattered.file_sizes(), "files") == [(1,)] * 3
+    assert sorted_rows(scattered.read()) == rows
+
+
+def test_merged_files_stay_clustered_under_an_awkward_path(spark, lake):
+    types = {"key": "int", "event_date": "date"}
+    table = lake.dated_table("live/a %20 [b]", types, clustered_by=["key"])
+    for keys in ([1, 4], [2, 3]):
+        table.append(frame(spark, [(key, TODAY) for key in keys], **types))
+    assert table.merge_files(2**20) == [str(TODAY)]
+    assert [row.key for row in table.read().collect()] == [1, 2, 3, 4]
+
+
 def test_an_interrupted_merge_is_completed(scattered, monkeypatch):
     rows = sorted_rows(scattered.read())
     interrupt(monkeypatch, "_swap_in", scattered.merge_files, 2**20)
