@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fenceline.functions.numbers import total
 from fenceline.functions.outcomes import PASSED, REFUSED
 from fenceline.functions.times import iso_time
-from fenceline.operators.frames import having
+from fenceline.operators.frames import having, union_all
 from fenceline.operators.timeline import timed
 from fenceline.schemas import FIREWALL, VPC_FLOW, VPN
 
@@ -15,6 +16,7 @@ _REFUSAL_COUNTS = {
     "vpn_failed": (VPN, "FAIL"),
     "flow_rejected": (VPC_FLOW, "DENY"),
 }
+_DISTINCT_COUNTS = {"users": "user", "destinations": "dst_ip", "ports": "dst_port"}
 
 
 def hostile_addresses(verdicts: DataFrame) -> DataFrame:
@@ -32,31 +34,29 @@ def with_verdict(rows: DataFrame, address: str, verdicts: DataFrame) -> DataFram
 def source_profiles(events: DataFrame) -> DataFrame:
     """One row per source address: its activity in each log, its reach and when it was seen.
 
-    Events are first totalled per contact, which spreads a hot address over all tasks. Only those
-    totals are expanded for the three distinct counts.
+    Totals are kept per address, and each distinct count sees only its own two columns. So a task holds
+    bare pairs instead of every combination of user, host and port, and a hot address is spread over all tasks.
     """
-    source, outcome = F.col("source"), F.col("outcome")
-    contacts = (
-        having(events, "src_ip")
-        .groupBy("src_ip", "user", "dst_ip", "dst_port")
-        .agg(
-            *(F.count_if(source == log.name).alias(name) for name, log in _EVENT_COUNTS.items()),
-            *(
-                F.count_if((source == log.name) & (outcome == refusal)).alias(name)
-                for name, (log, refusal) in _REFUSAL_COUNTS.items()
-            ),
-            # As a decimal, a contact's sum cannot overflow and then be skipped as null.
-            F.sum(F.col("total_bytes").cast("decimal(20, 0)")).alias("total_bytes"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
+    source, outcome, sent = F.col("source"), F.col("outcome"), having(events, "src_ip")
+    activity = sent.groupBy("src_ip").agg(
+        *(F.count_if(source == log.name).alias(name) for name, log in _EVENT_COUNTS.items()),
+        *(
+            F.count_if((source == log.name) & (outcome == refusal)).alias(name)
+            for name, (log, refusal) in _REFUSAL_COUNTS.items()
+        ),
+        # As a decimal, the sum cannot overflow on its way to a total that fits.
+        F.sum(F.col("total_bytes").cast("decimal(20, 0)")).try_cast("bigint").alias("total_bytes"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+    reach = (
+        having(sent, column).groupBy("src_ip").agg(F.count_distinct(column).alias(name))
+        for name, column in _DISTINCT_COUNTS.items()
     )
-    return contacts.groupBy("src_ip").agg(
-        *(F.sum(name).alias(name) for name in (*_EVENT_COUNTS, *_REFUSAL_COUNTS)),
-        F.count_distinct("user").alias("users"),
-        F.count_distinct("dst_ip").alias("destinations"),
-        F.count_distinct("dst_port").alias("ports"),
-        F.sum("total_bytes").try_cast("bigint").alias("total_bytes"),
+    by_address = union_all([activity, *reach]).groupBy("src_ip")
+    return by_address.agg(
+        *(total(name).alias(name) for name in (*_EVENT_COUNTS, *_REFUSAL_COUNTS, *_DISTINCT_COUNTS)),
+        F.max("total_bytes").alias("total_bytes"),
         iso_time(F.min("first_time")).alias("first_seen"),
         iso_time(F.max("last_time")).alias("last_seen"),
     )

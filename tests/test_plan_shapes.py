@@ -57,6 +57,14 @@ def test_findings_scan_each_log_once(spark, awkward_dir):
     assert final_plan(QUERIES["key_findings"](spark, awkward_dir)).count("FileScan") == 3
 
 
+def test_profiles_hold_only_bare_pairs_for_their_distinct_counts(spark, awkward_dir):
+    plan = final_plan(QUERIES["source_ip_profile"](spark, awkward_dir))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\], functions=\[(.*?)\]", re.sub(r"#\d+", "", plan))
+    finer_than_an_address = {grouping for grouping in groupings if grouping[0] != "src_ip"}
+    assert finer_than_an_address == {(f"src_ip, {column}", "") for column in ("user", "dst_ip", "dst_port")}
+    assert "Expand" not in plan
+
+
 def test_contents_are_filtered_at_the_scan_and_not_shuffled_by_key(spark, awkward_dir):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     with session_settings(spark, settings):
