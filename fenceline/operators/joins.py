Shuffle report lines before selections repeat them (curated_sql_reports)

Symptom: curated_sql_reports shuffled 407 MB for 66 MB of logs.
Evidence: Each daily line was repeated for every selection that covers its date and only then shuffled, 110 MB in 5.2 million rows. Another 274 MB is the one shuffle of the date-partitioned write, which bounds file counts and sort memory and stays.
Fix: Deal the daily lines out by report key first, so each task joins and sums its keys in place; even a hot key has one line per date. The lookup is keyed by date number to keep that task small, and is still salted instead of broadcast when large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 984 -> 1094 s, shuffle 4.09 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 4574 -> 3652 s, shuffle 25.00 -> 19.37 GB, spill 2.91 -> 0.00 GB, read 8.69 -> 8.69 GB, longest task 83 -> 33 s, peak JVM execution memory of a task 1342 -> 705 MB; with hot keys, at 1 GB of input CPU 1088 -> 1089 s, shuffle 4.08 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -66,9 +66,15 @@ def salted_join(
 def join_on_few_keys(
     rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner join in which every key is hot. The counted, narrow `lookup` is broadcast if small, else salted."""
+    """An inner join in which every key is hot. The counted, narrow `lookup` is broadcast if small, else salted.
+
+    For a broadcast, `rows` are dealt out by `spread_by` before the join multiplies them, so a grouping
+    that includes those columns does not shuffle the joined rows.
+    """
     if lookup_rows * BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys))
+        # Without a stated number, adaptive execution would merge partitions by their size before the join.
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return rows.repartition(partitions, *spread_by).join(F.broadcast(lookup), list(keys))
     return _join_on_salt(rows, lookup.hint("merge"), keys, F.lit(_SALTS_OF_LISTED), spread_by, "inner")
 
 

@@ -1,7 +1,8 @@
 """The nine standard reports for many date selections at once.
 
 Every measure is a sum. So a report is computed once per date, however many selections there are,
-and each selection adds up the lines of its dates.
+and each selection adds up the lines of its dates. A key's lines meet in one task before they are
+repeated for the selections. Even the hottest key has only one line per date.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,9 @@ from fenceline.runtime.scratch import materialize
 from fenceline.schemas import BySource
 from fenceline.storage.dated import date_key, is_on
 
+# Dates are numbered with 32 bits, so none has this number.
+_UNDATED = 2**31
+
 
 def reports_by_selection(logs: BySource, selections: DataFrame) -> ByReport:
     """Each report with a leading `filter_id`. Dates that no selection covers are not read.
@@ -23,14 +27,15 @@ def reports_by_selection(logs: BySource, selections: DataFrame) -> ByReport:
     Rankings are made within a selection. Records without a valid time count only where it has no bound.
     """
     dates = union_all(log.select("event_date") for log in logs.values()).distinct().withColumn("date", date_key())
-    covered = materialize(select_dates(dates, selections).where("date IS NOT NULL").select("filter_id", "date"))
+    number = F.coalesce(F.unix_date("event_date"), F.lit(_UNDATED)).alias("date_number")
+    covered = materialize(select_dates(dates, selections).where("date IS NOT NULL").select("filter_id", "date", number))
     uses = dict(covered.groupBy("date").count().collect())
 
     def selected(report: Report) -> DataFrame:
         keys, uncut = list(report.key_types), {"n": None} if report in RANKINGS else {}
         daily = report.compute(logs[report.source].where(is_on(uses)), by=["event_date"], **uncut)
         lines = (
-            join_on_few_keys(daily.withColumn("date", date_key()), covered, sum(uses.values()), ["date"], keys)
+            join_on_few_keys(daily.select("*", number), covered, sum(uses.values()), ["date_number"], keys)
             .groupBy("filter_id", *keys)
             .agg(*(F.try_sum(measure).alias(measure) for measure in report.measures))
         )
