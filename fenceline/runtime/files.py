@@ -53,6 +53,16 @@ class HadoopPath:
         """Whether the path is a file or has one anywhere below it."""
         return self.exists() and self.file_system.listFiles(self.path, True).hasNext()
 
+    def has_folders(self) -> bool:
+        """Whether there is a folder below the path."""
+        if not self.exists():
+            return False
+        entries = self.file_system.listStatusIterator(self.path)
+        while entries.hasNext():
+            if entries.next().isDirectory():
+                return True
+        return False
+
     def make_folder(self) -> None:
         """Create the folder and its parents where absent."""
         self.file_system.mkdirs(self.path)

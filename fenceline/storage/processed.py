@@ -47,7 +47,7 @@ def write_pieces(lines: DataFrame, zone: str, sample_size: int = 0) -> DataFrame
 
     Tasks write straight to the final paths, so there is no commit that visits each file. A piece's
     lines must follow one another. The first line of one piece of each file lists `all_pieces`, by
-    which the parts of earlier versions are told apart.
+    which the parts of earlier versions are told apart. Without earlier versions, the list may be null.
     """
     headers = {source.name: ",".join(source.processed_types) + "\n" for source in SOURCES}
     folder = F.concat("source", F.lit("/file_id="), "file_id").alias("folder")
@@ -94,9 +94,6 @@ class ProcessedTable:
         """Store each file in `log` in place of its earlier output. A large file is written by several tasks."""
         piece = F.expr(f"nvl(row_num div {ROWS_PER_PIECE}, 0)")
         rows = log.withColumns({"object_key": F.coalesce("file_key", F.lit("")), "piece": piece})
-        first_row = F.min(F.struct("piece", "row_num")).alias("first_row")
-        pieces, count = F.collect_set("piece").alias("pieces"), F.count("*").alias("count")
-        files = rows.groupBy("object_key").agg(first_row, pieces, count)
         values = (F.col(name).cast("string") if name == "uploaded_at" else name for name in self.source.processed_types)
         line_columns = {
             "source": F.lit(self.source.name),
@@ -107,8 +104,7 @@ class ProcessedTable:
         }
         with Scratch(self.spark) as scratch, small_arrow_batches(log.sparkSession):
             lines = (
-                join_summary(rows, files, ["object_key"], scratch=scratch)
-                .withColumn("all_pieces", F.expr("if(struct(piece, row_num) = first_row, pieces, NULL)"))
+                self._with_all_pieces(rows, scratch)
                 .repartition("object_key", "piece")
                 .sortWithinPartitions("object_key", "piece", "row_num")
                 .withColumns(line_columns)
@@ -122,6 +118,16 @@ class ProcessedTable:
             with listing_fitted_to_cluster(self.spark):
                 self.spark.catalog.refreshTable(self.sql_name)
 
+    def _with_all_pieces(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Listing a file's pieces takes another pass over `rows`, which is needed only if there are earlier parts."""
+        if not HadoopPath(self.spark, self.path).has_folders():
+            return rows.withColumn("all_pieces", F.lit(None).cast("array<bigint>"))
+        first_row = F.min(F.struct("piece", "row_num")).alias("first_row")
+        pieces, count = F.collect_set("piece").alias("pieces"), F.count("*").alias("count")
+        files = rows.groupBy("object_key").agg(first_row, pieces, count)
+        joined = join_summary(rows, files, ["object_key"], scratch=scratch)
+        return joined.withColumn("all_pieces", F.expr("if(struct(piece, row_num) = first_row, pieces, NULL)"))
+
     def _scan(self) -> DataFrame:
         stored_types = {**self.source.processed_types, "file_id": "string"}
         if not HadoopPath(self.spark, self.path).exists():

@@ -122,6 +122,30 @@ def test_a_file_is_written_in_pieces_and_a_version_with_gaps_leaves_no_old_rows(
     assert sorted_rows(table.read(), "row_num") == [(12,), (33,)]
 
 
+def test_an_overwrite_reads_the_log_once(lake):
+    log, rows_read = log_frame(lake.spark, VPN, {}, {}, {"file_key": "b"}), lake.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for total in (3, 6):
+        lake.processed(VPN).overwrite(log.mapInArrow(counted, log.schema))
+        assert rows_read.value == total
+
+
+def test_an_overwrite_keeps_repeats_and_null_keys_but_no_earlier_parts(lake, monkeypatch):
+    monkeypatch.setattr(processed, "ROWS_PER_PIECE", 10)
+    table, unplaced = lake.processed(VPN), {"file_key": None, "row_num": None}
+    table.overwrite(log_frame(lake.spark, VPN, *[{}] * 25, file_key="a"))
+    log = log_frame(lake.spark, VPN, {"row_num": 12}, {"row_num": 12}, unplaced, file_key="a")
+    table.overwrite(log)
+    assert rows_of(table.read().orderBy("file_key"), "file_key", "row_num") == [("", None), ("a", 12), ("a", 12)]
+    table.overwrite(log.limit(0))
+    assert table.read().isEmpty()
+
+
 def test_registered_tables_show_files_that_are_added_later(lake):
     def count():
         return lake.spark.sql(f"SELECT count(*) FROM {lake.database}.vpn_logs").first()[0]
