@@ -56,13 +56,22 @@ def arrays(parcels: pa.Table, *names: str) -> list[np.ndarray]:
     return [np.concatenate([unpack(cell) for cell in each_value(parcels[name])], axis=-1) for name in names]
 
 
+def owners_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key."""
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
 def scatter(sender: int | None, shards: int, keys: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
     """Cut sorted `keys`, and the values beside them, into a parcel for each shard that gets any."""
-    owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    bounds = np.flatnonzero(np.diff(owners.view(np.int64), prepend=-1, append=-1)).tolist()
+    return scatter_to(sender, owners_of(keys, shards), keys=keys, **values)
+
+
+def scatter_to(sender: int | None, owners: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
+    """Cut values into a parcel, of a stated `size`, for each of the sorted `owners` beside them."""
+    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1)).tolist()
     for start, stop in zip(bounds, bounds[1:], strict=False):
-        contents = {name: array[start:stop] for name, array in {"keys": keys, **values}.items()}
-        yield {"sender": sender, "shard": int(owners[start]), **contents}
+        contents = {name: array[start:stop] for name, array in values.items()}
+        yield {"sender": sender, "shard": int(owners[start]), "size": stop - start, **contents}
 
 
 def answer(parcels: pa.Table, keys: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
@@ -76,6 +85,14 @@ def answer(parcels: pa.Table, keys: np.ndarray, **values: np.ndarray) -> Iterato
         yield {"sender": sender, "shard": shard, **{name: array[..., places] for name, array in padded.items()}}
 
 
+def answer_at(parcels: pa.Table, places: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
+    """`answer` for parcels without keys, given the `places` of all their entries end to end."""
+    stop = 0
+    for sender, shard, size in zip(*(each_value(parcels[name]) for name in ("sender", "shard", "size")), strict=True):
+        start, stop = stop, stop + size
+        yield {"sender": sender, "shard": shard, **{name: array[places[start:stop]] for name, array in values.items()}}
+
+
 def sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The integer total of the values at each of `size` places."""
     totals = np.zeros(size, np.int64)

@@ -8,6 +8,7 @@ Word pairs and words are sharded by hash, so the restaurant of a frequent contex
 pair shards. A Gibbs sweep has two halves (see `seating`): the pair shards reseat their dishes and
 report table counts to the word shards; these reseat the parent and answer with new rates and dish
 probabilities. A pair seen once always has one table, so only repeated pairs take part in sweeps.
+Their words never change, so a word shard finds their places once, and sweeps send no hashes.
 Only a few totals per sweep leave the cluster.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.numbers import total
 from fenceline.llm import seating
-from fenceline.llm.parcels import answer, arrays, layout, scatter, sum_by, to_table
+from fenceline.llm.parcels import answer_at, arrays, layout, owners_of, scatter, scatter_to, sum_by, to_table
 from fenceline.llm.tasks import Batches, map_batches, map_groups, map_paired_groups, parts_of, workspace
 from fenceline.llm.token_blocks import distinct_with_examples, pair_keys, token_blocks
 from fenceline.llm.words import ids_and_bytes
@@ -35,17 +36,17 @@ PAIR_SHARDS_PER_WORD_SHARD = 4
 PARENT_STRENGTH = 1.0
 
 _RARE = {"seen_once": pa.int64(), "seen_twice": pa.int64()}
-# A pair shard's repeated pairs: their words, the places of each pair's two among those, and its count.
-_REPEATED = ("busy_words", "contexts", "dishes", "customers")
+# A pair shard's repeated pairs: the shard of each of their words, the places of each pair's two words, and its count.
+_REPEATED = ("word_owners", "contexts", "dishes", "customers")
 # Of each word: its count, and the pairs seen only once that it begins and that it ends.
 _WORD_COUNTS = ("counts", "lone_context_tables", "lone_dish_tables")
 # Of each word: the tables in its own restaurant, those that serve it in all contexts, and those in the parent.
 SEATING = ("context_tables", "dish_tables", "parent_tables")
 
 _PAIR_PARCELS = layout("contexts", "dishes", "counts")
-_PAIR_SHARDS = layout("pair_keys", "pair_counts", *_REPEATED, "keys", *_WORD_COUNTS, **_RARE)
-_WORD_SHARDS = layout("keys", *_WORD_COUNTS, tokens=pa.int64(), words=pa.int64(), **_RARE)
-_RESEATED_PAIRS = layout("tables", "keys", "context_tables", "dish_tables")
+_PAIR_SHARDS = layout("pair_keys", "pair_counts", *_REPEATED, "keys", "is_busy", *_WORD_COUNTS, **_RARE)
+_WORD_SHARDS = layout("keys", *_WORD_COUNTS, "reported", tokens=pa.int64(), words=pa.int64(), **_RARE)
+_RESEATED_PAIRS = layout("tables", "context_tables", "dish_tables", size=pa.int64())
 _RESEATED_WORDS = layout(
     *SEATING,
     "rates",
@@ -124,7 +125,7 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
         counted = map_batches(texts, partial(_count_pairs, BLOCK_TOKENS, pair_shards), _PAIR_PARCELS)
         pool_pairs = partial(_pool_pairs, word_shards)
         pairs = scratch.store(map_groups(counted, ["shard"], pool_pairs, _PAIR_SHARDS, pair_shards))
-        word_parcels = _rows(pairs, "shard", "keys", *_WORD_COUNTS)
+        word_parcels = _rows(pairs, "sender", "shard", "keys", "is_busy", *_WORD_COUNTS)
         words = scratch.store(map_groups(word_parcels, ["shard"], _pool_words, _WORD_SHARDS, word_shards))
         tokens, word_count, *rare_words = _totals(words, "tokens", "words", *_RARE)
         discounts = seating.estimate_discount(*_totals(pairs, *_RARE)), seating.estimate_discount(*rare_words)
@@ -142,10 +143,11 @@ def fit_language_model(docs: DataFrame, burn_in: int = 5, samples: int = 3, seed
                 word_tables.append(_rows(reseated_words, "shard", *SEATING).withColumn("sweep", F.lit(number)))
 
         pair_counts = _rows(pairs, "sender", "pair_keys", "pair_counts")
+        word_counts = words.select("shard", "keys", "counts")
         pair_samples, word_samples = union_all(pair_tables), union_all(word_tables)
         return PitmanYorModel(
             materialize(map_paired_groups(pair_counts, pair_samples, ["sender"], _keep_pairs, PAIR_TABLE, pair_shards)),
-            materialize(map_paired_groups(words, word_samples, ["shard"], _keep_words, WORD_TABLE, word_shards)),
+            materialize(map_paired_groups(word_counts, word_samples, ["shard"], _keep_words, WORD_TABLE, word_shards)),
             replace(summary, samples=tuple(kept)),
         )
 
@@ -165,8 +167,9 @@ def _run_sweep(
     pair_shards, word_shards = sweep.summary.pair_shards, sweep.summary.word_shards
     repeated, reseat = _rows(pairs, "sender", *_REPEATED), partial(_reseat_pairs, sweep)
     reseated = scratch.store(map_paired_groups(repeated, offers, ["sender"], reseat, _RESEATED_PAIRS, pair_shards))
-    reports = _rows(reseated, "sender", "shard", "keys", "context_tables", "dish_tables")
-    parent = map_paired_groups(words, reports, ["shard"], partial(_reseat_words, sweep), _RESEATED_WORDS, word_shards)
+    reports = _rows(reseated, "sender", "shard", "size", "context_tables", "dish_tables")
+    counts = words.select("shard", *_WORD_COUNTS, "reported")
+    parent = map_paired_groups(counts, reports, ["shard"], partial(_reseat_words, sweep), _RESEATED_WORDS, word_shards)
     return reseated, scratch.store(parent)
 
 
@@ -200,14 +203,17 @@ def _pool_pairs(word_shards: int, parcels: pa.Table) -> pa.Table:
     words, contexts, dishes = _number_words(contexts, dishes)
     shard, is_lone = parcels["shard"][0].as_py(), counts == 1
     busy, busy_contexts, busy_dishes = _number_words(contexts[~is_lone], dishes[~is_lone])
-    repeated = dict(zip(_REPEATED, (words[busy], busy_contexts, busy_dishes, counts[~is_lone]), strict=True))
+    owners = owners_of(words[busy], word_shards)
+    repeated = dict(zip(_REPEATED, (owners, busy_contexts, busy_dishes, counts[~is_lone]), strict=True))
     state = {"sender": shard, "pair_keys": keys, "pair_counts": counts, **repeated, **_count_rare(counts)}
     word_counts = {
         "counts": sum_by(dishes, counts, len(words)),
         "lone_context_tables": np.bincount(contexts[is_lone], minlength=len(words)),
         "lone_dish_tables": np.bincount(dishes[is_lone], minlength=len(words)),
     }
-    return to_table([state, *scatter(shard, word_shards, words, **word_counts)], _PAIR_SHARDS)
+    is_busy = np.zeros(len(words), bool)
+    is_busy[busy] = True
+    return to_table([state, *scatter(shard, word_shards, words, is_busy=is_busy, **word_counts)], _PAIR_SHARDS)
 
 
 def _number_words(contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -220,14 +226,18 @@ def _count_rare(counts: np.ndarray) -> dict[str, int]:
 
 
 def _pool_words(parcels: pa.Table) -> pa.Table:
+    """A word shard's counts, and the places of the words that are `reported` in each sweep, in order of sender."""
     keys, places = np.unique(*arrays(parcels, "keys"), return_inverse=True)
     sums = {name: sum_by(places, *arrays(parcels, name), len(keys)) for name in _WORD_COUNTS}
     figures = {"tokens": int(sums["counts"].sum()), "words": len(keys), **_count_rare(sums["counts"])}
-    return to_table([{"shard": parcels["shard"][0].as_py(), "keys": keys, **sums, **figures}], _WORD_SHARDS)
+    named, is_busy = arrays(parcels.sort_by("sender"), "keys", "is_busy")
+    reported = np.searchsorted(keys, named[is_busy]).astype(np.uint32)
+    state = {"shard": parcels["shard"][0].as_py(), "keys": keys, "reported": reported, **sums, **figures}
+    return to_table([state], _WORD_SHARDS)
 
 
 def _reseat_pairs(sweep: _Sweep, repeated: pa.Table, offers: pa.Table) -> pa.Table:
-    words, contexts, dishes, customers = arrays(repeated, *_REPEATED)
+    owners, contexts, dishes, customers = arrays(repeated, *_REPEATED)
     shard, discount = repeated["sender"][0].as_py(), sweep.summary.discount
     if len(offers):
         rates, weights = (values.astype(np.float64) for values in arrays(offers.sort_by("shard"), "rates", "weights"))
@@ -236,23 +246,23 @@ def _reseat_pairs(sweep: _Sweep, repeated: pa.Table, offers: pa.Table) -> pa.Tab
     else:
         # The chain starts from the power law that the discount implies.
         tables = np.rint(customers**discount).astype(np.int64)
-    sums = {"context_tables": sum_by(contexts, tables, len(words)), "dish_tables": sum_by(dishes, tables, len(words))}
-    reports = scatter(shard, sweep.summary.word_shards, words, **sums)
+    sums = {"context_tables": sum_by(contexts, tables, len(owners)), "dish_tables": sum_by(dishes, tables, len(owners))}
+    reports = scatter_to(shard, owners, **sums)
     return to_table([{"sender": shard, "tables": tables}, *reports], _RESEATED_PAIRS)
 
 
 def _reseat_words(sweep: _Sweep, words: pa.Table, reports: pa.Table) -> pa.Table:
-    keys, counts, context_tables, dish_tables = arrays(words, "keys", *_WORD_COUNTS)
+    counts, context_tables, dish_tables, places = arrays(words, *_WORD_COUNTS, "reported")
     if len(reports):
-        places = np.searchsorted(keys, *arrays(reports, "keys"))
-        context_tables += sum_by(places, *arrays(reports, "context_tables"), len(keys))
-        dish_tables += sum_by(places, *arrays(reports, "dish_tables"), len(keys))
+        reports = reports.sort_by("sender")
+        context_tables += sum_by(places, *arrays(reports, "context_tables"), len(counts))
+        dish_tables += sum_by(places, *arrays(reports, "dish_tables"), len(counts))
     shard, summary, before = words["shard"][0].as_py(), sweep.summary, sweep.sample
     random, discount = sweep.random(step=1, shard=shard), summary.parent_discount
 
     # There is one parent restaurant, so every shard draws its rate from the same numbers.
     parent_rate = seating.draw_rates(before.parent_tables, discount, PARENT_STRENGTH, sweep.random(step=3))
-    word_rates = np.full(len(keys), parent_rate / (summary.words + 1))
+    word_rates = np.full(len(counts), parent_rate / (summary.words + 1))
     parent_tables = seating.draw_tables(dish_tables, word_rates, discount, random)
     # The parent's dish probabilities are Dirichlet, with its share for new tables spread by its mean.
     weights = random.gamma(dish_tables - discount * parent_tables + summary.unseen_mass(before.parent_tables))
@@ -265,7 +275,7 @@ def _reseat_words(sweep: _Sweep, words: pa.Table, reports: pa.Table) -> pa.Table
         "all_weights": float(weights.sum()),
         "evidence": seating.strength_evidence(counts, context_tables, summary.discount),
     }
-    offers = answer(reports, keys, rates=rates.astype(np.float32), weights=weights.astype(np.float32))
+    offers = answer_at(reports, places, rates=rates.astype(np.float32), weights=weights.astype(np.float32))
     return to_table([state, *offers], _RESEATED_WORDS)
 
 

@@ -6,9 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fenceline.llm import pitman_yor, queries, seating
+from fenceline.llm import parcels, pitman_yor, queries, seating, tasks
 from fenceline.llm.parcels import arrays, pack, unpack
 from fenceline.llm.perplexity import score_documents
 from fenceline.llm.pitman_yor import fit_language_model
@@ -102,6 +103,40 @@ def test_a_model_of_many_shards_scores_odd_rows_with_probabilities_that_sum_to_o
     assert_same_rows(rows_of(scores.drop("perplexity")), expected)
 
 
+def test_sweeps_shuffle_no_hashes_and_still_credit_each_table_to_its_words(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "TEXT_BYTES_PER_PAIR_SHARD", 1000)
+    shuffled = []
+
+    def recorded(left, right, *arguments):
+        shuffled.append([side.toArrow().to_pylist() for side in (left, right)])
+        return tasks.map_paired_groups(left, right, *arguments)
+
+    monkeypatch.setattr(pitman_yor, "map_paired_groups", recorded)
+    texts = [*ODD_TEXTS, *ODD_TEXTS[:6], prose(random.Random(0), 1500, vocabulary=40)]
+    model = fit_language_model(documents(spark, [(n % 3 or None, text) for n, text in enumerate(texts)]), 1, 1)
+    assert model.summary.word_shards > 1
+
+    # Two sweeps of two halves each.
+    cells = [cell for sides in shuffled[:4] for rows in sides for row in rows for cell in row.values()]
+    assert not any(unpack(cell).dtype == np.uint64 for cell in cells if isinstance(cell, bytes))
+
+    tables = dict(zip(*(array.tolist() for array in arrays(model.pairs.toArrow(), "keys", "tables")), strict=True))
+    dishes = np.concatenate([part for text in texts for part in (word_hashes((text or "").encode()), END)])
+    contexts = np.roll(dishes, 1)
+    for name, words in (("context_tables", contexts), ("dish_tables", dishes)):
+        expected = Counter()
+        for pair, word in set(zip(pair_keys(contexts, dishes).tolist(), words.tolist(), strict=True)):
+            expected[word] += tables[pair]
+        keys, (found,) = arrays(model.words.toArrow(), "keys", name)
+        assert dict(zip(keys.tolist(), found.tolist(), strict=True)) == expected
+
+
+def test_parcels_without_keys_are_answered_at_their_own_places():
+    asked = pa.table({"sender": [2, 5], "shard": [0, 0], "size": [2, 1]})
+    answers = parcels.answer_at(asked, np.uint32([0, 2, 1]), rates=np.array([10, 11, 12]))
+    assert [(row["sender"], row["rates"].tolist()) for row in answers] == [(2, [10, 12]), (5, [11])]
+
+
 def test_empty_tables_can_be_learned_from_and_scored(spark):
     model = fit_language_model(documents(spark, []), burn_in=1, samples=1)
     assert rows_of(score_documents(documents(spark, [(1, "all new")]), model)) == [(1, 3, 0, 0.0, 0.0, 1.0)]
